@@ -1,0 +1,13 @@
+"""Keeping an expensive expression from being evaluated more than once."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column | str) -> Column:
+    """``value``, shielded from filters that would each take a copy of its whole expression.
+
+    Spark pushes a filter below a projection by inlining the projected expression wherever the
+    filter uses it. It does not do so for a generator, and one of a single row changes nothing.
+    """
+    return F.explode(F.array(F.expr(value) if isinstance(value, str) else value))
