@@ -41,7 +41,7 @@ TOWARDS_EXPLANATION = "more associated with explanation only"
 _TOLERANCE = 1e-6
 
 # Every solver iteration is a Spark job, so a task should have enough work to outweigh its launch.
-_PATTERNS_PER_TASK = 250_000
+_MIN_TASK_PATTERNS, _MAX_TASK_PATTERNS = 25_000, 1_000_000
 
 # The value that names an indicator: null for the one that a column's rare values share.
 _INDICATOR_VALUE = "if(infrequent, NULL, value)"
@@ -186,6 +186,12 @@ class _Design:
         return ReliefModel(encoding, float(intercept + sum(map(np.mean, blocks))), sizes)
 
 
+def _solver_tasks(spark: SparkSession, patterns: int) -> int:
+    """One task per core, within the bounds on a task's size."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(patterns / _MIN_TASK_PATTERNS))
+    return max(worthwhile, ceil(patterns / _MAX_TASK_PATTERNS))
+
+
 def fit_patterns(
     patterns: DataFrame, c_values: Sequence[float] = (1.0,), min_frequency: int = MIN_FREQUENCY
 ) -> list[ReliefModel]:
@@ -222,7 +228,7 @@ def fit_patterns(
         ).fit(rows)
         return design.model(fitted.coefficients.toArray(), fitted.intercept, sizes)
 
-    with cached(instances.repartition(ceil(pattern_count / _PATTERNS_PER_TASK))) as rows:
+    with cached(instances.repartition(_solver_tasks(spark, pattern_count))) as rows:
         return run_together(spark, *(lambda c=c: fit(rows, c) for c in c_values))
 
 

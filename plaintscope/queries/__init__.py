@@ -4,3 +4,22 @@ The folder holds the tables that :mod:`plaintscope.sources.catalog` lists. A que
 gives it a fresh folder below ``spark.checkpoint.dir`` and returns what the job wrote there. To
 choose paths and settings yourself, call the jobs and operators directly.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by its name."""
+    modules = (import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

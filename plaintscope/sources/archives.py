@@ -25,7 +25,9 @@ SOURCE_ORDER = ("archive_id", "record_no")
 _ROW_GROUP_BYTES = 16 * 2**20
 _FIELD_NAMES = "array(" + ", ".join(f"'{name}'" for name in FIELDS) + ")"
 _FIELD = rf',((?:"{zip_tasks.QUOTED_TEXT}"?)?[^,]*+)'
-_QUOTED_FIELD = rf'\A"({zip_tasks.QUOTED_TEXT})"?'
+
+# In a quoted field: a stretch of text and its enclosing quotes. Of a doubled quote one is captured.
+_QUOTED_STRETCH = r'(?:\A"|\G("))([^"]*+)"?'
 
 
 class RejectedArchiveError(ValueError):
@@ -122,7 +124,7 @@ class UnpackedArchives:
             f"{unknown} AS extra_names",
         ).selectExpr("* EXCEPT (records)", "posexplode(records) AS (offset, record)")
 
-        unquoted = f"""replace(regexp_replace(field, r'{_QUOTED_FIELD}', '$1'), '""', '"')"""
+        unquoted = f"regexp_replace(field, r'{_QUOTED_STRETCH}', '$1$2')"
         fields = f"regexp_extract_all(',' || record, r'{_FIELD}', 1)"
         values = f"""transform({fields}, field -> if(startswith(field, '"'), {unquoted}, field))"""
         cleared = f"transform({values}, value -> {missing_as_null('value')})"

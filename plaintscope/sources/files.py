@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, MapType, StringType, StructType
 
 from plaintscope.functions.text import identifier
 from plaintscope.operators.cleaning import clear_markers, with_derived
@@ -18,14 +18,14 @@ from plaintscope.schema import TABLE_FIELDS, TABLE_SCHEMA, struct_of
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Null is written as nothing and empty text as "". Spark reads both as null, unless it is told
-# that null is spelled in some other way.
-_UNUSED_NULL_SPELLING = "\uffff<null>\uffff"
+# Null is written as nothing and empty text as "". Spark reads both as null, unless null has some
+# other spelling. Only a report of one column writes that, since readers skip an empty line.
+_SPELLED_OUT_NULL = "\uffff<null>\uffff"
 
 _SPARK_OUTPUT_NAMES = "{part-*,_*,.*,*=*}"
 
@@ -66,7 +66,8 @@ def read_parquet(spark: SparkSession, path: Location, schema: StructType) -> Dat
 def write_report_csv(report: DataFrame, path: Location) -> DataFrame:
     """Write a report with a header and return it as read back. Files keep its order by name."""
     flat = _flattened(report)
-    _replacing(flat, path).options(**_CSV_DIALECT).csv(str(path))
+    null = _SPELLED_OUT_NULL if len(flat.columns) == 1 else ""
+    _replacing(flat, path).options(**_CSV_DIALECT).csv(str(path), nullValue=null)
     return read_report_csv(report.sparkSession, path, flat.schema)
 
 
@@ -83,7 +84,7 @@ def read_report_csv(
         str(path),
         schema=schema,
         multiLine=True,
-        nullValue=_UNUSED_NULL_SPELLING,
+        nullValue=_SPELLED_OUT_NULL,
         enforceSchema=False,
         mode="FAILFAST",
     )
@@ -103,10 +104,14 @@ def write_clean_csv(complaints: DataFrame, path: Location) -> None:
 def read_clean_csv(spark: SparkSession, path: Location) -> DataFrame:
     """Read an export under the table's declared types. Empty text and markers become null."""
     declared = {field.name: field.dataType for field in TABLE_SCHEMA}
+    # Other tools write a whole-number column that has gaps as 2.0.
+    as_written = {**declared, "response_days": DoubleType()}
     header = read_report_csv(spark, path).columns
-    schema = struct_of(**{name: declared.get(name, StringType()) for name in header})
-    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    return clear_markers(read_report_csv(spark, path, schema), texts)
+    schema = struct_of(**{name: as_written.get(name, StringType()) for name in header})
+    rows = read_report_csv(spark, path, schema)
+    if "response_days" in header:
+        rows = rows.withColumn("response_days", F.expr("int(response_days)"))
+    return clear_markers(rows, [name for name, kind in rows.dtypes if kind == "string"])
 
 
 def write_summary_json(summary: DataFrame, path: Location) -> DataFrame:

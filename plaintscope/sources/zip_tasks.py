@@ -102,7 +102,7 @@ def record_blocks(text: IO[str], characters: int = BLOCK_CHARACTERS) -> Iterator
     unfinished = ""
     while True:
         chunk = text.read(max(characters, len(unfinished)))
-        lines = _RECORD.findall(unfinished + chunk)
+        lines = _RECORD.findall(unfinished + (chunk or "\r\n"))
         unfinished = lines.pop() if chunk else ""
         records = [line.removesuffix("\n").removesuffix("\r") for line in lines]
         if any(records):

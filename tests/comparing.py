@@ -58,3 +58,11 @@ def assert_same_rows(actual, expected) -> None:
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_agree, got, wanted)), f"{got} is not {wanted}"
     assert len(actual) == len(expected)
+
+
+def sample_key(number: int) -> int:
+    """The SplitMix64 finaliser of a 64-bit id, in Python's unbounded integers."""
+    x = number % 2**64
+    x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    x = (x ^ x >> 27) * 0x94D049BB133111EB % 2**64
+    return x ^ x >> 31
