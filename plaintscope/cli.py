@@ -19,6 +19,17 @@ from plaintscope.sources.files import write_parquet
 from plaintscope.streaming import reports, scoring, tables
 from plaintscope.streaming.source import Arrivals
 
+# The help texts of paths that several commands take.
+_ARCHIVES = "a ZIP file, a folder of them, or a Parquet table of their bytes"
+_FEED = "Parquet table of raw feed rows"
+_UPDATES = "Parquet table of delivered versions"
+_TABLE = "stored complaint table"
+_COMPLAINTS = "stored complaint table or CSV export"
+_OUT = "output folder"
+_MODEL = "model folder"
+_ASIDE = "folder for rows that are set aside"
+_TRENDS = "folder of the saved monthly trends"
+
 
 def _row_limit(text: str) -> int | None:
     return None if text == "all" else int(text)
@@ -37,10 +48,7 @@ def _run_sql(spark: SparkSession, table: str, out: str, script: Path | None) ->
 
 def _run_query(spark: SparkSession, name: str, data_dir: str, out: str | None) -> DataFrame:
     """Run a ready-made query over a folder of input tables."""
-    queries = ready_made()
-    if name not in queries:
-        raise ValueError(f"Unknown query {name}; choose from {', '.join(sorted(queries))}")
-    result = queries[name](spark, data_dir)
+    result = ready_made()[name](spark, data_dir)
     return write_parquet(result, out) if out else result
 
 
@@ -50,7 +58,7 @@ class _Commands:
     def __init__(self, parser: argparse.ArgumentParser):
         self._commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(self, name: str, job: Callable, **paths: str) -> argparse.ArgumentParser:
+    def add(self, name: str, job: Callable, /, **paths: str) -> argparse.ArgumentParser:
         """A command whose positional arguments are ``paths``, each given with its help text."""
         summary = job.__doc__.splitlines()[0].replace("`", "")
         command = self._commands.add_parser(name, help=summary, description=summary)
@@ -59,7 +67,7 @@ class _Commands:
             command.add_argument(argument, help=meaning)
         return command
 
-    def add_stream(self, name: str, job: Callable, **paths: str) -> argparse.ArgumentParser:
+    def add_stream(self, name: str, job: Callable, /, **paths: str) -> argparse.ArgumentParser:
         """A command for a job that follows arriving files."""
 
         def follow(spark: SparkSession, source: str, checkpoint: str, every: str | None, **rest):
@@ -88,76 +96,97 @@ def _add_max_rows(command: argparse.ArgumentParser, default: int | None) -> None
     command.add_argument("--max-rows", type=_row_limit, default=default, help=meaning)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of the ``plaintscope`` command."""
-    parser = argparse.ArgumentParser(prog="plaintscope", description=__doc__)
-    commands = _Commands(parser)
-    archives = "a ZIP file, a folder of them, or a Parquet table of their bytes"
-    feed, updates = "Parquet table of raw feed rows", "Parquet table of delivered versions"
-    table, complaints = "stored complaint table", "stored complaint table or CSV export"
-    out, model, quarantine = "output folder", "model folder", "folder for rows that are set aside"
-
-    command = commands.add("run", _run_stages, source=archives, out=out)
-    command.add_argument("--stage", dest="stages", action="append", choices=STAGES)
-    command.add_argument("--force", action="store_true", help="rerun stages that are up to date")
-    _add_start(command)
-    _add_max_rows(command, None)
-
-    command = commands.add(
+def _add_ingest_commands(commands: _Commands) -> None:
+    run = commands.add("run", _run_stages, source=_ARCHIVES, out=_OUT)
+    run.add_argument("--stage", dest="stages", action="append", choices=STAGES)
+    run.add_argument("--force", action="store_true", help="rerun stages that are up to date")
+    _add_start(run)
+    _add_max_rows(run, None)
+
+    land = commands.add(
         "land", landing.land_archives, source="Parquet table of fetches", folder="landing folder"
     )
-    command.add_argument("--force", action="store_true", help="replace files that have landed")
+    land.add_argument("--force", action="store_true", help="replace files that have landed")
 
-    command = commands.add("build", ingest.build_dataset, source=archives, out=out)
-    command.add_argument("--strict", action="store_true", help="fail on an unreadable archive")
-    _add_start(command)
-    _add_max_rows(command, SAMPLE_ROWS)
+    build = commands.add("build", ingest.build_dataset, source=_ARCHIVES, out=_OUT)
+    build.add_argument("--strict", action="store_true", help="fail on an unreadable archive")
+    _add_start(build)
+    _add_max_rows(build, SAMPLE_ROWS)
 
-    _add_start(
-        commands.add(
-            "build-full", ingest.build_full_table, source=feed, target=table, quarantine=quarantine
-        )
-    )
-    _add_start(commands.add("append", ingest.append_new_complaints, source=feed, target=table))
-    commands.add("clone", maintenance.clone_table, source="plain Parquet complaints", target=table)
-    commands.add(
-        "upsert", maintenance.upsert_updates, updates=updates, target=table, quarantine=quarantine
+    from_feed = {"source": _FEED, "target": _TABLE}
+    _add_start(commands.add("build-full", ingest.build_full_table, **from_feed, quarantine=_ASIDE))
+    _add_start(commands.add("append", ingest.append_new_complaints, **from_feed))
+
+
+def _add_upkeep_commands(commands: _Commands) -> None:
+    commands.add("clone", maintenance.clone_table, source="plain Parquet complaints", target=_TABLE)
+    commands.add("compact", maintenance.compact_table, target=_TABLE)
+
+    delivery = {"updates": _UPDATES, "target": _TABLE}
+    upsert = commands.add("upsert", maintenance.upsert_updates, **delivery, quarantine=_ASIDE)
+    upsert.add_argument(
+        "--changes-only",
+        dest="rewrite",
+        action="store_false",
+        help="write only the changed rows, unless a new snapshot is due",
     )
+    commands.add("save-trends", maintenance.save_monthly_trends, table=_TABLE, report=_TRENDS)
+    commands.add("refresh-trends", maintenance.refresh_monthly_trends, **delivery, report=_TRENDS)
+
 
-    command = commands.add("query", _run_query, name="query name", data_dir="folder of input tables")
-    command.add_argument("--out", help="also write the whole result there, as Parquet")
-    commands.add("analyze", analysis.run_reports, table=table, out=out)
-    commands.add("dashboard", analysis.refresh_dashboard, table=table, views="saved views", out=out)
-    command = commands.add("sql", _run_sql, table=table, out=out)
-    command.add_argument("--script", type=Path, help="SQL file (default: the stock analyses)")
-
-    _add_max_rows(
-        commands.add(
-            "train", training.train_and_evaluate, source=complaints, model_path=model, out=out
-        ),
-        None,
+def _add_report_commands(commands: _Commands) -> None:
+    commands.add("analyze", analysis.run_reports, table=_TABLE, out=_OUT)
+
+    dashboard = commands.add(
+        "dashboard", analysis.refresh_dashboard, table=_TABLE, views="saved views", out=_OUT
     )
-    commands.add("tune", training.tune_regularization, source=complaints, out=out)
-    commands.add("score", training.score_complaints, source=complaints, model_path=model, path=out)
+    dashboard.add_argument("--metrics", help="saved model metrics to show as well")
+
+    sql = commands.add("sql", _run_sql, table=_TABLE, out=_OUT)
+    sql.add_argument("--script", type=Path, help="SQL file (default: the stock analyses)")
+
+    query = commands.add("query", _run_query)
+    query.add_argument("name", choices=sorted(ready_made()), metavar="name", help="%(choices)s")
+    query.add_argument("data_dir", help="folder of input tables")
+    query.add_argument("--out", help="also write the whole result there, as Parquet")
+
+
+def _add_model_commands(commands: _Commands) -> None:
+    with_model = {"source": _COMPLAINTS, "model_path": _MODEL}
+    _add_max_rows(commands.add("train", training.train_and_evaluate, **with_model, out=_OUT), None)
+    commands.add("score", training.score_complaints, **with_model, path=_OUT)
+    commands.add("tune", training.tune_regularization, source=_COMPLAINTS, out=_OUT)
     commands.add(
         "retrain",
         retraining.retrain_on_drift,
-        table=table,
-        updates=updates,
+        table=_TABLE,
+        updates=_UPDATES,
         prediction_log="Parquet table of logged predictions",
         registry_path="folder of model versions and checks",
     )
 
-    _add_start(
-        commands.add_stream("stream-ingest", tables.ingest_archives, target=table, rejected=quarantine)
-    )
-    commands.add_stream("stream-upsert", tables.upsert_updates, target=table, quarantine=quarantine)
-    commands.add_stream("stream-sample", tables.maintain_sample, target=out)
-    commands.add_stream("stream-score", scoring.score_updates, model_path=model, target=out)
-    commands.add_stream("stream-activity", reports.daily_activity, target=out)
+
+def _add_stream_commands(commands: _Commands) -> None:
+    add = commands.add_stream
+    _add_start(add("stream-ingest", tables.ingest_archives, target=_TABLE, rejected=_ASIDE))
+    add("stream-upsert", tables.upsert_updates, target=_TABLE, quarantine=_ASIDE)
+    add("stream-sample", tables.maintain_sample, target=_OUT)
+    add("stream-score", scoring.score_updates, model_path=_MODEL, target=_OUT)
+    add("stream-activity", reports.daily_activity, target=_OUT)
     for name, job in {"trends": reports.monthly_trends, "risks": reports.emerging_risks}.items():
-        command = commands.add_stream(f"stream-{name}", job, state="state folder", target=out)
-        command.add_argument("--complaints", help="complaints to start from")
+        live = add(f"stream-{name}", job, target=_OUT)
+        live.add_argument("--complaints", help="complaints to start from")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of the ``plaintscope`` command."""
+    parser = argparse.ArgumentParser(prog="plaintscope", description=__doc__)
+    commands = _Commands(parser)
+    _add_ingest_commands(commands)
+    _add_upkeep_commands(commands)
+    _add_report_commands(commands)
+    _add_model_commands(commands)
+    _add_stream_commands(commands)
     return parser
 
 

@@ -6,14 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLAIN_ID = r"\A[0-9]{1,18}\z"
+# Captures the digits before the point, those after it, and the exponent.
 _NUMBER = r"\A *[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *\z"
 _LONG_DIGITS = 19
 
-_YEAR = r"(?!0000)[0-9]{4}"
-_CLOCK = r"[0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?(?: ?[AaPp][Mm])?"
-_ZONE = r"(?: ?(?:Z|UTC|[+-][0-9]{2}(?::?[0-9]{2})?))?"
-_ISO_DATE = rf"\A *{_YEAR}-[0-9]{{2}}-[0-9]{{2}}(?:[ T]{_CLOCK}{_ZONE})? *\z"
-_US_DATE = rf"\A *([0-9]{{2}})/([0-9]{{2}})/({_YEAR}) *\z"
+_YEAR = r"(?!0000)\d\d\d\d"
+_CLOCK = r"\d\d?:\d\d(?::\d\d(?:[.,]\d+)?)?(?: ?[AaPp][Mm])?"
+_ZONE = r"(?: ?(?:Z|UTC|[+-]\d\d(?::?\d\d)?))?"
+_ISO_DATE = rf"\A *{_YEAR}-\d\d-\d\d(?:[ T]{_CLOCK}{_ZONE})? *\z"
+_US_DATE = rf"\A *(\d\d)/(\d\d)/({_YEAR}) *\z"
 
 
 def parse_id(text: str) -> Column:
@@ -43,7 +44,7 @@ def parse_date(text: str, other_formats: Sequence[str] = ()) -> Column:
     """
     day = F.expr(
         f"""try_cast(CASE
-            WHEN {text} RLIKE r'{_ISO_DATE}' THEN left(ltrim({text}), 10)
+            WHEN {text} RLIKE r'{_ISO_DATE}' THEN {text}
             WHEN {text} RLIKE r'{_US_DATE}' THEN regexp_replace({text}, r'{_US_DATE}', '$3-$1-$2')
         END AS DATE)"""
     )

@@ -40,20 +40,20 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def missing_as_null(text: str) -> str:
-    """:func:`null_if_missing` as SQL, for use inside a larger expression."""
-    is_marker = f"octet_length({text}) <= {_LONGEST_MARKER} AND {text} IN ({_MARKER_LIST})"
-    return f"if({is_marker}, NULL, {text})"
-
-
 def null_if_missing(text: str) -> Column:
     """Null for empty text and the missing markers, which are matched exactly and untrimmed."""
-    return F.expr(missing_as_null(text))
+    is_marker = f"octet_length({text}) <= {_LONGEST_MARKER} AND {text} IN ({_MARKER_LIST})"
+    return F.expr(f"if({is_marker}, NULL, {text})")
 
 
 def strip(text: str) -> Column:
-    """The text without outer white space. Spark's ``trim`` would remove plain spaces only."""
-    return F.expr(f"btrim({text}, '{WHITE_SPACE}')")
+    """The text without outer white space. Spark's ``trim`` would remove plain spaces only.
+
+    ``btrim`` decodes all of its input, so it is skipped where both ends are visible ASCII.
+    """
+    starts_bare = f"{text} >= '!' AND {text} < '~'"
+    ends_bare = f"substr(binary({text}), -1) BETWEEN binary('!') AND binary('~')"
+    return F.expr(f"if({starts_bare} AND {ends_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 
 def words(text: str) -> Column:

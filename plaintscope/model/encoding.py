@@ -11,13 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaintscope.functions.text import missing_as_null, null_if_missing
+from plaintscope.functions.text import null_if_missing
 from plaintscope.model.labels import FEATURES
-from plaintscope.operators.lookup import lookup_join, total_bytes
+from plaintscope.operators.lookup import fits_broadcast, lookup_join, total_bytes
 from plaintscope.runtime.scratch import materialize
 
 MIN_FREQUENCY = 20
 
+# A category of any column as one text.
+CATEGORY_KEY = "column_name || '=' || value"
+
 # The most frequent value of a column; on a tie, the smallest.
 _MODE = "min(if(value IS NULL, NULL, struct(-row_count, value))).value AS mode"
 
@@ -41,15 +44,25 @@ class Encoding:
         Returns the rows and the names of the new columns, in the order of the features.
         """
         usable = [name for name in FEATURES if name in self.modes]
-        rows = rows.withColumns({f"_{name}": _filled(name, self.modes) for name in usable})
-        for name in usable:
-            entries = self.vocabulary.where(f"column_name = '{name}'").selectExpr(
-                f"value AS _{name}", f"{attribute} AS _{name}_{attribute}"
-            )
-            rows = lookup_join(rows, entries, f"_{name}", "left", self.lookup_bytes[name])
+        identity = ["complaint_id"] if "complaint_id" in rows.columns else FEATURES
+        keys = {name: F.concat(F.lit(f"{name}="), _filled(name, self.modes)) for name in usable}
+        rows = rows.withColumns({f"_{name}": key for name, key in keys.items()})
+        for group in self._lookup_groups(usable):
+            size = sum(self.lookup_bytes[name] for name in group)
+            values = self.vocabulary.where(F.col("column_name").isin(group))
+            entries = values.selectExpr(CATEGORY_KEY, attribute)
+            for name in group:
+                lookup = entries.toDF(f"_{name}", f"_{name}_{attribute}")
+                rows = lookup_join(rows, lookup, f"_{name}", spread_by=identity, lookup_bytes=size)
         attached = [f"_{name}_{attribute}" for name in usable]
         return rows.drop(*(f"_{name}" for name in usable)), attached
 
+    def _lookup_groups(self, columns: list[str]) -> list[list[str]]:
+        """Small columns together, so that one broadcast serves them all, and each large one."""
+        spark, sizes = self.vocabulary.sparkSession, self.lookup_bytes
+        small = [name for name in columns if fits_broadcast(spark, len(columns) * sizes[name])]
+        return [small, *([name] for name in columns if name not in small)]
+
 
 def _filled(name: str, modes: Mapping[str, str]) -> Column:
     if name not in modes:
@@ -74,8 +87,8 @@ def learn_modes(training: DataFrame) -> dict[str, str]:
 
 def impute_mode(rows: DataFrame, modes: Mapping[str, str]) -> DataFrame:
     """Fill missing features with their modes, and count them in ``filled``."""
-    gaps = (f"int({missing_as_null(name)} IS NULL)" for name in modes)
-    counted = rows.withColumn("filled", F.expr(" + ".join(["0", *gaps])))
+    gaps = (null_if_missing(name).isNull().cast("int") for name in modes)
+    counted = rows.withColumn("filled", sum(gaps, F.lit(0)))
     return counted.withColumns({name: _filled(name, modes) for name in FEATURES})
 
 
@@ -89,7 +102,7 @@ def learn_encoding(
         .agg(
             F.expr(_MODE),
             F.expr("sum(if(value IS NULL, row_count, 0)) AS missing"),
-            total_bytes("*").alias("size"),
+            total_bytes(counts).alias("size"),
         )
         .dropna()
         .collect()
@@ -116,4 +129,5 @@ def one_hot(rows: DataFrame, encoding: Encoding) -> DataFrame:
     """Add ``features``, the names of a row's active indicators, and their number as ``active``."""
     found, names = encoding.look_up(rows, "feature")
     features = F.array_compact(F.array(*names).cast("array<string>"))
-    return found.withColumn("features", features).withColumn("active", F.size("features")).drop(*names)
+    encoded = found.withColumn("features", features).drop(*names)
+    return encoded.withColumn("active", F.size("features"))

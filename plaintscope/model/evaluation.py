@@ -32,8 +32,11 @@ _FRACTIONS = {
 _AUC_FRACTION = ("pair_points", f"2 * {wide('positives')} * negatives")
 
 
-def label_predictions(log: DataFrame, complaints: DataFrame) -> DataFrame:
-    """Each model version's latest valid score of each closed complaint, with the outcome."""
+def label_predictions(log: DataFrame, complaints: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each model version's latest valid score of each closed complaint, with the outcome.
+
+    The ``keep`` columns of the complaint are carried along.
+    """
     latest = first_per_key(
         log.where("probability BETWEEN 0 AND 1"),
         ["model_version", "complaint_id"],
@@ -46,6 +49,7 @@ def label_predictions(log: DataFrame, complaints: DataFrame) -> DataFrame:
         "probability",
         prediction().alias("prediction"),
         LABEL,
+        *keep,
     )
 
 
@@ -178,6 +182,14 @@ def headline_metrics(scored: DataFrame, by: Sequence[str] = (), weight: str = "1
     return _with_rates(_with_rounded_auc(ranking_summary(scored, by, weight))).select(*by, *METRICS)
 
 
+def segment_metrics(scored: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The five :data:`METRICS` for each value of each field, to show whom a model serves badly."""
+    keys = [*by, "field", "value"]
+    segments = scored.unpivot([*by, "probability", LABEL], list(fields), "field", "value")
+    summary = _with_rates(_with_rounded_auc(ranking_summary(segments, keys)))
+    return summary.select(*keys, F.expr("positives + negatives AS row_count"), *METRICS)
+
+
 def calibration_table(scored: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
     """Predicted against observed relief rates in equal bands of probability."""
     band = F.expr(f"int(least(floor({bands} * probability), {bands - 1}))").alias("band")
@@ -225,7 +237,9 @@ def compare_model_versions(scored: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum("error").alias("error"))
     )
     duels = (
-        lineups.selectExpr("* EXCEPT (rival, rival_is_right)", "inline(arrays_zip(rival, rival_is_right))")
+        lineups.selectExpr(
+            "version", "is_right", "n", "error", "inline(arrays_zip(rival, rival_is_right))"
+        )
         .where("version != rival")
         .withColumn("is_a", F.expr("version < rival"))
     )

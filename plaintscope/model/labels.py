@@ -104,22 +104,3 @@ def class_balance(labelled: DataFrame) -> DataFrame:
             "positive_rate": rounded_ratio(str(sizes[1]), str(sum(sizes)), 4, half_even=True),
         }
     )
-
-
-def relief_rates(complaints: DataFrame, min_closed: int = 20) -> DataFrame:
-    """The observed relief rate of each attribute value, and its lift over the overall rate."""
-    overall = closed_complaints(complaints).agg(F.avg(LABEL)).scalar()
-    return (
-        label_outcomes(complaints, keep=["company_response"])
-        .withColumn("is_monetary", F.col("company_response") == MONETARY_RELIEF)
-        .unpivot([LABEL, "is_monetary"], list(FEATURES), "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(
-            F.count("*").alias("closed"),
-            F.sum(LABEL).alias("relief"),
-            F.count_if("is_monetary").alias("monetary"),
-        )
-        .where(F.col("closed") >= min_closed)
-        .withColumn("relief_rate", F.expr("relief / closed"))
-        .withColumn("lift", F.try_divide("relief_rate", overall))
-    )

@@ -1,52 +1,105 @@
-"""Suggesting a complaint's product from its narrative, by multinomial naive Bayes."""
+"""Suggesting a complaint's product from its narrative, by multinomial naive Bayes.
+
+Training is a word count and scoring is a join, so the vocabulary stays a table and needs no cap.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import log
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaintscope.functions.text import WORD
+from plaintscope.functions.text import WORD, word_count, words
+from plaintscope.operators.lookup import lookup_join
 from plaintscope.operators.sampling import with_fold
-from plaintscope.runtime.session import spread
-
-# The model knows this many of the most frequent words, which fixes its size at any scale.
-VOCABULARY_WORDS = 2**18
-
-
-def fit_router(training: DataFrame, vocabulary_words: int = VOCABULARY_WORDS) -> PipelineModel:
-    """Learn ``product`` from the lower-cased words of whole narratives."""
-    stages = [
-        StringIndexer(
-            inputCol="product", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"
-        ),
-        RegexTokenizer(inputCol="narrative", outputCol="words", pattern=WORD, gaps=False),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_words),
-        NaiveBayes(smoothing=1.0, rawPredictionCol=""),
-    ]
-    products, *fitted = Pipeline(stages=stages).fit(training).stages
-    names = IndexToString(
-        inputCol="prediction", outputCol="predicted_product", labels=products.labelsArray[0]
-    )
-    return PipelineModel([*fitted, names])
+from plaintscope.runtime.scratch import materialize
+
+# Logarithms are kept as whole multiples of 1 / _UNITS. Their sum then does not depend on the order
+# of addition, so equal narratives get exactly equal answers however their words are shuffled.
+_UNITS = 2**30
+
+
+@dataclass(frozen=True)
+class Router:
+    """A fitted model. ``vocabulary`` has each ``word`` with its ``log_chances`` by product."""
 
+    products: Sequence[str]
+    log_priors: Sequence[float]
+    vocabulary: DataFrame
+
+    def suggest(self, complaints: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Each complaint's likeliest ``predicted_product`` and its probability, ``confidence``.
+
+        Words that were not seen in training are passed over. ``keep`` columns are carried along.
+        """
+        columns = ["complaint_id", *keep]
+        used = complaints.select(*columns, F.explode_outer(words("lower(narrative)")).alias("word"))
+        found = lookup_join(used, self.vocabulary, "word", spread_by=["complaint_id"])
+        scores = (
+            F.expr(f"{prior!r}D + coalesce(sum(log_chances[{index}]), 0) / {_UNITS}")
+            for index, prior in enumerate(self.log_priors)
+        )
+        scored = found.groupBy(*columns).agg(F.array(*scores).alias("scores"))
+
+        best = F.col("best")
+        place = F.array_position("scores", best).cast("int")
+        all_odds = F.aggregate("scores", F.lit(0.0), lambda odds, score: odds + F.exp(score - best))
+        return scored.withColumn("best", F.array_max("scores")).select(
+            *columns,
+            F.element_at(F.lit(list(self.products)), place).alias("predicted_product"),
+            (1 / all_odds).alias("confidence"),
+        )
 
-def suggest_products(complaints: DataFrame, router: PipelineModel) -> DataFrame:
-    """Add ``predicted_product`` and its probability, ``confidence``, to rows with a narrative."""
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return router.transform(complaints).select(*complaints.columns, "predicted_product", confidence)
+
+def fit_router(training: DataFrame) -> Router | None:
+    """Learn ``product`` from the lower-cased words of whole narratives, with add-one smoothing.
+
+    Returns ``None`` if there are no training rows.
+    """
+    # Cutting at plain spaces is several times cheaper than matching words, which is then done only
+    # for distinct pieces. Each narrative also adds a null piece, by which narratives are counted.
+    pieces = materialize(
+        training.selectExpr("product", "explode(array_append(split(narrative, ' '), NULL)) piece")
+        .groupBy("product", "piece")
+        .agg(F.count("*").alias("uses"))
+    )
+    classes = sorted(
+        pieces.groupBy("product")
+        .agg(
+            F.expr("sum(if(piece IS NULL, uses, 0)) AS narratives"),
+            F.sum(F.col("uses") * word_count("piece")).alias("words"),
+        )
+        .collect()
+    )
+    if not classes:
+        return None
+
+    uses = (F.sum(F.when(F.col("product") == each.product, F.col("uses"))) for each in classes)
+    counts = materialize(
+        pieces.withColumn("word", F.explode(words("lower(piece)")))
+        .groupBy("word")
+        .agg(F.array(*map(F.zeroifnull, uses)).alias("uses"))
+    )
+    known_words = counts.count()
+    log_chances = (
+        F.expr(f"bigint(rint({_UNITS} * ln((uses[{index}] + 1) / {each.words + known_words}D)))")
+        for index, each in enumerate(classes)
+    )
+    return Router(
+        [each.product for each in classes],
+        [log(each.narratives) for each in classes],
+        counts.select("word", F.array(*log_chances).alias("log_chances")),
+    )
 
 
 def route_by_narrative(complaints: DataFrame, folds: int = 5) -> DataFrame:
     """Hold out one in ``folds`` of the complaints that have words, and suggest their products."""
-    texts = spread(complaints.select("complaint_id", "product", "narrative"))
+    texts = complaints.select("complaint_id", "product", "narrative")
     worded = with_fold(texts.where(F.col("narrative").rlike(WORD)), folds)
-    training, held_out = worded.where("fold != 0"), worded.where("fold = 0")
-    if training.isEmpty():
-        routed = held_out.selectExpr(
-            "*", "string(NULL) AS predicted_product", "double(NULL) AS confidence"
-        )
-    else:
-        routed = suggest_products(held_out, fit_router(training))
-    return routed.select("complaint_id", "product", "predicted_product", "confidence")
+    held_out = worded.where("fold = 0")
+    router = fit_router(worded.where("fold != 0"))
+    if router is None:
+        unknown = ("string(NULL) AS predicted_product", "double(NULL) AS confidence")
+        return held_out.selectExpr("complaint_id", "product", *unknown)
+    return router.suggest(held_out, keep=["product"])

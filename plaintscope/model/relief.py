@@ -7,17 +7,17 @@ table, and scoring is a lookup and a sum that works alike on tables and streams.
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from math import ceil
+from functools import partial
+from math import ceil, sqrt
+from statistics import fmean
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaintscope.model.encoding import MIN_FREQUENCY, Encoding, learn_encoding
+from plaintscope.model.encoding import CATEGORY_KEY, MIN_FREQUENCY, Encoding, learn_encoding
 from plaintscope.model.labels import (
-    FEATURES,
     LABEL,
     class_sizes,
     class_weight,
@@ -29,7 +29,7 @@ from plaintscope.operators.keyed import top_per_group
 from plaintscope.runtime.filesystem import Location
 from plaintscope.runtime.scratch import cached, materialize
 from plaintscope.runtime.session import run_together, small_table
-from plaintscope.sources.tables import VersionedTable
+from plaintscope.sources.versioned import VersionedTable
 
 MAX_ITERATIONS = 1000
 LISTED_FEATURES = 15
@@ -38,13 +38,15 @@ LISTED_FEATURES = 15
 TOWARDS_RELIEF = "more associated with relief"
 TOWARDS_EXPLANATION = "more associated with explanation only"
 
-_TOLERANCE = 1e-6
+# The solver's stopping rule. It ends within a few millionths of the objective's minimum.
+_TOLERANCE = 5e-5
 
-# Every solver iteration is a Spark job, so a task should have enough work to outweigh its launch.
-_MIN_TASK_PATTERNS, _MAX_TASK_PATTERNS = 25_000, 1_000_000
+# Launching a task costs about as much as a gradient over this many patterns. No task gets more
+# than the second number, so that its share of the patterns fits in memory.
+_TASK_LAUNCH_PATTERNS, _MAX_TASK_PATTERNS = 50_000, 1_000_000
 
-# The value that names an indicator: null for the one that a column's rare values share.
-_INDICATOR_VALUE = "if(infrequent, NULL, value)"
+# Tells indicators apart even if a category happens to be spelled like a shared indicator's name.
+_INDICATOR = f"if(infrequent, column_name, {CATEGORY_KEY})"
 
 
 @dataclass(frozen=True)
@@ -86,14 +88,15 @@ class ReliefModel:
     def indicators(self) -> DataFrame:
         """One row per indicator, with the number of training rows in which it is active."""
         return self.encoding.vocabulary.groupBy(
-            "column_name", F.expr(_INDICATOR_VALUE).alias("value"), "feature"
+            "column_name", F.expr("if(infrequent, NULL, value) AS value"), "feature"
         ).agg(F.sum("row_count").alias("row_count"), F.max("coefficient").alias("coefficient"))
 
     def coefficients(self) -> DataFrame:
         """The indicators' coefficients and the intercept."""
         indicators = self.indicators().drop("feature")
         intercept = ("intercept", None, sum(self.class_sizes), self.intercept)
-        return indicators.union(small_table(indicators.sparkSession, [intercept], indicators.schema))
+        spark = indicators.sparkSession
+        return indicators.union(small_table(spark, [intercept], indicators.schema))
 
     def top_features(self, n: int = LISTED_FEATURES) -> DataFrame:
         """The ``n`` largest coefficients and then the ``n`` smallest, whatever their signs."""
@@ -112,21 +115,20 @@ class ReliefModel:
     def save(self, path: Location) -> None:
         """Store modes, vocabulary and coefficients in one commit, in place of an earlier model."""
         vocabulary = self.encoding.vocabulary
-        VersionedTable(vocabulary.sparkSession, path).replace(
-            vocabulary,
-            modes=dict(self.encoding.modes),
-            lookup_bytes=dict(self.encoding.lookup_bytes),
-            intercept=self.intercept,
-            class_sizes=self.class_sizes,
-        )
+        notes = {
+            "modes": dict(self.encoding.modes),
+            "lookup_bytes": dict(self.encoding.lookup_bytes),
+            "intercept": self.intercept,
+            "class_sizes": self.class_sizes,
+        }
+        VersionedTable(vocabulary.sparkSession, path).replace(vocabulary, notes=notes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: Location) -> "ReliefModel":
         """The model last saved at ``path``."""
-        stored = VersionedTable(spark, path)
-        notes = stored.notes
-        encoding = Encoding(notes["modes"], stored.read(), notes["lookup_bytes"])
-        return cls(encoding, notes["intercept"], tuple(notes["class_sizes"]))
+        saved = VersionedTable(spark, path).current()
+        encoding = Encoding(saved.notes["modes"], saved.rows, saved.notes["lookup_bytes"])
+        return cls(encoding, saved.notes["intercept"], tuple(saved.notes["class_sizes"]))
 
 
 class _Design:
@@ -136,59 +138,44 @@ class _Design:
     """
 
     def __init__(self, encoding: Encoding):
-        self._encoding = encoding
-        values = defaultdict(list)
-        indicators = encoding.vocabulary.selectExpr("column_name", _INDICATOR_VALUE).distinct()
-        for column, value in indicators.collect():
-            values[column].append(value)
-        self._values = {
-            column: sorted(values[column], key=lambda value: (value is None, value))
-            for column in FEATURES
-            if column in values
-        }
-
-    def _with_attribute(self, name: str, sql_type: str, per_indicator: Sequence) -> Encoding:
-        """The encoding with one more vocabulary column, given for the indicators in order."""
-        keys = [(column, value) for column, values in self._values.items() for value in values]
-        vocabulary = self._encoding.vocabulary
-        attributes = small_table(
-            vocabulary.sparkSession,
-            ((*key, attribute) for key, attribute in zip(keys, per_indicator, strict=True)),
-            f"_column STRING, _value STRING, {name} {sql_type}",
-        )
-        matches = F.expr(f"column_name = _column AND {_INDICATOR_VALUE} <=> _value")
-        extended = vocabulary.join(attributes, matches).drop("_column", "_value")
-        return replace(self._encoding, vocabulary=materialize(extended))
+        vocabulary = encoding.vocabulary.withColumn("indicator", F.expr(_INDICATOR))
+        self._encoding = replace(encoding, vocabulary=vocabulary)
+        slots = sorted(vocabulary.select("column_name", "indicator").distinct().collect())
+        self._columns, self._indicators = zip(*slots)
 
     def vectors(self, rows: DataFrame) -> DataFrame:
-        """Add the sparse vector ``features`` to training rows."""
-        widths = [len(values) for values in self._values.values()]
-        slots = [float(slot) for width in widths for slot in range(width)]
-        found, names = self._with_attribute("slot", "DOUBLE", slots).look_up(rows, "slot")
-        # Declaring the widths spares the encoder a pass. It drops the last, unused, slot of each.
-        for name, width in zip(names, widths):
-            found = found.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": width + 1}})
-        blocks = [f"{name}_block" for name in names]
-        encoded = OneHotEncoder(inputCols=names, outputCols=blocks).fit(found).transform(found)
-        return VectorAssembler(inputCols=blocks, outputCol="features").transform(encoded)
-
-    def model(self, weights: np.ndarray, intercept: float, sizes: tuple[int, int]) -> ReliefModel:
+        """Add the sparse 0/1 vector ``features`` to training rows."""
+        found, names = self._encoding.look_up(rows, "indicator")
+        vectorizer = CountVectorizerModel.from_vocabulary(self._indicators, "active", "features")
+        return vectorizer.transform(found.withColumn("active", F.array(*names)))
+
+    def model(
+        self, weights: Sequence[float], intercept: float, sizes: tuple[int, int]
+    ) -> ReliefModel:
         """The model with these weights, after moving each column's mean into the intercept.
 
         Every training row has one active indicator per column, so this changes no training score
         and lowers the penalty. The solver is slowest in just these directions, and they decide
         the scores of unseen values.
         """
-        ends = np.cumsum([len(values) for values in self._values.values()])
-        blocks = np.split(weights, ends[:-1])
-        centred = np.concatenate([block - block.mean() for block in blocks])
-        encoding = self._with_attribute("coefficient", "DOUBLE", centred.tolist())
-        return ReliefModel(encoding, float(intercept + sum(map(np.mean, blocks))), sizes)
+        by_column = defaultdict(list)
+        for column, weight in zip(self._columns, weights, strict=True):
+            by_column[column].append(weight)
+        means = {column: fmean(values) for column, values in by_column.items()}
+        centred = (weight - means[column] for column, weight in zip(self._columns, weights))
+
+        vocabulary = self._encoding.vocabulary
+        schema = "indicator STRING, coefficient DOUBLE"
+        coefficients = small_table(vocabulary.sparkSession, zip(self._indicators, centred), schema)
+        weighted = materialize(vocabulary.join(coefficients, "indicator").drop("indicator"))
+        encoding = replace(self._encoding, vocabulary=weighted)
+        return ReliefModel(encoding, intercept + sum(means.values()), sizes)
 
 
 def _solver_tasks(spark: SparkSession, patterns: int) -> int:
-    """One task per core, within the bounds on a task's size."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(patterns / _MIN_TASK_PATTERNS))
+    """The number of tasks that makes an iteration fastest. Every iteration launches them anew."""
+    balanced = ceil(sqrt(patterns / _TASK_LAUNCH_PATTERNS))
+    worthwhile = min(spark.sparkContext.defaultParallelism, balanced)
     return max(worthwhile, ceil(patterns / _MAX_TASK_PATTERNS))
 
 
@@ -226,10 +213,10 @@ def fit_patterns(
             maxIter=MAX_ITERATIONS,
             tol=_TOLERANCE,
         ).fit(rows)
-        return design.model(fitted.coefficients.toArray(), fitted.intercept, sizes)
+        return design.model(fitted.coefficients.toArray().tolist(), fitted.intercept, sizes)
 
     with cached(instances.repartition(_solver_tasks(spark, pattern_count))) as rows:
-        return run_together(spark, *(lambda c=c: fit(rows, c) for c in c_values))
+        return run_together(spark, *(partial(fit, rows, c) for c in c_values))
 
 
 def fit_relief_model(

@@ -8,8 +8,9 @@ from collections import Counter
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plaintscope.model.evaluation import ranking_summary
@@ -50,16 +51,17 @@ def _run_trials(
         if all(training + test):
             feasible.append(trial)
 
-    def scored_tests(trial: _Trial) -> list[DataFrame]:
-        models = fit_patterns(patterns.where(F.col(part).isin(list(trial.training_parts))), c_values)
+    def measure(trial: _Trial) -> list[Row]:
+        training = patterns.where(F.col(part).isin(list(trial.training_parts)))
         test = patterns.where(F.col(part) == trial.test_part)
-        return [model.score(test).withColumn("c", F.lit(c)) for c, model in zip(c_values, models)]
-
-    scored = sum(run_together(spark, *(partial(scored_tests, trial) for trial in feasible)), [])
-    measured = {}
-    if scored:
-        summary = ranking_summary(reduce(DataFrame.unionByName, scored), ["c", part], "row_count")
-        measured = {(row.c, row[part]): (row.roc_auc, row.log_loss) for row in summary.collect()}
+        scored = (
+            model.score(test).withColumn("c", F.lit(c))
+            for c, model in zip(c_values, fit_patterns(training, c_values))
+        )
+        return ranking_summary(reduce(DataFrame.union, scored), ["c", part], "row_count").collect()
+
+    results = run_together(spark, *(partial(measure, trial) for trial in feasible))
+    measured = {(row.c, row[part]): (row.roc_auc, row.log_loss) for row in chain(*results)}
     return small_table(
         spark,
         ((*row, *measured.get(row[:2], (None, None))) for row in plan),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plaintscope.functions.dates import Day, as_day, year_month
 from plaintscope.functions.parsing import parse_date, parse_id
 from plaintscope.functions.text import identifier, null_if_missing, spells, strip, word_count
+from plaintscope.operators.barrier import computed_once
 from plaintscope.operators.keyed import first_per_key
 from plaintscope.schema import (
     DATE_FIELDS,
@@ -73,7 +74,9 @@ def coerce_dates(
 
 def parse_fields(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Name and type the 18 fields of raw rows. No row is dropped and no value fails the job."""
-    return coerce_dates(coerce_id(clear_markers(conform_schema(raw))), other_formats=date_formats)
+    texts = clear_markers(conform_schema(raw))
+    typed = coerce_dates(coerce_id(texts), other_formats=date_formats)
+    return computed_once(typed, REQUIRED_FIELDS)
 
 
 def is_complete(required: Sequence[str] = REQUIRED_FIELDS) -> Column:
@@ -111,35 +114,46 @@ def with_derived(complaints: DataFrame, *names: str) -> DataFrame:
         for name, (field, derive) in _DERIVATIONS.items()
         if name not in present and (name in names if names else field in present)
     }
-    return complaints.withColumns(derived)
+    return complaints.withColumns(derived) if derived else complaints
 
 
-def finish_complaints(parsed: DataFrame) -> DataFrame:
-    """Trim typed rows and derive their features: the 23 table columns, then any others."""
-    finished = with_derived(trim_text(parsed.drop(*DERIVED_FIELDS)))
-    others = [identifier(name) for name in finished.columns if name not in TABLE_FIELDS]
-    return finished.selectExpr(*TABLE_FIELDS, *others)
+def in_table_order(complaints: DataFrame) -> DataFrame:
+    """The table's own columns in their usual order, then any others."""
+    own = [name for name in TABLE_FIELDS if name in complaints.columns]
+    others = [identifier(name) for name in complaints.columns if name not in TABLE_FIELDS]
+    return complaints.selectExpr(*own, *others)
 
 
 def clean_complaints(
     raw: DataFrame,
     source_order: Sequence[str] = (),
     *,
+    start: Day = None,
     date_formats: Sequence[str] = (),
     require_timeliness: bool = False,
 ) -> DataFrame:
-    """Parse, validate, deduplicate, trim and derive, in that order and with one shuffle.
+    """Parse, validate, deduplicate, cut off at ``start``, trim and derive, with one shuffle.
 
-    The order matters. A broken first copy does not hide a valid later one, and a blank product
-    survives as empty text. With ``require_timeliness``, a kept row that has no ``timely_response``
-    fails the job instead of counting as untimely.
+    The order matters. A broken first copy does not hide a valid later one, an id whose first valid
+    copy is too old disappears, and a blank product survives as empty text. With
+    ``require_timeliness``, a kept row that has no ``timely_response`` fails the job instead of
+    counting as untimely.
     """
-    kept = dedup_first(drop_incomplete(parse_fields(raw, date_formats)), source_order)
+    valid = drop_incomplete(parse_fields(raw, date_formats)).drop(*DERIVED_FIELDS)
+    # Derived before the shuffle, the flag spares readers that want no text from moving it.
+    kept = dedup_first(with_derived(valid, "has_narrative"), source_order)
+    if start is not None:
+        kept = received_since(kept, start)
     if require_timeliness:
         problem = F.format_string("Complaint %d has no timely_response", "complaint_id")
         answer = F.coalesce("timely_response", F.raise_error(problem))
         kept = kept.withColumn("timely_response", answer)
-    return finish_complaints(kept)
+    return in_table_order(with_derived(trim_text(kept)))
+
+
+def clean_feed(feed: DataFrame, start: Day = None) -> DataFrame:
+    """:func:`clean_complaints` of a feed in its source order, in the table's 23 columns."""
+    return clean_complaints(feed, ["feed_row"], start=start).selectExpr(*TABLE_FIELDS)
 
 
 def received_since(complaints: DataFrame, start: Day = START_DATE) -> DataFrame:

@@ -91,7 +91,7 @@ def select_views(complaints: DataFrame, views: DataFrame) -> DataFrame:
         "*", "explode(array('product:' || product, 'state:' || state, 'any')) AS _entry"
     )
     return (
-        lookup_join(probing, filed, "_entry", "inner")
+        lookup_join(probing, filed, "_entry", "inner", spread_by=["complaint_id"])
         .where("_states IS NULL OR array_contains(_states, state)")
         .where("_from IS NULL OR date_received BETWEEN _from AND _to")
         .drop("_entry", "_states", "_from", "_to")

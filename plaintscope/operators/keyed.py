@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plaintscope.operators.lookup import broadcast_if_small
+from plaintscope.runtime.scratch import materialize
+
 
 class DuplicateKeyError(ValueError):
     """A key that must be unique occurs more than once."""
@@ -33,13 +36,44 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_group(rows, key, order, 1, "_place").drop("_place")
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur more than once, with their number of ``copies``."""
-    return rows.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
+def repeated_keys(rows: DataFrame, key: str, position: str) -> DataFrame:
+    """The non-null keys that occur more than once, each with its ``first_<position>``.
+
+    The result is checkpointed, as it is made to be measured and then joined back.
+    """
+    occurrences = rows.groupBy(key).agg(
+        F.min(position).alias(f"first_{position}"), F.count(key).alias("_copies")
+    )
+    return materialize(occurrences.where("_copies > 1").drop("_copies"))
+
+
+def having_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``. They are not shuffled if ``others`` is small."""
+    return rows.join(broadcast_if_small(others.select(key)), key, "semi")
+
+
+def replace_by_key(rows: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
+    """All ``replacements``, and the ``rows`` whose key is not among them."""
+    untouched = rows.join(broadcast_if_small(replacements.select(key)), key, "anti")
+    return untouched.unionByName(replacements, allowMissingColumns=True)
+
+
+def outranking(
+    offered: DataFrame, held: DataFrame, key: str, order: Sequence[str], *, first_wins: bool = False
+) -> DataFrame:
+    """The ``offered`` rows that come later in ``order`` than the ``held`` row of their key, if any.
+
+    With ``first_wins`` it is those that come earlier. Each side has one row per key.
+    """
+    rank = F.struct(*order)
+    rivals = having_keys(held, offered, key).select(key, rank.alias("_rival"))
+    beats_rival = rank < F.col("_rival") if first_wins else rank > F.col("_rival")
+    return offered.join(rivals, key, "left").where(F.isnull("_rival") | beats_rival).drop("_rival")
 
 
 def require_unique(rows: DataFrame, key: str) -> None:
     """Raise :class:`DuplicateKeyError` if ``key`` repeats."""
-    count, example = repeated_keys(rows, key).agg(F.count("*"), F.min(key)).first()
+    repeated = rows.groupBy(key).count().where("count > 1")
+    count, example = repeated.agg(F.count("*"), F.min(key)).first()
     if count:
         raise DuplicateKeyError(f"{count} value(s) of {key} are stored twice, such as {example}")

@@ -1,8 +1,10 @@
 """Joining many rows to a lookup table that is usually small, but is not assumed to be."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from plaintscope.functions.text import identifier
 from plaintscope.runtime.scratch import materialize
@@ -13,6 +15,7 @@ HOT_KEY_SETTING = "spark.plaintscope.hotKeyRows"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _DEFAULT_HOT_KEY_ROWS = 500_000
 _HASH_ENTRY_BYTES = 32
+_FIELD_BYTES = 8
 _SALT_TABLE_ROWS = 100_000
 
 
@@ -21,15 +24,18 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def total_bytes(*columns: str) -> Column:
-    """An aggregate that generously estimates the memory these columns take in a hash table."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*columns))) + _HASH_ENTRY_BYTES
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate over ``rows`` that estimates the memory they take in a hash table."""
+    sizes = [str(_HASH_ENTRY_BYTES + _FIELD_BYTES * len(rows.columns))]
+    for field in rows.schema:
+        if not isinstance(field.dataType, NumericType | DatetimeType | BooleanType):
+            sizes.append(f"coalesce(octet_length(string({identifier(field.name)})), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 def measure(rows: DataFrame) -> int:
-    """The :func:`total_bytes` of all columns. This runs a job, so ``rows`` should be stored."""
-    return rows.agg(total_bytes("*")).first()[0]
+    """The :func:`total_bytes` of ``rows``. This runs a job, so they should be cheap to read."""
+    return rows.agg(total_bytes(rows)).first()[0]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -42,11 +48,14 @@ def lookup_join(
     lookup: DataFrame,
     key: str,
     how: str = "left",
+    *,
+    spread_by: Sequence[str],
     lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join by broadcast if the lookup's size allows, and otherwise by a salted shuffle.
 
-    ``how`` is inner, left, semi or anti. The size is measured unless ``lookup_bytes`` gives it.
+    ``how`` is inner, left, semi or anti. ``spread_by`` names columns that tell the facts of one key
+    apart, such as an id. The lookup's size is measured unless ``lookup_bytes`` gives it.
     """
     size = measure(lookup) if lookup_bytes is None else lookup_bytes
     if fits_broadcast(facts.sparkSession, size):
@@ -54,14 +63,16 @@ def lookup_join(
     if facts.isStreaming:
         # A stream cannot be counted beforehand; the size of its batches bounds each key instead.
         return facts.join(lookup, key, how)
-    return _salted_join(facts, lookup, key, how)
+    return _salted_join(facts, lookup, key, how, spread_by)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str]
+) -> DataFrame:
     """Spread each hot key over as many tasks as its rows need, copying only its lookup rows.
 
     Keys beyond the hottest ``_SALT_TABLE_ROWS`` hold a negligible share each and join unsalted.
-    The salt is a hash of the row, so a retried task sends every row to the same place.
+    The salt is a hash, not a random number, so a retried task sends every row to the same place.
     """
     task_rows = int(facts.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(key)
@@ -80,7 +91,6 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> Dat
         return counted.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
     salts = F.expr("coalesce(_salts, 1L)")
-    hashable = [identifier(f.name) for f in facts.schema if not isinstance(f.dataType, MapType)]
-    spread = salted(facts, F.pmod(F.xxhash64(*hashable), salts))
+    spread = salted(facts, F.pmod(F.xxhash64(*spread_by), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [key, "_salt"], how).drop("_salt")

@@ -81,6 +81,21 @@ def metric_bars(metrics: DataFrame) -> DataFrame:
     return metrics.selectExpr(f"inline(array({', '.join(bars)}))")
 
 
+def headline_cards(profile: DataFrame, overview: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The four figures above the charts, from the one-row summaries of ingest, table and model."""
+    cards = (
+        (profile, "rows_scanned", "Rows scanned"),
+        (overview, "companies", "Companies"),
+        (overview, "timely_pct", "Timely, in percent"),
+        (metrics, "roc_auc", METRIC_CAPTIONS["roc_auc"]),
+    )
+    rows = (
+        summary.selectExpr(str(position), f"'{caption}'", f"double({name})")
+        for position, (summary, name, caption) in enumerate(cards, start=1)
+    )
+    return reduce(DataFrame.union, rows).toDF("position", "label", "value")
+
+
 def preview_charts(complaints: DataFrame, risks: DataFrame, metrics: DataFrame) -> DataFrame:
     """All four charts in one table, told apart by ``panel``."""
     charts = {

@@ -1,6 +1,8 @@
 """Audits of a raw feed: what the ingest drops, what repeats, and how complete each field is.
 
-A feed holds the 18 raw fields as text, with ``feed_row`` (source order) and ``source_file``.
+A feed holds the 18 raw fields as text, with ``feed_row`` (source order) and ``source_file``. Where
+an audit needs to know about repeats, it finds the repeated ids without reading the wide fields and
+joins only those back.
 """
 
 from collections.abc import Sequence
@@ -12,13 +14,13 @@ from plaintscope.functions.dates import Day, as_day
 from plaintscope.functions.parsing import parse_date, parse_id
 from plaintscope.functions.rounding import rounded_ratio
 from plaintscope.functions.text import null_if_missing, spells, strip
-from plaintscope.operators.cleaning import START_DATE, coerce_id, conform_schema, parse_fields
+from plaintscope.operators.barrier import computed_once
+from plaintscope.operators.cleaning import START_DATE, coerce_id, parse_fields
+from plaintscope.operators.keyed import repeated_keys
 from plaintscope.operators.lookup import lookup_join
 from plaintscope.operators.reports import table_totals
-from plaintscope.runtime.scratch import materialize
-from plaintscope.schema import EXPORT_FIELDS, FIELDS
-
-VERDICT_COLUMNS = ("parsed_id", "reason", "first_feed_row")
+from plaintscope.runtime.session import small_table
+from plaintscope.schema import EXPORT_FIELDS
 
 
 def triage_rows(feed: DataFrame, start: Day = START_DATE) -> DataFrame:
@@ -37,24 +39,18 @@ def triage_rows(feed: DataFrame, start: Day = START_DATE) -> DataFrame:
         .when(null_if_missing("product").isNull(), "no_product")
         .when(null_if_missing("company").isNull(), "no_company")
     )
-    checked = parsed.withColumn("_defect", defect).withColumn(
-        "_valid_id", F.expr("if(_defect IS NULL, parsed_id, NULL)")
-    )
+    checked = computed_once(
+        parsed.withColumn("_defect", defect), ["parsed_id", "_received", "_defect"]
+    ).withColumn("_valid_id", F.expr("if(_defect IS NULL, parsed_id, NULL)"))
 
-    # Only ids that repeat are joined back. They are found without reading the wide fields.
-    repeats = materialize(
-        checked.groupBy("_valid_id")
-        .agg(F.min("feed_row").alias("_first_row"), F.count("_valid_id").alias("copies"))
-        .where("copies > 1")
-        .drop("copies")
-    )
-    is_repeat = F.expr("feed_row > _first_row")
+    repeats = repeated_keys(checked, "_valid_id", "feed_row")
+    is_repeat = F.col("feed_row") > F.col("first_feed_row")
     lateness = F.when(F.col("_received") < as_day(start), "before_start")
-    return lookup_join(checked, repeats, "_valid_id").select(
+    return lookup_join(checked, repeats, "_valid_id", spread_by=["feed_row"]).select(
         *feed.columns,
         "parsed_id",
         F.coalesce("_defect", F.when(is_repeat, "duplicate"), lateness).alias("reason"),
-        F.when(is_repeat, F.col("_first_row")).alias("first_feed_row"),
+        F.when(is_repeat, F.col("first_feed_row")).alias("first_feed_row"),
     )
 
 
@@ -63,32 +59,30 @@ def quarantine_rows(feed: DataFrame, start: Day = START_DATE) -> DataFrame:
     return triage_rows(feed, start).where("reason IS NOT NULL")
 
 
+def _repeated_ids(feed: DataFrame) -> DataFrame:
+    """The parsed ids that occur more than once, in valid rows or not."""
+    return repeated_keys(coerce_id(feed), "complaint_id", "feed_row")
+
+
 def duplicate_keys(feed: DataFrame) -> DataFrame:
     """Ids that occur more than once, with their number of copies, files and differing variants.
 
     Variants are told apart by a SHA-256 digest of the raw fields, so no narrative is shuffled.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*FIELDS[1:])), 256))
-    alike = (
-        coerce_id(conform_schema(feed))
-        .where("complaint_id IS NOT NULL")
-        .groupBy("complaint_id", "source_file", digest.alias("variant"))
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("feed_row").alias("first_feed_row"),
-            F.max("feed_row").alias("last_feed_row"),
-        )
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*EXPORT_FIELDS[1:])), 256))
+    rows = computed_once(coerce_id(feed), ["complaint_id"]).select(
+        "complaint_id", "feed_row", "source_file", digest.alias("variant")
     )
     return (
-        alike.groupBy("complaint_id")
+        lookup_join(rows, _repeated_ids(feed), "complaint_id", "semi", spread_by=["feed_row"])
+        .groupBy("complaint_id")
         .agg(
-            F.sum("copies").alias("copies"),
+            F.count("*").alias("copies"),
             F.count_distinct("source_file").alias("files"),
             F.count_distinct("variant").alias("variants"),
-            F.min("first_feed_row").alias("first_feed_row"),
-            F.max("last_feed_row").alias("last_feed_row"),
+            F.min("feed_row").alias("first_feed_row"),
+            F.max("feed_row").alias("last_feed_row"),
         )
-        .where("copies > 1")
     )
 
 
@@ -98,7 +92,7 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     parsed = parse_fields(feed.withColumn("has_sent_date", has_sent_date)).withColumn(
         "answer", strip("timely_response")
     )
-    rules = {
+    row_rules = {
         "bad_id": F.isnull("complaint_id"),
         "bad_date": F.isnull("date_received"),
         "no_product": F.isnull("product"),
@@ -108,23 +102,13 @@ def validate_feed(feed: DataFrame) -> DataFrame:
         "sent_before_received": F.expr("date_sent_to_company < date_received"),
         "bad_timely": ~(spells("answer", "yes") | spells("answer", "no")),
     }
-    per_file = parsed.groupBy("source_file").agg(
-        F.count("*").alias("row_count"),
-        *(F.count_if(broken).alias(rule) for rule, broken in rules.items()),
-    )
-
-    # A row with an id either introduces it or repeats it, so repeats need no row-level join.
-    introduced = (
-        parsed.where("complaint_id IS NOT NULL")
-        .groupBy("complaint_id")
-        .agg(F.min_by("source_file", "feed_row").alias("source_file"))
-        .groupBy("source_file")
-        .agg(F.count("*").alias("new_ids"))
-    )
+    checked, rules = parsed.withColumns(row_rules), [*row_rules, "repeated_id"]
     return (
-        per_file.join(introduced, "source_file", "left")
-        .withColumn("repeated_id", F.expr("row_count - bad_id - coalesce(new_ids, 0)"))
-        .unpivot(["source_file", "row_count"], [*rules, "repeated_id"], "rule", "failures")
+        lookup_join(checked, _repeated_ids(feed), "complaint_id", spread_by=["feed_row"])
+        .withColumn("repeated_id", F.col("feed_row") > F.col("first_feed_row"))
+        .groupBy("source_file")
+        .agg(F.count("*").alias("row_count"), *(F.count_if(rule).alias(rule) for rule in rules))
+        .unpivot(["source_file", "row_count"], rules, "rule", "failures")
         .selectExpr(
             "source_file", "rule", "row_count", "failures", "failures / row_count AS failure_rate"
         )
@@ -139,9 +123,7 @@ def profile_columns(feed: DataFrame, columns: Sequence[str] = EXPORT_FIELDS) ->
         .agg(F.count("*").alias("n"))
     )
     # A zero count for each column keeps its row when the feed is empty.
-    zeros = feed.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))), F.lit(None), F.lit(0)
-    )
+    zeros = small_table(feed.sparkSession, ((name, None, 0) for name in columns), counts.schema)
     return (
         counts.union(zeros)
         .groupBy("column_name")

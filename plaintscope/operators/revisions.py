@@ -4,11 +4,13 @@ An update is one full version of a complaint. Versions are ordered by ``revised_
 ``update_id``, never by arrival, and any update is newer than a row that was loaded in bulk.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaintscope.operators.cleaning import drop_incomplete, is_complete
-from plaintscope.operators.keyed import first_per_key
+from plaintscope.operators.keyed import first_per_key, having_keys, outranking, replace_by_key
 from plaintscope.operators.lookup import broadcast_if_small
 from plaintscope.operators.ordered import SLICE, with_slices
 from plaintscope.runtime.scratch import materialize
@@ -16,6 +18,8 @@ from plaintscope.schema import FIELDS
 
 VERSION_ORDER = ("revised_at", "update_id")
 
+_MICROSECONDS_PER_HOUR = 3_600_000_000
+
 
 def usable_updates(updates: DataFrame) -> DataFrame:
     """The updates that have every required field."""
@@ -32,16 +36,38 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["complaint_id"], [F.desc(name) for name in VERSION_ORDER])
 
 
+def newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each complaint's newest usable update, unless ``stored`` has that version or a later one.
+
+    The result has the fields that ``stored`` has, and the columns that order versions.
+    """
+    fields = [name for name in FIELDS if name in stored.columns]
+    winners = latest_versions(usable_updates(updates).selectExpr(*fields, *VERSION_ORDER))
+    if "update_id" not in stored.columns:
+        return winners
+    return outranking(winners, stored.where("update_id IS NOT NULL"), "complaint_id", VERSION_ORDER)
+
+
 def apply_updates(complaints: DataFrame, updates: DataFrame) -> DataFrame:
     """Bulk-loaded complaints, each replaced by its newest usable update, and the new ones."""
     winners = materialize(latest_versions(usable_updates(updates)))
-    revised_ids = broadcast_if_small(winners.select("complaint_id"))
-    untouched = complaints.join(revised_ids, "complaint_id", "anti")
-    return untouched.unionByName(winners, allowMissingColumns=True)
+    return replace_by_key(complaints, winners, "complaint_id")
+
+
+def movements(stored: DataFrame, winners: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What storing ``winners`` changes: the rows that come (``weight`` 1) and that go (-1)."""
+    replaced = having_keys(stored, winners, "complaint_id")
+    return winners.selectExpr(*columns, "1 AS weight").union(replaced.selectExpr(*columns, "-1"))
 
 
 def reconcile(stored: DataFrame, export: DataFrame) -> DataFrame:
-    """The complaints that replacing ``stored`` by ``export`` would add, remove or change."""
+    """The complaints that replacing ``stored`` by ``export`` would add, remove or change.
+
+    Narratives are compared by their SHA-256 digests, so they are not shuffled.
+    """
+    digest = F.unhex(F.sha2("narrative", 256))
+    old = stored.withColumn("narrative", digest).alias("old")
+    new = export.withColumn("narrative", digest).alias("new")
     differences = ", ".join(
         f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in sorted(FIELDS[1:])
     )
@@ -51,8 +77,7 @@ def reconcile(stored: DataFrame, export: DataFrame) -> DataFrame:
         ELSE 'changed'
     END"""
     return (
-        stored.alias("old")
-        .join(export.alias("new"), F.expr("old.complaint_id = new.complaint_id"), "full")
+        old.join(new, F.expr("old.complaint_id = new.complaint_id"), "full")
         .selectExpr(
             "coalesce(old.complaint_id, new.complaint_id) AS complaint_id",
             f"{status} AS status",
@@ -84,6 +109,26 @@ def response_history(complaints: DataFrame, updates: DataFrame) -> DataFrame:
     return spells.unionByName(unrevised, allowMissingColumns=True)
 
 
+def response_transitions(history: DataFrame) -> DataFrame:
+    """How often each status leads to each other one, from a :func:`response_history`.
+
+    ``mean_hours`` is the time spent in the earlier status, over the spells whose start is known.
+    """
+    spells = materialize(history.where("spell > 1 OR valid_to IS NOT NULL"))
+    ended = spells.where("valid_to IS NOT NULL").selectExpr(
+        "complaint_id",
+        "spell + 1 AS spell",
+        "company_response AS from_response",
+        f"(unix_micros(valid_to) - unix_micros(valid_from)) / {_MICROSECONDS_PER_HOUR} AS hours",
+    )
+    begun = spells.selectExpr("complaint_id", "spell", "company_response AS to_response")
+    return (
+        ended.join(begun, ["complaint_id", "spell"])
+        .groupBy("from_response", "to_response")
+        .agg(F.count("*").alias("transitions"), F.avg("hours").alias("mean_hours"))
+    )
+
+
 def _runs_per_slice(versions: DataFrame) -> DataFrame:
     """The spells as each slice alone sees them, numbered by ``run``."""
     piece = Window.partitionBy("complaint_id", SLICE).orderBy(*VERSION_ORDER)

@@ -7,9 +7,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaintscope.functions.evaluation_order import computed_once
 from plaintscope.functions.hashing import seeded_hash, splitmix_steps, unsigned, unsigned_remainder
-from plaintscope.operators.cleaning import with_derived
+from plaintscope.operators.barrier import computed_once
 from plaintscope.operators.selection import KeyRanks, keep_lowest
 from plaintscope.runtime.scratch import materialize
 
@@ -25,7 +24,7 @@ def with_sample_hash(rows: DataFrame, key: str = "complaint_id") -> DataFrame:
     rows = rows.withColumn(HASH, F.expr(f"cast({key} AS BIGINT)"))
     for step in splitmix_steps(HASH):
         rows = rows.withColumn(HASH, step)
-    return rows.withColumn(HASH, computed_once(HASH))
+    return computed_once(rows, [HASH])
 
 
 def with_fold(rows: DataFrame, folds: int, key: str = "complaint_id") -> DataFrame:
@@ -50,14 +49,32 @@ def stable_sample(
     return stable_samples(rows, [max_rows], key).drop("max_rows", "sample_key")
 
 
+def _hashing_up_to(rows: DataFrame, highest: int, key: str) -> DataFrame:
+    return with_sample_hash(rows, key).where(f"{HASH} <= {highest}L").drop(HASH)
+
+
+def within_reach(
+    rows: DataFrame, population: DataFrame, max_rows: int, key: str = "complaint_id"
+) -> DataFrame:
+    """The ``rows`` whose ids hash no higher than those in the stable sample of ``population``.
+
+    So a sample can be chosen on bare ids, and then be cut from wide rows by a plain filter.
+    """
+    if max_rows < 1:
+        return rows.limit(0)
+    ranks = KeyRanks(with_sample_hash(population, key), HASH)
+    if ranks.total <= max_rows:
+        return rows
+    (cutoff,) = ranks.cutoffs([(None, max_rows)])
+    return _hashing_up_to(rows, cutoff.key, key)
+
+
 def contenders(
     batch: DataFrame, sample: DataFrame, max_rows: int, key: str = "complaint_id"
 ) -> DataFrame:
     """The rows of ``batch`` that can enter ``sample``: once it is full, none that hash above it."""
     held, highest = with_sample_hash(sample, key).agg(F.count("*"), F.max(HASH)).first()
-    if held < max(max_rows, 1):
-        return batch
-    return with_sample_hash(batch, key).where(f"{HASH} <= {highest}L").drop(HASH)
+    return batch if held < max(max_rows, 1) else _hashing_up_to(batch, highest, key)
 
 
 def merge_samples(
@@ -85,43 +102,6 @@ def merge_sample(
     return merge_samples(batch, existing, [max_rows], key).drop("max_rows", "origin", "sample_key")
 
 
-def sample_representativeness(
-    complaints: DataFrame,
-    sizes: Sequence[int] = (SAMPLE_ROWS,),
-    fields: Sequence[str] = ("product", "state", "year_month"),
-) -> DataFrame:
-    """Each value's share of the table and of the stable sample, and its count scaled back up."""
-    hashed = with_sample_hash(with_derived(complaints, "year_month"))
-    ranks = KeyRanks(hashed, HASH)
-    total = ranks.sizes.get(None, 0)
-    binding = [size for size in sizes if size < total]
-    cutoffs = dict(zip(binding, ranks.cutoffs([(None, size) for size in binding])))
-
-    def sampled(size: int) -> str:
-        inside = f"{HASH} <= {cutoffs[size].key}L" if size in cutoffs else "true"
-        return f"struct({size} AS max_rows, count_if({inside}) AS sample_rows)"
-
-    counts = (
-        hashed.unpivot(HASH, list(fields), "field", "value")
-        .groupBy("field", "value")
-        .agg(
-            F.count("*").alias("table_rows"),
-            F.expr(f"array({', '.join(map(sampled, sizes))}) AS samples"),
-        )
-    )
-    drawn = f"least(max_rows, {total}L)"
-    return counts.select("*", F.inline("samples")).selectExpr(
-        "max_rows",
-        "field",
-        "value",
-        "table_rows",
-        "sample_rows",
-        f"table_rows / {total}L AS table_share",
-        f"sample_rows / {drawn} AS sample_share",
-        f"sample_rows * {total}D / {drawn} AS estimated_rows",
-    )
-
-
 def random_samples(
     rows: DataFrame, sizes: Sequence[int], seed: int = SEED, key: str = "complaint_id"
 ) -> DataFrame:

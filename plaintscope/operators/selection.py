@@ -71,6 +71,11 @@ class KeyRanks:
         """Rows per group. Without a group column the only group is ``None``."""
         return {group: sum(counts.values()) for group, counts in self._top_level.items()}
 
+    @property
+    def total(self) -> int:
+        """Rows in all groups together."""
+        return sum(self.sizes.values())
+
     def cutoffs(self, wanted: Sequence[tuple[Hashable, int]]) -> list[Cutoff]:
         """The cutoff for each ``(group, rank)``, with ranks counted from 1. Passes are shared."""
         buckets = [
@@ -108,7 +113,7 @@ def keep_lowest(
     if not sizes or sizes[0] < 0:
         raise ValueError(f"Expected sample sizes of 0 or more, not {sizes}")
     ranks = KeyRanks(rows, key)
-    available = ranks.sizes.get(None, 0)
+    available = ranks.total
     binding = [size for size in sizes if 0 < size < available]
 
     admitted = [f"max_rows >= {available}"]

@@ -100,7 +100,7 @@ def approx_top_drivers(
         F.sum("complaints").alias("total_complaints"),
     )
     return (
-        merged.selectExpr("total_complaints", f"inline(approx_top_k_estimate(sketch, {candidates}))")
+        merged.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {candidates}))")
         .where(f"item IS NOT NULL AND count >= {0.75 * min_share}D * total_complaints")
         .withColumn("item", F.from_json("item", complaints.select(*dimensions).schema))
         .selectExpr("item.*", "count AS estimated_complaints", "total_complaints")

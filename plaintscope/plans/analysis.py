@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaintscope.model.evaluation import METRICS
 from plaintscope.operators import dashboard, preview, reports, risk
-from plaintscope.runtime.filesystem import Location, join
+from plaintscope.runtime.filesystem import Location, exists, join
 from plaintscope.runtime.session import run_together
 from plaintscope.schema import VIEW_SCHEMA
 from plaintscope.sources import files
-from plaintscope.sources.tables import VersionedTable, read_table
+from plaintscope.sources.tables import read_table
+from plaintscope.sources.versioned import VersionedTable
 
 RISKS = "emerging_risks"
 OVERVIEW = "overview"
@@ -51,24 +52,44 @@ def build_preview(
     return files.write_report_csv(charts, path)
 
 
+def write_cards(
+    spark: SparkSession, profile: Location, overview: Location, metrics: Location, path: Location
+) -> DataFrame:
+    """Write the summary's headline figures, from the three saved JSON summaries."""
+    cards = preview.headline_cards(
+        files.read_summary_json(spark, profile, "rows_scanned BIGINT"),
+        files.read_summary_json(spark, overview, "companies BIGINT, timely_pct DOUBLE"),
+        files.read_summary_json(spark, metrics, _METRICS_SCHEMA),
+    )
+    return files.write_report_csv(cards.orderBy("position"), path)
+
+
 def refresh_dashboard(
-    spark: SparkSession, table: Location, views: Location, out: Location
+    spark: SparkSession,
+    table: Location,
+    views: Location,
+    out: Location,
+    metrics: Location | None = None,
 ) -> dict[str, DataFrame]:
     """Publish the ``panels`` of every saved view, and the unfiltered filter choices and risks.
 
-    Each is a :class:`VersionedTable` below ``out``, so a dashboard can keep reading meanwhile.
+    If model ``metrics`` have been saved, their ``model_summary`` is published too. Each output is
+    a :class:`VersionedTable` below ``out``, so a dashboard can keep reading meanwhile.
     """
     complaints = read_table(spark, table)
     saved_views = files.read_parquet(spark, views, VIEW_SCHEMA)
     contents = {
-        "panels": partial(dashboard.dashboard_panels, views=saved_views),
-        "filter_options": dashboard.filter_options,
-        RISKS: risk.emerging_risks,
+        "panels": partial(dashboard.dashboard_panels, complaints, saved_views),
+        "filter_options": partial(dashboard.filter_options, complaints),
+        RISKS: partial(risk.emerging_risks, complaints),
     }
+    if metrics is not None and exists(spark, metrics):
+        shown = "test_rows BIGINT, roc_auc DOUBLE, f1 DOUBLE"
+        contents["model_summary"] = partial(files.read_summary_json, spark, metrics, shown)
 
     def publish(name: str) -> DataFrame:
         published = VersionedTable(spark, join(out, name))
-        published.replace(contents[name](complaints))
+        published.replace(contents[name]())
         return published.read()
 
     return dict(zip(contents, run_together(spark, *(partial(publish, name) for name in contents))))

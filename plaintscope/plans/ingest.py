@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaintscope.functions.dates import Day
+from plaintscope.functions.parsing import parse_id
 from plaintscope.operators import cleaning, quality
 from plaintscope.operators.cleaning import START_DATE
-from plaintscope.operators.sampling import SAMPLE_ROWS, stable_sample
+from plaintscope.operators.sampling import SAMPLE_ROWS, within_reach
 from plaintscope.runtime.filesystem import Location, full_uri, join
-from plaintscope.runtime.scratch import materialize, stash, temporary_folder
+from plaintscope.runtime.scratch import materialize, temporary_folder
 from plaintscope.runtime.session import run_together
-from plaintscope.schema import FEED_SCHEMA, FIELDS
+from plaintscope.schema import FEED_SCHEMA, FIELDS, REQUIRED_FIELDS
 from plaintscope.sources import files
 from plaintscope.sources.archives import (
     SOURCE_ORDER,
@@ -33,21 +34,32 @@ _PROFILED = ("complaint_id", "date_received", "product", "company", "is_timely",
 _log = logging.getLogger(__name__)
 
 
-def eligible_complaints(feed: DataFrame, start: Day = START_DATE) -> DataFrame:
-    """The cleaned complaints of a feed that are received on or after ``start``.
-
-    The cutoff follows deduplication, so an id whose first valid copy is too old disappears.
-    """
-    cleaned = cleaning.clean_complaints(feed, ["feed_row"]).drop("feed_row", "source_file")
-    return cleaning.received_since(cleaned, start)
-
-
 def report_rejected(unpacked: UnpackedArchives, path: Location) -> None:
     """Write the list of archives that gave no records, and warn if there are any."""
-    if count := files.write_report_csv(unpacked.rejected(), path).count():
+    files.write_report_csv(unpacked.rejected().hint("rebalance"), path)
+    if count := unpacked.rejected_count():
         _log.warning("Skipped %d archive(s) without a readable CSV; see %s", count, path)
 
 
+def _eligible(records: DataFrame, start: Day) -> DataFrame:
+    return cleaning.clean_complaints(records, SOURCE_ORDER, start=start).drop(*SOURCE_ORDER)
+
+
+def _store(
+    unpacked: UnpackedArchives, path: Location, start: Day, max_rows: int | None
+) -> tuple[DataFrame, int]:
+    """Store the eligible complaints or their sample. Returns the table and how many qualified."""
+    if max_rows is None or unpacked.record_count() <= max_rows:
+        table = write_table(_eligible(unpacked.records(), start), path)
+        return table, table.count()
+    # The sample is chosen on ids alone, so only the sampled complaints are ever shuffled whole.
+    narrow = _eligible(unpacked.records(REQUIRED_FIELDS), start)
+    ids = materialize(narrow.selectExpr("complaint_id AS parsed_id"))
+    records = unpacked.records().withColumn("parsed_id", parse_id("complaint_id"))
+    drawn = within_reach(records, ids, max_rows, "parsed_id").drop("parsed_id")
+    return write_table(_eligible(drawn, start), path), ids.count()
+
+
 def _write_profile(
     profile: DataFrame, source: Location, max_rows: int | None, path: Location
 ) -> DataFrame:
@@ -81,26 +93,13 @@ def build_dataset(
         unpacked = unpack_archives(read_archives(spark, source), join(scratch, "unpacked"))
         if strict:
             unpacked.require_readable()
-        cleaned = cleaning.clean_complaints(unpacked.records(), SOURCE_ORDER).drop(*SOURCE_ORDER)
-        eligible = cleaning.received_since(cleaned, start)
-
-        def store() -> tuple[DataFrame, int]:
-            if max_rows is None:
-                stored = write_table(eligible, join(out, TABLE))
-                return stored, stored.count()
-            candidates = stash(eligible, join(scratch, "eligible"))
-            count = candidates.count()
-            sample = stable_sample(candidates, max_rows) if count > max_rows else candidates
-            return write_table(sample, join(out, TABLE)), count
-
-        (table, eligible_rows), rows_scanned, _ = run_together(
+        (table, eligible_rows), _ = run_together(
             spark,
-            store,
-            unpacked.record_count,
+            lambda: _store(unpacked, join(out, TABLE), start, max_rows),
             lambda: report_rejected(unpacked, join(out, REJECTED_ARCHIVES)),
         )
+        profile = quality.data_profile(table, unpacked.record_count(), eligible_rows, start)
 
-    profile = quality.data_profile(table, rows_scanned, eligible_rows, start)
     run_together(
         spark,
         lambda: files.write_clean_csv(table, join(out, EXPORT)),
@@ -122,7 +121,7 @@ def build_full_table(
     Returns monthly control totals, taken from the table as written.
     """
     triaged = quality.triage_rows(files.read_parquet(spark, source, FEED_SCHEMA), start)
-    accepted = cleaning.parse_fields(triaged.where("reason IS NULL")).select(*FIELDS)
+    accepted = cleaning.parse_fields(triaged.where("reason IS NULL")).selectExpr(*FIELDS)
     table, _ = run_together(
         spark,
         lambda: write_table(cleaning.trim_text(accepted), target),
@@ -148,9 +147,9 @@ def profile_feed(
 ) -> DataFrame:
     """Write the profile that ingesting a feed would give, without storing any complaint."""
     feed = files.read_parquet(spark, source, FEED_SCHEMA)
-    eligible = materialize(eligible_complaints(feed, start).select(*_PROFILED))
+    eligible = materialize(cleaning.clean_feed(feed, start).select(*_PROFILED))
     rows_scanned, eligible_rows = run_together(spark, feed.count, eligible.count)
-    sample = stable_sample(eligible, max_rows) if eligible_rows > max_rows else eligible
+    sample = within_reach(eligible, eligible, max_rows) if eligible_rows > max_rows else eligible
     profile = quality.data_profile(sample, rows_scanned, eligible_rows, start)
     return _write_profile(profile, source, max_rows, path)
 
@@ -162,9 +161,9 @@ def append_new_complaints(
 
     The new rows appear all at once or not at all, so a stopped run can simply be repeated.
     """
-    arriving = eligible_complaints(files.read_parquet(spark, source, FEED_SCHEMA), start)
     table = ComplaintTable(spark, target)
-    table.require()
-    table.insert_new(arriving.select(*FIELDS))
+    stored_ids = table.read(with_hidden=True).select("complaint_id")
+    arriving = cleaning.clean_feed(files.read_parquet(spark, source, FEED_SCHEMA), start)
+    table.put(arriving.selectExpr(*FIELDS).join(stored_ids, "complaint_id", "anti"))
     table.compact_if_due()
     return table.read()

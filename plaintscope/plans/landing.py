@@ -4,16 +4,15 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from plaintscope.operators.keyed import first_per_key
 from plaintscope.operators.lookup import broadcast_if_small
 from plaintscope.runtime import filesystem
 from plaintscope.runtime.filesystem import Location
 from plaintscope.runtime.scratch import materialize
-from plaintscope.runtime.session import ship_library_with_tasks
 from plaintscope.schema import ARCHIVE_SCHEMA
 from plaintscope.sources import zip_tasks
+from plaintscope.sources.archives import on_executors
 from plaintscope.sources.files import read_parquet
 
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
@@ -36,13 +35,9 @@ def land_archives(
     Files that are there already are kept, unless ``force``. Returns every fetch with its
     ``status``: ``landed``, ``skipped`` for a later valid fetch, or ``invalid`` if it is no ZIP.
     """
-    ship_library_with_tasks()
     fetches = read_parquet(spark, source, ARCHIVE_SCHEMA)
-    inspected = materialize(
-        fetches.withColumn("size_bytes", F.octet_length("content")).mapInArrow(
-            zip_tasks.inspect, from_arrow_schema(zip_tasks.INSPECTED)
-        )
-    )
+    sized = fetches.withColumn("size_bytes", F.octet_length("content"))
+    inspected = materialize(on_executors(sized, zip_tasks.inspect, zip_tasks.INSPECTED))
     earliest = first_per_key(inspected.where("is_zip"), ["file_name"], ["fetched_at", "archive_id"])
     chosen = broadcast_if_small(
         materialize(earliest.select("archive_id", landed_name("file_name").alias("landed_name")))
@@ -51,7 +46,7 @@ def land_archives(
     filesystem.make_folder(spark, folder)
     publish = partial(zip_tasks.publish, folder_uri=filesystem.full_uri(spark, folder), force=force)
     due = fetches.join(chosen, "archive_id").select("landed_name", "content")
-    due.mapInArrow(publish, from_arrow_schema(zip_tasks.PUBLISHED)).count()
+    on_executors(due, publish, zip_tasks.PUBLISHED).count()
 
     return inspected.join(chosen, "archive_id", "left").selectExpr(
         "archive_id",

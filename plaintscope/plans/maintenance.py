@@ -1,24 +1,23 @@
-"""Jobs that keep the stored table and its saved reports current as deliveries arrive."""
+"""Jobs that keep the stored table and its saved reports current as deliveries arrive.
+
+Repeated, late and already merged updates change nothing. So deliveries may be applied in any
+order and grouping, and a stopped run can simply be repeated.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from plaintscope.functions.dates import year_month
 from plaintscope.operators import reports, revisions
 from plaintscope.operators.cleaning import with_derived
-from plaintscope.operators.revisions import VERSION_ORDER
-from plaintscope.runtime.filesystem import Location, join
-from plaintscope.runtime.journal import Journal
+from plaintscope.operators.keyed import replace_by_key
+from plaintscope.runtime.filesystem import Location
 from plaintscope.runtime.scratch import materialize
 from plaintscope.runtime.session import run_together
-from plaintscope.schema import COMPLAINT_SCHEMA, FIELDS, UPDATE_SCHEMA, struct_of
+from plaintscope.schema import UPDATE_SCHEMA, struct_of
 from plaintscope.sources import files
-from plaintscope.sources.tables import ComplaintTable, KeyedTable
-
-# What a merge remembers of a row that it replaces, so that reports can take it out again.
-TRACKED_FIELDS = ("date_received", "product", "issue", "timely_response")
-TRACKED_SCHEMA = StructType([COMPLAINT_SCHEMA[name] for name in ("complaint_id", *TRACKED_FIELDS)])
+from plaintscope.sources.tables import KEY, ComplaintTable, read_table
 
 _TREND_KEYS = ["year_month", "product"]
 _TREND_SCHEMA = struct_of(
@@ -26,105 +25,99 @@ _TREND_SCHEMA = struct_of(
 )
 
 
-def clone_table(
-    spark: SparkSession, source: Location, target: Location, schema: StructType = COMPLAINT_SCHEMA
-) -> ComplaintTable:
-    """The table at ``target``. If there is none, it starts as a copy of the Parquet at ``source``."""
+def clone_table(spark: SparkSession, source: Location, target: Location) -> ComplaintTable:
+    """Start the table at ``target``, unless it exists, as a copy of plain Parquet complaints."""
     table = ComplaintTable(spark, target)
-    if not table.exists():
-        table.clone(source, schema)
+    table.clone(source)
     return table
 
 
-def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
-    """Give each complaint its newest usable version, in those fields that the table stores.
-
-    Repeated, late and already merged updates change nothing, so order and batching are free.
-    """
-    stored = table.columns
-    fields = [name for name in FIELDS if name in stored]
-    versions = revisions.usable_updates(updates).select(*fields, *VERSION_ORDER)
-    table.merge(versions, VERSION_ORDER, track=TRACKED_FIELDS)
-
-
-def apply_delivery(table: KeyedTable, quarantine: KeyedTable, updates: DataFrame) -> None:
-    """Merge the usable updates, and set each unusable one aside exactly once."""
+def compact_table(spark: SparkSession, target: Location) -> None:
+    """Fold the changes to the table at ``target`` into a new snapshot, checking its ids."""
+    ComplaintTable(spark, target).compact()
 
-    def set_aside() -> None:
-        quarantine.insert_new(revisions.unusable_updates(updates).dropDuplicates(["update_id"]))
-        quarantine.compact_if_due()
 
-    run_together(table.spark, lambda: merge_updates(table, updates), set_aside)
+def apply_delivery(table: ComplaintTable, updates: DataFrame, quarantine: Location) -> None:
+    """Give each complaint its newest usable version, and set each unusable one aside once."""
+    run_together(
+        table.spark,
+        lambda: table.put(revisions.newer_versions(table.read(), updates)),
+        lambda: files.append_new(revisions.unusable_updates(updates), quarantine, "update_id"),
+    )
 
 
 def upsert_updates(
-    spark: SparkSession, updates: Location, target: Location, quarantine: Location
+    spark: SparkSession,
+    updates: Location,
+    target: Location,
+    quarantine: Location,
+    *,
+    rewrite: bool = True,
 ) -> DataFrame:
-    """Merge deliveries into the table at ``target``, and write it out as a checked snapshot.
+    """Merge deliveries into the table at ``target``, and return it as read back.
 
-    Every step commits whole or not at all, so a stopped run can simply be repeated.
+    With ``rewrite`` the merged table is written out as a checked snapshot. Without it only the
+    changed rows are written until a snapshot is due, which suits small daily deliveries.
     """
     table = ComplaintTable(spark, target)
     table.require()
-    deliveries = files.read_parquet(spark, updates, UPDATE_SCHEMA)
-    apply_delivery(table, KeyedTable(spark, quarantine, "update_id"), deliveries)
-    table.compact()
+    apply_delivery(table, files.read_parquet(spark, updates, UPDATE_SCHEMA), quarantine)
+    if rewrite:
+        table.compact()
+    else:
+        table.compact_if_due()
     return table.read()
 
 
-class MonthlyTrendReport:
-    """The saved monthly trends of a stored table, with one partition per month."""
-
-    def __init__(self, table: KeyedTable, path: Location):
-        self._table = table
-        self._months = join(path, "months")
-        self._journal = Journal(table.spark, join(path, "_log"))
-
-    def read(self) -> DataFrame:
-        """The report as saved."""
-        saved = files.read_parquet(self._table.spark, self._months, _TREND_SCHEMA)
-        return saved.where("complaints > 0")
-
-    def save(self) -> None:
-        """Compute and save the report for all months."""
-        version = self._table.version
-        trends = reports.monthly_product_trends(self._table.read())
-        files.write_parquet(trends, self._months, ["year_month"])
-        self._journal.append({"table_version": version})
-
-    def refresh(self) -> DataFrame:
-        """Rewrite only the months that rows have entered or left since the report was saved.
-
-        Returns the whole report, with each group's ``previous_complaints`` and whether its month
-        was ``refreshed``. The table's version is recorded last, so a stopped run is made good by
-        the next.
-        """
-        saved = self._journal.latest()
-        if saved is None:
-            raise FileNotFoundError(f"There is no saved report at {self._months}")
-        version = self._table.version
-        previous = materialize(
-            self.read().selectExpr(*_TREND_KEYS, "complaints AS previous_complaints")
-        )
-        moved = self._table.movements(saved["table_version"], ["date_received"])
-        if moved is None:
-            is_touched = F.lit(True)
-        else:
-            months = moved.select(year_month("date_received")).distinct().collect()
-            is_touched = F.col("year_month").isin([month for (month,) in months])
-
-        current = with_derived(self._table.read(), "year_month").where(is_touched)
-        # A group that has emptied is saved with a zero, so that a month without rows is rewritten.
-        trends = (
-            reports.monthly_product_trends(current)
-            .join(previous.where(is_touched).select(*_TREND_KEYS), _TREND_KEYS, "full")
-            .fillna({"complaints": 0})
-        )
-        files.write_partitions(trends.hint("rebalance", "year_month"), self._months, "year_month")
-        self._journal.append({"table_version": version})
-        return (
-            self.read()
-            .join(previous, _TREND_KEYS, "left")
-            .fillna({"previous_complaints": 0})
-            .withColumn("refreshed", is_touched)
-        )
+def save_monthly_trends(spark: SparkSession, table: Location, report: Location) -> DataFrame:
+    """Save the monthly trends of a stored table, with one partition per month."""
+    trends = reports.monthly_product_trends(read_table(spark, table))
+    return files.write_parquet(_by_month(trends), report, ["year_month"])
+
+
+def read_monthly_trends(spark: SparkSession, report: Location) -> DataFrame:
+    """The saved monthly trends."""
+    return files.read_parquet(spark, report, _TREND_SCHEMA).where("complaints > 0")
+
+
+def refresh_monthly_trends(
+    spark: SparkSession, updates: Location, target: Location, report: Location
+) -> DataFrame:
+    """Merge deliveries into a table, and rewrite the months of its saved trends that they touch.
+
+    Returns the whole report, with each group's ``previous_complaints`` and whether its month was
+    ``refreshed``. The table is changed last, so a stopped run finds the same months again.
+    """
+    table = ComplaintTable(spark, target)
+    stored = table.read()
+    deliveries = files.read_parquet(spark, updates, UPDATE_SCHEMA)
+    saved = read_monthly_trends(spark, report)
+    winners, previous = run_together(
+        spark,
+        lambda: materialize(revisions.newer_versions(stored, deliveries)),
+        lambda: materialize(saved.selectExpr(*_TREND_KEYS, "complaints AS previous_complaints")),
+    )
+
+    moved = revisions.movements(stored, winners, ["date_received"])
+    months = moved.select(year_month("date_received")).distinct().collect()
+    is_touched = F.col("year_month").isin([month for (month,) in months])
+    merged = replace_by_key(with_derived(stored).where(is_touched), with_derived(winners), KEY)
+    # A group that has emptied is saved with a zero, so that a month without rows is rewritten too.
+    trends = (
+        reports.monthly_product_trends(merged)
+        .join(previous.where(is_touched).select(*_TREND_KEYS), _TREND_KEYS, "full")
+        .fillna({"complaints": 0})
+    )
+    files.write_partitions(_by_month(trends), report, "year_month")
+    table.put(winners)
+    return (
+        read_monthly_trends(spark, report)
+        .join(previous, _TREND_KEYS, "left")
+        .fillna({"previous_complaints": 0})
+        .withColumn("refreshed", is_touched)
+    )
+
+
+def _by_month(trends: DataFrame) -> DataFrame:
+    """Arranged so that each month becomes one file, and the files are written side by side."""
+    return trends.repartition(trends.sparkSession.sparkContext.defaultParallelism, "year_month")

@@ -1,6 +1,6 @@
 """Keeping the relief model current as deliveries arrive.
 
-At each check the serving model is tested on outcomes that were unknown at the check before. If
+At each check the serving model is tested on outcomes that were unknown at the last decision. If
 the inputs have drifted or its ranking has slipped, a candidate is trained, and it is promoted only
 if it does at least as well on outcomes that neither has seen. A promotion that later proves worse
 than the version it replaced is rolled back. Every check is recorded, and the last record names the
@@ -9,7 +9,7 @@ serving version, so a stopped run changes nothing until it has recorded its deci
 
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +106,12 @@ class ModelRegistry:
         record = self._journal.latest()
         return record and Check(**record)
 
+    def last_decision_day(self) -> date:
+        """The day of the last check that did not wait. Outcomes known by then have been used."""
+        checks = map(self.check, range(len(self._journal), 0, -1))
+        decided = next(check for check in checks if check.action != "waited")
+        return date.fromisoformat(decided.as_of_date)
+
     def record(self, check: Check) -> None:
         """Record a check, which puts its decision into effect."""
         self._journal.append(asdict(check))
@@ -116,7 +122,8 @@ class ModelRegistry:
 
     def load(self, version: int | None = None) -> ReliefModel:
         """A saved version; by default the serving one."""
-        return ReliefModel.load(self.spark, self.model_path(version or self.latest().serving_version))
+        path = self.model_path(version or self.latest().serving_version)
+        return ReliefModel.load(self.spark, path)
 
     def history(self) -> DataFrame:
         """All checks, numbered by ``run``."""
@@ -169,7 +176,7 @@ def check_model(
 ) -> None:
     """Decide and record which version serves from ``day`` on.
 
-    ``before`` and ``now`` are the complaints as of the last check and of ``day``, each with the
+    ``before`` and ``now`` are the complaints as of the last decision and of ``day``, each with the
     ``delivery_date`` of its current version.
     """
     last = registry.latest()
@@ -177,7 +184,8 @@ def check_model(
     check = Check(day.isoformat(), "kept", serving, fallback, last.expected_auc)
 
     # Half of the new outcomes are held out; a candidate may learn from the other half.
-    arrived = label_outcomes(now.where(F.col("delivery_date") > as_day(last.as_of_date)))
+    decided_on = as_day(registry.last_decision_day())
+    arrived = label_outcomes(now.where(F.col("delivery_date") > decided_on))
     unseen = arrived.join(label_outcomes(before).select("complaint_id"), "complaint_id", "anti")
     holdout = materialize(with_fold(unseen, 2).where("fold = 0"))
 
@@ -233,8 +241,10 @@ def retrain_on_drift(
         *_COLUMNS, *revisions.VERSION_ORDER, "delivery_date"
     )
     log = read_parquet(spark, prediction_log, PREDICTION_SCHEMA)
-    delivery_days = sorted(day for (day,) in deliveries.select("delivery_date").distinct().collect())
+    calendar = deliveries.select("delivery_date").distinct()
+    delivery_days = sorted(day for (day,) in calendar.collect())
 
+    @cache
     def as_of(day: date) -> DataFrame:
         delivered = deliveries.where(F.col("delivery_date") <= as_day(day))
         return revisions.apply_updates(stored, delivered)
@@ -248,9 +258,6 @@ def retrain_on_drift(
         start_serving(registry, stored, first_day)
 
     last_day = date.fromisoformat(registry.latest().as_of_date)
-    before = as_of(last_day)
     for day in _check_days(delivery_days, last_day, policy.check_every_days):
-        now = as_of(day)
-        check_model(registry, before, now, log, day, policy)
-        before = now
+        check_model(registry, as_of(registry.last_decision_day()), as_of(day), log, day, policy)
     return registry.history()

@@ -27,12 +27,13 @@ from plaintscope.sources.tables import read_table
 
 MODEL = "relief_model"
 PREVIEW = "preview"
+CARDS = "preview_cards"
 
 OUTPUTS = {
     "build": (ingest.EXPORT, ingest.TABLE, ingest.PROFILE),
     "analyze": (*analysis.CSV_REPORTS, analysis.OVERVIEW),
     "model": (MODEL, training.METRICS, training.CLASSIFICATION_REPORT, training.TOP_FEATURES),
-    "report": (PREVIEW,),
+    "report": (PREVIEW, CARDS),
 }
 STAGES = tuple(OUTPUTS)
 
@@ -43,6 +44,7 @@ _READS_FROM = {
     "report": ("build", "analyze", "model"),
 }
 _SUMMARIES = (ingest.PROFILE, analysis.OVERVIEW, training.METRICS)
+_NOT_COUNTED = (MODEL, CARDS)
 
 _log = logging.getLogger(__name__)
 
@@ -68,7 +70,9 @@ class StagedRun:
         for stage in chosen:
             self._bring_up_to_date(stage, force)
 
-        outputs = [(stage, name) for stage in chosen for name in OUTPUTS[stage] if name != MODEL]
+        outputs = [
+            (stage, name) for stage in chosen for name in OUTPUTS[stage] if name not in _NOT_COUNTED
+        ]
         counts = run_together(self.spark, *(partial(self._count, name) for _, name in outputs))
         rows = ((*output, count) for output, count in zip(outputs, counts))
         return small_table(self.spark, rows, "stage STRING, output STRING, row_count BIGINT")
@@ -86,7 +90,9 @@ class StagedRun:
         return record if record and record["finished"] and is_whole else None
 
     def _digest_of_inputs(self, stage: str) -> str:
-        inputs = [self._source_listing(), str(self.start), self.max_rows] if stage == "build" else []
+        inputs = []
+        if stage == "build":
+            inputs += [self._source_listing(), str(self.start), self.max_rows]
         for earlier in _READS_FROM[stage]:
             record = self._finished(earlier)
             if record is None:
@@ -125,8 +131,13 @@ class StagedRun:
             case "model":
                 training.train_and_evaluate(spark, path(ingest.EXPORT), path(MODEL), self.out)
             case "report":
-                inputs = (ingest.TABLE, analysis.RISKS, training.METRICS)
-                analysis.build_preview(spark, *map(path, inputs), path(PREVIEW))
+                charts = map(path, (ingest.TABLE, analysis.RISKS, training.METRICS, PREVIEW))
+                cards = map(path, (*_SUMMARIES, CARDS))
+                run_together(
+                    spark,
+                    partial(analysis.build_preview, spark, *charts),
+                    partial(analysis.write_cards, spark, *cards),
+                )
 
     def _count(self, output: str) -> int:
         if output == ingest.TABLE:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaintscope.model.evaluation import PER_VERSION, headline_metrics, label_predictions
-from plaintscope.operators import dashboard, preview
+from plaintscope.operators import dashboard, preview, reports
 from plaintscope.operators.cleaning import with_derived
 from plaintscope.operators.dashboard import DASHBOARD_COLUMNS, PER_VIEW
 from plaintscope.operators.risk import emerging_risks
 from plaintscope.plans import analysis
 from plaintscope.runtime.filesystem import join
-from plaintscope.runtime.scratch import new_location
+from plaintscope.runtime.scratch import materialize, new_location
 from plaintscope.runtime.session import run_together
 from plaintscope.sources import files
 from plaintscope.sources.catalog import load, locate
@@ -21,6 +21,12 @@ def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.select_views(complaints, load(spark, data_dir, "dashboard_views"))
 
 
+def _newest_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, complaints = load(spark, data_dir, "prediction_log"), load(spark, data_dir, "complaints")
+    metrics = headline_metrics(label_predictions(log, complaints), PER_VERSION)
+    return metrics.orderBy(F.desc("model_version")).limit(1)
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, states and date span that the filters offer."""
     return dashboard.filter_options(load(spark, data_dir, "complaints"))
@@ -68,18 +74,25 @@ def leading_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview.leading_risks(emerging_risks(load(spark, data_dir, "complaints")))
 
 
+def preview_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary's headline figures: rows scanned, companies, timeliness and model quality."""
+    profile = load(spark, data_dir, "complaint_feed").agg(F.count("*").alias("rows_scanned"))
+    overview, metrics = run_together(
+        spark,
+        lambda: materialize(reports.overview(load(spark, data_dir, "complaints"))),
+        lambda: _newest_model_metrics(spark, data_dir),
+    )
+    return preview.headline_cards(profile, overview, metrics)
+
+
 def build_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the risks and the newest logged model's metrics, then write the summary's charts."""
     out = new_location(spark, "preview")
     risks, metrics, charts = (join(out, name) for name in ("risks", "metrics", "charts"))
     complaints = load(spark, data_dir, "complaints")
-
-    def save_metrics() -> None:
-        scored = label_predictions(load(spark, data_dir, "prediction_log"), complaints)
-        newest = headline_metrics(scored, PER_VERSION).orderBy(F.desc("model_version")).limit(1)
-        files.write_summary_json(newest, metrics)
-
     run_together(
-        spark, save_metrics, lambda: files.write_report_csv(emerging_risks(complaints), risks)
+        spark,
+        lambda: files.write_summary_json(_newest_model_metrics(spark, data_dir), metrics),
+        lambda: files.write_report_csv(emerging_risks(complaints), risks),
     )
     return analysis.build_preview(spark, locate(data_dir, "complaints"), risks, metrics, charts)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plaintscope.operators import revisions
+from plaintscope.operators.cleaning import START_DATE, clean_feed
 from plaintscope.plans import ingest, maintenance
 from plaintscope.runtime.filesystem import join
 from plaintscope.runtime.scratch import new_location
@@ -14,7 +15,8 @@ from plaintscope.sources.files import write_parquet
 def with_was_stored(rows: DataFrame, data_dir: str) -> DataFrame:
     """Add ``was_stored``: true if the id is in the original table, and null if it is new."""
     stored = load(rows.sparkSession, data_dir, "complaints")
-    return rows.join(stored.selectExpr("complaint_id", "true AS was_stored"), "complaint_id", "left")
+    stored_ids = stored.selectExpr("complaint_id", "true AS was_stored")
+    return rows.join(stored_ids, "complaint_id", "left")
 
 
 def upsert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,19 +45,18 @@ def append_new_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complaints that replacing the table by the cleaned feed would add, change or remove."""
-    export = ingest.eligible_complaints(load(spark, data_dir, "complaint_feed"))
+    export = clean_feed(load(spark, data_dir, "complaint_feed"), START_DATE)
     return revisions.reconcile(load(spark, data_dir, "complaints"), export)
 
 
 def refresh_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the trend report, merge the deliveries, and rewrite only the months that they touch."""
     out = new_location(spark, "trends")
-    source = locate(data_dir, "complaints")
-    table = maintenance.clone_table(spark, source, join(out, "table"), maintenance.TRACKED_SCHEMA)
-    report = maintenance.MonthlyTrendReport(table, join(out, "report"))
-    report.save()
-    maintenance.merge_updates(table, load(spark, data_dir, "complaint_updates"))
-    return report.refresh()
+    table, report = join(out, "table"), join(out, "report")
+    maintenance.clone_table(spark, locate(data_dir, "complaints"), table)
+    maintenance.save_monthly_trends(spark, table, report)
+    updates = locate(data_dir, "complaint_updates")
+    return maintenance.refresh_monthly_trends(spark, updates, table, report)
 
 
 def response_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +64,10 @@ def response_history(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = load(spark, data_dir, "complaint_updates")
     history = revisions.response_history(load(spark, data_dir, "complaints"), updates)
     return write_parquet(history, new_location(spark, "history"))
+
+
+def response_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often complaints move from one response status to another, and after how long."""
+    updates = load(spark, data_dir, "complaint_updates")
+    history = revisions.response_history(load(spark, data_dir, "complaints"), updates)
+    return revisions.response_transitions(history)

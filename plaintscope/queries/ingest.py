@@ -9,8 +9,7 @@ from plaintscope.plans.stages import StagedRun
 from plaintscope.runtime.filesystem import join
 from plaintscope.runtime.scratch import new_location
 from plaintscope.schema import DERIVED_FIELDS, TABLE_FIELDS
-from plaintscope.sources import files, tables
-from plaintscope.sources.archives import unpack_archives
+from plaintscope.sources import archives, files, tables
 from plaintscope.sources.catalog import load, locate
 
 
@@ -23,15 +22,15 @@ def land_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of all archives under one schema. Unreadable archives are reported."""
     out = new_location(spark, "archives")
-    unpacked = unpack_archives(load(spark, data_dir, "complaint_archives"), join(out, "unpacked"))
+    fetched = load(spark, data_dir, "complaint_archives")
+    unpacked = archives.unpack_archives(fetched, join(out, "unpacked"))
     ingest.report_rejected(unpacked, join(out, ingest.REJECTED_ARCHIVES))
     return unpacked.records()
 
 
 def conform_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive's renamed, absent and unknown columns."""
-    archives = load(spark, data_dir, "complaint_archives")
-    return unpack_archives(archives, new_location(spark, "archives")).headers()
+    return archives.conform_headers(load(spark, data_dir, "complaint_archives"))
 
 
 def parse_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +48,12 @@ def parse_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as typed, validated, deduplicated complaints of any date."""
-    feed = load(spark, data_dir, "complaint_feed")
-    return cleaning.clean_complaints(feed, ["feed_row"]).selectExpr(*TABLE_FIELDS)
+    return cleaning.clean_feed(load(spark, data_dir, "complaint_feed"))
 
 
 def received_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned complaints of the feed that are recent enough to be stored."""
-    return ingest.eligible_complaints(load(spark, data_dir, "complaint_feed"))
+    return cleaning.clean_feed(load(spark, data_dir, "complaint_feed"), cleaning.START_DATE)
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,14 @@ def performance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.performance_drift(label_predictions(spark, data_dir))
 
 
+def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model version's quality by product, intake channel and consumer tag."""
+    fields = ("product", "submitted_via", "tags")
+    log, complaints = load(spark, data_dir, "prediction_log"), load(spark, data_dir, "complaints")
+    scored = evaluation.label_predictions(log, complaints, keep=fields)
+    return evaluation.segment_metrics(scored, fields, PER_VERSION)
+
+
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model versions head to head on the complaints that both scored."""
     return evaluation.compare_model_versions(label_predictions(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaintscope.model import encoding, labels, narratives, relief, validation
+from plaintscope.model import encoding, labels, narratives, outcomes, relief, validation
 from plaintscope.model.labels import FEATURES, LABEL
 from plaintscope.operators import sampling
 from plaintscope.plans import retraining, training
@@ -48,7 +48,17 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relief_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed relief rate of each intake attribute."""
-    return labels.relief_rates(load(spark, data_dir, "complaints"))
+    return outcomes.relief_rates(load(spark, data_dir, "complaints"))
+
+
+def case_mix_relief(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sizeable company's relief against what its mix of products and issues would predict."""
+    return outcomes.case_mix_relief(load(spark, data_dir, "complaints"))
+
+
+def outcome_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly relief rates of each product, and how far open complaints can still move them."""
+    return outcomes.outcome_maturity(load(spark, data_dir, "complaints"))
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,5 +136,6 @@ def route_by_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the serving model as deliveries arrive; returns every check and its decision."""
-    inputs = (locate(data_dir, name) for name in ("complaints", "complaint_updates", "prediction_log"))
+    tables = ("complaints", "complaint_updates", "prediction_log")
+    inputs = (locate(data_dir, name) for name in tables)
     return retraining.retrain_on_drift(spark, *inputs, new_location(spark, "registry"))

@@ -108,7 +108,9 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five standing reports; returns the gist of every row in their files."""
     table = locate(data_dir, "complaints")
     written = analysis.run_reports(spark, table, new_location(spark, "reports"))
-    digests = (written[name].selectExpr(f"'{name}'", *gist) for name, gist in _REPORT_DIGESTS.items())
+    digests = (
+        written[name].selectExpr(f"'{name}'", *gist) for name, gist in _REPORT_DIGESTS.items()
+    )
     names = ("report", "group_1", "group_2", "complaints", "measure")
     return reduce(DataFrame.union, digests).toDF(*names)
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaintscope.operators import sampling
-from plaintscope.plans.ingest import eligible_complaints
+from plaintscope.operators import sample_audit, sampling
+from plaintscope.operators.cleaning import START_DATE, clean_feed
 from plaintscope.runtime.scratch import materialize
+from plaintscope.runtime.session import run_together
 from plaintscope.sources.catalog import load
 
 QUICK_LOOK_ROWS = 1000
@@ -22,8 +23,12 @@ def merge_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table's sample after the cleaned feed has been folded into it."""
     fields = ("date_received", "company", "company_response")
     stored = load(spark, data_dir, "complaints").select("complaint_id", *fields)
-    batch = eligible_complaints(load(spark, data_dir, "complaint_feed")).select(*stored.columns)
-    existing = materialize(sampling.stable_sample(stored, max(SAMPLE_SIZES)))
+    feed = load(spark, data_dir, "complaint_feed")
+    batch, existing = run_together(
+        spark,
+        lambda: clean_feed(feed, START_DATE).select(*stored.columns),
+        lambda: materialize(sampling.stable_sample(stored, max(SAMPLE_SIZES))),
+    )
     return sampling.merge_samples(batch, existing, SAMPLE_SIZES).select(
         "max_rows", "complaint_id", "origin", "sample_key", *fields
     )
@@ -31,4 +36,9 @@ def merge_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_representativeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each sample mirrors the table by product, state and month."""
-    return sampling.sample_representativeness(load(spark, data_dir, "complaints"), SAMPLE_SIZES)
+    return sample_audit.sample_representativeness(load(spark, data_dir, "complaints"), SAMPLE_SIZES)
+
+
+def sample_risk_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which emerging risks each sample finds, misses or adds, compared with the whole table."""
+    return sample_audit.sample_risk_agreement(load(spark, data_dir, "complaints"), SAMPLE_SIZES)

@@ -12,6 +12,7 @@ SELECT 'products', * FROM {{leading_products}}
 UNION ALL
 SELECT 'risks', * FROM {{leading_risks}}
 UNION ALL
-SELECT 'model', unnest([1, 2, 3, 4, 5]), unnest(['Accuracy', 'Precision', 'Recall', 'F1', 'ROC AUC']),
+SELECT 'model', unnest([1, 2, 3, 4, 5]),
+    unnest(['Accuracy', 'Precision', 'Recall', 'F1', 'ROC AUC']),
     unnest([accuracy, "precision", recall, f1, roc_auc])
 FROM newest

@@ -1,5 +1,6 @@
 WITH ids AS (
-    SELECT max_rows, complaint_id, 'existing' AS origin, c.date_received, c.company, company_response
+    SELECT max_rows, complaint_id, 'existing' AS origin, c.date_received, c.company,
+        company_response
     FROM {{stable_sample}} JOIN complaints c USING (complaint_id)
     UNION ALL
     SELECT unnest([250000, 1000]), complaint_id, 'batch', date_received, company, company_response

@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT column_name, value, count(*) AS n
-    FROM complaint_feed UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE (feed_row, source_file))))
+    FROM complaint_feed
+        UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE (feed_row, source_file))))
     WHERE value NOT IN {{missing_markers}}
     GROUP BY ALL
 ), names AS (

@@ -8,7 +8,8 @@ WITH sides AS (
     SELECT complaint_id, COLUMNS(* EXCLUDE complaint_id)::VARCHAR FROM sides
 ), compared AS (
     SELECT complaint_id, field, if(count(*) = 1, min(if_alone), 'changed') AS status
-    FROM texts UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE (complaint_id, if_alone))))
+    FROM texts
+        UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE (complaint_id, if_alone))))
     GROUP BY complaint_id, field
     HAVING count(DISTINCT [value]) = count(*)
 )

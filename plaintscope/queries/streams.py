@@ -11,7 +11,8 @@ from plaintscope.runtime.scratch import new_location
 from plaintscope.schema import FIELDS, TABLE_FIELDS
 from plaintscope.sources.catalog import locate
 from plaintscope.sources.files import read_parquet
-from plaintscope.sources.tables import VersionedTable, read_table
+from plaintscope.sources.tables import read_table
+from plaintscope.sources.versioned import VersionedTable
 from plaintscope.streaming import reports, scoring, tables
 from plaintscope.streaming.source import Arrivals
 
@@ -42,16 +43,16 @@ def stream_upsert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume and untimely share of the delivered complaints, corrected for revisions."""
-    updates, target, state = _new_job(spark, data_dir, "complaint_updates")
-    reports.monthly_trends(spark, updates, state, target).awaitTermination()
+    updates, target, _ = _new_job(spark, data_dir, "complaint_updates")
+    reports.monthly_trends(spark, updates, target).awaitTermination()
     return VersionedTable(spark, target).read()
 
 
 def stream_emerging_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk ranking of the stored complaints, kept current as updates arrive."""
-    updates, target, state = _new_job(spark, data_dir, "complaint_updates")
+    updates, target, _ = _new_job(spark, data_dir, "complaint_updates")
     complaints = locate(data_dir, "complaints")
-    reports.emerging_risks(spark, updates, state, target, complaints).awaitTermination()
+    reports.emerging_risks(spark, updates, target, complaints).awaitTermination()
     return VersionedTable(spark, target).read()
 
 

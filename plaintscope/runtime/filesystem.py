@@ -55,10 +55,11 @@ def full_uri(spark: SparkSession, path: Location) -> str:
     return system.makeQualified(target).toUri().toASCIIString()
 
 
-def list_names(spark: SparkSession, folder: Location, pattern: str = "*") -> list[str]:
-    """Sorted names in ``folder`` that match a glob; none if the folder is absent."""
-    system, target = _resolve(spark, join(folder, pattern))
-    return sorted(status.getPath().getName() for status in system.globStatus(target) or ())
+def subfolders(spark: SparkSession, folder: Location, pattern: str, holding: str = "") -> list[str]:
+    """Sorted names in ``folder`` that match a glob and, if given, hold the file ``holding``."""
+    system, target = _resolve(spark, join(folder, pattern, holding))
+    paths = (status.getPath().toString() for status in system.globStatus(target) or ())
+    return sorted(path.split("/")[-2 if holding else -1] for path in paths)
 
 
 def count_names(spark: SparkSession, folder: Location, pattern: str = "*") -> int:

@@ -1,4 +1,4 @@
-"""A numbered sequence of small JSON records on shared storage."""
+"""A job's history: a numbered sequence of small JSON records on shared storage."""
 
 import json
 
@@ -14,25 +14,21 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: Location):
         self._spark = spark
         self._folder = folder
-        self._records: dict[int, dict] = {}
 
     def __len__(self) -> int:
         return filesystem.count_names(self._spark, self._folder, "*.json")
 
     def __getitem__(self, number: int) -> dict:
-        if number not in self._records:
-            self._records[number] = json.loads(filesystem.read_text(self._spark, self._path(number)))
-        return self._records[number]
+        return json.loads(filesystem.read_text(self._spark, self._path(number)))
 
     def latest(self) -> dict | None:
         """The last record, if there is one."""
         number = len(self)
         return self[number] if number else None
 
-    def append(self, record: dict, number: int | None = None) -> None:
-        """Add a record. Giving the expected ``number`` fails if another writer has taken it."""
-        path = self._path(number or len(self) + 1)
-        filesystem.create_text(self._spark, path, json.dumps(record))
+    def append(self, record: dict) -> None:
+        """Add a record."""
+        filesystem.create_text(self._spark, self._path(len(self) + 1), json.dumps(record))
 
     def _path(self, number: int) -> str:
         return join(self._folder, f"{number:010d}.json")

@@ -21,6 +21,11 @@ def struct_of(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def narrowed(schema: StructType, *names: str) -> StructType:
+    """The named fields of a schema, each once, in the order given."""
+    return StructType([schema[name] for name in dict.fromkeys(names)])
+
+
 _FIELD_TYPES = {
     "complaint_id": LongType(),
     "date_received": DateType(),

@@ -5,14 +5,14 @@ it streams the member into blocks of whole records and stores them as Parquet. A
 runs on those blocks in parallel, even if a single archive holds most of the data.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from plaintscope.functions.evaluation_order import computed_once
-from plaintscope.functions.text import missing_as_null
+from plaintscope.operators.lookup import lookup_join
 from plaintscope.operators.ordered import running_totals
 from plaintscope.runtime import filesystem
 from plaintscope.runtime.filesystem import Location
@@ -22,18 +22,26 @@ from plaintscope.sources import zip_tasks
 
 SOURCE_ORDER = ("archive_id", "record_no")
 
-_ROW_GROUP_BYTES = 16 * 2**20
+_ROW_GROUP_BYTES = 4 * 2**20
 _FIELD_NAMES = "array(" + ", ".join(f"'{name}'" for name in FIELDS) + ")"
-_FIELD = rf',((?:"{zip_tasks.QUOTED_TEXT}"?)?[^,]*+)'
 
-# In a quoted field: a stretch of text and its enclosing quotes. Of a doubled quote one is captured.
-_QUOTED_STRETCH = r'(?:\A"|\G("))([^"]*+)"?'
+_IS_BLOCK = "status IS NULL"
+_IS_READABLE = f"status = '{zip_tasks.OK}'"
+_IS_REJECTED = f"status != '{zip_tasks.OK}'"
+# Damage can show only at a member's end, when its first blocks are already stored.
+_BROKE_OFF = f"{_IS_REJECTED} AND record_count > 0"
 
 
 class RejectedArchiveError(ValueError):
     """An archive that had to be read is damaged or holds no CSV."""
 
 
+def on_executors(rows: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:
+    """The result of one of the functions in :mod:`~plaintscope.sources.zip_tasks`."""
+    ship_library_with_tasks()
+    return rows.mapInArrow(task, from_arrow_schema(schema))
+
+
 def read_archives(spark: SparkSession, source: Location) -> DataFrame:
     """The archives at ``source``: a ZIP file, a folder of them, or a Parquet table of their bytes.
 
@@ -57,89 +65,83 @@ def read_archives(spark: SparkSession, source: Location) -> DataFrame:
     return numbered.repartition(4 * spark.sparkContext.defaultParallelism, "archive_id")
 
 
-@dataclass(frozen=True)
+def conform_headers(archives: DataFrame) -> DataFrame:
+    """How each readable archive's header maps onto the stored columns.
+
+    ``status`` is ``canonical``, ``extra`` for an unknown column, or ``added`` for an absent one.
+    """
+    return (
+        on_executors(archives.drop("fetched_at"), zip_tasks.judge, zip_tasks.UNPACKED)
+        .where(_IS_READABLE)
+        .selectExpr("*", f"explode(array_union(columns, {_FIELD_NAMES})) AS column_name")
+        .selectExpr("*", "int(nullif(array_position(columns, column_name), 0)) AS position")
+        .selectExpr(
+            "archive_id",
+            "column_name",
+            f"""CASE
+                WHEN position IS NULL THEN 'added'
+                WHEN array_contains({_FIELD_NAMES}, column_name) THEN 'canonical'
+                ELSE 'extra'
+            END AS status""",
+            "get(header, position - 1) AS raw_header",
+            "position",
+        )
+    )
+
+
 class UnpackedArchives:
     """The stored result of inflating each archive once."""
 
-    _rows: DataFrame
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+
+    @cached_property
+    def _tally(self) -> Row:
+        return self._rows.selectExpr(
+            f"coalesce(sum(record_count) FILTER (WHERE {_IS_READABLE}), 0) AS records",
+            f"count_if({_IS_REJECTED}) AS rejected",
+            f"count_if({_BROKE_OFF}) AS broke_off",
+        ).first()
 
     @property
     def verdicts(self) -> DataFrame:
         """One row per archive, whose ``status`` is ``ok``, ``no_csv`` or ``unreadable``."""
-        return self._rows.where("status IS NOT NULL").drop("records")
+        return self._rows.where(f"NOT {_IS_BLOCK}").drop("records")
 
     def rejected(self) -> DataFrame:
         """The archives that gave no records because they are damaged or hold no CSV, and why."""
-        return self.verdicts.where(F.col("status") != zip_tasks.OK).select(
-            "archive_id", "file_name", "status", "problem"
-        )
+        return self._rows.where(_IS_REJECTED).select("archive_id", "file_name", "status", "problem")
+
+    def rejected_count(self) -> int:
+        """The number of rows of :meth:`rejected`."""
+        return self._tally.rejected
 
     def require_readable(self) -> None:
         """Raise :class:`RejectedArchiveError` if any archive was rejected."""
-        if first := self.rejected().orderBy("archive_id").first():
+        if self.rejected_count():
+            first = self.rejected().orderBy("archive_id").first()
             raise RejectedArchiveError(f"{first.file_name}: {first.problem}")
 
     def record_count(self) -> int:
         """The number of rows of :meth:`records`, without splitting any."""
-        readable = self.verdicts.where(F.col("status") == zip_tasks.OK)
-        return readable.agg(F.sum("record_count")).first()[0] or 0
-
-    def headers(self) -> DataFrame:
-        """How each readable archive's header maps onto the stored columns.
-
-        ``status`` is ``canonical``, ``extra`` for an unknown column, or ``added`` for an absent one.
-        """
-        return (
-            self.verdicts.where(F.col("status") == zip_tasks.OK)
-            .selectExpr("*", f"explode(array_union(columns, {_FIELD_NAMES})) AS column_name")
-            .selectExpr("*", "int(nullif(array_position(columns, column_name), 0)) AS position")
-            .selectExpr(
-                "archive_id",
-                "column_name",
-                f"""CASE
-                    WHEN position IS NULL THEN 'added'
-                    WHEN array_contains({_FIELD_NAMES}, column_name) THEN 'canonical'
-                    ELSE 'extra'
-                END AS status""",
-                "get(header, position - 1) AS raw_header",
-                "position",
-            )
-        )
+        return self._tally.records
 
-    def records(self) -> DataFrame:
-        """Every record as the 18 raw fields, with unknown columns in the map ``extras``.
+    def records(self, fields: Sequence[str] = (*FIELDS, "extras")) -> DataFrame:
+        """Every record's place and raw ``fields``, with unknown columns in the map ``extras``.
 
         Absent and missing fields are null; nothing is parsed or trimmed.
         """
-        # Damage can show only at a member's end, when its first blocks are already stored.
-        broke_off = self.verdicts.where(f"status != '{zip_tasks.OK}' AND record_count > 0")
-        blocks = spread(self._rows.where("status IS NULL")).join(
-            broke_off.select("archive_id"), "archive_id", "anti"
-        )
-        unknown = f"array_except(columns, {_FIELD_NAMES})"
-        lines = blocks.selectExpr(
-            "*",
-            f"transform({_FIELD_NAMES}, name -> int(array_position(columns, name)) - 1) AS places",
-            f"transform({unknown}, name -> int(array_position(columns, name)) - 1) AS extra_places",
-            f"{unknown} AS extra_names",
-        ).selectExpr("* EXCEPT (records)", "posexplode(records) AS (offset, record)")
-
-        unquoted = f"regexp_replace(field, r'{_QUOTED_STRETCH}', '$1$2')"
-        fields = f"regexp_extract_all(',' || record, r'{_FIELD}', 1)"
-        values = f"""transform({fields}, field -> if(startswith(field, '"'), {unquoted}, field))"""
-        cleared = f"transform({values}, value -> {missing_as_null('value')})"
-        return lines.withColumn("values", computed_once(cleared)).selectExpr(
-            "archive_id",
-            "record_count + offset + 1 AS record_no",
-            *(f"get(values, places[{index}]) AS {name}" for index, name in enumerate(FIELDS)),
-            "map_from_arrays(extra_names, transform(extra_places, i -> get(values, i))) AS extras",
-        )
+        blocks = self._rows.where(_IS_BLOCK)
+        blocks = spread(blocks.select("archive_id", "record_count", "columns", "records"))
+        if self._tally.broke_off:
+            damaged = self._rows.where(_BROKE_OFF).select("archive_id")
+            blocks = lookup_join(blocks, damaged, "archive_id", "anti", spread_by=["record_count"])
+        schema = pa.schema(map(zip_tasks.RECORDS.field, (*SOURCE_ORDER, *fields)))
+        return on_executors(blocks, partial(zip_tasks.split_fields, schema=schema), schema)
 
 
 def unpack_archives(archives: DataFrame, path: Location) -> UnpackedArchives:
     """Inflate the first CSV member of each archive into the new folder ``path``."""
-    ship_library_with_tasks()
-    schema = from_arrow_schema(zip_tasks.UNPACKED)
-    unpacked = archives.drop("fetched_at").mapInArrow(zip_tasks.unpack, schema)
-    unpacked.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(path))
-    return UnpackedArchives(archives.sparkSession.read.schema(schema).parquet(str(path)))
+    rows = on_executors(archives.drop("fetched_at"), zip_tasks.unpack, zip_tasks.UNPACKED)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(path))
+    return UnpackedArchives(archives.sparkSession.read.schema(rows.schema).parquet(str(path)))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, MapType, StringType, StructType
 
 from plaintscope.functions.text import identifier
-from plaintscope.operators.cleaning import clear_markers, with_derived
-from plaintscope.runtime.filesystem import Location, count_names, is_file, require
-from plaintscope.schema import TABLE_FIELDS, TABLE_SCHEMA, struct_of
+from plaintscope.operators.cleaning import clear_markers, in_table_order, with_derived
+from plaintscope.runtime.filesystem import Location, count_names, exists, is_file, require
+from plaintscope.schema import TABLE_SCHEMA, struct_of
 
 # RFC 4180 quoting, with text left exactly as it is.
 _CSV_DIALECT = {
@@ -40,7 +40,8 @@ def _replacing(rows: DataFrame, path: Location) -> DataFrameWriter:
 
 def _flattened(rows: DataFrame) -> DataFrame:
     """Nested columns as JSON text, which CSV can hold."""
-    nested = (f.name for f in rows.schema if isinstance(f.dataType, ArrayType | MapType | StructType))
+    kinds = (ArrayType, MapType, StructType)
+    nested = (field.name for field in rows.schema if isinstance(field.dataType, kinds))
     return rows.withColumns({name: F.to_json(identifier(name)) for name in nested})
 
 
@@ -57,6 +58,15 @@ def write_partitions(rows: DataFrame, path: Location, partition_by: str) -> None
     writer.partitionBy(partition_by).parquet(str(path))
 
 
+def append_new(rows: DataFrame, path: Location, key: str) -> None:
+    """Append to a Parquet list one row for each ``key`` that it lacks, so repeats do no harm."""
+    spark = rows.sparkSession
+    fresh = rows.dropDuplicates([key])
+    if exists(spark, path):
+        fresh = fresh.join(read_parquet(spark, path, rows.schema).select(key), key, "anti")
+    fresh.write.mode("append").parquet(str(path))
+
+
 def read_parquet(spark: SparkSession, path: Location, schema: StructType) -> DataFrame:
     """Read Parquet under a declared schema, with partition columns in their declared place."""
     require(spark, path, "Parquet input")
@@ -96,8 +106,7 @@ def write_clean_csv(complaints: DataFrame, path: Location) -> None:
     The id is part of the sort key so that one busy day can spread over many files.
     """
     ordered = with_derived(complaints.orderBy("date_received", "complaint_id"))
-    others = [identifier(name) for name in ordered.columns if name not in TABLE_FIELDS]
-    export = _flattened(ordered.selectExpr(*TABLE_FIELDS, *others))
+    export = _flattened(in_table_order(ordered))
     _replacing(export, path).options(**_CSV_DIALECT).csv(str(path), compression="gzip")
 
 

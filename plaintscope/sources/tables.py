@@ -1,305 +1,133 @@
-"""Stored tables that a stopped job cannot leave half written.
+"""The stored complaint table: a snapshot partitioned by month, and the rows changed since.
 
-A table is a folder of numbered Parquet folders, none of which is ever modified. A folder counts
-once its entry in ``_log`` exists, and that entry is written last. A *snapshot* holds all rows. A
-*change set* holds the rows that one merge added or replaced, so a merge writes only what it
-changes. A table has one writer at a time, and any number of readers.
+Revisions reach back into nearly every month, so rewriting the months that a delivery touches would
+rewrite the table. Instead the changed rows are written beside the snapshot, readers lay them over
+it, and now and then they are folded into a new snapshot.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from typing import Any
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plaintscope.functions.text import identifier
-from plaintscope.operators.cleaning import with_derived
-from plaintscope.operators.keyed import first_per_key, require_unique
-from plaintscope.operators.lookup import broadcast_if_small
+from plaintscope.operators.cleaning import in_table_order, with_derived
+from plaintscope.operators.keyed import first_per_key, replace_by_key, require_unique
 from plaintscope.runtime import filesystem
-from plaintscope.runtime.filesystem import Location, OwnFolder, join
-from plaintscope.runtime.journal import Journal
-from plaintscope.runtime.scratch import cached, unique_name
-from plaintscope.runtime.session import small_table
-from plaintscope.schema import DERIVED_FIELDS
+from plaintscope.runtime.filesystem import Location, join
+from plaintscope.schema import COMPLAINT_SCHEMA, DERIVED_FIELDS
+from plaintscope.sources.files import read_parquet
+from plaintscope.sources.versioned import Version, VersionedTable
 
-# A boolean column for rows that hold on to their key but are not shown to readers.
-HIDDEN = "is_hidden"
-
-_PREVIOUS = "_previous"
-
-
-@dataclass(frozen=True)
-class _Entry:
-    """One committed folder. Without a ``folder`` it stands for no rows."""
-
-    version: int
-    is_snapshot: bool
-    folder: str | None
-    schema: dict
-    notes: dict[str, Any]
+KEY = "complaint_id"
 
+# A boolean column for rows that hold on to their id but are not shown to readers.
+HIDDEN = "is_hidden"
 
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
+class ComplaintTable:
+    """One row per complaint. Every write takes effect whole or not at all."""
 
-class VersionedTable:
-    """A table that is replaced as a whole. Readers see the old rows until the new are complete."""
+    # A new snapshot is due after this many writes, if they hold this share of the snapshot's rows.
+    COMPACT_AFTER_WRITES = 10
+    COMPACT_AT_SHARE = 0.05
 
     def __init__(self, spark: SparkSession, path: Location):
         self.spark = spark
         self.path = str(path)
-        self._journal = Journal(spark, join(path, "_log"))
-        self._own_folders: dict[int, OwnFolder] = {}
-
-    @property
-    def version(self) -> int:
-        """The number of commits so far; 0 if there is no table yet."""
-        return len(self._journal)
+        self._snapshots = VersionedTable(spark, path)
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return self.version > 0
+        """Whether the table has been created."""
+        return self._snapshots.exists()
 
     def require(self) -> None:
         """Fail unless the table exists."""
         if not self.exists():
-            raise FileNotFoundError(f"There is no stored table at {self.path}")
+            raise FileNotFoundError(f"There is no stored complaint table at {self.path}")
 
-    @property
-    def columns(self) -> list[str]:
-        """The columns of the current snapshot."""
-        return StructType.fromJson(self._live_entries()[0].schema).names
-
-    @property
-    def notes(self) -> dict[str, Any]:
-        """The JSON values that were committed with the current snapshot."""
-        return self._live_entries()[0].notes
+    def is_blank(self) -> bool:
+        """Whether the table was created empty and has not been written to since."""
+        snapshot = self._snapshots.current()
+        return snapshot.is_blank and not self._changes(snapshot).exists()
 
     def create(self, schema: StructType) -> None:
         """Start as an empty typed table, unless the table exists."""
-        if not self.exists():
-            self._log(True, None, schema, {})
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._load(self._live_entries()[0])
-
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Commit ``rows`` in place of all others. They may be computed from the table itself."""
-        self._commit(rows, True, notes)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that current readers no longer need, for the site's retention job to remove.
-
-        A writer tidies up the folders that it made itself, but never those of another run.
-        """
-        live = {entry.folder for entry in self._live_entries()}
-        names = filesystem.list_names(self.spark, self.path, "{snapshot,changes}-*")
-        return [join(self.path, name) for name in names if name not in live]
-
-    def _entry(self, version: int) -> _Entry:
-        return _Entry(**self._journal[version])
-
-    def _live_entries(self) -> list[_Entry]:
-        """The current snapshot, then the change sets committed since."""
-        self.require()
-        entries = [self._entry(self.version)]
-        while not entries[0].is_snapshot:
-            entries.insert(0, self._entry(entries[0].version - 1))
-        return entries
-
-    def _load(self, entry: _Entry) -> DataFrame:
-        schema = StructType.fromJson(entry.schema)
-        if entry.folder is None:
-            return small_table(self.spark, [], schema)
-        is_own = "/" not in entry.folder
-        folder = join(self.path, entry.folder) if is_own else entry.folder
-        rows = self.spark.read.schema(schema).parquet(folder)
-        return rows.selectExpr(*map(identifier, schema.names))
-
-    def _log(self, is_snapshot: bool, folder: str | None, schema: StructType, notes: dict) -> None:
-        self._publish(_Entry(self.version + 1, is_snapshot, folder, schema.jsonValue(), notes))
-
-    def _publish(self, entry: _Entry) -> None:
-        self._journal.append(vars(entry), entry.version)
-
-    def _commit(
-        self,
-        rows: DataFrame,
-        is_snapshot: bool,
-        notes: dict[str, Any],
-        partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        version = self.version + 1
-        still_read_from = self._live_entries()[0].version if version > 1 else 0
-        name = unique_name(f"{'snapshot' if is_snapshot else 'changes'}-{version:06d}")
-        entry = _Entry(version, is_snapshot, name, rows.schema.jsonValue(), notes)
-        folder = OwnFolder(self.spark, join(self.path, name))
-        try:
-            rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
-            if check:
-                check(self._load(entry))
-        except Exception:
-            folder.remove()
-            raise
-        self._publish(entry)
+        self._snapshots.create(schema)
 
-        self._own_folders[version] = folder
-        for old in [old for old in self._own_folders if old < still_read_from]:
-            self._own_folders.pop(old).remove()
-
-
-class KeyedTable(VersionedTable):
-    """A table with one row per key, into which batches of rows can be merged."""
-
-    # Change sets after which a snapshot costs less than resolving them on every read.
-    COMPACT_AFTER = 10
-
-    def __init__(self, spark: SparkSession, path: Location, key: str):
-        super().__init__(spark, path)
-        self.key = key
-
-    def clone(self, source: Location, schema: StructType) -> None:
-        """Start as a copy of the ``schema`` columns of plain Parquet files, without moving data.
+    def clone(self, source: Location, schema: StructType = COMPLAINT_SCHEMA) -> None:
+        """Unless the table exists, start as a copy of plain Parquet files, without moving data.
 
         The files are never changed. They must stay in place until the table is next compacted.
         """
-        filesystem.require(self.spark, source, "table")
-        require_unique(self.spark.read.schema(schema).parquet(str(source)), self.key)
-        self._log(True, filesystem.full_path(self.spark, source), schema, {})
-
-    def read(self) -> DataFrame:
-        """The current rows: the snapshot's, unless a change set has replaced them."""
-        return self._visible(self._all_rows())
-
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Commit ``rows`` in place of all others. If a key repeats, the old rows stay."""
-        arranged, partition_by = self._arrange(rows)
-        self._commit(
-            arranged, True, notes, partition_by, lambda stored: require_unique(stored, self.key)
-        )
-
-    def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows, which have distinct keys, whose key the table does not hold yet."""
-        self.create(rows.schema)
-        self._commit_changes(rows.join(self._all_rows().select(self.key), self.key, "anti"))
-
-    def merge(
-        self,
-        rows: DataFrame,
-        order: Sequence[str],
-        *,
-        first_wins: bool = False,
-        track: Sequence[str] = (),
-    ) -> None:
-        """Keep, for each key, whichever of the stored row and the given ones is last in ``order``.
-
-        A stored row without the ``order`` columns comes before all others. Merging the same rows
-        again changes nothing. The ``track`` columns of replaced rows are kept for
-        :meth:`movements`.
-        """
-        self.create(rows.schema)
-        direction, beats = (F.asc, "<") if first_wins else (F.desc, ">")
-        candidates = first_per_key(rows, [self.key], [direction(name) for name in order])
-        with cached(candidates):
-            held = (
-                _union([self._all_rows(), rows.limit(0)])
-                .join(broadcast_if_small(candidates.select(self.key)), self.key, "semi")
-                .select(self.key, F.struct(*order, *track).alias(_PREVIOUS))
-            )
-            offered = ", ".join(order)
-            standing = ", ".join(f"{_PREVIOUS}.{name}" for name in order)
-            self._commit_changes(
-                candidates.join(held, self.key, "left").where(
-                    f"{_PREVIOUS} IS NULL OR struct({offered}) {beats} struct({standing})"
-                )
-            )
-
-    def movements(self, since: int, columns: Sequence[str]) -> DataFrame | None:
-        """What changed after version ``since``: rows that came (``weight`` 1) and went (-1).
-
-        Returns ``None`` if that cannot be told: because the table was replaced, a change set is
-        gone, or a merge did not track the ``columns``.
-        """
-        parts = [self._load(self._live_entries()[0]).limit(0).selectExpr(*columns, "0 AS weight")]
-        for entry in map(self._entry, range(since + 1, self.version + 1)):
-            if entry.notes.get("is_compaction"):
-                continue
-            if entry.is_snapshot or not filesystem.exists(self.spark, join(self.path, entry.folder)):
-                return None
-            changes = self._load(entry)
-            if HIDDEN in changes.columns:
-                return None
-            parts.append(changes.selectExpr(*columns, "1 AS weight"))
-            if _PREVIOUS in changes.columns:
-                replaced = changes.where(f"{_PREVIOUS} IS NOT NULL").select(f"{_PREVIOUS}.*")
-                if not set(columns) <= set(replaced.columns):
-                    return None
-                parts.append(replaced.selectExpr(*columns, "-1 AS weight"))
-        return _union(parts)
-
-    def compact(self, min_change_sets: int = 1) -> None:
-        """Fold the change sets into a new snapshot, if there are at least ``min_change_sets``."""
-        if len(self._live_entries()) > min_change_sets:
-            self.replace(self._all_rows(), is_compaction=True)
-
-    def compact_if_due(self) -> None:
-        """Compact once reading has become slow enough to warrant it."""
-        self.compact(self.COMPACT_AFTER)
-
-    def _arrange(self, rows: DataFrame) -> tuple[DataFrame, Sequence[str]]:
-        """A snapshot's rows as they are laid out in files, and its partition columns."""
-        return rows.hint("rebalance"), ()
-
-    def _commit_changes(self, rows: DataFrame) -> None:
-        self._commit(rows, False, {})
-
-    def _all_rows(self) -> DataFrame:
-        snapshot, *change_sets = self._live_entries()
-        if not change_sets:
-            return self._load(snapshot)
-        changes = _union(
-            [
-                self._load(entry).drop(_PREVIOUS).withColumn("_version", F.lit(entry.version))
-                for entry in change_sets
-            ]
-        )
-        untouched = self._load(snapshot).join(changes.select(self.key), self.key, "anti")
-        if len(change_sets) > 1:
-            changes = first_per_key(changes, [self.key], [F.desc("_version")])
-        return _union([untouched, changes.drop("_version")])
-
-    @staticmethod
-    def _visible(rows: DataFrame) -> DataFrame:
-        if HIDDEN not in rows.columns:
+        if not self.exists():
+            require_unique(read_parquet(self.spark, source, schema), KEY)
+            self._snapshots.create(schema, source)
+
+    def read(self, *, with_hidden: bool = False) -> DataFrame:
+        """The current rows: the snapshot's, unless a later write has replaced them."""
+        snapshot = self._snapshots.current()
+        rows = snapshot.rows
+        if (changed := self._changed_rows(snapshot)) is not None:
+            rows = replace_by_key(rows, changed, KEY)
+        if with_hidden or HIDDEN not in rows.columns:
             return rows
         return rows.where(f"{HIDDEN} IS NOT TRUE").drop(HIDDEN)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Store ``rows`` and their derived columns in place of all others.
 
-class ComplaintTable(KeyedTable):
-    """The stored complaints: one row per id with its derived columns, filed by month and day."""
-
-    def __init__(self, spark: SparkSession, path: Location):
-        super().__init__(spark, path, "complaint_id")
-
-    def _arrange(self, rows: DataFrame) -> tuple[DataFrame, Sequence[str]]:
+        If an id repeats, this fails and the old rows stay.
+        """
         # Rebalancing gathers small months into few files and splits a large one over many tasks.
         by_month = with_derived(rows, "year_month").hint("rebalance", "year_month")
-        ordered = with_derived(by_month).sortWithinPartitions("year_month", "date_received")
-        return ordered, ("year_month",)
+        complete = in_table_order(with_derived(by_month))
+        self._snapshots.replace(
+            complete.sortWithinPartitions("year_month", "date_received"),
+            partition_by=["year_month"],
+            check=partial(require_unique, key=KEY),
+        )
 
-    def _commit_changes(self, rows: DataFrame) -> None:
-        stored = self.columns
-        for name in DERIVED_FIELDS:
-            if name in stored:
-                rows = with_derived(rows, name)
-        super()._commit_changes(rows)
+    def put(self, rows: DataFrame) -> None:
+        """Store rows that have distinct ids, each in place of any stored row with its id."""
+        snapshot = self._snapshots.current()
+        changes = self._changes(snapshot)
+        if derived := [name for name in DERIVED_FIELDS if name in snapshot.rows.columns]:
+            rows = with_derived(rows, *derived)
+        if changes.exists():
+            # Each write has all columns of the one before, so the last one's schema fits them all.
+            rows = rows.unionByName(changes.read().limit(0), allowMissingColumns=True)
+        changes.add(rows)
+
+    def compact(self) -> None:
+        """Fold the changed rows, if there are any, into a new snapshot."""
+        if self._changes(self._snapshots.current()).exists():
+            self.replace(self.read(with_hidden=True))
+
+    def compact_if_due(self) -> None:
+        """Compact once enough has changed that rewriting costs less than overlaying."""
+        snapshot = self._snapshots.current()
+        writes = self._changes(snapshot).folders()
+        if writes and len(writes) % self.COMPACT_AFTER_WRITES == 0:
+            written_rows = self.spark.read.parquet(*writes).count()
+            if written_rows >= self.COMPACT_AT_SHARE * snapshot.rows.count():
+                self.compact()
+
+    def _changes(self, snapshot: Version) -> VersionedTable:
+        return VersionedTable(self.spark, join(snapshot.folder, "_changes"))
+
+    def _changed_rows(self, snapshot: Version) -> DataFrame | None:
+        """The row last written for each id since the snapshot, if anything was written."""
+        changes = self._changes(snapshot)
+        writes = changes.folders()
+        if not writes:
+            return None
+        rows = self.spark.read.schema(changes.read().schema).parquet(*writes)
+        if len(writes) == 1:
+            return rows
+        located = rows.withColumn("_file", F.col("_metadata.file_path"))
+        return first_per_key(located, [KEY], [F.desc("_file")]).drop("_file")
 
 
 def write_table(complaints: DataFrame, path: Location) -> DataFrame:
@@ -315,6 +143,8 @@ def read_table(spark: SparkSession, path: Location, columns: Sequence[str] = ())
     ``columns`` narrows the scan, and may name derived columns that are not stored.
     """
     filesystem.require(spark, path, "stored complaint table")
-    table = ComplaintTable(spark, path)
-    complaints = table.read() if table.exists() else spark.read.parquet(str(path))
+    if VersionedTable(spark, path).is_begun():
+        complaints = ComplaintTable(spark, path).read()
+    else:
+        complaints = spark.read.parquet(str(path))
     return with_derived(complaints).select(*columns) if columns else complaints

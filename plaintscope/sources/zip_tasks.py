@@ -1,9 +1,10 @@
 """What executors do in Python with ZIP files, for which Spark has no codec.
 
-These functions run inside ``mapInArrow``. They only open archives and cut the CSV member into
-records, in bounded memory. Splitting and cleaning the fields is left to Spark.
+The public functions run inside ``mapInArrow``, each in bounded memory. Typing, validating and
+deduplicating the records is left to Spark.
 """
 
+import csv
 import io
 import lzma
 import posixpath
@@ -11,25 +12,30 @@ import re
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
-from csv import reader as csv_reader
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain, repeat, zip_longest
 from typing import IO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
-from plaintscope.schema import stored_name
+from plaintscope.functions.text import MISSING_MARKERS
+from plaintscope.schema import FIELDS, stored_name
 
 OK, NO_CSV, UNREADABLE = "ok", "no_csv", "unreadable"
 
 BLOCK_CHARACTERS = 64 * 1024
 _BLOCKS_PER_BATCH = 64
+_LONGEST_FIELD = 2**31 - 1
 
-# A quoted field, in which a doubled quote stands for one. Python and Java read it alike.
-QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+# A record runs to the next line feed outside quotes. Only a quote that starts a field opens a
+# quoted stretch, within which a doubled quote stands for one.
+_RECORD = re.compile(r'(?!\Z)(?:[^"\n]++|(?<![^,\n])"[^"]*+(?:""[^"]*+)*+"?|")*+\n?')
 
-# A record runs to the next line feed outside quotes. Only a quote that starts a field opens one.
-_RECORD = re.compile(rf'(?!\Z)(?:[^"\n]++|(?<![^,\n])"{QUOTED_TEXT}"?|")*+\n?')
+# Decoded UTF-8 never holds a lone surrogate, so one can stand in for a carriage return.
+_MASKED_RETURN = "\ud800"
 
 # What the standard library raises on damaged, encrypted or oddly compressed archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
@@ -41,13 +47,20 @@ UNPACKED = pa.schema(
         "file_name": pa.string(),
         "status": pa.string(),
         "problem": pa.string(),
-        "csv_member": pa.string(),
         "header": pa.list_(pa.string()),
         "columns": pa.list_(pa.string()),
         "record_count": pa.int64(),
         "records": pa.list_(pa.string()),
     }
 )
+RECORDS = pa.schema(
+    {
+        "archive_id": pa.int64(),
+        "record_no": pa.int64(),
+        **dict.fromkeys(FIELDS, pa.string()),
+        "extras": pa.map_(pa.string(), pa.string()),
+    }
+)
 INSPECTED = pa.schema(
     {
         "archive_id": pa.int64(),
@@ -68,13 +81,8 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for row in rows:
-        pending.append(row)
-        if len(pending) == _BLOCKS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(pending, schema)
-            pending = []
-    yield pa.RecordBatch.from_pylist(pending, schema)
+    for group in batched(rows, _BLOCKS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(group), schema)
 
 
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -94,11 +102,12 @@ def _damage(archive: dict) -> tuple[type[Exception], ...]:
 
 
 def _first_csv(bundle: zipfile.ZipFile) -> zipfile.ZipInfo | None:
-    return next((m for m in bundle.infolist() if m.filename.lower().endswith(".csv")), None)
+    members = (member for member in bundle.infolist() if member.filename.lower().endswith(".csv"))
+    return next(members, None)
 
 
 def record_blocks(text: IO[str], characters: int = BLOCK_CHARACTERS) -> Iterator[list[str]]:
-    """The records of a CSV stream without their line ends, a block at a time, skipping empty lines."""
+    """A CSV stream's records without their line ends, a block at a time. Empty lines are none."""
     unfinished = ""
     while True:
         chunk = text.read(max(characters, len(unfinished)))
@@ -111,6 +120,17 @@ def record_blocks(text: IO[str], characters: int = BLOCK_CHARACTERS) -> Iterator
             return
 
 
+def _split(records: Sequence[str]) -> list[list[str]]:
+    """The fields of each record."""
+    csv.field_size_limit(_LONGEST_FIELD)
+    # The csv module would end a record at a bare carriage return, which here is ordinary text.
+    rows = list(csv.reader([record.replace("\r", _MASKED_RETURN) for record in records]))
+    for index, record in enumerate(records):
+        if "\r" in record:
+            rows[index] = [field.replace(_MASKED_RETURN, "\r") for field in rows[index]]
+    return rows
+
+
 def _unpack(archive: dict) -> Iterator[dict]:
     verdict = {
         "archive_id": archive["archive_id"],
@@ -125,10 +145,10 @@ def _unpack(archive: dict) -> Iterator[dict]:
             if member is None:
                 yield {**verdict, "status": NO_CSV, "problem": "No member ends in .csv"}
                 return
-            verdict["csv_member"] = member.filename
-            for records in record_blocks(io.TextIOWrapper(bundle.open(member), "utf-8-sig", None, "")):
+            text = io.TextIOWrapper(bundle.open(member), "utf-8-sig", newline="")
+            for records in record_blocks(text):
                 if not verdict["header"]:
-                    verdict["header"] = _header(records.pop(0))
+                    (verdict["header"],) = _split([records.pop(0)])
                     verdict["columns"] = [stored_name(name) for name in verdict["header"]]
                 yield {**verdict, "header": None, "records": records}
                 verdict["record_count"] += len(records)
@@ -138,16 +158,55 @@ def _unpack(archive: dict) -> Iterator[dict]:
         yield {**verdict, "status": OK}
 
 
-def _header(record: str) -> list[str]:
-    return next(csv_reader(io.StringIO(record, newline="")))
-
-
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each archive's records in blocks, then its verdict.
 
     On a block, ``record_count`` is the number of records that came before it.
     """
-    return _batches((row for archive in _rows(batches) for row in _unpack(archive)), UNPACKED)
+    return _batches(chain.from_iterable(map(_unpack, _rows(batches))), UNPACKED)
+
+
+def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only the verdicts of :func:`unpack`."""
+    rows = chain.from_iterable(map(_unpack, _rows(batches)))
+    return _batches((row for row in rows if "status" in row), UNPACKED)
+
+
+def _columns_of(block: dict) -> dict[str, Sequence]:
+    """A block's records as the columns of :data:`RECORDS`. Of equal headers the first counts."""
+    rows, first = _split(block["records"]), block["record_count"] + 1
+    nothing = (None,) * len(rows)
+    found = {}
+    for name, values in zip(block["columns"], chain(zip_longest(*rows), repeat(nothing))):
+        found.setdefault(name, values)
+    known = {name: found.pop(name, nothing) for name in FIELDS}
+    unknown = [
+        [(name, None if value in MISSING_MARKERS else value) for value in values]
+        for name, values in found.items()
+    ]
+    return {
+        "archive_id": (block["archive_id"],) * len(rows),
+        "record_no": range(first, first + len(rows)),
+        **known,
+        "extras": list(zip(*unknown)) or ((),) * len(rows),
+    }
+
+
+def _without_markers(column: pa.Array) -> pa.Array:
+    if column.type != pa.string():
+        return column
+    return pc.if_else(pc.is_in(column, pa.array(MISSING_MARKERS)), None, column)
+
+
+def split_fields(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The records of blocks, in those columns of :data:`RECORDS` that ``schema`` has."""
+    for blocks in batched(_rows(batches), _BLOCKS_PER_BATCH):
+        values = defaultdict(list)
+        for columns in map(_columns_of, blocks):
+            for name in schema.names:
+                values[name].extend(columns[name])
+        arrays = [_without_markers(pa.array(values[field.name], field.type)) for field in schema]
+        yield pa.record_batch(arrays, schema)
 
 
 def _inspect(archive: dict) -> dict:

@@ -8,98 +8,115 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaintscope.functions.dates import utc_day
-from plaintscope.operators import reports, risk
+from plaintscope.operators import reports, revisions, risk
 from plaintscope.operators.cleaning import is_complete, with_derived
-from plaintscope.plans.maintenance import (
-    TRACKED_FIELDS,
-    TRACKED_SCHEMA,
-    clone_table,
-    merge_updates,
-)
+from plaintscope.operators.revisions import VERSION_ORDER
 from plaintscope.runtime.filesystem import Location, join
-from plaintscope.schema import UPDATE_SCHEMA
-from plaintscope.sources.tables import ComplaintTable, KeyedTable, VersionedTable
+from plaintscope.runtime.scratch import stash, temporary_folder
+from plaintscope.runtime.session import run_together
+from plaintscope.schema import REQUIRED_FIELDS, UPDATE_SCHEMA, narrowed
+from plaintscope.sources.tables import ComplaintTable, read_table
+from plaintscope.sources.versioned import VersionedTable
 from plaintscope.streaming.source import Arrivals, stateful_session
 
 ON_TIME_LAG_DAYS = 1
 
-_COUNTED_BY = ("date_received", "product", "issue", "is_timely")
+# What the live reports need to know of a complaint, and what they read of an update for that.
+_TRACKED = ("date_received", "product", "issue", "timely_response")
+_VERSIONS_SCHEMA = narrowed(UPDATE_SCHEMA, "complaint_id", *_TRACKED)
+_BATCH_SCHEMA = narrowed(UPDATE_SCHEMA, *VERSION_ORDER, *REQUIRED_FIELDS, *_TRACKED)
 
 
-def _catch_up(counts: VersionedTable, versions: KeyedTable) -> None:
-    """Bring daily counts up to the table's version: add rows that came, take out those that went.
+class _LiveCounts:
+    """Daily counts of every complaint's current version, kept in the folder ``state``.
 
-    The counts are committed with the version that they reflect, so no change is applied twice.
+    A revision can move a complaint to another group, which a streaming aggregate cannot undo. So
+    the current versions are stored in a few fields, and each batch adds the rows that come and
+    takes out those that they replace. The table is never aggregated again.
     """
-    version = versions.version
-    moved = None
-    if counts.exists():
-        moved = versions.movements(counts.notes["table_version"], TRACKED_FIELDS)
-    if moved is None:
-        rows = with_derived(versions.read(), "is_timely").withColumn("weight", F.lit(1))
-    else:
-        rows = counts.read().union(with_derived(moved, "is_timely").select(*_COUNTED_BY, "weight"))
-    totals = rows.groupBy(*_COUNTED_BY).agg(F.sum("weight").alias("weight"))
-    counts.replace(totals.where("weight != 0"), table_version=version)
+
+    def __init__(self, spark: SparkSession, state: Location):
+        self._spark = spark
+        self._versions = ComplaintTable(spark, join(state, "versions"))
+        self._counts = VersionedTable(spark, join(state, "daily_counts"))
+
+    def start_from(self, complaints: Location | None) -> None:
+        """Take over the stored ``complaints``, or none, unless an earlier run has done so."""
+        if self._counts.exists():
+            return
+        if complaints is None:
+            self._versions.create(_VERSIONS_SCHEMA)
+        elif ComplaintTable(self._spark, complaints).exists():
+            stored = read_table(self._spark, complaints)
+            revised = (name for name in VERSION_ORDER if name in stored.columns)
+            self._versions.replace(stored.select(*_VERSIONS_SCHEMA.names, *revised))
+        else:
+            self._versions.clone(complaints, _VERSIONS_SCHEMA)
+        self._counts.replace(_daily_totals(self._versions.read().withColumn("weight", F.lit(1))))
+
+    def read(self) -> DataFrame:
+        """The counts, in the column ``weight``."""
+        return self._counts.read()
+
+    def advance(self, batch: DataFrame, batch_id: int, publish: Callable[[], None]) -> None:
+        """Count a batch of updates, and then call ``publish``.
+
+        The counts are saved first and name their batch, so a repeated batch is not counted twice.
+        """
+        stored, counts = self._versions.read(), self._counts.current()
+        with temporary_folder(self._spark, "update-batch") as scratch:
+            winners = stash(revisions.newer_versions(stored, batch), join(scratch, "winners"))
+            if counts.notes.get("batch_id") != batch_id:
+                moved = with_derived(revisions.movements(stored, winners, _TRACKED), "is_timely")
+                totals = _daily_totals(counts.rows.union(moved.select(*counts.rows.columns)))
+                self._counts.replace(totals, notes={"batch_id": batch_id})
+            run_together(self._spark, partial(self._versions.put, winners), publish)
+        self._versions.compact_if_due()
+
+
+def _daily_totals(rows: DataFrame) -> DataFrame:
+    return (
+        with_derived(rows, "is_timely")
+        .groupBy("date_received", "product", "issue", "is_timely")
+        .agg(F.sum("weight").alias("weight"))
+        .where("weight != 0")
+    )
 
 
 def _follow(
     spark: SparkSession,
     updates: Arrivals,
-    state: Location,
     target: Location,
     complaints: Location | None,
     report: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Publish ``report`` of the daily counts of every complaint's current version.
-
-    A revision can move a complaint to another group, which a streaming aggregate cannot undo. So
-    ``state`` holds the current versions in a few fields, and the counts follow its changes.
-    """
-    if complaints is None:
-        versions = ComplaintTable(spark, join(state, "versions"))
-        versions.create(TRACKED_SCHEMA)
-    else:
-        versions = clone_table(spark, complaints, join(state, "versions"), TRACKED_SCHEMA)
-    counts = VersionedTable(spark, join(state, "daily_counts"))
+    """Publish ``report`` of the live counts. They live with the checkpoint that numbers batches."""
+    counts = _LiveCounts(spark, join(updates.checkpoint, "live_counts"))
+    counts.start_from(complaints)
     published = VersionedTable(spark, target)
 
     def publish() -> None:
-        _catch_up(counts, versions)
         published.replace(report(counts.read()))
 
-    def advance(batch: DataFrame) -> None:
-        merge_updates(versions, batch)
-        publish()
-        versions.compact_if_due()
-
     if not published.exists():
         publish()
-    return updates.for_each_batch(spark, UPDATE_SCHEMA, advance)
+    return updates.for_each_batch(spark, _BATCH_SCHEMA, partial(counts.advance, publish=publish))
 
 
 def monthly_trends(
-    spark: SparkSession,
-    updates: Arrivals,
-    state: Location,
-    target: Location,
-    complaints: Location | None = None,
+    spark: SparkSession, updates: Arrivals, target: Location, complaints: Location | None = None
 ) -> StreamingQuery:
     """Live volume and untimely share by month and product, from ``complaints`` or from nothing."""
     report = partial(reports.monthly_product_trends, weight="weight")
-    return _follow(spark, updates, state, target, complaints, report)
+    return _follow(spark, updates, target, complaints, report)
 
 
 def emerging_risks(
-    spark: SparkSession,
-    updates: Arrivals,
-    state: Location,
-    target: Location,
-    complaints: Location | None = None,
+    spark: SparkSession, updates: Arrivals, target: Location, complaints: Location | None = None
 ) -> StreamingQuery:
     """The live risk ranking. Its periods slide with the latest date among the current versions."""
     report = partial(risk.emerging_risks, weight="weight")
-    return _follow(spark, updates, state, target, complaints, report)
+    return _follow(spark, updates, target, complaints, report)
 
 
 def daily_activity(spark: SparkSession, updates: Arrivals, target: Location) -> StreamingQuery:

@@ -60,8 +60,10 @@ class Arrivals:
         return writer.option("checkpointLocation", str(self.checkpoint)).trigger(**pace).start()
 
     def for_each_batch(
-        self, spark: SparkSession, schema: StructType, apply: Callable[[DataFrame], None]
+        self, spark: SparkSession, schema: StructType, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Start a job that hands each batch to ``apply``, which must be safe to repeat."""
-        stream = self.read(spark, schema)
-        return self.start(stream.writeStream.foreachBatch(lambda batch, _: apply(batch)))
+        """Start a job that hands each batch and its number to ``apply``.
+
+        After a stop Spark may hand the last batch over again, which must do no harm.
+        """
+        return self.start(self.read(spark, schema).writeStream.foreachBatch(apply))

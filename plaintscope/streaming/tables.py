@@ -10,15 +10,39 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType, StructType
 from plaintscope.functions.dates import Day, as_day
 from plaintscope.operators import cleaning, revisions, sampling
 from plaintscope.operators.cleaning import START_DATE
+from plaintscope.operators.keyed import outranking
 from plaintscope.plans.maintenance import apply_delivery
 from plaintscope.runtime.filesystem import Location, join
-from plaintscope.runtime.scratch import cached, temporary_folder
+from plaintscope.runtime.scratch import stash, temporary_folder
 from plaintscope.runtime.session import run_together
-from plaintscope.schema import ARCHIVE_SCHEMA, FIELDS, TABLE_SCHEMA, UPDATE_SCHEMA, struct_of
+from plaintscope.schema import (
+    ARCHIVE_SCHEMA,
+    FIELDS,
+    REQUIRED_FIELDS,
+    TABLE_SCHEMA,
+    UPDATE_SCHEMA,
+    narrowed,
+    struct_of,
+)
 from plaintscope.sources.archives import SOURCE_ORDER, unpack_archives
-from plaintscope.sources.tables import HIDDEN, ComplaintTable, KeyedTable, VersionedTable
+from plaintscope.sources.files import append_new
+from plaintscope.sources.tables import HIDDEN, KEY, ComplaintTable
+from plaintscope.sources.versioned import VersionedTable
 from plaintscope.streaming.source import Arrivals
 
+_PLACE_SCHEMA = struct_of(**dict.fromkeys(SOURCE_ORDER, LongType()))
+
+
+def _put_earliest(table: ComplaintTable, records: DataFrame, scratch: Location) -> None:
+    """Store the records that come before the stored copy of their complaint, if there is one."""
+    if not table.is_blank():
+        stored = table.read(with_hidden=True)
+        # A row that was loaded in bulk has no place in the source order, and so comes first.
+        unplaced = (name for name in SOURCE_ORDER if name not in stored.columns)
+        stored = stored.withColumns(dict.fromkeys(unplaced, F.lit(None).cast("bigint")))
+        records = outranking(stash(records, scratch), stored, KEY, SOURCE_ORDER, first_wins=True)
+    table.put(records)
+
 
 def ingest_archives(
     spark: SparkSession,
@@ -30,24 +54,22 @@ def ingest_archives(
     """Clean archives as they arrive, keeping each complaint's first valid record in source order.
 
     A record that is too old is stored hidden, because it still has to beat later copies of its id.
-    Archives without a readable CSV are listed in the table ``rejected``.
+    Archives without a readable CSV are listed in the Parquet folder ``rejected``.
     """
     table = ComplaintTable(spark, target)
-    table.create(StructType([*TABLE_SCHEMA, *struct_of(**dict.fromkeys(SOURCE_ORDER, LongType()))]))
-    rejections = KeyedTable(spark, rejected, "archive_id")
+    table.create(StructType([*TABLE_SCHEMA, *_PLACE_SCHEMA]))
 
-    def ingest(batch: DataFrame) -> None:
+    def ingest(batch: DataFrame, _batch_id: int) -> None:
         with temporary_folder(spark, "archive-batch") as scratch:
             unpacked = unpack_archives(batch, join(scratch, "unpacked"))
             cleaned = cleaning.clean_complaints(unpacked.records(), SOURCE_ORDER)
             records = cleaned.withColumn(HIDDEN, F.col("date_received") < as_day(start))
             run_together(
                 spark,
-                lambda: table.merge(records, SOURCE_ORDER, first_wins=True),
-                lambda: rejections.insert_new(unpacked.rejected().distinct()),
+                lambda: _put_earliest(table, records, join(scratch, "records")),
+                lambda: append_new(unpacked.rejected(), rejected, "archive_id"),
             )
         table.compact_if_due()
-        rejections.compact_if_due()
 
     return archives.for_each_batch(spark, ARCHIVE_SCHEMA, ingest)
 
@@ -58,10 +80,9 @@ def upsert_updates(
     """Merge each batch of updates into the stored table, and set unusable ones aside."""
     table = ComplaintTable(spark, target)
     table.require()
-    unusable = KeyedTable(spark, quarantine, "update_id")
 
-    def upsert(batch: DataFrame) -> None:
-        apply_delivery(table, unusable, batch)
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        apply_delivery(table, batch, quarantine)
         table.compact_if_due()
 
     return updates.for_each_batch(spark, UPDATE_SCHEMA, upsert)
@@ -82,13 +103,15 @@ def maintain_sample(
     columns = [*fields, *revisions.VERSION_ORDER]
     sample = VersionedTable(spark, target)
     added = struct_of(max_rows=IntegerType(), sample_key=DecimalType(20, 0))
-    sample.create(StructType([*(UPDATE_SCHEMA[name] for name in columns), *added]))
+    sample.create(StructType([*narrowed(UPDATE_SCHEMA, *columns), *added]))
 
-    def fold_in(batch: DataFrame) -> None:
+    def fold_in(batch: DataFrame, _batch_id: int) -> None:
         held = sample.read().where(F.col("max_rows") == max(sizes)).select(*columns)
         versions = revisions.usable_updates(batch).select(*columns)
         pool = held.unionByName(sampling.contenders(versions, held, max(sizes)))
-        with cached(revisions.latest_versions(pool)) as latest:
+        with temporary_folder(spark, "sample-batch") as scratch:
+            latest = stash(revisions.latest_versions(pool), join(scratch, "latest"))
             sample.replace(sampling.stable_samples(latest, sizes))
 
-    return updates.for_each_batch(spark, UPDATE_SCHEMA, fold_in)
+    needed = narrowed(UPDATE_SCHEMA, *columns, *REQUIRED_FIELDS)
+    return updates.for_each_batch(spark, needed, fold_in)

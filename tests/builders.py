@@ -1,4 +1,4 @@
-"""Small input rows and files. All companies, complaints and narratives are made up for the tests."""
+"""Small input rows and files. Companies, complaints and narratives are made up for the tests."""
 
 import io
 import zipfile

@@ -62,7 +62,8 @@ class ExactModel:
         beta = np.zeros(len(self.names))
         for _ in range(50):
             chance = 1 / (1 + np.exp(-self.design @ beta))
-            slope = self.design.T @ (self.c * self.weights * (chance - self.labels)) + penalty @ beta
+            errors = self.c * self.weights * (chance - self.labels)
+            slope = self.design.T @ errors + penalty @ beta
             curvature = self.c * self.weights * chance * (1 - chance)
             step = np.linalg.solve((self.design.T * curvature) @ self.design + penalty, slope)
             beta -= step

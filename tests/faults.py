@@ -1,10 +1,12 @@
 """Stopping a job at a chosen point."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from plaintscope.runtime import filesystem
+
 
 class Stopped(Exception):
     """The job was stopped by a test."""
@@ -22,3 +24,8 @@ def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
 
     with patch.object(owner, name, stand_in):
         yield
+
+
+def stopping_before_commit(commit: int = 1) -> AbstractContextManager[None]:
+    """Stop a job once it has written a table's rows, but before it marks them as complete."""
+    return stopping_at(filesystem, "create_text", commit)

@@ -15,15 +15,19 @@ from tests.builders import EXPLANATION, OPEN, RELIEF, archive, moment, write_inp
 LATEST = date(2025, 6, 30)
 
 # U+FF21 sorts before the emoji by code point, but after it by UTF-16 unit.
-_AWKWARD = ["", " ", "N/A", "None", 'Say "no", twice', "a\\", "x\r\ny", "\uff21", "\U0001f4b3", "#1"]
+_WIDE_CHARACTERS = ["\uff21", "\U0001f4b3"]
+_AWKWARD = ["", " ", "N/A", "None", 'Say "no", twice', "a\\", "x\r\ny", *_WIDE_CHARACTERS, "#1"]
 _PRODUCTS = ["Card"] * 12 + ["Home  loan\tfor first buyers"] * 8 + ["card", *_AWKWARD]
 _ISSUES = ["Fees"] * 9 + [None] * 9 + ["\U0001f4b3" * 40] * 9 + ["infrequent", *_AWKWARD]
 _COMPANIES = ["Acme"] * 14 + ["ACME, Inc."] * 6 + [""] * 3 + [*_AWKWARD, *"BCDEFGHIJ"]
 _STATES = ["BF", "BF", "BG", "bf", "", None, "OUTER REEF"]
 _ANSWERS = ["Yes"] * 30 + ["YES", "yEs", " Yes", "No", "no\xa0", "", None, "ye\u017f"]
-_RESPONSES = [EXPLANATION, RELIEF, "Closed with non-monetary relief", OPEN, "Closed with relief", None]
-_NARRATIVES = [None, None, "", " \t", "late\xa0fee\x1cagain", '"fee",\r\n\\ \u200b', " \xdcBER  Loan\n"]
-_RAW_IDS = ["{}", "{}", "{}", "{}", "{}.0", " {} ", "+00{}", "{}0e-1", "{}.5", "ref-{}", "{}" + "0" * 19]
+_CLOSED = [EXPLANATION, RELIEF, "Closed with non-monetary relief"]
+_RESPONSES = [*_CLOSED, OPEN, "Closed with relief", None]
+_WORDED = ["late\xa0fee\x1cagain", '"fee",\r\n\\ \u200b', " \xdcBER  Loan\n"]
+_NARRATIVES = [None, None, "", " \t", *_WORDED]
+_BAD_IDS = ["{}.5", "ref-{}", "{}" + "0" * 19]
+_RAW_IDS = ["{}", "{}", "{}", "{}", "{}.0", " {} ", "+00{}", "{}0e-1", *_BAD_IDS]
 _RAW_DATES = ["%Y-%m-%d"] * 9 + ["%m/%d/%Y", " %Y-%m-%dT23:59:59 ", "%Y-02-30", "%d.%m.%Y", "NaN"]
 
 
@@ -56,7 +60,8 @@ def _complaint(rng: random.Random, complaint_id: int | None) -> dict:
 
 def _raw(rng: random.Random) -> dict:
     row = _complaint(rng, None)
-    row["complaint_id"] = rng.choice(_RAW_IDS).format(rng.choice([7, *rng.sample(range(1, 2500), 2)]))
+    spelling = rng.choice(_RAW_IDS)
+    row["complaint_id"] = spelling.format(rng.choice([7, *rng.sample(range(1, 2500), 2)]))
     for name in ("date_received", "date_sent_to_company"):
         row[name] = row[name] and row[name].strftime(rng.choice(_RAW_DATES))
     return {EXPORT_NAMES.get(name, name): value for name, value in row.items()}
@@ -75,7 +80,8 @@ def _export(rng: random.Random, records: int) -> str:
 
 
 def _update(rng: random.Random, update_id: int) -> dict:
-    row = _complaint(rng, rng.choice([7, rng.randrange(1300, 1700), rng.choice([None, *range(20)])]))
+    number = rng.choice([7, rng.randrange(1300, 1700), rng.choice([None, *range(20)])])
+    row = _complaint(rng, number)
     row[rng.choice(["product", "company", "date_received", *["sub_issue"] * 30])] = None
     revised_at = moment(rng.randrange(0, 96, 3) - 0.001)
     delivered = revised_at.date() + timedelta(days=rng.choice([0, 0, 1, 2, 9]))
@@ -142,7 +148,7 @@ def write_odd_tables(folder: Path) -> None:
                 "filing_id": number,
                 "company": rng.choice(_COMPANIES),
                 "product": rng.choice([*_PRODUCTS, "Retired"]),
-                "as_of_date": date(rng.choice([2024, 2025]), rng.choice([3, 6, 7]), rng.choice([1, 30])),
+                "as_of_date": date(*map(rng.choice, ([2024, 2025], [3, 6, 7], [1, 30]))),
                 "accounts": rng.choice([None, 0, -5, 3, 1000, 2**62]),
             }
             for number in range(300)

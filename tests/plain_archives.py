@@ -15,7 +15,7 @@ from tests.comparing import stated
 
 
 def plain_rows(content: bytes | None) -> list[list[str]] | None:
-    """The header and records of an archive's first CSV member; ``None`` if there is none to read."""
+    """The header and records of an archive's first CSV member, if there is one to read."""
     try:
         bundle = zipfile.ZipFile(io.BytesIO(content or b""))
         member = next(name for name in bundle.namelist() if name[-4:].upper() == ".CSV")

@@ -62,6 +62,12 @@ def test_malformed_quoting_is_read_as_the_standard_library_reads_it(spark, tmp_p
     assert_same_rows(unpack(spark, tmp_path, *archives).records(), plain_records(archives))
 
 
+def test_a_bare_carriage_return_and_a_nul_are_ordinary_text(spark, tmp_path):
+    export = 'Issue,Tags,Desk\rNo\r\na\rb,"c\r",\x00\r\n'
+    records = unpack(spark, tmp_path, archive(1, export)).records(["issue", "tags", "extras"])
+    assert_same_rows(records, [(1, 1, "a\rb", "c\r", [("desk\rno", "\x00")])])
+
+
 def test_one_large_archive_is_split_into_fields_by_many_tasks(spark, tmp_path):
     lines = (f'{number},2025-01-01,"two\nlines, ""quoted""",Acme' for number in range(30_000))
     large = archive(1, "\n".join([HEADER, *lines, f'0,,"{"long " * 60_000}"']))
@@ -69,7 +75,9 @@ def test_one_large_archive_is_split_into_fields_by_many_tasks(spark, tmp_path):
 
     assert records.where("record_no != complaint_id + 1").first().product == "long " * 60_000
     summary = records.selectExpr("*", "spark_partition_id() AS task").selectExpr(
-        "count_if(record_no = complaint_id + 1)", "count(DISTINCT product)", "count(DISTINCT task) > 1"
+        "count_if(record_no = complaint_id + 1)",
+        "count(DISTINCT product)",
+        "count(DISTINCT task) > 1",
     )
     assert tuple(summary.first()) == (30_000, 2, True)
 
@@ -173,4 +181,5 @@ def test_landing_statuses_match_a_plain_walk_through_the_fetches(spark, request,
             status = "skipped" if fetch["file_name"] in landed else "landed"
             landed.add(fetch["file_name"])
         expected.append((fetch["archive_id"], status))
-    assert_same_rows(queries.land_archives(spark, data_dir).select("archive_id", "status"), expected)
+    report = queries.land_archives(spark, data_dir)
+    assert_same_rows(report.select("archive_id", "status"), expected)

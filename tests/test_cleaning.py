@@ -6,13 +6,16 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from plaintscope.operators import cleaning, quality
-from plaintscope.plans.ingest import eligible_complaints
 from plaintscope.runtime.session import small_table
 from plaintscope.schema import TABLE_FIELDS, TABLE_SCHEMA, normalize_header, stored_name
 from tests.builders import feed, frame
 from tests.comparing import assert_same_rows
 
 
+def eligible_complaints(rows, start=cleaning.START_DATE):
+    return cleaning.clean_feed(rows, start)
+
+
 def test_headers_are_normalised_and_renamed(spark):
     assert normalize_header(" Intake desk / Shift? ") == "intake_desk___shift"
     assert stored_name("Consumer consent provided?") == "consumer_consent"
@@ -43,9 +46,10 @@ def test_a_partial_export_gains_all_columns_and_keeps_its_own(spark):
 
 
 def test_markers_are_cleared_before_text_is_trimmed(spark):
+    narrative = "consumer_complaint_narrative"
     rows = feed(
-        {"product": " \t", "issue": " N/A ", "consumer_complaint_narrative": "  ", "zip_code": " 012"},
-        {"product": "\xa0Card\n", "issue": "N/A", "consumer_complaint_narrative": ""},
+        {"product": " \t", "issue": " N/A ", narrative: "  ", "zip_code": " 012"},
+        {"product": "\xa0Card\n", "issue": "N/A", narrative: ""},
         {"company": "None"},
     )
     cleaned = eligible_complaints(frame(spark, "complaint_feed", rows))

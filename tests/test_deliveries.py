@@ -6,13 +6,13 @@ import pytest
 
 from plaintscope.operators import reports, revisions
 from plaintscope.plans import ingest, maintenance
-from plaintscope.runtime.journal import Journal
 from plaintscope.schema import FIELDS
+from plaintscope.sources import files
 from plaintscope.sources.catalog import locate
-from plaintscope.sources.tables import ComplaintTable, KeyedTable, write_table
+from plaintscope.sources.tables import ComplaintTable, read_table, write_table
 from tests.builders import complaint, feed, frame, moment, read_input, update, write_input
 from tests.comparing import as_tuples, assert_same_rows, stated
-from tests.faults import Stopped, stopping_at
+from tests.faults import Stopped, stopping_at, stopping_before_commit
 
 
 def test_order_grouping_repeats_and_stops_do_not_change_the_merged_table(spark, odd_data, tmp_path):
@@ -25,20 +25,20 @@ def test_order_grouping_repeats_and_stops_do_not_change_the_merged_table(spark,
 
     with stopping_at(ComplaintTable, "compact"), pytest.raises(Stopped):
         maintenance.upsert_updates(spark, first, target, quarantine)
-    for delivery in (first, second):
-        merged = maintenance.upsert_updates(spark, delivery, target, quarantine)
+    maintenance.upsert_updates(spark, first, target, quarantine)
+    merged = maintenance.upsert_updates(spark, second, target, quarantine, rewrite=False)
 
     assert_same_rows(merged.select(*FIELDS, "update_id"), stated(odd_data, "upsert_updates"))
     usable = set(stated(odd_data, "usable_updates")["update_id"].to_pylist())
-    set_aside = KeyedTable(spark, quarantine, "update_id").read().select("update_id")
+    set_aside = spark.read.parquet(str(quarantine)).select("update_id")
     assert_same_rows(set_aside, zip({row["update_id"] for row in updates} - usable))
 
 
 def test_derived_columns_follow_a_revision(spark, tmp_path):
-    write_table(frame(spark, "complaints", [complaint(1, narrative="one two")]), tmp_path)
-    table = ComplaintTable(spark, tmp_path)
-    revised = update(1, 1, date_received=date(2024, 2, 1), timely_response=None)
-    maintenance.merge_updates(table, frame(spark, "complaint_updates", [revised]))
+    table = ComplaintTable(spark, tmp_path / "table")
+    table.replace(frame(spark, "complaints", [complaint(1, narrative="one two")]))
+    revised = [update(1, 1, date_received=date(2024, 2, 1), timely_response=None)]
+    maintenance.apply_delivery(table, frame(spark, "complaint_updates", revised), tmp_path / "bad")
     derived = table.read().select("year_month", "is_timely", "narrative_word_count")
     assert as_tuples(derived) == [("2024-02", 0, 0)]
 
@@ -46,7 +46,7 @@ def test_derived_columns_follow_a_revision(spark, tmp_path):
 def test_appending_an_export_twice_adds_its_new_complaints_once(spark, tmp_path):
     write_table(frame(spark, "complaints", [complaint(1, issue="stored")]), tmp_path / "table")
     source = write_input(tmp_path, "complaint_feed", feed({"issue": "differs"}, {"issue": "new"}))
-    with stopping_at(Journal, "append"), pytest.raises(Stopped):
+    with stopping_before_commit(), pytest.raises(Stopped):
         ingest.append_new_complaints(spark, source, tmp_path / "table")
     for _ in range(2):
         table = ingest.append_new_complaints(spark, source, tmp_path / "table")
@@ -54,28 +54,38 @@ def test_appending_an_export_twice_adds_its_new_complaints_once(spark, tmp_path)
         assert_same_rows(rows, [(1, "stored", "2025-06"), (2, "new", "2025-01")])
 
 
-def test_a_refresh_rewrites_touched_months_and_empties_deserted_ones(spark, tmp_path):
+@pytest.fixture
+def trend_paths(spark, tmp_path):
+    """A delivery that moves February's only complaint to March, the table, and its saved trends."""
     stored = [complaint(month, date_received=date(2025, month, 1)) for month in (1, 2, 3)]
-    write_table(frame(spark, "complaints", stored), tmp_path / "table")
-    table = ComplaintTable(spark, tmp_path / "table")
-    report = maintenance.MonthlyTrendReport(table, tmp_path / "report")
-    report.save()
-    january = sorted((tmp_path / "report").glob("**/year_month=2025-01/*"))
-
     moved = update(1, 2, date_received=date(2025, 3, 9), timely_response="No")
-    maintenance.merge_updates(table, frame(spark, "complaint_updates", [moved]))
+    table, report = tmp_path / "table", tmp_path / "report"
+    write_table(frame(spark, "complaints", stored), table)
+    maintenance.save_monthly_trends(spark, table, report)
+    return write_input(tmp_path, "complaint_updates", [moved]), table, report
+
+
+def test_a_refresh_rewrites_touched_months_and_empties_deserted_ones(spark, trend_paths):
+    report = trend_paths[-1]
+    january = sorted(report.glob("year_month=2025-01/*"))
     assert_same_rows(
-        report.refresh(),
+        maintenance.refresh_monthly_trends(spark, *trend_paths),
         [("2025-01", "Card", 1, 0.0, 1, False), ("2025-03", "Card", 2, 50.0, 1, True)],
     )
-    assert january and sorted((tmp_path / "report").glob("**/year_month=2025-01/*")) == january
-    assert report.refresh().where("refreshed").count() == 0
+    assert january and sorted(report.glob("year_month=2025-01/*")) == january
+    assert maintenance.refresh_monthly_trends(spark, *trend_paths).where("refreshed").count() == 0
+
 
-    write_table(frame(spark, "complaints", [complaint(9)]), tmp_path / "table")
-    with stopping_at(Journal, "append"), pytest.raises(Stopped):
-        report.refresh()
-    report.refresh()
-    assert_same_rows(report.read(), reports.monthly_product_trends(table.read()))
+def test_a_stopped_refresh_is_made_good_by_the_next(spark, trend_paths):
+    for stop in (stopping_at(files, "write_partitions"), stopping_before_commit()):
+        with stop, pytest.raises(Stopped):
+            maintenance.refresh_monthly_trends(spark, *trend_paths)
+    maintenance.refresh_monthly_trends(spark, *trend_paths)
+
+    _, table, report = trend_paths
+    saved = maintenance.read_monthly_trends(spark, report)
+    assert_same_rows(saved, [("2025-01", "Card", 1, 0.0), ("2025-03", "Card", 2, 50.0)])
+    assert_same_rows(saved, reports.monthly_product_trends(read_table(spark, table)))
 
 
 def test_a_status_that_returns_starts_a_new_spell(spark):
@@ -95,6 +105,10 @@ def test_a_status_that_returns_starts_a_new_spell(spark):
             (2, 1, None, None, None, 1),
         ],
     )
+    assert_same_rows(
+        revisions.response_transitions(history),
+        [("open", None, 1, None), (None, "open", 1, 0.0), ("open", "closed", 1, 4.0)],
+    )
 
 
 def test_a_spell_may_span_many_slices(spark, as_if_large):
@@ -110,7 +124,6 @@ def test_a_spell_may_span_many_slices(spark, as_if_large):
 def test_reconciling_names_the_fields_that_differ(spark):
     stored = [complaint(1), complaint(2, issue="", zip_code="1", tags="a"), complaint(3)]
     export = [complaint(1), complaint(2, zip_code="01", tags="A"), complaint(4)]
-    differences = revisions.reconcile(*(frame(spark, "complaints", rows) for rows in (stored, export)))
-    assert_same_rows(
-        differences, [(2, "changed", "issue,tags,zip_code"), (3, "removed", None), (4, "added", None)]
-    )
+    sides = (frame(spark, "complaints", rows) for rows in (stored, export))
+    expected = [(2, "changed", "issue,tags,zip_code"), (3, "removed", None), (4, "added", None)]
+    assert_same_rows(revisions.reconcile(*sides), expected)

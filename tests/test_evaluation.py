@@ -43,7 +43,8 @@ def test_an_absent_class_gives_zero_rates_and_no_area(spark):
 
 
 def test_a_later_invalid_score_does_not_hide_a_valid_one(spark):
-    scores = [(1, 0, 0.9), (1, 1, 0.7), (1, 1, 0.5), (1, 2, -1.0), (1, 3, float("nan")), (2, 0, 0.9)]
+    invalid = [(1, 2, -1.0), (1, 3, float("nan"))]
+    scores = [(1, 0, 0.9), (1, 1, 0.7), (1, 1, 0.5), *invalid, (2, 0, 0.9)]
     log = [
         {"prediction_id": n, "complaint_id": number, "scored_at": moment(hour), "probability": p}
         for n, (number, hour, p) in enumerate(scores)

@@ -18,7 +18,8 @@ from tests.comparing import as_tuples, assert_same_rows
 def test_any_text_survives_a_report_and_null_stays_apart_from_empty(spark, tmp_path):
     rng = random.Random(5)
     pieces = [*'",\\\n\r \t#\x00\x85\ufeff\u2028\U0001f4b3a', "\r\n", '""', "NA", "null"]
-    texts = [None, "", *pieces, *("".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(900))]
+    mixtures = ("".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(900))
+    texts = [None, "", *pieces, *mixtures]
     rows = [("a", "b"), (None, None), ("", ""), *zip(texts, reversed(texts))]
     report = small_table(spark, rows, "a STRING, b STRING")
     assert_same_rows(files.write_report_csv(report, tmp_path / "report"), rows)
@@ -45,6 +46,12 @@ def test_a_writer_refuses_to_replace_anything_but_an_earlier_output(spark, tmp_p
     assert notes.read_text() == "keep me"
 
 
+def test_appending_the_same_rows_again_adds_none(spark, tmp_path):
+    for end in (2, 3, 3):
+        files.append_new(spark.range(end).union(spark.range(end)), tmp_path / "list", "id")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "list")), [(0,), (1,), (2,)])
+
+
 def test_a_summary_is_one_flat_object_with_its_nulls(spark, tmp_path):
     row = (3, None, date(2025, 1, 5))
     summary = small_table(spark, [row], "complaints BIGINT, share DOUBLE, latest DATE")
@@ -55,7 +62,7 @@ def test_a_summary_is_one_flat_object_with_its_nulls(spark, tmp_path):
 
 def test_the_export_is_standard_gzip_csv_sorted_across_files(spark, tmp_path, as_if_large):
     narrative = ' He said "no",\r\nthen \\ left '
-    days = [date(2025, 1, 1) + timedelta(days=max(0, number * 37 % 90 - 45)) for number in range(400)]
+    days = [date(2025, 1, 1) + timedelta(days=max(0, n * 37 % 90 - 45)) for n in range(400)]
     rows = [complaint(n, date_received=day, narrative=narrative) for n, day in enumerate(days)]
     files.write_clean_csv(frame(spark, "complaints", rows), tmp_path / "export")
 
@@ -75,4 +82,5 @@ def test_an_export_made_by_another_tool_is_read_by_its_header(spark, tmp_path, l
     lines = ["product,response_days,desk,complaint_id", 'None,2.0,"a ""b""",7', "Card,,NA,8"]
     path = tmp_path / "complaints.csv"
     path.write_bytes(line_end.join(lines).encode())
-    assert_same_rows(files.read_clean_csv(spark, path), [(None, 2, 'a "b"', 7), ("Card", None, None, 8)])
+    expected = [(None, 2, 'a "b"', 7), ("Card", None, None, 8)]
+    assert_same_rows(files.read_clean_csv(spark, path), expected)

@@ -10,7 +10,7 @@ from pyspark.errors import ParseException
 from plaintscope import cli
 from plaintscope.model.relief import ReliefModel
 from plaintscope.plans import adhoc, analysis, ingest, training
-from plaintscope.plans.stages import MODEL, StagedRun
+from plaintscope.plans.stages import CARDS, MODEL, StagedRun
 from plaintscope.queries import ingest as queries
 from plaintscope.schema import FEED_SCHEMA
 from plaintscope.sources import files
@@ -46,11 +46,13 @@ def test_a_build_samples_keeps_unknown_columns_and_replaces_its_outputs(spark, t
     desks = [(number, f"Desk {number}") for number in chosen]
     assert_same_rows(table.select("complaint_id", "extras.intake_desk"), desks)
     exported = files.read_clean_csv(spark, out / ingest.EXPORT)
-    assert_same_rows(exported.selectExpr("complaint_id", "json_tuple(extras, 'intake_desk')"), desks)
+    desk = "json_tuple(extras, 'intake_desk')"
+    assert_same_rows(exported.selectExpr("complaint_id", desk), desks)
     assert files.read_report_csv(spark, out / ingest.REJECTED_ARCHIVES).first().archive_id == "3"
 
     profile = saved_summary(out / ingest.PROFILE)
-    assert [profile[name] for name in ("rows_scanned", "eligible_rows", "sample_rows")] == [60, 20, 5]
+    counts = [profile[name] for name in ("rows_scanned", "eligible_rows", "sample_rows")]
+    assert counts == [60, 20, 5]
     assert profile["source"] == source and profile["start_date_filter"] == "2024-01-01"
     assert datetime.fromisoformat(profile["pipeline_run_utc"]).tzinfo == UTC
 
@@ -67,7 +69,10 @@ def test_every_feed_row_is_either_stored_or_set_aside_unchanged(spark, odd_data,
 
 def test_the_dashboard_also_publishes_unfiltered_choices_and_risks(spark, odd_data, tmp_path):
     table, views = locate(odd_data, "complaints"), locate(odd_data, "dashboard_views")
-    published = analysis.refresh_dashboard(spark, table, views, tmp_path)
+    metrics = spark.sql("SELECT 0.5D AS f1, 0.75D AS roc_auc, 40L AS test_rows, 2L AS classes")
+    files.write_summary_json(metrics, tmp_path / "metrics")
+    published = analysis.refresh_dashboard(spark, table, views, tmp_path, tmp_path / "metrics")
+    assert as_tuples(published["model_summary"]) == [(40, 0.75, 0.5)]
     for name in ("filter_options", "emerging_risks"):
         assert_same_rows(published[name], stated(odd_data, name))
 
@@ -121,6 +126,15 @@ def test_a_stopped_run_resumes_and_reruns_only_what_is_out_of_date(spark, odd_da
         **rows,
     }
 
+    cards = [float(row.value) for row in files.read_report_csv(spark, out / CARDS).collect()]
+    overview = saved_summary(out / analysis.OVERVIEW)
+    assert cards == [
+        saved_summary(out / ingest.PROFILE)["rows_scanned"],
+        overview["companies"],
+        overview["timely_pct"],
+        saved_summary(out / training.METRICS)["roc_auc"],
+    ]
+
     metrics, charts = files_of(training.METRICS, "preview")
     run.run(["analyze"], force=True)
     run.run(["model", "report"])
@@ -146,7 +160,8 @@ def test_scripts_are_split_only_at_bare_semicolons():
 
 
 def test_the_stock_script_agrees_with_the_built_in_reports(spark, odd_data, tmp_path):
-    written = adhoc.run_script(spark, locate(odd_data, "complaints"), adhoc.stock_script(), tmp_path)
+    table = locate(odd_data, "complaints")
+    written = adhoc.run_script(spark, table, adhoc.stock_script(), tmp_path)
     equivalents = {
         "timeliness_by_month": "monthly_product_timeliness",
         "routing_by_company": "company_routing_scorecard",
@@ -175,8 +190,10 @@ def test_a_script_keeps_its_order_and_cannot_change_data(spark, odd_data, tmp_pa
 
 def test_the_command_line_builds_from_a_zip_file_and_reports_errors(spark, tmp_path, capsys):
     source = tmp_path / "export.csv.zip"
-    source.write_bytes(zipped({"a.csv": f"{HEADER}\n1,2022-01-01,Card,Acme\n2,2020-01-01,Card,Zenith"}))
-    cli.main(["build", str(source), str(tmp_path / "out"), "--start-date=2021-01-01", "--max-rows=all"])
+    export = f"{HEADER}\n1,2022-01-01,Card,Acme\n2,2020-01-01,Card,Zenith"
+    source.write_bytes(zipped({"a.csv": export}))
+    options = ["--start-date=2021-01-01", "--max-rows=all"]
+    cli.main(["build", str(source), str(tmp_path / "out"), *options])
     printed = capsys.readouterr().out
     assert "Acme" in printed and "Zenith" not in printed
 

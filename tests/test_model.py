@@ -42,7 +42,8 @@ def exact(odd_data):
 def test_missing_rare_and_unseen_values_are_told_apart(spark):
     counts = {"a": 25, "b": 20, "c": 19, "d": 1, None: 2}
     groups = [(n, {"tags": tag, "company_response": RELIEF}) for tag, n in counts.items()]
-    complaints = frame(spark, "complaints", numbered([*groups, (30, {"tags": "z"}), (1, {"tags": "NA"})]))
+    unlabelled = [(30, {"tags": "z"}), (1, {"tags": "NA"})]
+    complaints = frame(spark, "complaints", numbered([*groups, *unlabelled]))
     learned = encoding.learn_encoding(labels.label_outcomes(complaints))
 
     encoded = encoding.one_hot(complaints, learned).select("tags", F.slice("features", 3, 9))
@@ -189,8 +190,10 @@ def assert_like_optimum(result, training_rows, test_rows, c=1.0):
 
 
 def test_cross_validation_matches_exact_fits_and_records_the_best(spark, odd_data, tmp_path):
-    results = training.tune_regularization(spark, locate(odd_data, "complaints"), tmp_path).collect()
-    assert [(row.c, row.fold) for row in results] == [(c, f) for c in (0.1, 1, 10) for f in range(3)]
+    source = locate(odd_data, "complaints")
+    results = training.tune_regularization(spark, source, tmp_path).collect()
+    grid = [(c, fold) for c in (0.1, 1, 10) for fold in range(3)]
+    assert [(row.c, row.fold) for row in results] == grid
 
     rows, total_auc = labelled_rows(odd_data), Counter()
     for result in results:
@@ -204,7 +207,8 @@ def test_cross_validation_matches_exact_fits_and_records_the_best(spark, odd_dat
 
 
 def test_the_backtest_learns_only_from_earlier_quarters(spark, odd_data):
-    received = {row["complaint_id"]: row["date_received"] for row in read_input(odd_data, "complaints")}
+    complaints = read_input(odd_data, "complaints")
+    received = {row["complaint_id"]: row["date_received"] for row in complaints}
     starts = [date(2024, 7, 1), date(2024, 10, 1), date(2025, 1, 1), date(2025, 4, 1), date.max]
     results = queries.backtest_relief_model(spark, odd_data).collect()
     assert [row.quarter_start for row in results] == starts[:4]

@@ -51,7 +51,8 @@ def test_held_out_accuracy_matches_plain_naive_bayes(spark, request, data):
 
 
 def route(spark, training, held_out):
-    rows = [complaint(n, narrative=text, product=name) for n, (text, name) in zip(TRAINING, training)]
+    examples = zip(TRAINING, training)
+    rows = [complaint(number, narrative=text, product=name) for number, (text, name) in examples]
     rows += [complaint(number, narrative=text) for number, text in zip(HELD_OUT, held_out)]
     routed = route_by_narrative(frame(spark, "complaints", rows)).orderBy("complaint_id")
     return as_tuples(routed.select("predicted_product", "confidence"))

@@ -38,7 +38,8 @@ def test_the_score_weighs_volume_growth_and_lateness(spark, shift):
         "shrinking but late": (40, 80, 4),
         "too small": (24, 0, 24),
     }
-    groups = [group for issue, case in cases.items() for group in issue_history(issue, *case, shift)]
+    histories = (issue_history(issue, *case, shift) for issue, case in cases.items())
+    groups = [group for history in histories for group in history]
     assert as_tuples(risk.emerging_risks(table(spark, *groups)).drop("product")) == [
         ("volume only", 100, 100, 0.0, 0.0, 50.0),
         (None, 50, 25, 100.0, 2.0, 48.0),
@@ -68,7 +69,8 @@ def test_both_periods_include_their_ends(spark):
 
 
 def test_a_risk_that_left_the_list_returns_without_a_previous_position(spark):
-    received = {date(2024, 1, 31): 30, date(2024, 2, 1): 1, date(2024, 7, 28): 25, date(2024, 6, 9): 1}
+    counts = {(1, 31): 30, (2, 1): 1, (7, 28): 25, (6, 9): 1}
+    received = {date(2024, *day): count for day, count in counts.items()}
     history = risk.risk_score_history(
         table(spark, *((count, {"date_received": day}) for day, count in received.items()))
     )
@@ -85,7 +87,8 @@ def test_a_risk_that_left_the_list_returns_without_a_previous_position(spark):
 def test_tied_issues_share_a_rank(spark):
     counts = [9, 9, 8, 7, 6, 5, 5, 4]
     complaints = table(spark, *((count, {"issue": str(n)}) for n, count in enumerate(counts)))
-    assert [row.complaints for row in reports.top_issues_per_product(complaints).collect()] == counts[:7]
+    kept = reports.top_issues_per_product(complaints).collect()
+    assert [row.complaints for row in kept] == counts[:7]
 
 
 def test_reports_round_ties_away_from_zero_and_the_dashboard_to_even(spark):
@@ -134,7 +137,11 @@ def test_the_backlog_covers_quiet_days_and_never_goes_negative(spark):
         return {"date_sent_to_company": LATEST - timedelta(days=age)}
 
     complaints = table(
-        spark, (1, days_ago(3)), (2, days_ago(3) | sent(1)), (4, days_ago(3) | sent(9)), (8, sent(-5))
+        spark,
+        (1, days_ago(3)),
+        (2, days_ago(3) | sent(1)),
+        (4, days_ago(3) | sent(9)),
+        (8, sent(-5)),
     )
     backlog = routing.routing_backlog(complaints).orderBy("day").drop("product", "day")
     assert as_tuples(backlog) == [(7, 4, 3), (0, 0, 3), (0, 2, 1), (8, 0, 9)]
@@ -143,7 +150,7 @@ def test_the_backlog_covers_quiet_days_and_never_goes_negative(spark):
 def test_a_quarter_uses_the_last_usable_restatement_up_to_its_end(spark):
     filings = [(1, LATEST, 100), (2, LATEST, 400), (3, LATEST, 0), (4, date(2025, 7, 1), 9)]
     rows = [
-        {"filing_id": number, "company": "Acme", "product": "Card", "as_of_date": day, "accounts": n}
+        dict(filing_id=number, company="Acme", product="Card", as_of_date=day, accounts=n)
         for number, day, n in filings
     ]
     complaints = table(spark, (2, days_ago(90)), (1, days_ago(91)))

@@ -101,7 +101,8 @@ def test_the_split_has_exact_sizes_and_ignores_dates(spark, request, data):
     data_dir = request.getfixturevalue(data)
     labelled, months = stated(data_dir, "label_outcomes"), months_of(data_dir)
     split = as_tuples(queries.stratified_split(spark, data_dir))
-    assert_same_rows([row[:2] for row in split], labelled.select(["complaint_id", "received_relief"]))
+    outcomes = labelled.select(["complaint_id", "received_relief"])
+    assert_same_rows([row[:2] for row in split], outcomes)
 
     test = [row for row in split if row[2] == "test"]
     assert len(test) == ceil(len(split) / 5)

@@ -38,14 +38,15 @@ def largest_task_share(rows):
 def test_a_salted_join_gives_the_plain_result(spark, as_if_large, how):
     facts = spark.range(900).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     lookup = spark.range(400).selectExpr("id DIV 2 AS key", "id AS found")
-    assert_same_rows(lookup_join(facts, lookup, "key", how), facts.join(lookup, "key", how))
+    salted = lookup_join(facts, lookup, "key", how, spread_by=["id"])
+    assert_same_rows(salted, facts.join(lookup, "key", how))
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, as_if_large, hot_key):
     facts = spark.range(9000).selectExpr("id", f"if(id % 3 > 0, {hot_key}, id) AS key")
     lookup = spark.range(9000).selectExpr("id AS key", "id AS found")
-    assert largest_task_share(lookup_join(facts, lookup, "key")) < 0.25
+    assert largest_task_share(lookup_join(facts, lookup, "key", spread_by=["id"])) < 0.25
 
 
 def test_a_broadcast_depends_on_the_measured_size(spark, as_if_large, configure):
@@ -89,6 +90,30 @@ def test_samples_and_splits_neither_sort_nor_shuffle_their_rows(spark, tiny_data
     assert not re.search("Exchange|Sort|TakeOrdered", final_plan(query(spark, tiny_data)))
 
 
+@pytest.mark.parametrize("query", [relief.one_hot, dashboard_queries.top_companies])
+def test_a_salted_join_reads_no_column_that_is_not_needed(spark, tiny_data, as_if_large, query):
+    plan = final_plan(query(spark, tiny_data))
+    assert "_salt" in plan and "narrative" not in plan
+
+
+def test_one_broadcast_serves_the_lookups_of_all_features(spark, tiny_data):
+    plan = final_plan(relief.one_hot(spark, tiny_data))
+    assert (plan.count("BroadcastHashJoin"), plan.count("ReusedExchange")) == (8, 7)
+
+
+def test_no_narrative_is_shuffled_only_to_tell_that_it_is_there(spark, tiny_data):
+    cleaned = ingest.clean_complaints(spark, tiny_data).select("complaint_id", "has_narrative")
+    after_the_shuffle = final_plan(cleaned).split("Exchange")[0]
+    assert not re.search(r"\bnarrative", after_the_shuffle)
+
+
+def test_cleaning_compiles_to_methods_that_the_jvm_optimises(spark, tiny_data, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    ingest.received_since(spark, tiny_data).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_the_risk_ranking_reads_four_columns_of_two_periods_once(spark, small_data):
     (scan,) = re.findall("FileScan.*", final_plan(risks.emerging_risks(spark, small_data)))
     assert "GreaterThanOrEqual(date_received,2026-01-02)" in scan
@@ -115,7 +140,8 @@ def test_a_child_session_inherits_settings_and_leaks_none(spark, configure):
     configure({"spark.sql.shuffle.partitions": "3"})
     child = child_session(spark, {"spark.sql.shuffle.partitions": "5", "spark.example": "child"})
     assert child.conf.get("spark.sql.shuffle.partitions") == "3"
-    assert (child.conf.get("spark.example"), spark.conf.get("spark.example", None)) == ("child", None)
+    assert child.conf.get("spark.example") == "child"
+    assert spark.conf.get("spark.example", None) is None
 
 
 def test_actions_run_together_return_in_order_and_raise_failures(spark):

@@ -22,7 +22,8 @@ def test_distinct_counts_are_within_five_percent_at_every_level(spark, data_dir)
         FROM (SELECT *, strftime(date_received, '%Y-%m') AS month FROM complaints)
         GROUP BY CUBE (month, product) HAVING count(*) > 0""",
     )
-    estimates = {row[:3]: row[3:] for row in as_tuples(queries.approx_distinct_coverage(spark, data_dir))}
+    coverage = as_tuples(queries.approx_distinct_coverage(spark, data_dir))
+    estimates = {row[:3]: row[3:] for row in coverage}
     assert len(estimates) == exact.num_rows
     for row in as_tuples(exact):
         assert estimates[row[:3]][0] == row[3]
@@ -40,7 +41,8 @@ def test_quantiles_are_real_values_close_to_their_rank(spark, data_dir):
     )
     groups = {row[:2]: row[2] for row in as_tuples(exact)}
     result = as_tuples(queries.approx_quantiles(spark, data_dir))
-    assert {row[:3] for row in result} == {(*group, q) for group in groups for q in (0.5, 0.9, 0.99)}
+    keys = {(*group, quantile) for group in groups for quantile in (0.5, 0.9, 0.99)}
+    assert {row[:3] for row in result} == keys
     for product, measure, quantile, count, estimate in result:
         values = groups[product, measure]
         assert count == len(values) and estimate in values

@@ -10,15 +10,15 @@ from plaintscope import cli
 from plaintscope.plans.maintenance import clone_table
 from plaintscope.plans.training import train_model
 from plaintscope.queries import streams as queries
-from plaintscope.runtime.journal import Journal
 from plaintscope.schema import FIELDS, TABLE_FIELDS
 from plaintscope.sources.catalog import load, locate
-from plaintscope.sources.tables import KeyedTable, VersionedTable, read_table
+from plaintscope.sources.tables import ComplaintTable, read_table, write_table
+from plaintscope.sources.versioned import VersionedTable
 from plaintscope.streaming import reports, scoring, tables
 from plaintscope.streaming.source import Arrivals
-from tests.builders import HEADER, archive, read_input, write_input
+from tests.builders import HEADER, archive, complaint, frame, read_input, update, write_input
 from tests.comparing import as_tuples, assert_same_rows, sample_key, stated
-from tests.faults import stopping_at
+from tests.faults import stopping_at, stopping_before_commit
 from tests.plain_archives import plain_table
 
 
@@ -34,14 +34,14 @@ def deliver_all(odd_data, arrivals, monkeypatch):
 
     The last file looks a year old. ``stop_at_commit`` stops the job once in the middle of a batch.
     """
-    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(ComplaintTable, "COMPACT_AFTER_WRITES", 2)
     rows = read_input(odd_data, "complaint_updates")
 
     def run(start_job, stop_at_commit=None):
         write_input(arrivals.path, "complaint_updates", rows[600:], "a")
         write_input(arrivals.path, "complaint_updates", rows[300:700], "b")
         if stop_at_commit:
-            with stopping_at(Journal, "append", stop_at_commit):
+            with stopping_before_commit(stop_at_commit):
                 with pytest.raises(StreamingQueryException, match="Stopped"):
                     start_job().awaitTermination()
         start_job().awaitTermination()
@@ -54,28 +54,42 @@ def deliver_all(odd_data, arrivals, monkeypatch):
 
 def test_upserts(spark, odd_data, tmp_path, arrivals, deliver_all):
     table = clone_table(spark, locate(odd_data, "complaints"), tmp_path / "table")
-    deliver_all(lambda: tables.upsert_updates(spark, arrivals, table.path, tmp_path / "aside"), 5)
+    deliver_all(lambda: tables.upsert_updates(spark, arrivals, table.path, tmp_path / "aside"), 2)
 
     assert_same_rows(table.read().select(*FIELDS, "update_id"), stated(odd_data, "upsert_updates"))
     delivered = {row["update_id"] for row in read_input(odd_data, "complaint_updates")}
     unusable = len(delivered) - stated(odd_data, "usable_updates").num_rows
-    assert KeyedTable(spark, tmp_path / "aside", "update_id").read().count() == unusable
+    assert spark.read.parquet(str(tmp_path / "aside")).count() == unusable
 
 
 def test_monthly_trends(spark, odd_data, tmp_path, arrivals, deliver_all):
-    deliver_all(lambda: reports.monthly_trends(spark, arrivals, tmp_path / "state", tmp_path / "out"), 8)
+    deliver_all(lambda: reports.monthly_trends(spark, arrivals, tmp_path / "out"), 8)
     published = VersionedTable(spark, tmp_path / "out")
     assert_same_rows(published.read(), stated(odd_data, "stream_monthly_trends"))
-    assert published.version >= 3
+    assert int(os.path.basename(published.current().folder)) >= 3
 
 
 def test_emerging_risks(spark, odd_data, tmp_path, arrivals, deliver_all):
-    paths = (tmp_path / "state", tmp_path / "out", locate(odd_data, "complaints"))
+    paths = (tmp_path / "out", locate(odd_data, "complaints"))
     deliver_all(lambda: reports.emerging_risks(spark, arrivals, *paths), 6)
     published = VersionedTable(spark, tmp_path / "out").read()
     assert_same_rows(published, stated(odd_data, "stream_emerging_risks"))
 
 
+def test_live_counts_respect_merged_versions_and_count_a_replay_once(spark, tmp_path, arrivals):
+    merged = [update(1, 1, 5, product="Merged"), update(2, 2, 5, product="Merged")]
+    write_table(frame(spark, "complaint_updates", merged), tmp_path / "table")
+    delivered = [update(3, 1, 4, product="Older"), update(4, 2, 6, product="Newer")]
+    write_input(arrivals.path, "complaint_updates", delivered)
+    paths = (tmp_path / "out", tmp_path / "table")
+
+    with stopping_at(ComplaintTable, "put"), pytest.raises(StreamingQueryException):
+        reports.monthly_trends(spark, arrivals, *paths).awaitTermination()
+    reports.monthly_trends(spark, arrivals, *paths).awaitTermination()
+    published = VersionedTable(spark, tmp_path / "out").read()
+    assert_same_rows(published.select("product", "complaints"), [("Merged", 1), ("Newer", 1)])
+
+
 def test_daily_activity(spark, odd_data, tmp_path, arrivals, deliver_all):
     deliver_all(lambda: reports.daily_activity(spark, arrivals, tmp_path / "out"), 3)
     published = VersionedTable(spark, tmp_path / "out").read()
@@ -95,7 +109,9 @@ def test_a_full_sample_evicts_and_keeps_the_newest_versions(
     )
 
 
-def test_each_version_is_scored_once_as_in_a_batch(spark, odd_data, tmp_path, arrivals, deliver_all):
+def test_each_version_is_scored_once_as_in_a_batch(
+    spark, odd_data, tmp_path, arrivals, deliver_all
+):
     model = train_model(spark, locate(odd_data, "complaints"), tmp_path / "model")
 
     def start_job():
@@ -115,11 +131,12 @@ def test_each_version_is_scored_once_as_in_a_batch(spark, odd_data, tmp_path, ar
 def test_streamed_archives_give_the_unsampled_table(spark, request, tmp_path, data):
     data_dir = request.getfixturevalue(data)
     expected = plain_table(read_input(data_dir, "complaint_archives"), tmp_path)
-    assert_same_rows(queries.stream_ingest_archives(spark, data_dir).select(*TABLE_FIELDS), expected)
+    table = queries.stream_ingest_archives(spark, data_dir)
+    assert_same_rows(table.select(*TABLE_FIELDS), expected)
 
 
 def test_an_earlier_archive_wins_however_late_it_arrives(spark, tmp_path, arrivals, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(ComplaintTable, "COMPACT_AFTER_WRITES", 2)
     target, rejected = tmp_path / "table", tmp_path / "rejected"
 
     def deliver(archive_id, years, stopping=None):
@@ -132,14 +149,24 @@ def test_an_earlier_archive_wins_however_late_it_arrives(spark, tmp_path, arriva
 
     assert_same_rows(deliver(5, {1: 2025, 2: 2025, 3: 2020}), [(1, 5), (2, 5)])
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        deliver(4, {1: 2025, 2: 2020, 3: 2025}, stopping_at(KeyedTable, "compact"))
+        deliver(4, {1: 2025, 2: 2020, 3: 2025}, stopping_at(ComplaintTable, "compact"))
     assert_same_rows(deliver(6, {1: 2020, 2: 2025, 4: 2025}), [(1, 4), (3, 4), (4, 6)])
-    assert KeyedTable(spark, rejected, "archive_id").read().count() == 1
+    assert spark.read.parquet(str(rejected)).count() == 1
+
+
+def test_no_archive_replaces_a_row_that_was_loaded_in_bulk(spark, tmp_path, arrivals):
+    target = tmp_path / "table"
+    write_table(frame(spark, "complaints", [complaint(1, company="Bulk")]), target)
+    export = f"{HEADER}\n1,2025-01-01,Card,Acme\n2,2025-01-01,Card,Acme"
+    write_input(arrivals.path, "complaint_archives", [archive(1, export)])
+    tables.ingest_archives(spark, arrivals, target, tmp_path / "rejected").awaitTermination()
+    stored = read_table(spark, target, ["complaint_id", "company"])
+    assert_same_rows(stored, [(1, "Bulk"), (2, "Acme")])
 
 
 def test_a_stream_without_files_publishes_an_empty_report(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    cli.main(["stream-trends", *(str(tmp_path / name) for name in ("inbox", "run", "state", "out"))])
+    cli.main(["stream-trends", *(str(tmp_path / name) for name in ("inbox", "run", "out"))])
     published = VersionedTable(spark, tmp_path / "out").read()
     assert published.columns == ["year_month", "product", "complaints", "untimely_pct"]
     assert published.count() == 0

@@ -1,4 +1,4 @@
-"""Stored tables: replacing, merging, compacting, and surviving a stopped writer."""
+"""Stored tables: replacing, changing, compacting, and surviving a stopped writer."""
 
 from datetime import date
 from pathlib import Path
@@ -7,44 +7,38 @@ import pytest
 from pyspark.sql import functions as F
 
 from plaintscope.operators.keyed import DuplicateKeyError
-from plaintscope.runtime.journal import Journal
-from plaintscope.runtime.session import small_table
-from plaintscope.schema import COMPLAINT_SCHEMA, TABLE_SCHEMA
-from plaintscope.sources.tables import (
-    ComplaintTable,
-    KeyedTable,
-    VersionedTable,
-    read_table,
-    write_table,
-)
+from plaintscope.runtime import filesystem
+from plaintscope.schema import TABLE_SCHEMA
+from plaintscope.sources.tables import HIDDEN, ComplaintTable, read_table, write_table
+from plaintscope.sources.versioned import VersionedTable
 from tests.builders import complaint, frame, write_input
 from tests.comparing import assert_same_rows
-from tests.faults import Stopped, stopping_at
+from tests.faults import Stopped, stopping_before_commit
 
 
-def versions(spark, *rows):
-    return small_table(spark, rows, "id BIGINT, edition INT, text STRING")
+def rows(spark, *complaints):
+    return frame(spark, "complaints", complaints)
 
 
 def test_a_rebuild_leaves_no_month_of_the_earlier_table(spark, tmp_path):
-    write_table(frame(spark, "complaints", [complaint(1, date_received=date(2024, 1, 9))]), tmp_path)
-    write_table(frame(spark, "complaints", [complaint(2)]), tmp_path)
+    write_table(rows(spark, complaint(1, date_received=date(2024, 1, 9))), tmp_path)
+    ComplaintTable(spark, tmp_path).put(rows(spark, complaint(3)))
+    write_table(rows(spark, complaint(2)), tmp_path)
     assert_same_rows(read_table(spark, tmp_path, ["complaint_id", "year_month"]), [(2, "2025-06")])
 
-    emptied = write_table(frame(spark, "complaints", []), tmp_path)
+    emptied = write_table(rows(spark), tmp_path)
     assert emptied.schema == TABLE_SCHEMA and emptied.count() == 0
 
 
 def test_a_repeated_id_is_refused_and_the_old_table_stays(spark, tmp_path):
     twice = [complaint(2), complaint(2, product="Loan")]
-    write_table(frame(spark, "complaints", [complaint(1)]), tmp_path / "table")
+    write_table(rows(spark, complaint(1)), tmp_path / "table")
     with pytest.raises(DuplicateKeyError, match="such as 2"):
-        write_table(frame(spark, "complaints", twice), tmp_path / "table")
+        write_table(rows(spark, *twice), tmp_path / "table")
     assert_same_rows(read_table(spark, tmp_path / "table", ["complaint_id"]), [(1,)])
 
     with pytest.raises(DuplicateKeyError):
-        source = write_input(tmp_path, "complaints", twice)
-        ComplaintTable(spark, tmp_path / "clone").clone(source, COMPLAINT_SCHEMA)
+        ComplaintTable(spark, tmp_path / "clone").clone(write_input(tmp_path, "complaints", twice))
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -52,42 +46,47 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_table(spark, tmp_path / "absent")
 
 
-def test_a_merge_keeps_the_last_version_also_across_a_compaction(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, "id")
-    table.replace(versions(spark, (1, None, "bulk"), (2, None, "bulk")).drop("edition"))
-    table.merge(versions(spark, (1, 5, "new"), (1, 4, "old"), (3, 1, "added")), ["edition"])
-    table.compact()
-    table.merge(versions(spark, (1, 3, "late"), (3, 2, "revised")), ["edition"])
-    table.insert_new(versions(spark, (2, 9, "ignored"), (4, 1, "added")))
-    expected = [(1, "new", 5), (2, "bulk", None), (3, "revised", 2), (4, "added", 1)]
-    assert_same_rows(KeyedTable(spark, tmp_path, "id").read(), expected)
+def test_a_first_build_that_stopped_is_not_taken_for_a_table(spark, tmp_path):
+    with stopping_before_commit(), pytest.raises(Stopped):
+        write_table(rows(spark, complaint(1)), tmp_path)
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, tmp_path)
 
 
-def test_movements_say_what_came_and_went_while_that_is_known(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, "id")
-    table.replace(versions(spark, (1, 1, "a")))
-    start = table.version
-    table.merge(versions(spark, (1, 2, "b"), (2, 1, "c")), ["edition"], track=["text"])
+def test_the_last_write_of_an_id_counts_also_across_a_compaction(spark, tmp_path):
+    table = ComplaintTable(spark, tmp_path)
+    table.replace(rows(spark, *(complaint(number, issue="bulk") for number in (1, 2, 3))))
+    table.put(rows(spark, complaint(1, issue="first")).withColumn("edition", F.lit(1)))
+    table.put(rows(spark, complaint(3)).withColumn(HIDDEN, F.lit(True)))
     table.compact()
-    assert_same_rows(table.movements(start, ["text"]), [("a", -1), ("b", 1), ("c", 1)])
-    assert table.movements(table.version, ["text"]).count() == 0
+    table.put(rows(spark, complaint(4, issue="added")))
+    table.put(rows(spark, complaint(4, issue="revised")))
+
+    current = read_table(spark, tmp_path, ["complaint_id", "issue", "edition"])
+    assert_same_rows(current, [(1, "first", 1), (2, "bulk", None), (4, "revised", None)])
+    assert table.read(with_hidden=True).count() == 4
 
-    table.merge(versions(spark, (1, 3, "d")), ["edition"])
-    assert table.movements(start, ["text"]) is None
-    table.replace(versions(spark))
-    assert table.movements(table.version - 1, ["text"]) is None
+
+def test_a_few_changes_do_not_cause_a_large_table_to_be_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ComplaintTable, "COMPACT_AFTER_WRITES", 1)
+    table = ComplaintTable(spark, tmp_path / "table")
+    table.clone(write_input(tmp_path, "complaints", [complaint(number) for number in range(100)]))
+    for changed, snapshots in ((2, 1), (3, 2)):
+        table.put(rows(spark, *map(complaint, range(changed))))
+        table.compact_if_due()
+        assert len(VersionedTable(spark, table.path).folders()) == snapshots
 
 
 def test_a_writer_that_stops_before_its_commit_changes_nothing(spark, tmp_path):
-    KeyedTable(spark, tmp_path, "id").replace(versions(spark, (1, 1, "a")))
-    with stopping_at(Journal, "append"), pytest.raises(Stopped):
-        KeyedTable(spark, tmp_path, "id").insert_new(versions(spark, (2, 1, "b")))
+    write_table(rows(spark, complaint(1)), tmp_path)
+    table = ComplaintTable(spark, tmp_path)
+    for write in (table.put, table.replace):
+        with stopping_before_commit(), pytest.raises(Stopped):
+            write(rows(spark, complaint(2)))
+        assert_same_rows(table.read().select("complaint_id"), [(1,)])
 
-    table = KeyedTable(spark, tmp_path, "id")
-    assert_same_rows(table.read(), [(1, 1, "a")])
-    table.insert_new(versions(spark, (2, 1, "b")))
-    assert_same_rows(table.read(), [(1, 1, "a"), (2, 1, "b")])
-    assert len(table.superseded_folders()) == 1
+    table.put(rows(spark, complaint(2)))
+    assert_same_rows(table.read().select("complaint_id"), [(1,), (2,)])
 
 
 def test_a_writer_tidies_only_its_own_folders_and_spares_running_readers(spark, tmp_path):
@@ -98,12 +97,14 @@ def test_a_writer_tidies_only_its_own_folders_and_spares_running_readers(spark,
         table.replace(reader.withColumn("id", F.col("id") + 1))
 
     assert (reader.first().id, table.read().first().id) == (3, 4)
-    superseded = [Path(folder).name[:15] for folder in table.superseded_folders()]
-    assert superseded == ["snapshot-000001", "snapshot-000004"]
+    assert [int(Path(folder).name) for folder in table.superseded_folders()] == [1, 4]
 
 
-def test_two_writers_cannot_commit_the_same_version(spark, tmp_path):
-    Journal(spark, tmp_path).append({"writer": "first"}, 1)
+def test_two_writers_cannot_take_the_same_folder_or_marker(spark, tmp_path):
+    filesystem.OwnFolder(spark, tmp_path / "1")
+    filesystem.create_text(spark, tmp_path / "1" / "marker", "first")
+    with pytest.raises(FileExistsError):
+        filesystem.OwnFolder(spark, tmp_path / "1")
     with pytest.raises(FileExistsError):
-        Journal(spark, tmp_path).append({"writer": "second"}, 1)
-    assert Journal(spark, tmp_path).latest() == {"writer": "first"}
+        filesystem.create_text(spark, tmp_path / "1" / "marker", "second")
+    assert filesystem.read_text(spark, tmp_path / "1" / "marker") == "first"
