@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space and the four ASCII separators U+001C to U+001F.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-WORD = r"(?U)[^\s\x1c-\x1f]++"
+# Visible ASCII is named first only because that test is the quickest.
+WORD = r"(?U)[!-~[^\s\x1c-\x1f]]+"
 
 # Whole-field texts by which spreadsheets and data tools write "no value".
 MISSING_MARKERS = (

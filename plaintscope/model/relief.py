@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from math import ceil, sqrt
+from math import ceil
 from statistics import fmean
 
 from pyspark.ml.classification import LogisticRegression
@@ -34,6 +34,9 @@ from plaintscope.sources.versioned import VersionedTable
 MAX_ITERATIONS = 1000
 LISTED_FEATURES = 15
 
+# MLlib keeps the coefficients on one machine and sends them to all others in every iteration.
+MAX_INDICATORS = 2**20
+
 # The captions of the largest and of the smallest coefficients.
 TOWARDS_RELIEF = "more associated with relief"
 TOWARDS_EXPLANATION = "more associated with explanation only"
@@ -41,9 +44,9 @@ TOWARDS_EXPLANATION = "more associated with explanation only"
 # The solver's stopping rule. It ends within a few millionths of the objective's minimum.
 _TOLERANCE = 5e-5
 
-# Launching a task costs about as much as a gradient over this many patterns. No task gets more
-# than the second number, so that its share of the patterns fits in memory.
-_TASK_LAUNCH_PATTERNS, _MAX_TASK_PATTERNS = 50_000, 1_000_000
+# Every solver iteration is a Spark job, so a task needs enough patterns to outweigh its launch,
+# but no more than fit in its memory.
+_MIN_TASK_PATTERNS, _MAX_TASK_PATTERNS = 150_000, 1_000_000
 
 # Tells indicators apart even if a category happens to be spelled like a shared indicator's name.
 _INDICATOR = f"if(infrequent, column_name, {CATEGORY_KEY})"
@@ -140,8 +143,10 @@ class _Design:
     def __init__(self, encoding: Encoding):
         vocabulary = encoding.vocabulary.withColumn("indicator", F.expr(_INDICATOR))
         self._encoding = replace(encoding, vocabulary=vocabulary)
-        slots = sorted(vocabulary.select("column_name", "indicator").distinct().collect())
-        self._columns, self._indicators = zip(*slots)
+        slots = vocabulary.select("column_name", "indicator").distinct().take(MAX_INDICATORS + 1)
+        if len(slots) > MAX_INDICATORS:
+            raise ValueError(f"There are over {MAX_INDICATORS} indicators; raise min_frequency")
+        self._columns, self._indicators = zip(*sorted(slots))
 
     def vectors(self, rows: DataFrame) -> DataFrame:
         """Add the sparse 0/1 vector ``features`` to training rows."""
@@ -173,9 +178,8 @@ class _Design:
 
 
 def _solver_tasks(spark: SparkSession, patterns: int) -> int:
-    """The number of tasks that makes an iteration fastest. Every iteration launches them anew."""
-    balanced = ceil(sqrt(patterns / _TASK_LAUNCH_PATTERNS))
-    worthwhile = min(spark.sparkContext.defaultParallelism, balanced)
+    """One task per core, within the bounds on a task's size."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(patterns / _MIN_TASK_PATTERNS))
     return max(worthwhile, ceil(patterns / _MAX_TASK_PATTERNS))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaintscope.operators.lookup import broadcast_if_small
+from plaintscope.operators.lookup import broadcast_if_small, fits_broadcast, total_bytes
 from plaintscope.runtime.scratch import materialize
 
 
@@ -48,8 +48,15 @@ def repeated_keys(rows: DataFrame, key: str, position: str) -> DataFrame:
 
 
 def having_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose key occurs in ``others``. They are not shuffled if ``others`` is small."""
-    return rows.join(broadcast_if_small(others.select(key)), key, "semi")
+    """The ``rows`` whose key occurs in ``others``. They are not shuffled if ``others`` is small.
+
+    The range of the keys is applied as a filter too, so that Parquet skips what lies outside it.
+    """
+    keys = others.select(key)
+    size, lowest, highest = keys.agg(total_bytes(keys), F.min(key), F.max(key)).first()
+    if fits_broadcast(rows.sparkSession, size):
+        keys = F.broadcast(keys)
+    return rows.where(F.col(key).between(lowest, highest)).join(keys, key, "semi")
 
 
 def replace_by_key(rows: DataFrame, replacements: DataFrame, key: str) -> DataFrame:

@@ -14,12 +14,14 @@ from functools import cache, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaintscope.functions.dates import as_day, utc_day
+from plaintscope.functions.dates import Day, as_day, utc_day
 from plaintscope.model import drift, evaluation
 from plaintscope.model.labels import FEATURES, label_outcomes
 from plaintscope.model.relief import ReliefModel, fit_relief_model
 from plaintscope.operators import revisions
+from plaintscope.operators.cleaning import received_since
 from plaintscope.operators.lookup import broadcast_if_small
+from plaintscope.operators.risk import PERIOD_DAYS
 from plaintscope.operators.sampling import with_fold
 from plaintscope.runtime.filesystem import Location, join
 from plaintscope.runtime.journal import Journal
@@ -150,9 +152,24 @@ def _train(registry: ModelRegistry, training: DataFrame, holdout: DataFrame) ->
     return _measure(registry, holdout, version).get(version)
 
 
+def _last_period(complaints: DataFrame, day: Day) -> DataFrame:
+    return received_since(complaints, F.date_sub(as_day(day), PERIOD_DAYS - 1))
+
+
+def _shift_since(complaints: DataFrame, day: Day) -> tuple[str | None, float | None]:
+    """The largest shift from the period up to ``day`` to what has been delivered since.
+
+    Against all of history a slow trend would count as drift for ever, however often it is learned.
+    """
+    is_new = F.coalesce(F.col("delivery_date") > as_day(day), F.lit(False))
+    baseline = _last_period(complaints.where(~is_new), day)
+    return drift.largest_shift(baseline, complaints.where(is_new))
+
+
 def _benchmark(log: DataFrame, complaints: DataFrame, day: date) -> float | None:
+    """The best ROC AUC that an outside scorer reached in the period up to ``day``."""
     logged = log.where(utc_day("scored_at") <= as_day(day))
-    scored = evaluation.label_predictions(logged, complaints)
+    scored = evaluation.label_predictions(logged, _last_period(complaints, day))
     return evaluation.roc_auc(scored, evaluation.PER_VERSION).agg(F.max("roc_auc")).first()[0]
 
 
@@ -189,17 +206,15 @@ def check_model(
     unseen = arrived.join(label_outcomes(before).select("complaint_id"), "complaint_id", "anti")
     holdout = materialize(with_fold(unseen, 2).where("fold = 0"))
 
-    trained_through = as_day(registry.check(serving).as_of_date)
-    is_new = F.coalesce(F.col("delivery_date") > trained_through, F.lit(False))
-    check.holdout_rows, (check.drifted_feature, check.drift), check.benchmark_auc, aucs = (
-        run_together(
-            registry.spark,
-            holdout.count,
-            lambda: drift.largest_shift(now.where(~is_new), now.where(is_new)),
-            lambda: _benchmark(log, now, day),
-            lambda: _measure(registry, holdout, serving, fallback),
-        )
+    trained_on = registry.check(serving).as_of_date
+    check.holdout_rows, shift, check.benchmark_auc, aucs = run_together(
+        registry.spark,
+        holdout.count,
+        lambda: _shift_since(now, trained_on),
+        lambda: _benchmark(log, now, day),
+        lambda: _measure(registry, holdout, serving, fallback),
     )
+    check.drifted_feature, check.drift = shift
     auc = check.incumbent_auc = aucs.get(serving)
 
     if auc is None or check.holdout_rows < policy.min_holdout_rows:

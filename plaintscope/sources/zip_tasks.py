@@ -4,7 +4,6 @@ The public functions run inside ``mapInArrow``, each in bounded memory. Typing,
 deduplicating the records is left to Spark.
 """
 
-import csv
 import io
 import lzma
 import posixpath
@@ -12,30 +11,20 @@ import re
 import uuid
 import zipfile
 import zlib
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, repeat, zip_longest
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import batched, chain
 from typing import IO
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 
-from plaintscope.functions.text import MISSING_MARKERS
 from plaintscope.schema import FIELDS, stored_name
+from plaintscope.sources.csv_blocks import block_columns, read_header, record_blocks
 
 OK, NO_CSV, UNREADABLE = "ok", "no_csv", "unreadable"
 
-BLOCK_CHARACTERS = 64 * 1024
 _BLOCKS_PER_BATCH = 64
-_LONGEST_FIELD = 2**31 - 1
-
-# A record runs to the next line feed outside quotes. Only a quote that starts a field opens a
-# quoted stretch, within which a doubled quote stands for one.
-_RECORD = re.compile(r'(?!\Z)(?:[^"\n]++|(?<![^,\n])"[^"]*+(?:""[^"]*+)*+"?|")*+\n?')
-
-# Decoded UTF-8 never holds a lone surrogate, so one can stand in for a carriage return.
-_MASKED_RETURN = "\ud800"
 
 # What the standard library raises on damaged, encrypted or oddly compressed archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
@@ -50,7 +39,7 @@ UNPACKED = pa.schema(
         "header": pa.list_(pa.string()),
         "columns": pa.list_(pa.string()),
         "record_count": pa.int64(),
-        "records": pa.list_(pa.string()),
+        "records": pa.binary(),
     }
 )
 RECORDS = pa.schema(
@@ -106,52 +95,22 @@ def _first_csv(bundle: zipfile.ZipFile) -> zipfile.ZipInfo | None:
     return next(members, None)
 
 
-def record_blocks(text: IO[str], characters: int = BLOCK_CHARACTERS) -> Iterator[list[str]]:
-    """A CSV stream's records without their line ends, a block at a time. Empty lines are none."""
-    unfinished = ""
-    while True:
-        chunk = text.read(max(characters, len(unfinished)))
-        lines = _RECORD.findall(unfinished + (chunk or "\r\n"))
-        unfinished = lines.pop() if chunk else ""
-        records = [line.removesuffix("\n").removesuffix("\r") for line in lines]
-        if any(records):
-            yield [record for record in records if record]
-        if not chunk:
-            return
-
-
-def _split(records: Sequence[str]) -> list[list[str]]:
-    """The fields of each record."""
-    csv.field_size_limit(_LONGEST_FIELD)
-    # The csv module would end a record at a bare carriage return, which here is ordinary text.
-    rows = list(csv.reader([record.replace("\r", _MASKED_RETURN) for record in records]))
-    for index, record in enumerate(records):
-        if "\r" in record:
-            rows[index] = [field.replace(_MASKED_RETURN, "\r") for field in rows[index]]
-    return rows
-
-
 def _unpack(archive: dict) -> Iterator[dict]:
-    verdict = {
-        "archive_id": archive["archive_id"],
-        "file_name": archive["file_name"],
-        "header": [],
-        "columns": [],
-        "record_count": 0,
-    }
+    verdict = {name: archive[name] for name in ("archive_id", "file_name")} | {"record_count": 0}
     try:
         with _open(archive) as stream, zipfile.ZipFile(stream) as bundle:
-            member = _first_csv(bundle)
-            if member is None:
+            listed = _first_csv(bundle)
+            if listed is None:
                 yield {**verdict, "status": NO_CSV, "problem": "No member ends in .csv"}
                 return
-            text = io.TextIOWrapper(bundle.open(member), "utf-8-sig", newline="")
-            for records in record_blocks(text):
-                if not verdict["header"]:
-                    (verdict["header"],) = _split([records.pop(0)])
-                    verdict["columns"] = [stored_name(name) for name in verdict["header"]]
-                yield {**verdict, "header": None, "records": records}
-                verdict["record_count"] += len(records)
+            with bundle.open(listed) as member:
+                verdict["header"] = read_header(member)
+                verdict["columns"] = [stored_name(name) for name in verdict["header"]]
+                for block, count in record_blocks(member):
+                    # Text that is not UTF-8 has to condemn its archive here, not fail a later task.
+                    block.decode()
+                    yield {**verdict, "header": None, "records": block}
+                    verdict["record_count"] += count
     except _damage(archive) as error:
         yield {**verdict, "status": UNREADABLE, "problem": f"{type(error).__name__}: {error}"}
     else:
@@ -172,41 +131,32 @@ def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _batches((row for row in rows if "status" in row), UNPACKED)
 
 
-def _columns_of(block: dict) -> dict[str, Sequence]:
-    """A block's records as the columns of :data:`RECORDS`. Of equal headers the first counts."""
-    rows, first = _split(block["records"]), block["record_count"] + 1
-    nothing = (None,) * len(rows)
-    found = {}
-    for name, values in zip(block["columns"], chain(zip_longest(*rows), repeat(nothing))):
-        found.setdefault(name, values)
-    known = {name: found.pop(name, nothing) for name in FIELDS}
-    unknown = [
-        [(name, None if value in MISSING_MARKERS else value) for value in values]
-        for name, values in found.items()
-    ]
-    return {
-        "archive_id": (block["archive_id"],) * len(rows),
-        "record_no": range(first, first + len(rows)),
-        **known,
-        "extras": list(zip(*unknown)) or ((),) * len(rows),
-    }
+def _as_maps(columns: Mapping[str, pa.Array], rows: int) -> pa.MapArray:
+    """One map for each row, from the name of each column to its value."""
+    by_column = pa.concat_arrays([pa.array([], pa.string()), *columns.values()])
+    by_row = by_column.take(np.arange(len(by_column)).reshape(len(columns), rows).T.ravel())
+    offsets = np.arange(rows + 1, dtype=np.int32) * len(columns)
+    return pa.MapArray.from_arrays(offsets, pa.array(list(columns) * rows, pa.string()), by_row)
 
 
-def _without_markers(column: pa.Array) -> pa.Array:
-    if column.type != pa.string():
-        return column
-    return pc.if_else(pc.is_in(column, pa.array(MISSING_MARKERS)), None, column)
+def _records(block: dict) -> pa.Table:
+    """A block under the schema :data:`RECORDS`. Of two equal headers the first counts."""
+    columns = block_columns(block["records"], len(block["columns"]))
+    rows = len(columns[0])
+    found = {}
+    for name, column in zip(block["columns"], columns):
+        found.setdefault(name, column)
+    absent = pa.nulls(rows, pa.string())
+    fields = [found.pop(name, absent) for name in FIELDS]
+    place = [np.full(rows, block["archive_id"]), block["record_count"] + np.arange(1, rows + 1)]
+    return pa.table([*place, *fields, _as_maps(found, rows)], schema=RECORDS)
 
 
 def split_fields(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The records of blocks, in those columns of :data:`RECORDS` that ``schema`` has."""
     for blocks in batched(_rows(batches), _BLOCKS_PER_BATCH):
-        values = defaultdict(list)
-        for columns in map(_columns_of, blocks):
-            for name in schema.names:
-                values[name].extend(columns[name])
-        arrays = [_without_markers(pa.array(values[field.name], field.type)) for field in schema]
-        yield pa.record_batch(arrays, schema)
+        records = pa.concat_tables(map(_records, blocks))
+        yield from records.select(schema.names).combine_chunks().to_batches()
 
 
 def _inspect(archive: dict) -> dict:

@@ -17,7 +17,8 @@ from plaintscope.runtime.session import run_together
 from plaintscope.schema import REQUIRED_FIELDS, UPDATE_SCHEMA, narrowed
 from plaintscope.sources.tables import ComplaintTable, read_table
 from plaintscope.sources.versioned import VersionedTable
-from plaintscope.streaming.source import Arrivals, stateful_session
+from plaintscope.streaming.source import Arrivals
+from plaintscope.streaming.state import first_sightings, stateful_session
 
 ON_TIME_LAG_DAYS = 1
 
@@ -131,19 +132,20 @@ def daily_activity(spark: SparkSession, updates: Arrivals, target: Location) ->
     sightings = versions.selectExpr(
         "revised_day",
         "product",
-        "is_usable",
-        "datediff(delivery_date, revised_day) AS lag_days",
-        "stack(2, true, update_id, false, complaint_id) AS (is_version, id)",
+        """stack(
+            2,
+            'version', update_id, is_usable, datediff(delivery_date, revised_day),
+            'complaint', complaint_id, NULL, NULL
+        ) AS (kind, id, is_usable, lag_days)""",
     )
     activity = (
-        sightings.where("id IS NOT NULL")
-        .dropDuplicates(["revised_day", "product", "is_version", "id"])
+        first_sightings(sightings.where("id IS NOT NULL"), ["revised_day", "product", "kind", "id"])
         .groupBy("revised_day", "product")
         .agg(
-            F.expr("count_if(is_version) AS updates"),
-            F.expr("count_if(NOT is_version) AS complaints"),
-            F.expr("count_if(is_version AND NOT is_usable) AS unusable"),
-            F.expr(f"count_if(is_version AND lag_days > {ON_TIME_LAG_DAYS}) AS late"),
+            F.expr("count_if(kind = 'version') AS updates"),
+            F.expr("count_if(kind = 'complaint') AS complaints"),
+            F.expr("count_if(NOT is_usable) AS unusable"),
+            F.expr(f"count_if(lag_days > {ON_TIME_LAG_DAYS}) AS late"),
             F.expr("max(lag_days) AS max_lag_days"),
         )
     )

@@ -8,7 +8,8 @@ from plaintscope.model.relief import ReliefModel
 from plaintscope.operators.revisions import usable_updates
 from plaintscope.runtime.filesystem import Location
 from plaintscope.schema import UPDATE_SCHEMA, struct_of
-from plaintscope.streaming.source import Arrivals, stateful_session
+from plaintscope.streaming.source import Arrivals
+from plaintscope.streaming.state import first_sightings, stateful_session
 
 SCORE_SCHEMA = struct_of(
     update_id=LongType(), complaint_id=LongType(), probability=DoubleType(), prediction=ByteType()
@@ -24,9 +25,6 @@ def score_updates(
     """
     session = stateful_session(spark)
     model = ReliefModel.load(session, model_path)
-    scores = (
-        model.score(usable_updates(updates.read(session, UPDATE_SCHEMA)))
-        .select(*SCORE_SCHEMA.names)
-        .dropDuplicates(["update_id"])
-    )
+    scored = model.score(usable_updates(updates.read(session, UPDATE_SCHEMA)))
+    scores = first_sightings(scored.select(*SCORE_SCHEMA.names), ["update_id"])
     return updates.start(scores.writeStream.format("parquet").option("path", str(target)))

@@ -10,23 +10,10 @@ from pyspark.sql.types import StructType
 
 from plaintscope.runtime import filesystem
 from plaintscope.runtime.filesystem import Location
-from plaintscope.runtime.session import child_session
 
 # By default Spark ignores files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
-_DISK_BACKED_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-def stateful_session(spark: SparkSession) -> SparkSession:
-    """A session that keeps streaming state on disk, since without a watermark it only grows."""
-    return child_session(spark, _DISK_BACKED_STATE)
-
 
 @dataclass(frozen=True)
 class Arrivals:

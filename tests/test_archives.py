@@ -13,7 +13,7 @@ from plaintscope.plans.landing import land_archives
 from plaintscope.queries import ingest as queries
 from plaintscope.schema import FIELDS, stored_name
 from plaintscope.sources.archives import RejectedArchiveError, read_archives, unpack_archives
-from plaintscope.sources.zip_tasks import record_blocks
+from plaintscope.sources.csv_blocks import block_columns, parse_block, record_blocks
 from tests.builders import HEADER, archive, frame, moment, read_input, write_input, zipped
 from tests.comparing import assert_same_rows
 from tests.plain_archives import plain_records, plain_rows
@@ -27,8 +27,24 @@ def parse(text):
 @given(st.lists(st.sampled_from(['"', '""', ",", "\n", "\r\n", "a", "\\", " "])), st.integers(1, 9))
 def test_records_are_cut_as_a_csv_parser_would_at_any_block_size(pieces, block_size):
     text = "".join(pieces)
-    blocks = record_blocks(io.StringIO(text, newline=""), block_size)
-    assert [parse(record)[0] for block in blocks for record in block] == parse(text)
+    blocks = record_blocks(io.BytesIO(text.encode()), block_size)
+    assert [record for block, _ in blocks for record in parse_block(block)] == parse(text)
+
+
+@settings(max_examples=1000, deadline=None, database=None, derandomize=True)
+@given(st.text('",\n\ra\xe9'), st.integers(0, 9))
+def test_each_block_holds_as_many_records_as_were_counted(text, block_size):
+    blocks = list(record_blocks(io.BytesIO(text.encode()), block_size))
+    assert [len(parse_block(block)) for block, _ in blocks] == [count for _, count in blocks]
+    assert sum(count for _, count in blocks) == len(parse_block(text.encode()))
+
+
+@settings(max_examples=3000, deadline=None, database=None, derandomize=True)
+@given(st.text('"",\n\ra \x00\N{BOM}', max_size=12), st.integers(1, 3))
+def test_regular_and_ragged_blocks_are_read_alike(text, width):
+    rows = [(row + [""] * width)[:width] for row in parse_block(text.encode())]
+    columns = [column.to_pylist() for column in block_columns(text.encode(), width)]
+    assert list(zip(*columns)) == [tuple(field or None for field in row) for row in rows]
 
 
 def unpack(spark, tmp_path, *archives):
@@ -68,6 +84,13 @@ def test_a_bare_carriage_return_and_a_nul_are_ordinary_text(spark, tmp_path):
     assert_same_rows(records, [(1, 1, "a\rb", "c\r", [("desk\rno", "\x00")])])
 
 
+def test_a_header_may_follow_a_byte_order_mark_or_empty_lines_or_be_absent(spark, tmp_path):
+    exports = ['\N{BOM}"Desk,\nshift",Issue\nx,a', "\N{BOM}\r\n\nIssue\n\nb\n\n", "", "\n"]
+    unpacked = unpack(spark, tmp_path, *(archive(*export) for export in enumerate(exports)))
+    assert_same_rows(unpacked.records(["issue"]), [(0, 1, "a"), (1, 1, "b")])
+    assert unpacked.rejected_count() == 0
+
+
 def test_one_large_archive_is_split_into_fields_by_many_tasks(spark, tmp_path):
     lines = (f'{number},2025-01-01,"two\nlines, ""quoted""",Acme' for number in range(30_000))
     large = archive(1, "\n".join([HEADER, *lines, f'0,,"{"long " * 60_000}"']))

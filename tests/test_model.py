@@ -182,6 +182,12 @@ def test_training_fails_without_a_source_or_without_both_classes(spark, tmp_path
         training.train_and_evaluate(spark, source, tmp_path / "model", tmp_path)
 
 
+def test_a_model_too_large_for_the_solver_is_refused(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(relief, "MAX_INDICATORS", 3)
+    with pytest.raises(ValueError, match="min_frequency"):
+        relief.fit_relief_model(queries.label_outcomes(spark, odd_data))
+
+
 def assert_like_optimum(result, training_rows, test_rows, c=1.0):
     chances = ExactModel(training_rows, c).probabilities(test_rows)
     assert (result.training_rows, result.test_rows) == (len(training_rows), len(test_rows))

@@ -16,6 +16,7 @@ from plaintscope.sources.tables import ComplaintTable, read_table, write_table
 from plaintscope.sources.versioned import VersionedTable
 from plaintscope.streaming import reports, scoring, tables
 from plaintscope.streaming.source import Arrivals
+from plaintscope.streaming.state import thin_copies
 from tests.builders import HEADER, archive, complaint, frame, read_input, update, write_input
 from tests.comparing import as_tuples, assert_same_rows, sample_key, stated
 from tests.faults import stopping_at, stopping_before_commit
@@ -96,6 +97,12 @@ def test_daily_activity(spark, odd_data, tmp_path, arrivals, deliver_all):
     assert_same_rows(published, stated(odd_data, "stream_daily_activity"))
 
 
+def test_copies_are_thinned_in_each_task_before_they_are_shuffled(spark):
+    rows = spark.range(0, 8000, 1, 4).selectExpr("if(id % 2 = 0, NULL, id) AS id", "'' AS text")
+    thinned = thin_copies(rows).selectExpr("count(DISTINCT id)", "count_if(id IS NULL)")
+    assert tuple(thinned.first()) == (4000, 4)
+
+
 def test_a_full_sample_evicts_and_keeps_the_newest_versions(
     spark, odd_data, tmp_path, arrivals, deliver_all
 ):
