@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from plaintscope.model.encoding import MIN_FREQUENCY
 from plaintscope.operators.cleaning import START_DATE
 from plaintscope.operators.sampling import SAMPLE_ROWS
 from plaintscope.plans import adhoc, analysis, ingest, landing, maintenance, retraining, training
@@ -153,7 +154,16 @@ def _add_report_commands(commands: _Commands) -> None:
 
 def _add_model_commands(commands: _Commands) -> None:
     with_model = {"source": _COMPLAINTS, "model_path": _MODEL}
-    _add_max_rows(commands.add("train", training.train_and_evaluate, **with_model, out=_OUT), None)
+    train = commands.add("train", training.train_and_evaluate, **with_model, out=_OUT)
+    _add_max_rows(train, None)
+    train.add_argument("-c", type=float, default=1.0, help="inverse strength of the penalty")
+    train.add_argument(
+        "--min-frequency",
+        type=int,
+        default=MIN_FREQUENCY,
+        help="training rows that a category needs for its own indicator (default: %(default)s)",
+    )
+
     commands.add("score", training.score_complaints, **with_model, path=_OUT)
     commands.add("tune", training.tune_regularization, source=_COMPLAINTS, out=_OUT)
     commands.add(

@@ -6,14 +6,14 @@ group, or overall without one. Where there is a ``weight``, a row stands for tha
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaintscope.functions.dates import year_month
 from plaintscope.functions.rounding import rounded_ratio, wide
 from plaintscope.model.labels import LABEL, closed_complaints, prediction
 from plaintscope.operators.keyed import first_per_key
-from plaintscope.operators.ordered import running_totals
+from plaintscope.operators.ordered import SLICE, running_totals, with_slices
 
 PER_VERSION = ("model_version",)
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
@@ -31,6 +31,22 @@ _FRACTIONS = {
 }
 _AUC_FRACTION = ("pair_points", f"2 * {wide('positives')} * negatives")
 
+# What the positives and negatives that share one probability add to a ranking summary.
+_SCORE_TOTALS = {
+    "positives": "positives",
+    "negatives": "negatives",
+    "tp": "positives * prediction",
+    "fp": "negatives * prediction",
+    "fn": "positives * (1 - prediction)",
+    "tn": "negatives * (1 - prediction)",
+    "pair_points": f"{wide('negatives')} * positives",
+    "probabilities": "(positives + negatives) * probability",
+    "losses": (
+        f"-positives * ln(greatest(probability, {_SMALLEST_CHANCE}))"
+        f" - negatives * ln(greatest(1 - probability, {_SMALLEST_CHANCE}))"
+    ),
+}
+
 
 def label_predictions(log: DataFrame, complaints: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each model version's latest valid score of each closed complaint, with the outcome.
@@ -111,18 +127,17 @@ def classification_report(
     )
 
 
-def _ranked_scores(scored: DataFrame, by: Sequence[str], weight: str) -> DataFrame:
-    """Outcomes per distinct probability, with running totals from the highest one down."""
-    per_score = scored.groupBy(*by, "probability").agg(
+def _outcomes_per_score(scored: DataFrame, by: Sequence[str], weight: str) -> DataFrame:
+    return scored.groupBy(*by, "probability").agg(
         F.expr(f"sum(if({LABEL} = 1, {weight}, 0)) AS positives"),
         F.expr(f"sum(if({LABEL} = 0, {weight}, 0)) AS negatives"),
     )
-    return running_totals(per_score, by, F.desc("probability"), ["positives", "negatives"])
 
 
 def threshold_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ROC and precision-recall curves, with a point for every distinct probability."""
-    return _ranked_scores(scored, by, "1").selectExpr(
+    scores = _outcomes_per_score(scored, by, "1")
+    return running_totals(scores, by, F.desc("probability"), ["positives", "negatives"]).selectExpr(
         *by,
         "probability AS threshold",
         "positives_so_far AS tp",
@@ -133,37 +148,39 @@ def threshold_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _add_up_ranked(parts: DataFrame, by: Sequence[str], order: Column | str) -> DataFrame:
+    """Sum the ``_SCORE_TOTALS`` of parts that are in ``order`` of falling probability.
+
+    To the pair points within each part come those of its negatives with all earlier positives.
+    """
+    earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        parts.withColumn("above", F.zeroifnull(F.sum("positives").over(earlier)))
+        .withColumn("pair_points", F.expr(f"pair_points + 2 * {wide('negatives')} * above"))
+        .groupBy(*by)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _SCORE_TOTALS))
+    )
+
+
 def ranking_summary(scored: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """Class sizes, confusion counts, and unrounded ``roc_auc``, ``log_loss`` and mean probability.
 
     A negative earns two ``pair_points`` for each positive above it and one for each that ties, so
-    the area is exact although no pairs are formed.
+    the area is exact although no pairs are formed. Scores are added up within slices of their
+    order, and then the slices are.
     """
-    chance = f"greatest(probability, {_SMALLEST_CHANCE})"
-    counter_chance = f"greatest(1 - probability, {_SMALLEST_CHANCE})"
-    totals = {
-        "positives": "positives",
-        "negatives": "negatives",
-        "tp": "positives * prediction",
-        "fp": "negatives * prediction",
-        "fn": "positives * (1 - prediction)",
-        "tn": "negatives * (1 - prediction)",
-        "pair_points": f"{wide('negatives')} * (2 * positives_so_far - positives)",
-        "probabilities": "(positives + negatives) * probability",
-        "losses": f"-positives * ln({chance}) - negatives * ln({counter_chance})",
-    }
+    falling = F.desc("probability")
+    scores = with_slices(_outcomes_per_score(scored, by, weight), *by, falling)
+    totals = scores.withColumn("prediction", prediction()).withColumns(
+        {name: F.expr(term) for name, term in _SCORE_TOTALS.items()}
+    )
+    slices = _add_up_ranked(totals, [*by, SLICE], falling)
     points, most_points = _AUC_FRACTION
-    return (
-        _ranked_scores(scored, by, weight)
-        .withColumn("prediction", prediction())
-        .groupBy(*by)
-        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()))
-        .selectExpr(
-            "* EXCEPT (probabilities, losses)",
-            "probabilities / (positives + negatives) AS mean_probability",
-            "losses / (positives + negatives) AS log_loss",
-            f"try_divide(double({points}), double({most_points})) AS roc_auc",
-        )
+    return _add_up_ranked(slices, by, SLICE).selectExpr(
+        "* EXCEPT (probabilities, losses)",
+        "probabilities / (positives + negatives) AS mean_probability",
+        "losses / (positives + negatives) AS log_loss",
+        f"try_divide(double({points}), double({most_points})) AS roc_auc",
     )
 
 

@@ -14,6 +14,10 @@ from plaintscope.functions.text import WORD, word_count, words
 from plaintscope.operators.lookup import lookup_join
 from plaintscope.operators.sampling import with_fold
 from plaintscope.runtime.scratch import materialize
+from plaintscope.runtime.session import collect_at_most
+
+# Every word carries one number for each product.
+MAX_PRODUCTS = 1000
 
 # Logarithms are kept as whole multiples of 1 / _UNITS. Their sum then does not depend on the order
 # of addition, so equal narratives get exactly equal answers however their words are shuffled.
@@ -64,14 +68,11 @@ def fit_router(training: DataFrame) -> Router | None:
         .groupBy("product", "piece")
         .agg(F.count("*").alias("uses"))
     )
-    classes = sorted(
-        pieces.groupBy("product")
-        .agg(
-            F.expr("sum(if(piece IS NULL, uses, 0)) AS narratives"),
-            F.sum(F.col("uses") * word_count("piece")).alias("words"),
-        )
-        .collect()
+    sizes = pieces.groupBy("product").agg(
+        F.expr("sum(if(piece IS NULL, uses, 0)) AS narratives"),
+        F.sum(F.col("uses") * word_count("piece")).alias("words"),
     )
+    classes = sorted(collect_at_most(sizes, MAX_PRODUCTS, "Too many products to choose among"))
     if not classes:
         return None
 

@@ -28,7 +28,7 @@ from plaintscope.model.labels import (
 from plaintscope.operators.keyed import top_per_group
 from plaintscope.runtime.filesystem import Location
 from plaintscope.runtime.scratch import cached, materialize
-from plaintscope.runtime.session import run_together, small_table
+from plaintscope.runtime.session import collect_at_most, run_together, small_table
 from plaintscope.sources.versioned import VersionedTable
 
 MAX_ITERATIONS = 1000
@@ -137,15 +137,14 @@ class ReliefModel:
 class _Design:
     """The places of an encoding's indicators in MLlib's feature vector.
 
-    Only indicators are collected, one for each coefficient that the solver holds anyway.
+    Only the indicators are collected and broadcast, and ``MAX_INDICATORS`` bounds their number.
     """
 
     def __init__(self, encoding: Encoding):
         vocabulary = encoding.vocabulary.withColumn("indicator", F.expr(_INDICATOR))
         self._encoding = replace(encoding, vocabulary=vocabulary)
-        slots = vocabulary.select("column_name", "indicator").distinct().take(MAX_INDICATORS + 1)
-        if len(slots) > MAX_INDICATORS:
-            raise ValueError(f"There are over {MAX_INDICATORS} indicators; raise min_frequency")
+        distinct = vocabulary.select("column_name", "indicator").distinct()
+        slots = collect_at_most(distinct, MAX_INDICATORS, "Too many features; raise min_frequency")
         self._columns, self._indicators = zip(*sorted(slots))
 
     def vectors(self, rows: DataFrame) -> DataFrame:
@@ -172,8 +171,8 @@ class _Design:
         vocabulary = self._encoding.vocabulary
         schema = "indicator STRING, coefficient DOUBLE"
         coefficients = small_table(vocabulary.sparkSession, zip(self._indicators, centred), schema)
-        weighted = materialize(vocabulary.join(coefficients, "indicator").drop("indicator"))
-        encoding = replace(self._encoding, vocabulary=weighted)
+        weighted = vocabulary.join(F.broadcast(coefficients), "indicator").drop("indicator")
+        encoding = replace(self._encoding, vocabulary=materialize(weighted))
         return ReliefModel(encoding, intercept + sum(means.values()), sizes)
 
 

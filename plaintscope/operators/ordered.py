@@ -17,9 +17,10 @@ SLICE = "slice"
 def with_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add the column ``slice``, which never decreases along ``order``.
 
-    The boundaries come from a sample, so the result is checkpointed for all readers to agree.
+    The boundaries come from a sample and differ between evaluations. So a result that is read
+    more than once has to be checkpointed, for its readers to agree.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
 def running_totals(
@@ -29,7 +30,7 @@ def running_totals(
 
     ``order`` must not tie within a group.
     """
-    sliced = with_slices(rows, *by, order).withColumn("_piece", F.struct(*by, SLICE))
+    sliced = materialize(with_slices(rows, *by, order)).withColumn("_piece", F.struct(*by, SLICE))
 
     group = Window.partitionBy(*(f"_piece.{name}" for name in by))
     earlier_slices = group.orderBy(f"_piece.{SLICE}").rowsBetween(Window.unboundedPreceding, -1)

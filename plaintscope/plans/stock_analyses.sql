@@ -1,49 +1,50 @@
--- Spark SQL over the view `complaints`. Copy this script and change it to ask other questions.
+-- Questions that no standing report answers, over the view `complaints`. Copy this script and
+-- change it to ask your own.
 
-CREATE TEMPORARY VIEW daily_issues AS
-SELECT product, issue, date_received, count(*) AS received
+-- Who tells their story, and at what length?
+-- report: narratives_by_channel
+SELECT submitted_via,
+       count(*) AS complaints,
+       sum(has_narrative) AS narratives,
+       sum(narrative_word_count) / nullif(sum(has_narrative), 0) AS words_per_narrative
 FROM complaints
-GROUP BY ALL;
+GROUP BY submitted_via
+ORDER BY complaints DESC, submitted_via NULLS FIRST;
 
--- report: timeliness_by_month
-SELECT year_month, product, count(*) AS complaints,
-       double(round(100BD * count_if(is_timely = 1) / count(*), 2)) AS timely_response_pct
+-- Which responses do consumers dispute?
+-- report: disputes_by_response
+SELECT company_response,
+       count(*) AS answers,
+       count(*) FILTER (WHERE consumer_disputed = 'Yes') / count(*) AS dispute_rate
 FROM complaints
-GROUP BY ALL
-ORDER BY year_month, complaints DESC, product;
+WHERE consumer_disputed IN ('Yes', 'No')
+GROUP BY company_response
+ORDER BY answers DESC, company_response NULLS FIRST;
 
--- report: routing_by_company
+CREATE TEMPORARY VIEW monthly_channels AS
+SELECT year_month,
+       submitted_via,
+       count(*) AS received,
+       count(*) FILTER (WHERE response_days > 7) AS waited_over_a_week,
+       count(*) FILTER (WHERE response_days IS NULL) AS never_forwarded
 FROM complaints
-|> AGGREGATE count(*) AS complaints, count_if(is_timely = 1) AS timely,
-             sum(response_days) AS days, count(response_days) AS routed
-   GROUP BY company
-|> WHERE complaints >= 100
-|> SELECT company, complaints,
-          double(round(100BD * timely / complaints, 2)) AS timely_response_pct,
-          double(round(1BD * days / routed, 2)) AS average_days_to_route
-|> ORDER BY complaints DESC, company;
-
--- report: leading_issues
-FROM daily_issues
-|> AGGREGATE sum(received) AS complaints GROUP BY product, issue
-|> EXTEND dense_rank() OVER (PARTITION BY product ORDER BY complaints DESC) AS place
-|> WHERE place <= 5
-|> DROP place
-|> ORDER BY product, complaints DESC, issue;
+GROUP BY year_month, submitted_via;
 
--- report: growing_issues
-FROM daily_issues
-|> EXTEND datediff((SELECT max(date_received) FROM complaints), date_received) DIV 90 AS period
-|> AGGREGATE sum(if(period = 0, received, 0)) AS recent_90d,
-             sum(if(period = 1, received, 0)) AS prior_90d
-   GROUP BY product, issue
-|> WHERE recent_90d >= 25
-|> EXTEND double(round(100BD * (recent_90d - prior_90d) / greatest(prior_90d, 10), 1)) AS growth_pct
-|> ORDER BY growth_pct DESC, product, issue;
+-- How is the mix of intake channels shifting?
+-- report: channel_mix
+SELECT year_month,
+       submitted_via,
+       received,
+       received / sum(received) OVER (PARTITION BY year_month) AS share_of_month
+FROM monthly_channels
+ORDER BY year_month, received DESC, submitted_via NULLS FIRST;
 
--- report: narratives_by_channel
-SELECT submitted_via, count(*) AS complaints, count_if(has_narrative = 1) AS narratives,
-       sum(narrative_word_count) AS words
-FROM complaints
-GROUP BY ALL
-ORDER BY complaints DESC, submitted_via;
+-- In which months did forwarding fall behind?
+-- report: slow_routing
+SELECT year_month,
+       sum(received) AS received,
+       sum(waited_over_a_week) AS waited_over_a_week,
+       sum(never_forwarded) AS never_forwarded
+FROM monthly_channels
+GROUP BY year_month
+ORDER BY year_month;

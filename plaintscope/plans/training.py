@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plaintscope.functions.rounding import rounded_ratio
 from plaintscope.model import evaluation, validation
+from plaintscope.model.encoding import MIN_FREQUENCY
 from plaintscope.model.labels import LABEL, class_sizes, count_patterns, label_outcomes, outcome
 from plaintscope.model.relief import ReliefModel, fit_patterns, fit_relief_model
 from plaintscope.operators.sampling import SEED, cap_rows, stratified_split
@@ -47,12 +48,15 @@ def train_and_evaluate(
     max_rows: int | None = None,
     test_share: float = 0.2,
     seed: int = SEED,
+    c: float = 1.0,
+    min_frequency: int = MIN_FREQUENCY,
 ) -> DataFrame:
     """Fit the relief model on a stratified training split, save it, and measure it on the rest.
 
-    ``max_rows`` first draws a seeded sample of the labelled complaints. The metrics, the
-    classification report and the strongest features are written below ``out``, all from the model
-    as saved. Returns the metrics.
+    ``max_rows`` first draws a seeded sample of the labelled complaints. A larger ``c`` weakens the
+    penalty, and a category needs ``min_frequency`` training rows for an indicator of its own. The
+    metrics, the classification report and the strongest features are written below ``out``, all
+    from the model as saved. Returns the metrics.
     """
     labelled = label_outcomes(read_complaints(spark, source))
     with temporary_folder(spark, "training") as scratch:
@@ -63,8 +67,12 @@ def train_and_evaluate(
             labelled = cap_rows(labelled, max_rows, seed)
         patterns = count_patterns(stratified_split(labelled, LABEL, test_share, seed), ["split"])
 
-    sizes = class_sizes(patterns, "row_count")
-    fit_patterns(patterns.where("split = 'train'"))[0].save(model_path)
+    sizes, (fitted,) = run_together(
+        spark,
+        lambda: class_sizes(patterns, "row_count"),
+        lambda: fit_patterns(patterns.where("split = 'train'"), [c], min_frequency),
+    )
+    fitted.save(model_path)
     model = ReliefModel.load(spark, model_path)
     scored = model.score(patterns.where("split = 'test'"))
 

@@ -116,15 +116,11 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stock SQL script; returns each report that it wrote, with its columns and size."""
+    """Run the stock SQL script; returns every row of the reports that it wrote, as JSON."""
     table = locate(data_dir, "complaints")
     written = adhoc.run_script(spark, table, adhoc.stock_script(), new_location(spark, "adhoc"))
-    summaries = (
-        report.agg(
-            F.lit(name).alias("report"),
-            F.lit(",".join(report.columns)).alias("column_names"),
-            F.count("*").alias("row_count"),
-        )
+    records = (
+        report.select(F.lit(name).alias("report"), F.to_json(F.struct("*")).alias("record"))
         for name, report in written.items()
     )
-    return reduce(DataFrame.union, summaries)
+    return reduce(DataFrame.union, records)

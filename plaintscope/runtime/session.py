@@ -6,7 +6,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,6 +53,14 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def collect_at_most(rows: DataFrame, limit: int, problem: str) -> list[Row]:
+    """All ``rows`` of a result that has to be small. More than ``limit`` raise ``problem``."""
+    collected = rows.take(limit + 1)
+    if len(collected) > limit:
+        raise ValueError(f"{problem} (the limit is {limit})")
+    return collected
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Repartition a scan that is too small to occupy every core. Large scans are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

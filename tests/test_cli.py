@@ -2,10 +2,12 @@
 
 import inspect
 import re
+from pathlib import Path
 
 import pytest
 
 from plaintscope import cli
+from plaintscope.queries import ready_made
 from tests.comparing import assert_same_rows, stated
 
 # Each command, and the number of paths that it takes.
@@ -24,6 +26,11 @@ def test_the_help_lists_every_command():
     assert sorted(listed) == sorted([*PATH_COUNTS, "query"])
 
 
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert set(ready_made()) <= set(re.findall(r"(?m)^\| `(\w+)` \|", text))
+
+
 @pytest.mark.parametrize("command", PATH_COUNTS)
 def test_arguments_fit_the_job(command):
     options = vars(cli.build_parser().parse_args([command, *["path"] * PATH_COUNTS[command]]))

@@ -4,6 +4,7 @@ import json
 from datetime import UTC, datetime
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import ParseException
 
@@ -159,18 +160,19 @@ def test_scripts_are_split_only_at_bare_semicolons():
     assert statements[0][1].endswith("fine") and statements[1][1] == "SELECT 2"
 
 
-def test_the_stock_script_agrees_with_the_built_in_reports(spark, odd_data, tmp_path):
-    table = locate(odd_data, "complaints")
+@pytest.mark.parametrize("data", ["small_data", "odd_data"])
+def test_the_stock_script_gives_the_reports_that_duckdb_gives(spark, request, tmp_path, data):
+    data_dir = request.getfixturevalue(data)
+    table = locate(data_dir, "complaints")
     written = adhoc.run_script(spark, table, adhoc.stock_script(), tmp_path)
-    equivalents = {
-        "timeliness_by_month": "monthly_product_timeliness",
-        "routing_by_company": "company_routing_scorecard",
-        "leading_issues": "top_issues_per_product",
-        "growing_issues": "issue_growth",
-    }
-    for report, statement in equivalents.items():
-        assert_same_rows(written[report], stated(odd_data, statement))
-    assert not spark.catalog.tableExists("complaints")
+    assert len(written) == 4 and not spark.catalog.tableExists("complaints")
+
+    with duckdb.connect() as connection:
+        connection.register("complaints", stated(data_dir, "derived_complaints"))
+        for name, statement in adhoc.split_statements(adhoc.stock_script()):
+            expected = connection.execute(statement).fetchall()
+            if name:
+                assert as_tuples(written[name]) == expected
 
 
 def test_a_script_keeps_its_order_and_cannot_change_data(spark, odd_data, tmp_path):
