@@ -110,7 +110,7 @@ def learn_encoding(
 
     filled_rows = F.lit(0)
     for column in columns:
-        is_mode = F.expr(f"if(column_name = '{column.column_name}', value, NULL)") == column.mode
+        is_mode = (F.col("column_name") == column.column_name) & (F.col("value") == column.mode)
         filled_rows = F.when(is_mode, column.missing).otherwise(filled_rows)
     vocabulary = (
         counts.where("value IS NOT NULL")

@@ -53,8 +53,9 @@ def label_predictions(log: DataFrame, complaints: DataFrame, keep: Sequence[str]
 
     The ``keep`` columns of the complaint are carried along.
     """
+    # Adding zero keeps the test from being pushed into Parquet, which orders -0.0 below 0.
     latest = first_per_key(
-        log.where("probability BETWEEN 0 AND 1"),
+        log.where("probability + 0 BETWEEN 0 AND 1"),
         ["model_version", "complaint_id"],
         [F.desc("scored_at"), F.desc("prediction_id")],
     )

@@ -96,7 +96,7 @@ def response_history(complaints: DataFrame, updates: DataFrame) -> DataFrame:
     """
     columns = ("complaint_id", "company_response")
     revisions = materialize(usable_updates(updates).select(*columns, *VERSION_ORDER).distinct())
-    revised_ids = broadcast_if_small(revisions.select("complaint_id").distinct())
+    revised_ids = broadcast_if_small(materialize(revisions.select("complaint_id").distinct()))
     stored = complaints.select(*columns)
 
     versions = revisions.unionByName(

@@ -98,6 +98,7 @@ def refresh_monthly_trends(
         lambda: materialize(saved.selectExpr(*_TREND_KEYS, "complaints AS previous_complaints")),
     )
 
+    # At most one row for each calendar month is collected.
     moved = revisions.movements(stored, winners, ["date_received"])
     months = moved.select(year_month("date_received")).distinct().collect()
     is_touched = F.col("year_month").isin([month for (month,) in months])
@@ -110,6 +111,7 @@ def refresh_monthly_trends(
     )
     files.write_partitions(_by_month(trends), report, "year_month")
     table.put(winners)
+    table.compact_if_due()
     return (
         read_monthly_trends(spark, report)
         .join(previous, _TREND_KEYS, "left")

@@ -71,7 +71,7 @@ def conform_headers(archives: DataFrame) -> DataFrame:
     ``status`` is ``canonical``, ``extra`` for an unknown column, or ``added`` for an absent one.
     """
     return (
-        on_executors(archives.drop("fetched_at"), zip_tasks.judge, zip_tasks.UNPACKED)
+        on_executors(archives.drop("fetched_at"), zip_tasks.verdicts, zip_tasks.UNPACKED)
         .where(_IS_READABLE)
         .selectExpr("*", f"explode(array_union(columns, {_FIELD_NAMES})) AS column_name")
         .selectExpr("*", "int(nullif(array_position(columns, column_name), 0)) AS position")

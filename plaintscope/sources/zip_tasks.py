@@ -125,7 +125,7 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _batches(chain.from_iterable(map(_unpack, _rows(batches))), UNPACKED)
 
 
-def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def verdicts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Only the verdicts of :func:`unpack`."""
     rows = chain.from_iterable(map(_unpack, _rows(batches)))
     return _batches((row for row in rows if "status" in row), UNPACKED)

@@ -1,10 +1,12 @@
-"""Stopping a job at a chosen point."""
+"""Stopping a job at a chosen point, and losing what executors hold."""
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from plaintscope.runtime import filesystem
 
 
@@ -29,3 +31,12 @@ def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
 def stopping_before_commit(commit: int = 1) -> AbstractContextManager[None]:
     """Stop a job once it has written a table's rows, but before it marks them as complete."""
     return stopping_at(filesystem, "create_text", commit)
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Drop all shuffle output and cached blocks of a local session, as losing executors would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in context.getPersistentRDDs():
+        environment.blockManager().removeRdd(rdd_id)

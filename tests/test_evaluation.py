@@ -5,7 +5,8 @@ import pytest
 from plaintscope.model import drift, evaluation
 from plaintscope.model.labels import prediction
 from plaintscope.runtime.session import small_table
-from tests.builders import OPEN, RELIEF, complaint, frame, moment, numbered
+from plaintscope.sources.catalog import load
+from tests.builders import OPEN, RELIEF, complaint, frame, moment, numbered, write_input
 from tests.comparing import as_tuples, assert_same_rows
 
 
@@ -56,6 +57,13 @@ def test_a_later_invalid_score_does_not_hide_a_valid_one(spark):
     assert as_tuples(paired.select("complaint_id", "probability", "prediction")) == [(1, 0.5, 0)]
 
 
+def test_a_stored_negative_zero_is_a_valid_score(spark, tmp_path):
+    write_input(tmp_path, "prediction_log", [{"complaint_id": 1, "probability": -0.0}] * 9)
+    closed = frame(spark, "complaints", [complaint(1, company_response=RELIEF)])
+    labelled = evaluation.label_predictions(load(spark, tmp_path, "prediction_log"), closed)
+    assert labelled.count() == 1
+
+
 def test_many_thin_categories_are_not_mistaken_for_drift(spark):
     def arrivals(companies, channel):
         groups = [(1, {"company": str(name), "submitted_via": channel}) for name in companies]

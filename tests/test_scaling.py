@@ -10,12 +10,13 @@ from plaintscope.operators import dashboard, risk
 from plaintscope.operators.lookup import broadcast_if_small, lookup_join
 from plaintscope.operators.ordered import running_totals
 from plaintscope.queries import dashboard as dashboard_queries
-from plaintscope.queries import ingest, monitoring, relief, reports, risks, samples
+from plaintscope.queries import deliveries, ingest, monitoring, relief, reports, risks, samples
 from plaintscope.runtime import scratch
 from plaintscope.runtime.session import child_session, run_together
 from plaintscope.sources.catalog import load
 from plaintscope.sources.tables import write_table
 from tests.comparing import assert_same_rows
+from tests.faults import lose_executor_data
 
 
 def final_plan(rows):
@@ -129,6 +130,23 @@ def test_date_filters_prune_the_months_of_a_stored_table(spark, odd_data, tmp_pa
     assert re.search(r"PartitionFilters: [^\]]*>= 2025-01", final_plan(risk.emerging_risks(table)))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        deliveries.response_transitions,
+        ingest.duplicate_keys,
+        monitoring.performance_drift,
+        monitoring.threshold_curve,
+        samples.merge_sample,
+    ],
+)
+def test_a_result_outlives_what_the_executors_held(spark, odd_data, query):
+    result = query(spark, odd_data)
+    before = result.collect()
+    lose_executor_data(spark)
+    assert_same_rows(result.collect(), before)
+
+
 def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert scratch.new_location(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
