@@ -20,6 +20,8 @@ from plaintscope.sources.files import write_parquet
 from plaintscope.streaming import reports, scoring, tables
 from plaintscope.streaming.source import Arrivals
 
+_CELL_WIDTH = 40
+
 # The help texts of paths that several commands take.
 _ARCHIVES = "a ZIP file, a folder of them, or a Parquet table of their bytes"
 _FEED = "Parquet table of raw feed rows"
@@ -114,6 +116,7 @@ def _add_ingest_commands(commands: _Commands) -> None:
     _add_start(build)
     _add_max_rows(build, SAMPLE_ROWS)
 
+    commands.add("unzip", ingest.unzip_to_feed, source=_ARCHIVES, target=_FEED, rejected=_ASIDE)
     from_feed = {"source": _FEED, "target": _TABLE}
     _add_start(commands.add("build-full", ingest.build_full_table, **from_feed, quarantine=_ASIDE))
     _add_start(commands.add("append", ingest.append_new_complaints, **from_feed))
@@ -214,8 +217,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         case StreamingQuery():
             result.awaitTermination()
         case DataFrame():
-            result.show()
+            result.show(truncate=_CELL_WIDTH)
         case dict():
             for name, report in result.items():
                 print(name)
-                report.show()
+                report.show(truncate=_CELL_WIDTH)

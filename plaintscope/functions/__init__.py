@@ -1,4 +1 @@
-"""Column expressions, all made of Spark built-ins.
-
-Arguments are column names or SQL expressions, given as text.
-"""
+"""Column functions, all made of Spark built-ins. Like those, they take columns or their names."""

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plaintscope.functions.columns import ColumnOrName
+
 Day = date | str | Column | None
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
@@ -19,12 +21,12 @@ def as_day(value: Day) -> Column:
     return F.lit(value and value.isoformat()).cast("date")
 
 
-def year_month(day: str | Column) -> Column:
+def year_month(day: ColumnOrName) -> Column:
     """The day's month as ``yyyy-MM``."""
-    return F.date_format(F.expr(day) if isinstance(day, str) else day, "yyyy-MM")
+    return F.date_format(day, "yyyy-MM")
 
 
-def utc_day(instant: str) -> Column:
+def utc_day(instant: ColumnOrName) -> Column:
     """The UTC calendar day of a timestamp."""
-    days = f"floor(cast(unix_micros({instant}) AS DECIMAL(19, 0)) / {_MICROSECONDS_PER_DAY})"
-    return F.expr(f"date_from_unix_date(cast({days} AS INT))")
+    days = F.floor(F.unix_micros(instant).cast("decimal(19, 0)") / _MICROSECONDS_PER_DAY)
+    return F.date_from_unix_date(days.cast("int"))

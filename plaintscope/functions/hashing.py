@@ -3,28 +3,31 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plaintscope.functions.columns import ColumnOrName, as_column
+
 # The SplitMix64 finaliser (Steele, Lea and Flood, 2014): three shifts and two multipliers.
 _SHIFTS = (30, 27, 31)
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
-_LOW_HALF = f"{2**32 - 1}L"
+_SIGN_BIT = -(2**63)
 
 
 def _signed_half(value: int) -> int:
     return (value + 2**31) % 2**32 - 2**31
 
 
-def _times(value: str, constant: int) -> str:
-    """SQL for a product modulo 2^64, from 32-bit halves that ANSI mode cannot overflow on."""
-    low = _signed_half(constant)
-    high = _signed_half((constant - low) >> 32)
-    low_product = f"(({value} & {_LOW_HALF}) * {low}L)"
-    upper = (
-        f"((shiftright({value}, 32) * {low}L) & {_LOW_HALF})"
-        f" + ((({value} & {_LOW_HALF}) * {high}L) & {_LOW_HALF})"
-        f" + shiftright({low_product}, 32)"
-    )
-    return f"shiftleft({upper}, 32) | ({low_product} & {_LOW_HALF})"
+def _low_half(value: Column) -> Column:
+    return value.bitwiseAND(2**32 - 1)
+
+
+def _times(value: Column, constant: int) -> Column:
+    """A product modulo 2^64, from 32-bit halves that ANSI mode cannot overflow on."""
+    constant_low = _signed_half(constant)
+    constant_high = _signed_half((constant - constant_low) >> 32)
+    low, high = _low_half(value), F.shiftright(value, 32)
+    lower = low * constant_low
+    upper = _low_half(high * constant_low) + _low_half(low * constant_high)
+    return F.shiftleft(upper + F.shiftright(lower, 32), 32).bitwiseOR(_low_half(lower))
 
 
 def splitmix_steps(name: str) -> list[Column]:
@@ -33,28 +36,27 @@ def splitmix_steps(name: str) -> list[Column]:
     The last step flips the sign bit, so that Spark's signed order is the hash's unsigned order.
     Each step uses its input several times, which is why they are not nested into one expression.
     """
-    first, second, third = (f"{name} ^ shiftrightunsigned({name}, {bits})" for bits in _SHIFTS)
-    steps = (
+    value = F.col(name)
+    first, second, third = (value.bitwiseXOR(F.shiftrightunsigned(value, bits)) for bits in _SHIFTS)
+    return [
         first,
-        _times(name, _MULTIPLIERS[0]),
+        _times(value, _MULTIPLIERS[0]),
         second,
-        _times(name, _MULTIPLIERS[1]),
-        f"{third} ^ shiftleft(1L, 63)",
-    )
-    return [F.expr(step) for step in steps]
+        _times(value, _MULTIPLIERS[1]),
+        third.bitwiseXOR(_SIGN_BIT),
+    ]
 
 
-def unsigned(ordered_hash: str) -> Column:
+def unsigned(ordered_hash: ColumnOrName) -> Column:
     """The value from 0 to 2^64 - 1 that a result of :func:`splitmix_steps` stands for."""
-    return F.expr(f"cast({ordered_hash} + {2**63}BD AS DECIMAL(20, 0))")
+    return (as_column(ordered_hash).cast("decimal(19, 0)") - _SIGN_BIT).cast("decimal(20, 0)")
 
 
-def unsigned_remainder(ordered_hash: str, modulus: int) -> Column:
+def unsigned_remainder(ordered_hash: ColumnOrName, modulus: int) -> Column:
     """:func:`unsigned` modulo a small number, without decimal arithmetic."""
-    shifted = f"pmod({ordered_hash}, {modulus}) + {2**63 % modulus}"
-    return F.expr(f"cast(({shifted}) % {modulus} AS INT)")
+    return ((F.pmod(ordered_hash, F.lit(modulus)) + 2**63 % modulus) % modulus).cast("int")
 
 
-def seeded_hash(key: str, seed: int, purpose: str) -> Column:
+def seeded_hash(key: ColumnOrName, seed: int, purpose: str) -> Column:
     """A repeatable random order of ids. Each ``purpose`` draws independently of the others."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.expr(key))
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plaintscope.functions.columns import ColumnOrName, as_column
+
 _PLAIN_ID = r"\A[0-9]{1,18}\z"
 # Captures the digits before the point, those after it, and the exponent.
 _NUMBER = r"\A *[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *\z"
@@ -17,36 +19,32 @@ _ISO_DATE = rf"\A *{_YEAR}-\d\d-\d\d(?:[ T]{_CLOCK}{_ZONE})? *\z"
 _US_DATE = rf"\A *(\d\d)/(\d\d)/({_YEAR}) *\z"
 
 
-def parse_id(text: str) -> Column:
+def parse_id(text: ColumnOrName) -> Column:
     """A decimal number that is whole and fits 64 bits: ``202``, ``202.0`` and ``2.02E+2`` agree.
 
     Wholeness is judged on the digits, because a cast would round a long fraction away.
     """
-    whole, fraction, power = (f"regexp_extract({text}, r'{_NUMBER}', {part})" for part in (1, 2, 3))
-    last_nonzero_digit = f"length(trim(TRAILING '0' FROM {whole} || {fraction}))"
-    exponent = f"coalesce(try_cast({power} AS DOUBLE), 0D)"
-    return F.expr(
-        f"""CASE
-            WHEN {text} RLIKE r'{_PLAIN_ID}' THEN try_cast({text} AS BIGINT)
-            WHEN NOT {text} RLIKE r'{_NUMBER}' THEN NULL
-            WHEN {last_nonzero_digit} = 0 THEN 0L
-            WHEN {exponent} > length({text}) + {_LONG_DIGITS} THEN NULL
-            WHEN {last_nonzero_digit} <= length({whole}) + {exponent}
-                THEN try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT)
-        END"""
+    text = as_column(text)
+    whole, fraction, power = (F.regexp_extract(text, _NUMBER, part) for part in (1, 2, 3))
+    last_nonzero_digit = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    exponent = F.zeroifnull(power.try_cast("double"))
+    as_number = text.try_cast("decimal(38, 0)").try_cast("bigint")
+    return (
+        F.when(text.rlike(_PLAIN_ID), text.try_cast("bigint"))
+        .when(~text.rlike(_NUMBER), None)
+        .when(last_nonzero_digit == 0, 0)
+        .when(exponent > F.length(text) + _LONG_DIGITS, None)
+        .when(last_nonzero_digit <= F.length(whole) + exponent, as_number)
     )
 
 
-def parse_date(text: str, other_formats: Sequence[str] = ()) -> Column:
+def parse_date(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Column:
     """A real calendar day written ``yyyy-MM-dd`` (a time may follow) or ``MM/dd/yyyy``.
 
     ``other_formats`` are Spark datetime patterns, tried in order when neither applies.
     """
-    day = F.expr(
-        f"""try_cast(CASE
-            WHEN {text} RLIKE r'{_ISO_DATE}' THEN {text}
-            WHEN {text} RLIKE r'{_US_DATE}' THEN regexp_replace({text}, r'{_US_DATE}', '$3-$1-$2')
-        END AS DATE)"""
-    )
-    fallbacks = (F.try_to_date(F.expr(f"trim({text})"), pattern) for pattern in other_formats)
-    return F.coalesce(day, *fallbacks)
+    text = as_column(text)
+    reordered = F.regexp_replace(text, _US_DATE, "$3-$1-$2")
+    iso_text = F.when(text.rlike(_ISO_DATE), text).when(text.rlike(_US_DATE), reordered)
+    fallbacks = (F.try_to_date(F.trim(text), pattern) for pattern in other_formats)
+    return F.coalesce(iso_text.try_cast("date"), *fallbacks)

@@ -7,14 +7,16 @@ Dividing in floating point first can land on the wrong side of a tie: 201 of 20,
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plaintscope.functions.columns import ColumnOrName, as_column
 
-def wide(number: str) -> str:
-    """SQL for a whole number with room for 38 digits, so products of counts cannot overflow."""
-    return f"cast({number} AS DECIMAL(38, 0))"
+
+def wide(number: ColumnOrName) -> Column:
+    """A whole number with room for 38 digits, so that products of counts cannot overflow."""
+    return as_column(number).cast("decimal(38, 0)")
 
 
 def rounded_ratio(
-    numerator: str, denominator: str, places: int, *, half_even: bool = False
+    numerator: ColumnOrName, denominator: ColumnOrName, places: int, *, half_even: bool = False
 ) -> Column:
     """``numerator / denominator`` at ``places`` decimals; null if the denominator is 0.
 
@@ -22,14 +24,18 @@ def rounded_ratio(
     so never negative.
     """
     scale = 10**places
-    divisor = f"nullif({wide(denominator)}, 0)"
-    plus_half = f"({2 * scale} * abs({wide(numerator)}) + {divisor})"
-    units = f"({plus_half} DIV (2 * {divisor}))"
+    divisor = F.nullifzero(wide(denominator))
+    # a / b with ties going up is the whole part of (2a + b) / 2b.
+    plus_half = 2 * scale * F.abs(wide(numerator)) + divisor
+    units = F.call_function("div", plus_half, 2 * divisor)
     if half_even:
-        units = f"({units} - if({plus_half} % (4 * {divisor}) = 2 * {divisor}, 1, 0))"
-    return F.expr(f"if(({numerator}) < 0, -1, 1) * {units} / {scale}D")
+        is_tie_gone_odd = plus_half % (4 * divisor) == 2 * divisor
+        units -= is_tie_gone_odd.cast("int")
+    return F.signum(numerator).cast("int") * units / scale
 
 
-def percent(part: str, whole: str, places: int = 2, *, half_even: bool = False) -> Column:
+def percent(
+    part: ColumnOrName, whole: ColumnOrName, places: int = 2, *, half_even: bool = False
+) -> Column:
     """``part`` as a percentage of ``whole``, rounded like :func:`rounded_ratio`."""
-    return rounded_ratio(f"100 * {wide(part)}", whole, places, half_even=half_even)
+    return rounded_ratio(100 * wide(part), whole, places, half_even=half_even)

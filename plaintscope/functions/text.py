@@ -1,10 +1,13 @@
 """White space, words and missing-value markers."""
 
+from functools import cache
 from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plaintscope.functions.columns import ColumnOrName, as_column
+
 # Unicode White_Space and the four ASCII separators U+001C to U+001F.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # Visible ASCII is named first only because that test is the quickest.
@@ -32,46 +35,45 @@ MISSING_MARKERS = (
     "1.#QNAN",
     "-1.#QNAN",
 )
-_MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 _LONGEST_MARKER = max(map(len, MISSING_MARKERS))
 
 
-def identifier(name: str) -> str:
-    """A column name quoted for use in an expression, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
+@cache
+def _marker_literals() -> list[Column]:
+    return [F.lit(marker) for marker in MISSING_MARKERS]
 
 
-def null_if_missing(text: str) -> Column:
+def null_if_missing(text: ColumnOrName) -> Column:
     """Null for empty text and the missing markers, which are matched exactly and untrimmed."""
-    is_marker = f"octet_length({text}) <= {_LONGEST_MARKER} AND {text} IN ({_MARKER_LIST})"
-    return F.expr(f"if({is_marker}, NULL, {text})")
+    text = as_column(text)
+    return F.when((F.octet_length(text) > _LONGEST_MARKER) | ~text.isin(_marker_literals()), text)
 
 
-def strip(text: str) -> Column:
+def strip(text: ColumnOrName) -> Column:
     """The text without outer white space. Spark's ``trim`` would remove plain spaces only.
 
     ``btrim`` decodes all of its input, so it is skipped where both ends are visible ASCII.
     """
-    starts_bare = f"{text} >= '!' AND {text} < '~'"
-    ends_bare = f"substr(binary({text}), -1) BETWEEN binary('!') AND binary('~')"
-    return F.expr(f"if({starts_bare} AND {ends_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))")
+    text = as_column(text)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def words(text: str) -> Column:
+def words(text: ColumnOrName) -> Column:
     """The maximal runs of characters that are not white space, in order."""
-    return F.expr(f"regexp_extract_all({text}, r'{WORD}', 0)")
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def word_count(text: str) -> Column:
+def word_count(text: ColumnOrName) -> Column:
     """The number of words; 0 for null."""
-    return F.expr(f"coalesce(regexp_count({text}, r'{WORD}'), 0)")
+    return F.zeroifnull(F.regexp_count(text, F.lit(WORD)))
 
 
-def spells(text: str, word: str) -> Column:
+def spells(text: ColumnOrName, word: str) -> Column:
     """Whether the text is a short ASCII ``word`` in any case; false for null.
 
     Listing the spellings avoids making a lower-cased copy of every value.
     """
     spellings = map("".join, product(*zip(word.lower(), word.upper())))
-    listed = ", ".join(f"'{spelling}'" for spelling in spellings)
-    return F.expr(f"coalesce({text} IN ({listed}), false)")
+    return F.coalesce(as_column(text).isin(*spellings), F.lit(False))

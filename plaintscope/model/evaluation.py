@@ -29,7 +29,6 @@ _FRACTIONS = {
     "recall": ("tp", "tp + fn"),
     "f1": ("2 * tp", "2 * tp + fp + fn"),
 }
-_AUC_FRACTION = ("pair_points", f"2 * {wide('positives')} * negatives")
 
 # What the positives and negatives that share one probability add to a ranking summary.
 _SCORE_TOTALS = {
@@ -39,7 +38,7 @@ _SCORE_TOTALS = {
     "fp": "negatives * prediction",
     "fn": "positives * (1 - prediction)",
     "tn": "negatives * (1 - prediction)",
-    "pair_points": f"{wide('negatives')} * positives",
+    "pair_points": "cast(negatives AS DECIMAL(38, 0)) * positives",
     "probabilities": "(positives + negatives) * probability",
     "losses": (
         f"-positives * ln(greatest(probability, {_SMALLEST_CHANCE}))"
@@ -83,7 +82,7 @@ def confusion_counts(scored: DataFrame, by: Sequence[str] = (), weight: str = "1
 def _with_rates(counts: DataFrame) -> DataFrame:
     return counts.withColumns(
         {
-            name: F.zeroifnull(rounded_ratio(*fraction, _PLACES, half_even=True))
+            name: F.zeroifnull(rounded_ratio(*map(F.expr, fraction), _PLACES, half_even=True))
             for name, fraction in _FRACTIONS.items()
         }
     )
@@ -98,34 +97,34 @@ def classification_report(
     scored: DataFrame, by: Sequence[str] = (), weight: str = "1"
 ) -> DataFrame:
     """Five unrounded rows: class 0, class 1, accuracy, and the plain and weighted class means."""
-
-    def ratio(part: str, whole: str) -> str:
-        return f"coalesce(try_divide({part}, {whole}), 0D)"
-
-    def measures(hits: str, false_alarms: str, misses: str) -> list[str]:
-        return [
-            ratio(hits, f"{hits} + {false_alarms}"),
-            ratio(hits, f"{hits} + {misses}"),
-            ratio(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
-        ]
-
-    total = "double(tp + fp + fn + tn)"
-    negative, positive = measures("tn", "fn", "fp"), measures("tp", "fp", "fn")
+    tp, fp, fn, tn = (F.col(cell).cast("double") for cell in ("tp", "fp", "fn", "tn"))
+    negatives, positives, total = tn + fp, tp + fn, tp + fp + fn + tn
+    negative, positive = _class_measures(tn, fn, fp), _class_measures(tp, fp, fn)
     pairs = list(zip(negative, positive))
     rows = {
-        "0": [*negative, "double(tn + fp)"],
-        "1": [*positive, "double(tp + fn)"],
-        "accuracy": [ratio("tp + tn", total)] * 4,
-        "macro avg": [*(f"({a} + {b}) / 2" for a, b in pairs), total],
-        "weighted avg": [
-            *(ratio(f"{a} * (tn + fp) + {b} * (tp + fn)", total) for a, b in pairs),
-            total,
-        ],
+        "0": [*negative, negatives],
+        "1": [*positive, positives],
+        "accuracy": [_ratio(tp + tn, total)] * 4,
+        "macro avg": [*((a + b) / 2 for a, b in pairs), total],
+        "weighted avg": [*(_ratio(a * negatives + b * positives, total) for a, b in pairs), total],
     }
-    stacked = ", ".join(f"'{label}', {', '.join(values)}" for label, values in rows.items())
-    return confusion_counts(scored, by, weight).selectExpr(
-        *by, f"stack({len(rows)}, {stacked}) AS (label, precision, recall, f1_score, support)"
-    )
+    cells = [cell for label, values in rows.items() for cell in (F.lit(label), *values)]
+    columns = ("label", "precision", "recall", "f1_score", "support")
+    report = F.stack(F.lit(len(rows)), *cells).alias(*columns)
+    return confusion_counts(scored, by, weight).select(*by, report)
+
+
+def _ratio(part: Column, whole: Column) -> Column:
+    return F.zeroifnull(F.try_divide(part, whole))
+
+
+def _class_measures(hits: Column, false_alarms: Column, misses: Column) -> list[Column]:
+    """One class's precision, recall and F1."""
+    return [
+        _ratio(hits, hits + false_alarms),
+        _ratio(hits, hits + misses),
+        _ratio(2 * hits, 2 * hits + false_alarms + misses),
+    ]
 
 
 def _outcomes_per_score(scored: DataFrame, by: Sequence[str], weight: str) -> DataFrame:
@@ -157,7 +156,7 @@ def _add_up_ranked(parts: DataFrame, by: Sequence[str], order: Column | str) ->
     earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         parts.withColumn("above", F.zeroifnull(F.sum("positives").over(earlier)))
-        .withColumn("pair_points", F.expr(f"pair_points + 2 * {wide('negatives')} * above"))
+        .withColumn("pair_points", F.col("pair_points") + 2 * wide("negatives") * F.col("above"))
         .groupBy(*by)
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in _SCORE_TOTALS))
     )
@@ -176,17 +175,25 @@ def ranking_summary(scored: DataFrame, by: Sequence[str] = (), weight: str = "1"
         {name: F.expr(term) for name, term in _SCORE_TOTALS.items()}
     )
     slices = _add_up_ranked(totals, [*by, SLICE], falling)
-    points, most_points = _AUC_FRACTION
-    return _add_up_ranked(slices, by, SLICE).selectExpr(
-        "* EXCEPT (probabilities, losses)",
-        "probabilities / (positives + negatives) AS mean_probability",
-        "losses / (positives + negatives) AS log_loss",
-        f"try_divide(double({points}), double({most_points})) AS roc_auc",
+    points, most_points = (part.cast("double") for part in _auc_fraction())
+    return (
+        _add_up_ranked(slices, by, SLICE)
+        .withColumn("roc_auc", F.try_divide(points, most_points))
+        .selectExpr(
+            "* EXCEPT (probabilities, losses)",
+            "probabilities / (positives + negatives) AS mean_probability",
+            "losses / (positives + negatives) AS log_loss",
+        )
     )
 
 
+def _auc_fraction() -> tuple[Column, Column]:
+    """The pair points earned, and those that a perfect ranking would earn."""
+    return F.col("pair_points"), 2 * wide("positives") * F.col("negatives")
+
+
 def _with_rounded_auc(summary: DataFrame) -> DataFrame:
-    return summary.withColumn("roc_auc", rounded_ratio(*_AUC_FRACTION, _PLACES, half_even=True))
+    return summary.withColumn("roc_auc", rounded_ratio(*_auc_fraction(), _PLACES, half_even=True))
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:

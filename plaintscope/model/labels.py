@@ -83,7 +83,12 @@ def class_sizes(labelled: DataFrame, weight: str = "1") -> tuple[int, int]:
 
 def class_weight(sizes: Sequence[int]) -> Column:
     """The row weight that gives each class half of the total weight."""
-    return F.expr(f"{sum(sizes)}D / if({LABEL} = 1, {2 * sizes[1]}D, {2 * sizes[0]}D)")
+    return sum(sizes) / 2 / F.when(F.col(LABEL) == 1, sizes[1]).otherwise(sizes[0])
+
+
+def positive_rate(sizes: Sequence[int]) -> Column:
+    """The share of rows with relief, at four decimals."""
+    return rounded_ratio(F.lit(sizes[1]), F.lit(sum(sizes)), 4, half_even=True)
 
 
 def balanced_weights(labelled: DataFrame) -> DataFrame:
@@ -101,6 +106,6 @@ def class_balance(labelled: DataFrame) -> DataFrame:
         {
             "share": F.col("row_count") / sum(sizes),
             "weight": class_weight(sizes),
-            "positive_rate": rounded_ratio(str(sizes[1]), str(sum(sizes)), 4, half_even=True),
+            "positive_rate": positive_rate(sizes),
         }
     )

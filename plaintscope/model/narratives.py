@@ -38,10 +38,10 @@ class Router:
         Words that were not seen in training are passed over. ``keep`` columns are carried along.
         """
         columns = ["complaint_id", *keep]
-        used = complaints.select(*columns, F.explode_outer(words("lower(narrative)")).alias("word"))
+        used = complaints.withColumn("word", F.explode_outer(words(F.lower("narrative"))))
         found = lookup_join(used, self.vocabulary, "word", spread_by=["complaint_id"])
         scores = (
-            F.expr(f"{prior!r}D + coalesce(sum(log_chances[{index}]), 0) / {_UNITS}")
+            prior + F.zeroifnull(F.sum(F.get("log_chances", index))) / _UNITS
             for index, prior in enumerate(self.log_priors)
         )
         scored = found.groupBy(*columns).agg(F.array(*scores).alias("scores"))
@@ -78,15 +78,16 @@ def fit_router(training: DataFrame) -> Router | None:
 
     uses = (F.sum(F.when(F.col("product") == each.product, F.col("uses"))) for each in classes)
     counts = materialize(
-        pieces.withColumn("word", F.explode(words("lower(piece)")))
+        pieces.withColumn("word", F.explode(words(F.lower("piece"))))
         .groupBy("word")
         .agg(F.array(*map(F.zeroifnull, uses)).alias("uses"))
     )
     known_words = counts.count()
-    log_chances = (
-        F.expr(f"bigint(rint({_UNITS} * ln((uses[{index}] + 1) / {each.words + known_words}D)))")
+    chances = (
+        (F.get("uses", index) + 1) / (each.words + known_words)
         for index, each in enumerate(classes)
     )
+    log_chances = (F.rint(_UNITS * F.ln(chance)).cast("bigint") for chance in chances)
     return Router(
         [each.product for each in classes],
         [log(each.narratives) for each in classes],

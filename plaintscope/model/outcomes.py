@@ -80,12 +80,13 @@ def outcome_maturity(complaints: DataFrame) -> DataFrame:
         F.count_if(outcome() == 1).alias("relief"),
         F.count_if(F.col("company_response") == OPEN_RESPONSE).alias("still_open"),
     )
+    cases = F.col("closed") + F.col("still_open")
     return counts.select(
         year_month("month").alias("year_month"),
         "product",
         "closed",
         "still_open",
         percent("relief", "closed").alias("relief_pct"),
-        percent("relief", "closed + still_open").alias("lowest_relief_pct"),
-        percent("relief + still_open", "closed + still_open").alias("highest_relief_pct"),
+        percent("relief", cases).alias("lowest_relief_pct"),
+        percent(F.col("relief") + F.col("still_open"), cases).alias("highest_relief_pct"),
     )

@@ -66,8 +66,8 @@ class ReliefModel:
         return self._with_probability(found, coefficients).drop(*coefficients)
 
     def _with_probability(self, rows: DataFrame, coefficients: Sequence[str]) -> DataFrame:
-        terms = [f"{self.intercept!r}D", *(f"coalesce({name}, 0D)" for name in coefficients)]
-        probability = F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+        log_odds = sum(map(F.zeroifnull, coefficients), F.lit(self.intercept))
+        probability = 1 / (1 + F.exp(-log_odds))
         return rows.withColumn("probability", probability).withColumn("prediction", prediction())
 
     def explain(self, rows: DataFrame, reasons: int = 3) -> DataFrame:
@@ -235,12 +235,12 @@ def forecast_relief_workload(complaints: DataFrame, model: ReliefModel) -> DataF
     The model was trained as if both outcomes were equally common, so its odds are scaled back.
     """
     negatives, positives = model.class_sizes
-    relief, explanation = f"probability * {positives}D", f"(1 - probability) * {negatives}D"
+    relief, explanation = F.col("probability") * positives, (1 - F.col("probability")) * negatives
     return (
         model.score(open_complaints(complaints))
         .groupBy("company", "product")
         .agg(
             F.count("*").alias("open_complaints"),
-            F.expr(f"sum({relief} / ({relief} + {explanation})) AS expected_relief"),
+            F.sum(relief / (relief + explanation)).alias("expected_relief"),
         )
     )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from plaintscope.functions.text import identifier
+from plaintscope.functions.columns import identifier
 
 
 def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plaintscope.functions.columns import identifier
 from plaintscope.functions.dates import Day, as_day, year_month
 from plaintscope.functions.parsing import parse_date, parse_id
-from plaintscope.functions.text import identifier, null_if_missing, spells, strip, word_count
+from plaintscope.functions.text import null_if_missing, spells, strip, word_count
 from plaintscope.operators.barrier import computed_once
 from plaintscope.operators.keyed import first_per_key
 from plaintscope.schema import (

@@ -42,6 +42,7 @@ def filter_options(complaints: DataFrame) -> DataFrame:
         F.min("date_received").cast("string").alias("min_date"),
         F.max("date_received").cast("string").alias("max_date"),
     )
+    # Each product and state is a group of its own, while each date field is reduced to one value.
     options = (
         pairs.unpivot([], pairs.columns, "field", "value")
         .where("value IS NOT NULL")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
-from plaintscope.functions.text import identifier
+from plaintscope.functions.columns import identifier
 from plaintscope.runtime.scratch import materialize
 
 BROADCAST_SETTING = "spark.plaintscope.maxBroadcastBytes"

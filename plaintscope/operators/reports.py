@@ -4,7 +4,7 @@ Each is one pruned scan and a partial aggregation, so a company or product with
 rows costs no more than any other. Ties in every ordering fall back to the group's own values.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaintscope.functions.dates import year_month
@@ -51,28 +51,26 @@ def overview(complaints: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_share(complaints: DataFrame, part: str, name: str, weight: str) -> DataFrame:
+def _monthly_share(complaints: DataFrame, share: Column, weight: str = "1") -> DataFrame:
     counts = (
         with_derived(complaints, "is_timely")
         .groupBy(F.trunc("date_received", "month").alias("month"), "product")
         .agg(F.expr(f"sum({weight}) AS complaints"), F.expr(f"sum({weight} * is_timely) AS timely"))
     )
     return counts.select(
-        year_month("month").alias("year_month"),
-        "product",
-        "complaints",
-        percent(part, "complaints").alias(name),
+        year_month("month").alias("year_month"), "product", "complaints", share
     ).orderBy("year_month", F.desc("complaints"), "product")
 
 
 def monthly_product_trends(complaints: DataFrame, weight: str = "1") -> DataFrame:
     """Volume and untimely share per month and product. A row stands for ``weight`` complaints."""
-    return _monthly_share(complaints, "complaints - timely", "untimely_pct", weight)
+    untimely = F.col("complaints") - F.col("timely")
+    return _monthly_share(complaints, percent(untimely, "complaints").alias("untimely_pct"), weight)
 
 
 def monthly_product_timeliness(complaints: DataFrame) -> DataFrame:
     """Volume and timely share per month and product."""
-    return _monthly_share(complaints, "timely", "timely_response_pct", "1")
+    return _monthly_share(complaints, percent("timely", "complaints").alias("timely_response_pct"))
 
 
 def company_response_scorecard(

@@ -7,6 +7,7 @@ it is no estimate of harm.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,23 +76,29 @@ def _active_groups(
     return counts.where(F.col("recent_90d") >= min_recent)
 
 
+def _growth(floor: int = GROWTH_FLOOR) -> tuple[Column, Column]:
+    """A group's increase, and the base that it is measured against."""
+    return F.col("recent_90d") - F.col("prior_90d"), F.greatest("prior_90d", F.lit(floor))
+
+
 def _growth_pct(floor: int = GROWTH_FLOOR) -> Column:
-    return percent("recent_90d - prior_90d", f"greatest(prior_90d, {floor})", 1)
+    return percent(*_growth(floor), places=1)
 
 
+@cache
 def _risk_score() -> Column:
     """The three signals added as exact fractions, since the rounded score decides the ranking."""
-    full_growth = f"{FULL_GROWTH_FACTOR} * greatest(prior_90d, {GROWTH_FLOOR})"
+    recent, (increase, base) = F.col("recent_90d"), _growth()
+    # Each signal's points, what the group has reached, and what earns all of the points.
     signals = (
-        (VOLUME_POINTS, "recent_90d", "busiest"),
-        (GROWTH_POINTS, "greatest(recent_90d - prior_90d, 0)", full_growth),
-        (UNTIMELY_POINTS, f"{FULL_UNTIMELY_ONE_IN} * untimely", "recent_90d"),
+        (VOLUME_POINTS, recent, F.col("busiest")),
+        (GROWTH_POINTS, F.greatest(increase, F.lit(0)), FULL_GROWTH_FACTOR * base),
+        (UNTIMELY_POINTS, FULL_UNTIMELY_ONE_IN * F.col("untimely"), recent),
     )
-    numerator, denominator = wide("0"), wide("1")
+    numerator, denominator = wide(F.lit(0)), wide(F.lit(1))
     for points, reached, full in signals:
-        earned = f"({points} * least({reached}, {full}))"
-        numerator = f"({numerator} * ({full}) + {denominator} * {earned})"
-        denominator = f"({denominator} * ({full}))"
+        numerator = numerator * full + denominator * points * F.least(reached, full)
+        denominator *= full
     return rounded_ratio(numerator, denominator, 1)
 
 

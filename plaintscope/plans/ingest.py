@@ -108,6 +108,23 @@ def build_dataset(
     return table
 
 
+def unzip_to_feed(
+    spark: SparkSession, source: Location, target: Location, rejected: Location
+) -> DataFrame:
+    """Write the records of zipped exports as a feed table, which the audits and appends read.
+
+    Archives without a readable CSV are listed at ``rejected``. Missing fields are already null.
+    """
+    with temporary_folder(spark, "ingest") as scratch:
+        unpacked = unpack_archives(read_archives(spark, source), join(scratch, "unpacked"))
+        feed, _ = run_together(
+            spark,
+            lambda: files.write_parquet(unpacked.feed(), target),
+            lambda: report_rejected(unpacked, rejected),
+        )
+    return feed
+
+
 def build_full_table(
     spark: SparkSession,
     source: Location,

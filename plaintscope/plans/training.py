@@ -1,12 +1,18 @@
 """Jobs that train, tune and apply the relief model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaintscope.functions.rounding import rounded_ratio
 from plaintscope.model import evaluation, validation
 from plaintscope.model.encoding import MIN_FREQUENCY
-from plaintscope.model.labels import LABEL, class_sizes, count_patterns, label_outcomes, outcome
+from plaintscope.model.labels import (
+    LABEL,
+    class_sizes,
+    count_patterns,
+    label_outcomes,
+    outcome,
+    positive_rate,
+)
 from plaintscope.model.relief import ReliefModel, fit_patterns, fit_relief_model
 from plaintscope.operators.sampling import SEED, cap_rows, stratified_split
 from plaintscope.runtime import filesystem
@@ -40,6 +46,25 @@ def read_complaints(spark: SparkSession, source: Location) -> DataFrame:
     return (files.read_clean_csv if _is_csv(spark, source) else read_table)(spark, source)
 
 
+def _holdout_summary(
+    scored: DataFrame, sizes: tuple[int, int], training_rows: int, seed: int
+) -> DataFrame:
+    """One row that describes a training run. ``sizes`` are the classes before the split."""
+
+    def whole(number: int, name: str) -> Column:
+        return F.lit(number).cast("bigint").alias(name)
+
+    return evaluation.headline_metrics(scored, weight="row_count").select(
+        *(F.lit(text).alias(name) for name, text in DESCRIPTION.items()),
+        whole(training_rows, "training_rows"),
+        whole(sum(sizes) - training_rows, "test_rows"),
+        whole(len(sizes), "classes"),
+        positive_rate(sizes).alias("positive_rate"),
+        *evaluation.METRICS,
+        whole(seed, "random_state"),
+    )
+
+
 def train_and_evaluate(
     spark: SparkSession,
     source: Location,
@@ -75,28 +100,15 @@ def train_and_evaluate(
     fitted.save(model_path)
     model = ReliefModel.load(spark, model_path)
     scored = model.score(patterns.where("split = 'test'"))
-
-    def write_metrics() -> DataFrame:
-        labelled_rows, training_rows = sum(sizes), sum(model.class_sizes)
-        relief_rate = rounded_ratio(str(sizes[1]), str(labelled_rows), 4, half_even=True)
-        summary = evaluation.headline_metrics(scored, weight="row_count").select(
-            *(F.lit(text).alias(name) for name, text in DESCRIPTION.items()),
-            F.expr(f"{training_rows}L AS training_rows"),
-            F.expr(f"{labelled_rows - training_rows}L AS test_rows"),
-            F.expr(f"{len(sizes)}L AS classes"),
-            relief_rate.alias("positive_rate"),
-            *evaluation.METRICS,
-            F.expr(f"{seed}L AS random_state"),
-        )
-        return files.write_summary_json(summary, join(out, METRICS))
-
+    summary = _holdout_summary(scored, sizes, sum(model.class_sizes), seed)
     report = evaluation.classification_report(scored, weight="row_count")
-    return run_together(
+    metrics, *_ = run_together(
         spark,
-        write_metrics,
+        lambda: files.write_summary_json(summary, join(out, METRICS)),
         lambda: files.write_report_csv(report, join(out, CLASSIFICATION_REPORT)),
         lambda: files.write_report_csv(model.top_features(), join(out, TOP_FEATURES)),
-    )[0]
+    )
+    return metrics
 
 
 def train_model(spark: SparkSession, source: Location, model_path: Location) -> ReliefModel:

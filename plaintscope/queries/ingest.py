@@ -33,6 +33,13 @@ def conform_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.conform_headers(load(spark, data_dir, "complaint_archives"))
 
 
+def unzip_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the archives' records as one raw feed in source order, ready for the feed audits."""
+    out = new_location(spark, "feed")
+    source = locate(data_dir, "complaint_archives")
+    return ingest.unzip_to_feed(spark, source, join(out, "feed"), join(out, "rejected"))
+
+
 def parse_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed id and dates of every feed row, and whether it has all required fields."""
     return cleaning.parse_fields(load(spark, data_dir, "complaint_feed")).select(

@@ -16,8 +16,9 @@ from plaintscope.operators.lookup import lookup_join
 from plaintscope.operators.ordered import running_totals
 from plaintscope.runtime import filesystem
 from plaintscope.runtime.filesystem import Location
+from plaintscope.runtime.scratch import materialize
 from plaintscope.runtime.session import ship_library_with_tasks, spread
-from plaintscope.schema import ARCHIVE_SCHEMA, FIELDS
+from plaintscope.schema import ARCHIVE_SCHEMA, FEED_SCHEMA, FIELDS
 from plaintscope.sources import zip_tasks
 
 SOURCE_ORDER = ("archive_id", "record_no")
@@ -139,6 +140,18 @@ class UnpackedArchives:
         schema = pa.schema(map(zip_tasks.RECORDS.field, (*SOURCE_ORDER, *fields)))
         return on_executors(blocks, partial(zip_tasks.split_fields, schema=schema), schema)
 
+    def feed(self) -> DataFrame:
+        """The records as a raw feed, numbered from 1 across all archives, without ``extras``."""
+        sizes = self._rows.where(_IS_READABLE).select("archive_id", "file_name", "record_count")
+        starts = running_totals(sizes, [], "archive_id", ["record_count"]).selectExpr(
+            "archive_id", "file_name", "record_count_so_far - record_count AS records_before"
+        )
+        placed = lookup_join(
+            self.records(FIELDS), materialize(starts), "archive_id", spread_by=["record_no"]
+        )
+        rows = placed.selectExpr("records_before + record_no", "file_name", *FIELDS)
+        return rows.toDF(*FEED_SCHEMA.names)
+
 
 def unpack_archives(archives: DataFrame, path: Location) -> UnpackedArchives:
     """Inflate the first CSV member of each archive into the new folder ``path``."""

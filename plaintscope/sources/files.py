@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, MapType, StringType, StructType
 
-from plaintscope.functions.text import identifier
+from plaintscope.functions.columns import identifier
 from plaintscope.operators.cleaning import clear_markers, in_table_order, with_derived
 from plaintscope.runtime.filesystem import Location, count_names, exists, is_file, require
 from plaintscope.schema import TABLE_SCHEMA, struct_of

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from plaintscope.plans.landing import land_archives
 from plaintscope.queries import ingest as queries
-from plaintscope.schema import FIELDS, stored_name
+from plaintscope.schema import FEED_SCHEMA, FIELDS, stored_name
 from plaintscope.sources.archives import RejectedArchiveError, read_archives, unpack_archives
 from plaintscope.sources.csv_blocks import block_columns, parse_block, record_blocks
 from tests.builders import HEADER, archive, frame, moment, read_input, write_input, zipped
@@ -68,6 +68,18 @@ def test_records_and_headers_match_the_standard_library(spark, request, data):
     assert_same_rows(queries.conform_headers(spark, data_dir), headers)
 
 
+@pytest.mark.parametrize("data", ["odd_data", "empty_data"])
+def test_the_feed_numbers_all_records_in_source_order(spark, request, as_if_large, data):
+    data_dir = request.getfixturevalue(data)
+    archives = read_input(data_dir, "complaint_archives")
+    names = {fetched["archive_id"]: fetched["file_name"] for fetched in archives}
+    records = enumerate(plain_records(archives), start=1)
+
+    feed = queries.unzip_to_feed(spark, data_dir)
+    assert feed.schema == FEED_SCHEMA
+    assert_same_rows(feed, [(row, names[record[0]], *record[2:-1]) for row, record in records])
+
+
 def test_malformed_quoting_is_read_as_the_standard_library_reads_it(spark, tmp_path):
     rng = random.Random(3)
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "a", "NA", "\\", " ", "$1", "\U0001f4b3"]

@@ -13,6 +13,7 @@ from tests.comparing import assert_same_rows, stated
 # Each command, and the number of paths that it takes.
 PATH_COUNTS = {
     "compact": 1,
+    "unzip": 3,
     **dict.fromkeys(["run", "land", "build", "append", "clone", "save-trends"], 2),
     **dict.fromkeys(["analyze", "sql", "tune"], 2),
     **dict.fromkeys(["build-full", "upsert", "refresh-trends", "dashboard", "train", "score"], 3),
