@@ -8,7 +8,7 @@ in a single scan.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaintscope.functions.dates import Day, year_month
@@ -16,6 +16,7 @@ from plaintscope.functions.rounding import percent
 from plaintscope.operators.cleaning import received_since, received_until, with_derived
 from plaintscope.operators.keyed import top_per_group
 from plaintscope.operators.lookup import lookup_join
+from plaintscope.operators.ordered import running_totals
 from plaintscope.runtime.scratch import materialize
 
 PER_VIEW = ("view_id",)
@@ -48,9 +49,10 @@ def filter_options(complaints: DataFrame) -> DataFrame:
         .where("value IS NOT NULL")
         .groupBy("field", F.expr("if(field IN ('product', 'state'), value, NULL)"))
         .agg(F.expr("if(field = 'max_date', max(value), min(value)) AS value"))
+        .selectExpr("field", "value", "1 AS choices")
     )
-    position = F.row_number().over(Window.partitionBy("field").orderBy("value"))
-    return options.select("field", "value", position.alias("position"))
+    counted = running_totals(options, ["field"], "value", ["choices"])
+    return counted.selectExpr("field", "value", "int(choices_so_far) AS position")
 
 
 def filter_view(

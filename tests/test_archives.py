@@ -5,6 +5,7 @@ import io
 import random
 import zipfile
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from plaintscope.plans.landing import land_archives
 from plaintscope.queries import ingest as queries
 from plaintscope.schema import FEED_SCHEMA, FIELDS, stored_name
+from plaintscope.sources import zip_tasks
 from plaintscope.sources.archives import RejectedArchiveError, read_archives, unpack_archives
 from plaintscope.sources.csv_blocks import block_columns, parse_block, record_blocks
 from tests.builders import HEADER, archive, frame, moment, read_input, write_input, zipped
@@ -140,6 +142,18 @@ def test_damaged_archives_give_no_records_and_are_reported(spark, tmp_path):
         unpacked.require_readable()
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
+def test_no_corrupted_byte_fails_a_task(method):
+    whole = zipped({"a.csv": f"{HEADER}\n1,2025-01-01,Card,Acme"}, method)
+    corrupted = [
+        {"archive_id": at, "file_name": "a.zip", "content": whole[:at] + byte + whole[at + 1 :]}
+        for at in range(len(whole))
+        for byte in (b"", b"\x00", b"\x01", b"\xff")
+    ]
+    verdicts = zip_tasks.verdicts([pa.RecordBatch.from_pylist(corrupted)])
+    assert sum(batch.num_rows for batch in verdicts) == len(corrupted)
+
+
 def test_zip_files_are_read_from_a_folder_in_name_order(spark, tmp_path):
     folder = tmp_path / "exports 2025"
     folder.mkdir()
