@@ -95,7 +95,8 @@ def approx_top_drivers(
             F.count("item").alias("complaints"),
         )
     )
-    merged = lanes.agg(
+    # Spark's combiner also fails on an empty partition, so the few lanes are brought into one.
+    merged = lanes.repartition(1).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
         F.sum("complaints").alias("total_complaints"),
     )

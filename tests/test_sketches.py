@@ -11,6 +11,8 @@ from tests.comparing import as_tuples, run_duckdb
 
 @pytest.fixture(params=["small_data", "odd_data", "empty_data"])
 def data_dir(request):
+    if request.param == "odd_data":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 
 
