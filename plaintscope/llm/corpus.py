@@ -13,6 +13,8 @@ from plaintscope.runtime.session import ship_library_with_tasks
 
 Batches = Iterator[pa.RecordBatch]
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def row_key(docs: DataFrame) -> Column:
     """Sixteen bytes, never null: the document's id and a hash of its text.
@@ -49,8 +51,17 @@ def select_by_key(docs: DataFrame, keys: DataFrame, how: str = "semi") -> DataFr
 
 
 def saved(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` computed once into the cluster's shared folder, safe from lost executors."""
-    return stash(rows, new_location(rows.sparkSession, label))
+    """``rows`` computed once into the cluster's shared folder, safe from lost executors.
+
+    Nothing can need the shuffles behind them again, so Spark is asked to release those at once.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return stash(rows, new_location(spark, label))
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable], schema: str) -> DataFrame:

@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaintscope.llm.decontamination import flag_leaks
+from plaintscope.llm.html_extraction import extract_main_text
+from plaintscope.llm.near_dedup import Similarity, near_duplicate_groups
+from plaintscope.llm.pieces import decode_pieces, encode_pieces
+from plaintscope.llm.quality import assess_quality
 from plaintscope.llm.substring_dedup import remove_repeated_words
 from plaintscope.llm.suffix_dedup import remove_repeated_bytes
 from plaintscope.llm.token_counts import count_tokens
+from plaintscope.llm.toxicity import fit_toxicity, score_toxicity
 from plaintscope.llm.vocabularies import tokenizer_file
 from plaintscope.sources.catalog import locate
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 512
+FOLDS = 5
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +53,52 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, its probability of being good, and whether it is kept."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    assessed = assess_quality(load(spark, data_dir, "documents"))
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by word pairs at a similarity of 0.8."""
+    groups = near_duplicate_groups(load(spark, data_dir, "documents"), Similarity(shingle_words=2))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, and which."""
+    flagged = flag_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "item_ids", "matched_terms", "reparameterised")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(load(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of one fold in five."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+    docs = load(spark, data_dir, "documents")
+    model = fit_toxicity(docs, load(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = tokenizer_file(PIECE_MODEL)
+    encoded = encode_pieces(load(spark, data_dir, "documents").select("doc_id", "text"), model)
+    return decode_pieces(encoded, model).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
