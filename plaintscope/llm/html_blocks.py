@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 # Groups of HTML element names.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,6 +33,8 @@ _MARKUP = re.compile(
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.I) for name in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as "has-sidebar" or "tag-social" say nothing about what their element is.
+_MODIFIER_CLASS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -55,9 +58,17 @@ class Block:
     element: Element
 
 
-def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """The page's blocks in order, and its elements with every parent before its children."""
-    reader, at = _Reader(), 0
+class Page(NamedTuple):
+    """A page's title, its blocks in order, and its elements, each parent before its children."""
+
+    title: str
+    blocks: list[Block]
+    elements: list[Element]
+
+
+def read_page(html: str, set_apart: set[str]) -> Page:
+    """Read a page. An inline element with one of the names ``set_apart`` makes its own block."""
+    reader, title, at = _Reader(set_apart), "", 0
     while match := _MARKUP.search(html, at):
         reader.text(html[at : match.start()])
         at = match.end()
@@ -66,19 +77,23 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
             continue
         if closing:
             reader.end(tag.lower())
-        elif raw_end := _RAW_END.get(tag.lower()):
-            at = at if attributes.endswith("/") else raw_end.search(html, at).end()
-        else:
+        elif tag.lower() not in _RAW_END:
             reader.start(tag.lower(), attributes)
+        elif not attributes.endswith("/"):
+            end = _RAW_END[tag.lower()].search(html, at)
+            if tag.lower() == "title" and not title:
+                title = " ".join(_decode(html[at : end.start()]).split())
+            at = end.end()
     reader.text(html[at:])
     reader.flush()
-    return reader.blocks, reader.elements
+    return Page(title, reader.blocks, reader.elements)
 
 
 class _Reader:
     """Keeps the open block-level elements. Inline ones matter only as links or when hidden."""
 
-    def __init__(self):
+    def __init__(self, set_apart: set[str]):
+        self._set_apart = set_apart
         self.blocks: list[Block] = []
         self.elements = [Element("")]
         self._current = self.elements[0]
@@ -93,14 +108,14 @@ class _Reader:
                 self._link_chars += len(text.strip())
 
     def flush(self) -> None:
-        if text := " ".join("".join(self._pending).replace("﻿", "").split()):
+        if text := " ".join("".join(self._pending).replace("\ufeff", "").split()):
             self.blocks.append(Block(text, min(self._link_chars / len(text), 1), self._current))
         self._pending, self._link_chars = [], 0
 
     def start(self, tag: str, raw_attributes: str) -> None:
         found = _ATTRIBUTE.findall(raw_attributes)
         attributes = {name.lower(): value.strip("\"'") for name, value in found}
-        hidden = tag in _INVISIBLE or _hides(attributes)
+        hidden, names = tag in _INVISIBLE or _hides(attributes), _names(attributes)
         if tag == "a":
             self._in_link = "href" in attributes
         if tag not in _INLINE and tag not in _INVISIBLE:
@@ -109,18 +124,19 @@ class _Reader:
                 self._current.tag == "p" or tag in _ENDED_BY.get(self._current.tag, ())
             ):
                 self._close()
-        elif not (hidden or self._current.hidden):
+        elif names & self._set_apart and not self._open["pre"]:
+            self.flush()
+        elif not (hidden or self._open[tag]):
             return
         if tag not in _VOID and not (hidden and raw_attributes.endswith("/")):
-            named = [attributes.get(name, "") for name in ("class", "id", "role", "itemprop")]
-            names = frozenset(map(str.lower, _NAME_WORD.findall(" ".join(named))))
-            parent = self._current
-            self._current = Element(tag, parent, named[0], names, hidden or parent.hidden)
+            parent, classes = self._current, attributes.get("class", "")
+            self._current = Element(tag, parent, classes, names, hidden or parent.hidden)
             self.elements.append(self._current)
             self._open[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag not in _INLINE and tag not in _INVISIBLE:
+        ends_own_block = self._open[tag] and not self._current.hidden
+        if ends_own_block or (tag not in _INLINE and tag not in _INVISIBLE):
             self.flush()
         if tag in ("a", "li", "nav", "td"):
             self._in_link = False
@@ -133,6 +149,13 @@ class _Reader:
         return closed.tag
 
 
+def _names(attributes: dict[str, str]) -> frozenset[str]:
+    if not attributes:
+        return frozenset()
+    named = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    return frozenset(map(str.lower, _NAME_WORD.findall(_MODIFIER_CLASS.sub("", named))))
+
+
 def _hides(attributes: dict[str, str]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes

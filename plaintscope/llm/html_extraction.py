@@ -8,7 +8,6 @@ the whole page: a line of links inside the article stays, and a fluent sentence
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from operator import mul
 from typing import NamedTuple
@@ -21,28 +20,11 @@ from pyspark.sql import functions as F
 
 from plaintscope.llm import arrays
 from plaintscope.llm.corpus import Batches, map_batches, saved
-from plaintscope.llm.html_blocks import Block, Element, read_blocks
+from plaintscope.llm.html_blocks import Block, Page, read_page
+from plaintscope.llm.html_layout import FURNITURE_NAMES, TEXT_TAGS, look, read_layout
 from plaintscope.llm.min_cut import cheapest_labels
 from plaintscope.runtime.session import ship_library_with_tasks, spread
 
-# Elements, and words of class names, ids and roles, that usually mark the parts around an article.
-_FURNITURE_TAGS = {"nav", "aside", "header", "footer", "form", "menu", "dialog"}
-_FURNITURE_NAMES = set(
-    """nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar
-    header masthead topbar banner footer foot contentinfo copyright legal disclaimer
-    sidebar side aside rail widget complementary related recommended trending popular teaser
-    ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo
-    cookie cookies consent gdpr notice alert popup modal overlay dialog paywall
-    newsletter subscribe signup login search share sharing social tags byline
-    comment comments reply replies respond disqus""".split()
-)
-_HEADER_NAMES = {"header", "masthead"}
-# The same for an article.
-_CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
-# Elements that hold text themselves. Any other element is a container.
-_TEXT_TAGS = set(
-    "p h1 h2 h3 h4 h5 h6 pre blockquote li ul ol dl dt dd figure figcaption address".split()
-)
 _NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|^advertisement|^sponsored")
 
 _COST_UNIT = 100
@@ -63,10 +45,11 @@ class BlockFeatures(NamedTuple):
     in_main_region: float
     in_content_markup: float
     in_furniture: float
+    in_inset: float
 
 
 # Log-odds set from the conventions of HTML. Use :func:`fit_block_weights` where texts are known.
-DEFAULT_WEIGHTS = BlockFeatures(-4.5, 3.0, 0.5, -5.0, -1.5, 4.5, 5.5, 0.7, -14.0)
+DEFAULT_WEIGHTS = BlockFeatures(-4.5, 3.0, 0.5, -5.0, -1.5, 4.5, 5.5, 0.7, -14.0, -5.5)
 
 
 def extract_main_text(pages: DataFrame, weights: BlockFeatures = DEFAULT_WEIGHTS) -> DataFrame:
@@ -95,9 +78,9 @@ def fit_block_weights(labelled: DataFrame, penalty: float = 1e-4) -> BlockFeatur
         for batch in arrays.small_batches(batches):
             features, labels = [], []
             for html, text in zip(batch["html"].to_pylist(), batch["text"].to_pylist()):
-                blocks, elements = read_blocks(html)
-                features += [list(map(float, row)) for row in block_features(blocks, elements)]
-                labels += [float(f" {block.text} " in f" {text} ") for block in blocks]
+                page = read_page(html, FURNITURE_NAMES)
+                features += [list(map(float, row)) for row in block_features(page)]
+                labels += [float(f" {block.text} " in f" {text} ") for block in page.blocks]
             yield features, labels
 
     rows = map_batches(
@@ -111,18 +94,16 @@ def fit_block_weights(labelled: DataFrame, penalty: float = 1e-4) -> BlockFeatur
 
 def main_text(html: str, weights: BlockFeatures = DEFAULT_WEIGHTS) -> str:
     """The main text of one page."""
-    blocks, elements = read_blocks(html)
-    odds = (sum(map(mul, row, weights)) for row in block_features(blocks, elements))
-    ties = ((a, b, round(_COST_UNIT * strength)) for a, b, strength in _ties(blocks))
+    page = read_page(html, FURNITURE_NAMES)
+    odds = (sum(map(mul, row, weights)) for row in block_features(page))
+    ties = ((a, b, round(_COST_UNIT * strength)) for a, b, strength in _ties(page.blocks))
     labels = cheapest_labels([round(_COST_UNIT * value) for value in odds], ties)
-    return " ".join(block.text for block, is_content in zip(blocks, labels) if is_content)
+    return " ".join(block.text for block, is_content in zip(page.blocks, labels) if is_content)
 
 
-def block_features(blocks: list[Block], elements: list[Element]) -> list[BlockFeatures]:
+def block_features(page: Page) -> list[BlockFeatures]:
     """The features of each block, from its own text and from the page around it."""
-    content = _below(elements, set(filter(_marks_content, elements)))
-    furniture = _furniture(blocks, elements, content)
-    region = _main_region([block for block in blocks if block.element not in furniture], elements)
+    layout = read_layout(page)
     return [
         BlockFeatures(
             bias=1,
@@ -130,102 +111,26 @@ def block_features(blocks: list[Block], elements: list[Element]) -> list[BlockFe
             ends_sentence=block.text[-1] in ".!?…。\"”",
             link_share=block.link_share,
             notice_words=len(block.text) < 300 and bool(_NOTICE.search(block.text.lower())),
-            headline=block.element.tag == "h1",
-            in_main_region=block.element in region,
-            in_content_markup=block.element in content,
-            in_furniture=block.element in furniture,
+            headline=block.element in layout.headlines,
+            in_main_region=block.element in layout.main_region,
+            in_content_markup=block.element in layout.marked_content,
+            in_furniture=block.element in layout.furniture,
+            in_inset=block.element in layout.insets,
         )
-        for block in blocks
+        for block in page.blocks
     ]
 
 
-def _marks_content(element: Element) -> bool:
-    named = element.tag not in ("html", "body") and element.names & _CONTENT_NAMES
-    return element.tag in ("article", "main") or bool(named)
-
-
-def _below(elements: list[Element], tops: set[Element]) -> set[Element]:
-    inside = set(tops)
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
-
-
-def _prose_chars(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _furniture(blocks: list[Block], elements: list[Element], content: set[Element]) -> set[Element]:
-    """The elements inside menus, adverts, comments and the like, going by their markup.
-
-    Such markup is ignored on a wrapper that holds the headline and most of the prose, and for the
-    headline in an article's own header.
-    """
-    prose, titled = Counter(), {e for e in elements if e.tag in ("h1", "main")}
-    for block in blocks:
-        prose[block.element] += _prose_chars(block) * (block.element.tag != "h1")
-    for element in reversed(elements[1:]):
-        prose[element.parent] += prose[element]
-        if element in titled:
-            titled.add(element.parent)
-
-    headers, others = set(), set()
-    for element in elements:
-        marks = (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
-        wraps = element in titled and 2 * prose[element] > prose[elements[0]]
-        if marks and not wraps and element.tag not in ("html", "body"):
-            (headers if marks <= _HEADER_NAMES and element.parent in content else others).add(element)
-    titles = {e for e in elements if e.tag in ("h1", "h2", "h3")}
-    return _below(elements, others) | (_below(elements, headers) - titles)
-
-
-def _main_region(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The elements of the container with the most prose, widened to the article that holds it."""
-    holders, articles = {}, {}
-    for element in elements:
-        holders[element] = holders[element.parent] if element.tag in _TEXT_TAGS else element
-        articles[element] = element if element.tag == "article" else articles.get(element.parent)
-    sizes = Counter(holders[block.element] for block in blocks)
-
-    scores, titled = Counter(), set()
-    for block in blocks:
-        holder = holders[block.element]
-        if sizes[holder] == 1 and holder.parent and not _marks_content(holder):
-            # A container around a single block is only a paragraph by another name.
-            holder = holder.parent
-        scores[holder] += _prose_chars(block)
-        if block.element.tag == "h1" and block.link_share < 0.5:
-            titled.add(articles[holder] or holder)
-    if not scores:
-        return set()
-
-    def standing(holder: Element) -> float:
-        marked = articles[holder] is not None or _marks_content(holder)
-        has_headline = (articles[holder] or holder) in titled
-        return scores[holder] * (3 if marked else 1) * (5 if has_headline else 1)
-
-    best = max(scores, key=standing)
-    if articles[best]:
-        return _below(elements, {articles[best]})
-    series = {e for e in elements if e.parent is best.parent and _look(e) == _look(best)}
-    return _below(elements, series if best.classes or best.tag == "section" else {best})
-
-
-def _look(element: Element | None) -> tuple:
-    return (element.tag, element.classes) if element else ()
-
-
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
     """Edges from each block to the one before it, its previous sibling and its last lookalike."""
     latest = {}
     for number, block in enumerate(blocks):
         element = block.element
-        family = element.parent if element.tag in _TEXT_TAGS else element
+        family = element.parent if element.tag in TEXT_TAGS else element
         for kinship, strength in (
             (None, _ADJACENT_TIE),
             (family, _SIBLING_TIE),
-            ((_look(element), _look(element.parent)), _LOOKALIKE_TIE),
+            ((look(element), look(element.parent)), _LOOKALIKE_TIE),
         ):
             if kinship in latest:
                 yield latest[kinship], number, strength

@@ -36,6 +36,13 @@ LAYOUTS = {
     "line breaks": f"<ul>{LINKS}</ul><div><h1>Title</h1>{FIRST}<br><br>Yes<br>{SECOND}</div>",
     "divs as paragraphs": f"<ul>{LINKS}</ul><div>{BODY.replace('p>', 'div>')}</div>",
     "teasers": f"<article>{BODY}</article><article><h2>More</h2><p>{OTHER}</p></article>",
+    "unnamed inset": f"""<div><h1>Title</h1><p>{FIRST}<div class="q7">{prose(4, 12)}</div>
+        <p>Yes <span class="sponsored">Buy <span>it</span> now</span><p>{SECOND}</div>""",
+    "comments by heading": f"<div>{BODY}<h3>12 Comments</h3>{f'<p>{OTHER}</p>' * 12}</div>",
+    "site name as h1": f"""<title>Title</title><div class="a"><h1>Site</h1></div>
+        <div class="b">{BODY.replace("h1", "h2")}</div><div class="c">{OTHER}</div>""",
+    "sections": f"""<div class="post tag-social"><h1>Title</h1><section><p>{FIRST}<p>Yes</section>
+        <section><p>{SECOND}</section></div><div class="sidebar">{f"<p>{OTHER}" * 9}</div>""",
     "invisible": f"""<title>Tab</title><style>p {{}}</style><article>{BODY}<!-- <p>note</p> -->
         <script>a = "</p>" < 1</script><p hidden>{OTHER}</p>
         <span style="display: none"><span>x</span>{OTHER}</span></article>""",
