@@ -46,14 +46,20 @@ class Encoding:
         usable = [name for name in FEATURES if name in self.modes]
         identity = ["complaint_id"] if "complaint_id" in rows.columns else FEATURES
         keys = {name: F.concat(F.lit(f"{name}="), _filled(name, self.modes)) for name in usable}
-        rows = rows.withColumns({f"_{name}": key for name, key in keys.items()})
+        rows = keyed = rows.withColumns({f"_{name}": key for name, key in keys.items()})
         for group in self._lookup_groups(usable):
             size = sum(self.lookup_bytes[name] for name in group)
             values = self.vocabulary.where(F.col("column_name").isin(group))
             entries = values.selectExpr(CATEGORY_KEY, attribute)
             for name in group:
-                lookup = entries.toDF(f"_{name}", f"_{name}_{attribute}")
-                rows = lookup_join(rows, lookup, f"_{name}", spread_by=identity, lookup_bytes=size)
+                rows = lookup_join(
+                    rows,
+                    entries.toDF(f"_{name}", f"_{name}_{attribute}"),
+                    f"_{name}",
+                    spread_by=identity,
+                    lookup_bytes=size,
+                    key_counts=keyed.groupBy(f"_{name}").count(),
+                )
         attached = [f"_{name}_{attribute}" for name in usable]
         return rows.drop(*(f"_{name}" for name in usable)), attached
 

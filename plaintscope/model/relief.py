@@ -1,22 +1,23 @@
 """The class-weighted logistic model of relief.
 
 MLlib finds the coefficients. They are then kept as a column of the vocabulary, so a model is one
-table, and scoring is a lookup and a sum that works alike on tables and streams.
+table, and scoring is a lookup and a sum.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 from math import ceil
-from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaintscope.model.encoding import CATEGORY_KEY, MIN_FREQUENCY, Encoding, learn_encoding
+from plaintscope.model.encoding import MIN_FREQUENCY, Encoding, learn_encoding
 from plaintscope.model.labels import (
     LABEL,
     class_sizes,
@@ -26,30 +27,31 @@ from plaintscope.model.labels import (
     prediction,
 )
 from plaintscope.operators.keyed import top_per_group
+from plaintscope.operators.ordered import running_totals
 from plaintscope.runtime.filesystem import Location
 from plaintscope.runtime.scratch import cached, materialize
-from plaintscope.runtime.session import collect_at_most, run_together, small_table
+from plaintscope.runtime.session import run_together, small_table
+from plaintscope.schema import struct_of
 from plaintscope.sources.versioned import VersionedTable
 
 MAX_ITERATIONS = 1000
 LISTED_FEATURES = 15
 
-# MLlib keeps the coefficients on one machine and sends them to all others in every iteration.
-MAX_INDICATORS = 2**20
-
 # The captions of the largest and of the smallest coefficients.
 TOWARDS_RELIEF = "more associated with relief"
 TOWARDS_EXPLANATION = "more associated with explanation only"
 
-# The solver's stopping rule. It ends within a few millionths of the objective's minimum.
-_TOLERANCE = 5e-5
+# The solver's stopping rule. A looser one leaves a gap to the minimum that grows with the rows.
+_TOLERANCE = 1e-6
+_SETTLING_ITERATIONS = 20
 
 # Every solver iteration is a Spark job, so a task needs enough patterns to outweigh its launch,
 # but no more than fit in its memory.
 _MIN_TASK_PATTERNS, _MAX_TASK_PATTERNS = 150_000, 1_000_000
 
-# Tells indicators apart even if a category happens to be spelled like a shared indicator's name.
-_INDICATOR = f"if(infrequent, column_name, {CATEGORY_KEY})"
+
+class NotConvergedError(ValueError):
+    """The solver used all its iterations while the objective was still falling."""
 
 
 @dataclass(frozen=True)
@@ -135,45 +137,62 @@ class ReliefModel:
 
 
 class _Design:
-    """The places of an encoding's indicators in MLlib's feature vector.
+    """The ``slot`` of each indicator in MLlib's feature vector, as a column of the vocabulary.
 
-    Only the indicators are collected and broadcast, and ``MAX_INDICATORS`` bounds their number.
+    The indicators of one column take consecutive slots, the shared one of its rare values last.
     """
 
     def __init__(self, encoding: Encoding):
-        vocabulary = encoding.vocabulary.withColumn("indicator", F.expr(_INDICATOR))
+        marked = encoding.vocabulary.withColumn("own", F.expr("int(NOT infrequent)"))
+        place = F.expr("if(infrequent, own_total, own_so_far - 1)").alias("slot")
+        counted = running_totals(marked, ["column_name"], "value", ["own"])
+        placed = materialize(counted.select(*encoding.vocabulary.columns, place))
+        widths = sorted(placed.groupBy("column_name").agg(F.max("slot") + 1).collect())
+        self._offsets = list(accumulate((width for _, width in widths), initial=0))
+
+        offset = F.lit(0)
+        for (column, _), first in zip(widths, self._offsets):
+            offset = F.when(F.col("column_name") == column, first).otherwise(offset)
+        vocabulary = placed.withColumn("slot", F.col("slot") + offset)
         self._encoding = replace(encoding, vocabulary=vocabulary)
-        distinct = vocabulary.select("column_name", "indicator").distinct()
-        slots = collect_at_most(distinct, MAX_INDICATORS, "Too many features; raise min_frequency")
-        self._columns, self._indicators = zip(*sorted(slots))
 
     def vectors(self, rows: DataFrame) -> DataFrame:
         """Add the sparse 0/1 vector ``features`` to training rows."""
-        found, names = self._encoding.look_up(rows, "indicator")
-        vectorizer = CountVectorizerModel.from_vocabulary(self._indicators, "active", "features")
-        return vectorizer.transform(found.withColumn("active", F.array(*names)))
+        found, slots = self._encoding.look_up(rows, "slot")
+        sparse = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(self._offsets[-1]).alias("size"),
+            F.sort_array(F.array(*slots)).alias("indices"),
+            F.array_repeat(F.lit(1.0), len(slots)).alias("values"),
+        )
+        # Reading its JSON form is the way to build a sparse vector without Python.
+        text = F.to_json(F.struct(sparse.alias("vector")))
+        return found.withColumn("features", F.from_json(text, struct_of(vector=VectorUDT())).vector)
 
-    def model(
-        self, weights: Sequence[float], intercept: float, sizes: tuple[int, int]
-    ) -> ReliefModel:
+    def model(self, weights: np.ndarray, intercept: float, sizes: tuple[int, int]) -> ReliefModel:
         """The model with these weights, after moving each column's mean into the intercept.
 
         Every training row has one active indicator per column, so this changes no training score
         and lowers the penalty. The solver is slowest in just these directions, and they decide
         the scores of unseen values.
         """
-        by_column = defaultdict(list)
-        for column, weight in zip(self._columns, weights, strict=True):
-            by_column[column].append(weight)
-        means = {column: fmean(values) for column, values in by_column.items()}
-        centred = (weight - means[column] for column, weight in zip(self._columns, weights))
-
+        columns = np.split(weights, self._offsets[1:-1])
+        centred = np.concatenate([column - column.mean() for column in columns])
         vocabulary = self._encoding.vocabulary
-        schema = "indicator STRING, coefficient DOUBLE"
-        coefficients = small_table(vocabulary.sparkSession, zip(self._indicators, centred), schema)
-        weighted = vocabulary.join(F.broadcast(coefficients), "indicator").drop("indicator")
-        encoding = replace(self._encoding, vocabulary=materialize(weighted))
-        return ReliefModel(encoding, intercept + sum(means.values()), sizes)
+        coefficients = pa.table({"slot": np.arange(len(centred)), "coefficient": centred})
+        weighted = vocabulary.join(vocabulary.sparkSession.createDataFrame(coefficients), "slot")
+        encoding = replace(self._encoding, vocabulary=materialize(weighted.drop("slot")))
+        return ReliefModel(encoding, intercept + float(sum(map(np.mean, columns))), sizes)
+
+
+def _require_converged(objectives: Sequence[float]) -> None:
+    """Accept a fit that met the stopping rule, or whose objective had come to rest without it."""
+    recent = objectives[-_SETTLING_ITERATIONS:]
+    fall = recent[0] / recent[-1] - 1
+    if len(objectives) > MAX_ITERATIONS and fall > _TOLERANCE:
+        raise NotConvergedError(
+            f"After {MAX_ITERATIONS} iterations the objective had just fallen by {fall:.1e}"
+        )
 
 
 def _solver_tasks(spark: SparkSession, patterns: int) -> int:
@@ -188,7 +207,7 @@ def fit_patterns(
     """One model for each ``c``, from the result of :func:`count_patterns`.
 
     A model minimises ``c`` times the class-weighted log loss plus half its squared coefficients.
-    The intercept is not penalised.
+    The intercept is not penalised. A fit that does not converge raises :class:`NotConvergedError`.
     """
     spark = patterns.sparkSession
     sizes, pattern_count, encoding = run_together(
@@ -216,7 +235,8 @@ def fit_patterns(
             maxIter=MAX_ITERATIONS,
             tol=_TOLERANCE,
         ).fit(rows)
-        return design.model(fitted.coefficients.toArray().tolist(), fitted.intercept, sizes)
+        _require_converged(fitted.summary.objectiveHistory)
+        return design.model(fitted.coefficients.toArray(), fitted.intercept, sizes)
 
     with cached(instances.repartition(_solver_tasks(spark, pattern_count))) as rows:
         return run_together(spark, *(partial(fit, rows, c) for c in c_values))

@@ -19,9 +19,14 @@ _FIELD_BYTES = 8
 _SALT_TABLE_ROWS = 100_000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Whether a table of this measured size may be sent to every executor."""
-    return size_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    return size_bytes <= broadcast_limit(spark)
 
 
 def total_bytes(rows: DataFrame) -> Column:
@@ -51,23 +56,30 @@ def lookup_join(
     *,
     spread_by: Sequence[str],
     lookup_bytes: int | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join by broadcast if the lookup's size allows, and otherwise by a salted shuffle.
 
     ``how`` is inner, left, semi or anti. ``spread_by`` names columns that tell the facts of one key
     apart, such as an id. The lookup's size is measured unless ``lookup_bytes`` gives it.
+    ``key_counts`` has the facts' ``count`` for each key that may be hot, which spares a pass.
     """
     size = measure(lookup) if lookup_bytes is None else lookup_bytes
     if fits_broadcast(facts.sparkSession, size):
         return facts.join(F.broadcast(lookup), key, how)
     if facts.isStreaming:
-        # A stream cannot be counted beforehand; the size of its batches bounds each key instead.
-        return facts.join(lookup, key, how)
-    return _salted_join(facts, lookup, key, how, spread_by)
+        raise ValueError("A stream's hot keys are not known in advance; join each of its batches")
+    counts = facts.groupBy(key).count() if key_counts is None else key_counts
+    return _salted_join(facts, lookup, key, how, spread_by, counts)
 
 
 def _salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str,
+    spread_by: Sequence[str],
+    key_counts: DataFrame,
 ) -> DataFrame:
     """Spread each hot key over as many tasks as its rows need, copying only its lookup rows.
 
@@ -77,9 +89,9 @@ def _salted_join(
     task_rows = int(facts.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(key)
     hot_keys = materialize(
-        facts.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / task_rows).alias("_salts"))
-        .where("_salts > 1")
+        key_counts.where(F.col("count") > task_rows)
+        .groupBy(key_hash.alias("_key_hash"))
+        .agg(F.ceil(F.sum("count") / task_rows).alias("_salts"))
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(_SALT_TABLE_ROWS)
     )

@@ -17,7 +17,7 @@ from plaintscope.model.relief import ReliefModel, fit_patterns, fit_relief_model
 from plaintscope.operators.sampling import SEED, cap_rows, stratified_split
 from plaintscope.runtime import filesystem
 from plaintscope.runtime.filesystem import Location, join
-from plaintscope.runtime.scratch import stash, temporary_folder
+from plaintscope.runtime.scratch import materialize, stash, temporary_folder
 from plaintscope.runtime.session import run_together
 from plaintscope.sources import files
 from plaintscope.sources.tables import read_table
@@ -100,6 +100,7 @@ def train_and_evaluate(
     fitted.save(model_path)
     model = ReliefModel.load(spark, model_path)
     scored = model.score(patterns.where("split = 'test'"))
+    scored = materialize(scored.select("probability", "prediction", LABEL, "row_count"))
     summary = _holdout_summary(scored, sizes, sum(model.class_sizes), seed)
     report = evaluation.classification_report(scored, weight="row_count")
     metrics, *_ = run_together(

@@ -1,13 +1,16 @@
 """Scoring complaints as they are delivered."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ByteType, DoubleType, LongType
 
+from plaintscope.model.labels import FEATURES
 from plaintscope.model.relief import ReliefModel
 from plaintscope.operators.revisions import usable_updates
-from plaintscope.runtime.filesystem import Location
+from plaintscope.runtime.filesystem import Location, join, make_folder
+from plaintscope.runtime.scratch import stash, temporary_folder
 from plaintscope.schema import UPDATE_SCHEMA, struct_of
+from plaintscope.sources.files import write_parquet
 from plaintscope.streaming.source import Arrivals
 from plaintscope.streaming.state import first_sightings, stateful_session
 
@@ -21,10 +24,19 @@ def score_updates(
 ) -> StreamingQuery:
     """Append a saved model's score of each usable version to the Parquet table ``target``.
 
-    The stream's state drops repeated deliveries, and Spark's file sink drops replayed batches.
+    The stream's state drops repeated deliveries first. Each batch is then scored as a table, so its
+    hot categories can be counted and split. It becomes the partition ``batch`` of its number, which
+    a replay writes anew.
     """
     session = stateful_session(spark)
     model = ReliefModel.load(session, model_path)
-    scored = model.score(usable_updates(updates.read(session, UPDATE_SCHEMA)))
-    scores = first_sightings(scored.select(*SCORE_SCHEMA.names), ["update_id"])
-    return updates.start(scores.writeStream.format("parquet").option("path", str(target)))
+    make_folder(spark, target)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        with temporary_folder(spark, "score-batch") as scratch:
+            scored = model.score(stash(batch, join(scratch, "versions")))
+            write_parquet(scored.select(*SCORE_SCHEMA.names), join(target, f"batch={batch_id}"))
+
+    versions = usable_updates(updates.read(session, UPDATE_SCHEMA))
+    fresh = first_sightings(versions.select("update_id", "complaint_id", *FEATURES), ["update_id"])
+    return updates.start(fresh.writeStream.foreachBatch(score))

@@ -24,10 +24,13 @@ def log_loss(labels: Sequence[int], scores: Sequence[float]) -> float:
 
 
 class ExactModel:
-    """Filling, encoding and the optimal coefficients for labelled rows given as dicts."""
+    """Filling, encoding and the optimal coefficients for labelled rows given as dicts.
 
-    def __init__(self, rows: Sequence[dict], c: float = 1.0):
-        self.c = c
+    Each row stands for ``copies`` complaints.
+    """
+
+    def __init__(self, rows: Sequence[dict], c: float = 1.0, copies: int = 1):
+        self.c = c * copies
         self.modes, self.slots, self.names = {}, {}, [INTERCEPT]
         for column in FEATURES:
             counts = Counter(row[column] for row in rows)
@@ -36,7 +39,7 @@ class ExactModel:
                 self.modes[column] = min(counts, key=lambda value: (-counts[value], value))
                 counts[self.modes[column]] += missing
             for value, count in counts.items():
-                name = (column, value if count >= 20 else None)
+                name = (column, value if count * copies >= 20 else None)
                 if name not in self.names:
                     self.names.append(name)
                 self.slots[column, value] = self.names.index(name)

@@ -182,12 +182,30 @@ def test_training_fails_without_a_source_or_without_both_classes(spark, tmp_path
         training.train_and_evaluate(spark, source, tmp_path / "model", tmp_path)
 
 
-def test_a_model_too_large_for_the_solver_is_refused(spark, odd_data, monkeypatch):
-    monkeypatch.setattr(relief, "MAX_INDICATORS", 3)
-    with pytest.raises(ValueError, match="min_frequency"):
+@pytest.mark.parametrize("copies", [1000, 10_000])
+def test_the_fit_stays_at_the_optimum_as_rows_multiply(spark, tiny_data, copies):
+    patterns = labels.count_patterns(queries.label_outcomes(spark, tiny_data))
+    (model,) = relief.fit_patterns(patterns.withColumn("row_count", F.col("row_count") * copies))
+    exact = ExactModel(labelled_rows(tiny_data), copies=copies)
+    assert exact.excess({row[:2]: row[3] for row in as_tuples(model.coefficients())}) < 1e-4
+
+
+def test_a_fit_that_runs_out_of_iterations_is_reported(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(relief, "MAX_ITERATIONS", 3)
+    with pytest.raises(relief.NotConvergedError, match="After 3 iterations"):
         relief.fit_relief_model(queries.label_outcomes(spark, odd_data))
 
 
+def test_a_model_may_have_more_than_a_million_indicators(spark):
+    companies = 2**20 + 2
+    blanks = (f"string(NULL) AS {name}" for name in labels.FEATURES if name != "company")
+    patterns = spark.range(companies).selectExpr(
+        *blanks, "string(id) AS company", f"tinyint(id % 2) AS {LABEL}", "20L AS row_count"
+    )
+    (model,) = relief.fit_patterns(patterns)
+    assert model.score(patterns).where(f"prediction = {LABEL}").count() == companies
+
+
 def assert_like_optimum(result, training_rows, test_rows, c=1.0):
     chances = ExactModel(training_rows, c).probabilities(test_rows)
     assert (result.training_rows, result.test_rows) == (len(training_rows), len(test_rows))

@@ -5,6 +5,7 @@ from contextlib import nullcontext
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from plaintscope import cli
 from plaintscope.plans.maintenance import clone_table
@@ -131,7 +132,17 @@ def test_each_version_is_scored_once_as_in_a_batch(
     usable = spark.createDataFrame(stated(odd_data, "usable_updates").select(["update_id"]))
     versions = load(spark, odd_data, "complaint_updates").distinct().join(usable, "update_id")
     expected = model.score(versions).select(*scoring.SCORE_SCHEMA.names)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "scores")), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "scores")).drop("batch"), expected)
+
+
+def test_one_company_is_scored_by_many_tasks(spark, odd_data, tmp_path, arrivals, request):
+    train_model(spark, locate(odd_data, "complaints"), tmp_path / "model")
+    request.getfixturevalue("as_if_large")
+    write_input(arrivals.path, "complaint_updates", [update(n, n) for n in range(2000)] * 2)
+    scoring.score_updates(spark, arrivals, tmp_path / "model", tmp_path / "out").awaitTermination()
+    per_task = spark.read.parquet(str(tmp_path / "out")).groupBy(F.input_file_name()).count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 600
 
 
 @pytest.mark.parametrize("data", ["odd_data", "empty_data"])
