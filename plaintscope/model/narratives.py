@@ -1,23 +1,23 @@
 """Suggesting a complaint's product from its narrative, by multinomial naive Bayes.
 
-Training is a word count and scoring is a join, so the vocabulary stays a table and needs no cap.
+Training is a word count and scoring is a join, so words and products stay in tables of any size.
+With add-one smoothing, a narrative's score for a product is::
+
+    log(narratives) - known words * log(words + vocabulary) + sum over its words of log(uses + 1)
+
+The sum needs only the pairs of word and product that occurred; the rest is one row per product.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaintscope.functions.text import WORD, word_count, words
+from plaintscope.functions.text import WORD, words
 from plaintscope.operators.lookup import lookup_join
 from plaintscope.operators.sampling import with_fold
 from plaintscope.runtime.scratch import materialize
-from plaintscope.runtime.session import collect_at_most
-
-# Every word carries one number for each product.
-MAX_PRODUCTS = 1000
 
 # Logarithms are kept as whole multiples of 1 / _UNITS. Their sum then does not depend on the order
 # of addition, so equal narratives get exactly equal answers however their words are shuffled.
@@ -26,11 +26,12 @@ _UNITS = 2**30
 
 @dataclass(frozen=True)
 class Router:
-    """A fitted model. ``vocabulary`` has each ``word`` with its ``log_chances`` by product."""
+    """A fitted model: a row for each ``word`` and ``class`` that occurred together.
 
-    products: Sequence[str]
-    log_priors: Sequence[float]
-    vocabulary: DataFrame
+    The empty word stands for the narratives themselves, and has a row for every class.
+    """
+
+    weights: DataFrame
 
     def suggest(self, complaints: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Each complaint's likeliest ``predicted_product`` and its probability, ``confidence``.
@@ -38,61 +39,79 @@ class Router:
         Words that were not seen in training are passed over. ``keep`` columns are carried along.
         """
         columns = ["complaint_id", *keep]
-        used = complaints.withColumn("word", F.explode_outer(words(F.lower("narrative"))))
-        found = lookup_join(used, self.vocabulary, "word", spread_by=["complaint_id"])
-        scores = (
-            prior + F.zeroifnull(F.sum(F.get("log_chances", index))) / _UNITS
-            for index, prior in enumerate(self.log_priors)
+        # Words are about as common here as in training, so those counts tell which are hot.
+        common = self.weights.groupBy("word").agg(F.sum("uses").alias("count"))
+        counted = _count_words(complaints, columns)
+        found = lookup_join(
+            counted, self.weights, "word", "inner", spread_by=["complaint_id"], key_counts=common
+        )
+        per_class = found.groupBy(*columns, "class").agg(
+            F.expr("sum(times * gain) AS gain"),
+            F.expr("sum(if(is_first, times, 0)) AS known"),
+            F.expr("max(log_prior) AS log_prior"),
+            F.expr("max(log_size) AS log_size"),
         )
-        scored = found.groupBy(*columns).agg(F.array(*scores).alias("scores"))
-
-        best = F.col("best")
-        place = F.array_position("scores", best).cast("int")
-        all_odds = F.aggregate("scores", F.lit(0.0), lambda odds, score: odds + F.exp(score - best))
-        return scored.withColumn("best", F.array_max("scores")).select(
-            *columns,
-            F.element_at(F.lit(list(self.products)), place).alias("predicted_product"),
-            (1 / all_odds).alias("confidence"),
+        cost = f"known * c.log_size - c.log_prior - c.gain / {_UNITS}"
+        all_odds = "aggregate(ranked, 0D, (odds, c) -> odds + exp(ranked[0].cost - c.cost))"
+        return (
+            per_class.groupBy(*columns)
+            .agg(
+                F.expr("sum(known) AS known"),
+                F.expr("collect_list(struct(class, gain, log_prior, log_size)) AS classes"),
+            )
+            .withColumn(
+                "ranked",
+                F.expr(f"sort_array(transform(classes, c -> struct({cost} AS cost, c.class)))"),
+            )
+            .selectExpr(
+                *columns, "ranked[0].class AS predicted_product", f"1 / {all_odds} AS confidence"
+            )
         )
 
 
+def _count_words(complaints: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct ``word`` of a narrative with its ``times``, counted within the row."""
+    starts = "filter(sequence(0, size(sorted) - 1), i -> NOT sorted[i] <=> get(sorted, i - 1))"
+    run = "struct(sorted[s] AS word, coalesce(get(starts, i + 1), size(sorted)) - s AS times)"
+    listed = F.array_append(words(F.lower(F.coalesce("narrative", F.lit("")))), "")
+    return (
+        complaints.select(*columns, F.sort_array(listed).alias("sorted"))
+        .withColumn("starts", F.expr(starts))
+        .selectExpr(*columns, f"inline(transform(starts, (s, i) -> {run}))")
+    )
+
+
 def fit_router(training: DataFrame) -> Router | None:
     """Learn ``product`` from the lower-cased words of whole narratives, with add-one smoothing.
 
     Returns ``None`` if there are no training rows.
     """
     # Cutting at plain spaces is several times cheaper than matching words, which is then done only
-    # for distinct pieces. Each narrative also adds a null piece, by which narratives are counted.
-    pieces = materialize(
+    # for distinct pieces. Each narrative also adds a null piece, which becomes the empty word.
+    counts = materialize(
         training.selectExpr("product", "explode(array_append(split(narrative, ' '), NULL)) piece")
         .groupBy("product", "piece")
-        .agg(F.count("*").alias("uses"))
+        .count()
+        .withColumn("word", F.explode(F.coalesce(words(F.lower("piece")), F.array(F.lit("")))))
+        .groupBy("word", F.col("product").alias("class"))
+        .agg(F.sum("count").alias("uses"))
     )
-    sizes = pieces.groupBy("product").agg(
-        F.expr("sum(if(piece IS NULL, uses, 0)) AS narratives"),
-        F.sum(F.col("uses") * word_count("piece")).alias("words"),
-    )
-    classes = sorted(collect_at_most(sizes, MAX_PRODUCTS, "Too many products to choose among"))
-    if not classes:
+    distinct_words = counts.select("word").distinct().count()
+    if not distinct_words:
         return None
 
-    uses = (F.sum(F.when(F.col("product") == each.product, F.col("uses"))) for each in classes)
-    counts = materialize(
-        pieces.withColumn("word", F.explode(words(F.lower("piece"))))
-        .groupBy("word")
-        .agg(F.array(*map(F.zeroifnull, uses)).alias("uses"))
-    )
-    known_words = counts.count()
-    chances = (
-        (F.get("uses", index) + 1) / (each.words + known_words)
-        for index, each in enumerate(classes)
+    classes = counts.groupBy("class").agg(
+        F.expr("sum(if(word = '', uses, 0)) AS uses"),
+        F.expr(f"ln(greatest(sum(if(word = '', 0, uses)) + {distinct_words - 1}, 1)) AS log_size"),
     )
-    log_chances = (F.rint(_UNITS * F.ln(chance)).cast("bigint") for chance in chances)
-    return Router(
-        [each.product for each in classes],
-        [log(each.narratives) for each in classes],
-        counts.select("word", F.array(*log_chances).alias("log_chances")),
+    pairs = counts.where("word != ''").withColumns(
+        {
+            "gain": F.rint(_UNITS * F.log1p("uses")).cast("bigint"),
+            "is_first": F.row_number().over(Window.partitionBy("word").orderBy("class")) == 1,
+        }
     )
+    priors = classes.selectExpr("*", "'' AS word", "0L AS gain", "ln(uses) AS log_prior")
+    return Router(materialize(pairs.unionByName(priors, allowMissingColumns=True)))
 
 
 def route_by_narrative(complaints: DataFrame, folds: int = 5) -> DataFrame:

@@ -71,3 +71,14 @@ def test_case_spacing_and_unknown_words_do_not_matter_and_texts_are_read_whole(s
 def test_one_product_is_always_suggested_and_none_without_training(spark):
     assert route(spark, [("fee", "Card")], ["rate"]) == [("Card", 1.0)]
     assert route(spark, [], ["rate"]) == [(None, None)]
+
+
+def test_any_number_of_products(spark):
+    rows = [
+        complaint(number, product=f"P{number % 1500}", narrative=f"the w{number % 1500} " * 2)
+        for number in range(9000)
+    ]
+    learned = {row["product"] for row in rows if sample_key(row["complaint_id"]) % 5}
+    routed = route_by_narrative(frame(spark, "complaints", rows)).collect()
+    assert len(routed) == sum(sample_key(number) % 5 == 0 for number in range(9000))
+    assert all(row.predicted_product == row.product for row in routed if row.product in learned)
