@@ -14,7 +14,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plaintscope.operators.cleaning import START_DATE
 from plaintscope.plans import analysis, ingest, training
@@ -102,12 +101,10 @@ class StagedRun:
             inputs.append(record["run"])
         return hashlib.sha256(repr(inputs).encode()).hexdigest()
 
-    def _source_listing(self) -> tuple:
-        """The number of source files and a checksum of their names, sizes and times."""
+    def _source_listing(self) -> list[filesystem.ListedFile]:
+        """The names, sizes and times of all source files."""
         filesystem.require(self.spark, self.source, "archive source")
-        listing = self.spark.read.load(str(self.source), "binaryFile", recursiveFileLookup=True)
-        checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return tuple(listing.agg(F.count("*"), checksum).first())
+        return sorted(filesystem.list_files(self.spark, self.source, recursive=True))
 
     def _bring_up_to_date(self, stage: str, force: bool) -> None:
         digest = self._digest_of_inputs(stage)

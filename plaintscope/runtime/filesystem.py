@@ -2,7 +2,10 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 from os import PathLike
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -68,6 +71,31 @@ def count_names(spark: SparkSession, folder: Location, pattern: str = "*") -> in
     return len(system.globStatus(target) or ())
 
 
+class ListedFile(NamedTuple):
+    """A file's strict URI, its name, its size and when it was last changed."""
+
+    uri: str
+    name: str
+    size: int
+    modified_millis: int
+
+
+def list_files(
+    spark: SparkSession, path: Location, *, recursive: bool = False
+) -> Iterator[ListedFile]:
+    """Every file at ``path``. Spark's own listing would leave out empty and hidden ones."""
+    system, target = _resolve(spark, path)
+    folders = [target]
+    while folders:
+        for status in system.listStatus(folders.pop()):
+            if status.isFile():
+                uri = status.getPath().toUri().toASCIIString()
+                name = unquote(posixpath.basename(uri))
+                yield ListedFile(uri, name, status.getLen(), status.getModificationTime())
+            elif recursive:
+                folders.append(status.getPath())
+
+
 def read_text(spark: SparkSession, path: Location) -> str:
     """The content of a small UTF-8 file."""
     system, target = _resolve(spark, path)
@@ -95,12 +123,25 @@ def create_text(spark: SparkSession, path: Location, text: str) -> None:
 class OwnFolder:
     """A folder made by this run. It is the only kind of folder that the library removes."""
 
+    _standing: dict[str, "OwnFolder"] = {}
+
     def __init__(self, spark: SparkSession, path: Location):
         self._system, self._target = _resolve(spark, path)
         if self._system.exists(self._target) or not self._system.mkdirs(self._target):
             raise FileExistsError(f"Could not create {path}")
         self.path = str(path)
+        self._full_path = full_path(spark, path)
+        self._standing[self._full_path] = self
+
+    @classmethod
+    def made_at(cls, spark: SparkSession, path: Location) -> "OwnFolder | None":
+        """The folder that this run made at ``path``, if it made one."""
+        return cls._standing.get(full_path(spark, path))
 
     def remove(self) -> None:
-        """Remove the folder and what was written into it."""
-        self._system.delete(self._target, True)
+        """Remove the folder and what was written into it, unless that has been done."""
+        if self._standing.get(self._full_path) is self:
+            self._system.delete(self._target, True)
+            for path in list(self._standing):
+                if f"{path}/".startswith(f"{self._full_path}/"):
+                    self._standing.pop(path, None)

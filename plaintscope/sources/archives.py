@@ -17,7 +17,7 @@ from plaintscope.operators.ordered import running_totals
 from plaintscope.runtime import filesystem
 from plaintscope.runtime.filesystem import Location
 from plaintscope.runtime.scratch import materialize
-from plaintscope.runtime.session import ship_library_with_tasks, spread
+from plaintscope.runtime.session import ship_library_with_tasks, small_table, spread
 from plaintscope.schema import ARCHIVE_SCHEMA, FEED_SCHEMA, FIELDS
 from plaintscope.sources import zip_tasks
 
@@ -46,24 +46,25 @@ def on_executors(rows: DataFrame, task: Callable, schema: pa.Schema) -> DataFram
 def read_archives(spark: SparkSession, source: Location) -> DataFrame:
     """The archives at ``source``: a ZIP file, a folder of them, or a Parquet table of their bytes.
 
-    Files are numbered in order of their paths. Executors stream them, so they may have any size.
+    Files are numbered in order of their paths, and each gets a verdict, even an empty one. Only
+    markers and drafts are passed over: names that start with ``_`` or ``.`` and are no ZIP's.
+    Executors stream the files, so they may have any size.
     """
     filesystem.require(spark, source, "archive source")
     is_zip = str(source).lower().endswith(".zip")
     if not is_zip and not filesystem.count_names(spark, source, "*.[zZ][iI][pP]"):
         return spark.read.schema(ARCHIVE_SCHEMA).parquet(str(source))
-    files = (
-        spark.read.format("binaryFile")
-        .load(str(source))
-        .selectExpr("_metadata.file_path AS path", "modificationTime AS fetched_at", "1 AS files")
+    files = sorted(
+        file
+        for file in filesystem.list_files(spark, source)
+        if file.name.lower().endswith(".zip") or not file.name.startswith(("_", "."))
     )
-    numbered = running_totals(files, [], "path", ["files"]).selectExpr(
-        "files_so_far AS archive_id",
-        "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
-        "fetched_at",
-        "path",
-    )
-    return numbered.repartition(4 * spark.sparkContext.defaultParallelism, "archive_id")
+    listed = small_table(
+        spark,
+        ((number, *file) for number, file in enumerate(files, start=1)),
+        "archive_id BIGINT, path STRING, file_name STRING, size BIGINT, millis BIGINT",
+    ).selectExpr("archive_id", "file_name", "timestamp_millis(millis) AS fetched_at", "path")
+    return listed.repartition(4 * spark.sparkContext.defaultParallelism, "archive_id")
 
 
 def conform_headers(archives: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ import pyarrow.csv as arrow_csv
 from plaintscope.functions.text import MISSING_MARKERS
 
 BLOCK_BYTES = 128 * 1024
+# Thousands of times the longest narrative. A record beyond it has a quote that never closes.
+LONGEST_RECORD_BYTES = 64 * 2**20
 
 _LONGEST_FIELD = 2**31 - 1
 _MARKERS = frozenset(MISSING_MARKERS)
@@ -35,16 +37,26 @@ _MASKED_RETURN = chr(0xD800)
 def record_blocks(stream: IO[bytes], size: int = BLOCK_BYTES) -> Iterator[tuple[bytes, int]]:
     """The stream cut at the first record end after each ``size`` bytes, with record counts.
 
-    Nothing is read beyond the block that is returned.
+    Nothing is read beyond the block that is returned. A record that does not end within
+    ``LONGEST_RECORD_BYTES`` raises ``ValueError`` instead of filling the task's memory.
     """
-    while start := stream.read(size) + stream.readline():
-        pieces, outline = [start], _QUOTED.sub(b'"', start)
+    while block := bytearray(stream.read(size)) + _line(stream, LONGEST_RECORD_BYTES):
+        outline = _QUOTED.sub(b'"', block)
         lines = outline.split(b"\n")
         # A line feed that has vanished from the outline lies within quotes, so the record goes on.
-        while not outline.endswith(b"\n") and (line := stream.readline()):
-            pieces.append(line)
+        while not outline.endswith(b"\n") and (
+            line := _line(stream, size + LONGEST_RECORD_BYTES - len(block))
+        ):
+            block += line
             outline = _QUOTED.sub(b'"', b'"' + line)
-        yield b"".join(pieces), len(lines) - lines.count(b"") - lines.count(b"\r")
+        yield bytes(block), len(lines) - lines.count(b"") - lines.count(b"\r")
+
+
+def _line(stream: IO[bytes], room: int) -> bytes:
+    line = stream.readline(room + 1)
+    if len(line) > room:
+        raise ValueError(f"A record does not end within {LONGEST_RECORD_BYTES} bytes")
+    return line
 
 
 def read_header(stream: io.BufferedReader) -> list[str]:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from plaintscope.plans.landing import land_archives
 from plaintscope.queries import ingest as queries
 from plaintscope.schema import FEED_SCHEMA, FIELDS, stored_name
-from plaintscope.sources import zip_tasks
+from plaintscope.sources import csv_blocks, zip_tasks
 from plaintscope.sources.archives import RejectedArchiveError, read_archives, unpack_archives
 from plaintscope.sources.csv_blocks import block_columns, parse_block, record_blocks
 from tests.builders import HEADER, archive, frame, moment, read_input, write_input, zipped
@@ -175,6 +175,32 @@ def files_in(folder):
     return {path.name: path.read_bytes() for path in folder.iterdir()}
 
 
+def test_every_archive_of_a_folder_gets_a_verdict(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for name, content in {
+        "a.zip": zipped({"a.csv": f"{HEADER}\n1,2025-01-01,Card,Acme"}),
+        "b.zip": b"",
+        "_c.zip": zipped({"c.csv": f"{HEADER}\n3,2025-01-01,Card,Acme"}),
+        "_SUCCESS": b"",
+    }.items():
+        (folder / name).write_bytes(content)
+    unpacked = unpack_archives(read_archives(spark, folder), tmp_path / "unpacked")
+    assert_same_rows(unpacked.records().select("complaint_id"), [("1",), ("3",)])
+    assert_same_rows(unpacked.rejected().select("file_name"), [("b.zip",)])
+    with pytest.raises(RejectedArchiveError, match="b.zip"):
+        unpacked.require_readable()
+
+
+@pytest.mark.parametrize("rest", [b"more\n", b"x"])
+def test_a_quote_that_never_closes_cannot_fill_memory(monkeypatch, rest):
+    monkeypatch.setattr(csv_blocks, "LONGEST_RECORD_BYTES", 1000)
+    stream = io.BytesIO(b'1,"' + rest * 9000)
+    with pytest.raises(ValueError, match="does not end"):
+        list(record_blocks(stream, 100))
+    assert stream.tell() < 1200
+
+
 def test_the_earliest_valid_fetch_of_a_name_lands_once(spark, tmp_path):
     first, second, no_csv = zipped({"d/a.CSV": "1"}), zipped({"a.csv": "2"}), zipped({"a.txt": ""})
     fetches = [
