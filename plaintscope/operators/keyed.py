@@ -4,12 +4,13 @@ Spark evaluates ``row_number() <= n`` as a group limit on both sides of the shuf
 task sends at most ``n`` rows of a key, however many rows the key has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaintscope.operators.lookup import broadcast_if_small, fits_broadcast, total_bytes
+from plaintscope.operators.lookup import fits_broadcast, measure, total_bytes
+from plaintscope.operators.membership import split_by_keys
 from plaintscope.runtime.scratch import materialize
 
 
@@ -37,32 +38,45 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 def repeated_keys(rows: DataFrame, key: str, position: str) -> DataFrame:
-    """The non-null keys that occur more than once, each with its ``first_<position>``.
+    """The non-null keys that occur more than once, with their ``count`` and ``first_<position>``.
 
     The result is checkpointed, as it is made to be measured and then joined back.
     """
     occurrences = rows.groupBy(key).agg(
-        F.min(position).alias(f"first_{position}"), F.count(key).alias("_copies")
+        F.min(position).alias(f"first_{position}"), F.count(key).alias("count")
     )
-    return materialize(occurrences.where("_copies > 1").drop("_copies"))
+    return materialize(occurrences.where("count > 1"))
 
 
-def having_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose key occurs in ``others``. They are not shuffled if ``others`` is small.
+def key_filter(others: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the rows whose key occurs in ``others``. They are not shuffled if ``others`` is small.
 
     The range of the keys is applied as a filter too, so that Parquet skips what lies outside it.
     """
     keys = others.select(key)
     size, lowest, highest = keys.agg(total_bytes(keys), F.min(key), F.max(key)).first()
-    if fits_broadcast(rows.sparkSession, size):
+    if fits_broadcast(others.sparkSession, size):
         keys = F.broadcast(keys)
-    return rows.where(F.col(key).between(lowest, highest)).join(keys, key, "semi")
+    return lambda rows: rows.where(F.col(key).between(lowest, highest)).join(keys, key, "semi")
+
+
+def having_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` that pass the :func:`key_filter` of ``others``."""
+    return key_filter(others, key)(rows)
+
+
+def lacking_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key is not in ``others``. At most those whose key may be are shuffled."""
+    keys = others.select(key)
+    if fits_broadcast(rows.sparkSession, measure(keys)):
+        return rows.join(F.broadcast(keys), key, "anti")
+    absent, candidates = split_by_keys(rows, keys, key)
+    return candidates.join(keys, key, "anti").unionByName(absent)
 
 
 def replace_by_key(rows: DataFrame, replacements: DataFrame, key: str) -> DataFrame:
     """All ``replacements``, and the ``rows`` whose key is not among them."""
-    untouched = rows.join(broadcast_if_small(replacements.select(key)), key, "anti")
-    return untouched.unionByName(replacements, allowMissingColumns=True)
+    return lacking_keys(rows, replacements, key).unionByName(replacements, allowMissingColumns=True)
 
 
 def outranking(

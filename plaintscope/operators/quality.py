@@ -17,11 +17,16 @@ from plaintscope.functions.text import null_if_missing, spells, strip
 from plaintscope.operators.barrier import computed_once
 from plaintscope.operators.cleaning import START_DATE, coerce_id, parse_fields
 from plaintscope.operators.keyed import repeated_keys
-from plaintscope.operators.lookup import lookup_join
+from plaintscope.operators.lookup import fits_broadcast, lookup_join, measure
+from plaintscope.operators.membership import split_by_keys
 from plaintscope.operators.reports import table_totals
+from plaintscope.runtime.scratch import materialize
 from plaintscope.runtime.session import small_table
 from plaintscope.schema import EXPORT_FIELDS
 
+# A value of this length is profiled by its beginning and a digest.
+_HEAD_CHARACTERS = 64
+
 
 def triage_rows(feed: DataFrame, start: Day = START_DATE) -> DataFrame:
     """Every raw row unchanged, with ``parsed_id``, ``reason`` and ``first_feed_row`` added.
@@ -43,10 +48,9 @@ def triage_rows(feed: DataFrame, start: Day = START_DATE) -> DataFrame:
         parsed.withColumn("_defect", defect), ["parsed_id", "_received", "_defect"]
     ).withColumn("_valid_id", F.expr("if(_defect IS NULL, parsed_id, NULL)"))
 
-    repeats = repeated_keys(checked, "_valid_id", "feed_row")
     is_repeat = F.col("feed_row") > F.col("first_feed_row")
     lateness = F.when(F.col("_received") < as_day(start), "before_start")
-    return lookup_join(checked, repeats, "_valid_id", spread_by=["feed_row"]).select(
+    return _with_first_feed_row(checked, "_valid_id").select(
         *feed.columns,
         "parsed_id",
         F.coalesce("_defect", F.when(is_repeat, "duplicate"), lateness).alias("reason"),
@@ -54,6 +58,22 @@ def triage_rows(feed: DataFrame, start: Day = START_DATE) -> DataFrame:
     )
 
 
+def _with_first_feed_row(rows: DataFrame, key: str) -> DataFrame:
+    """Add where each repeated key first occurs. Only rows that may be repeats are ever shuffled.
+
+    Those are joined once and kept, however many outputs are then drawn from the result.
+    """
+    repeats = repeated_keys(rows, key, "feed_row")
+    firsts, size = repeats.drop("count"), measure(repeats)
+    if fits_broadcast(rows.sparkSession, size):
+        return rows.join(F.broadcast(firsts), key, "left")
+    single, candidates = split_by_keys(rows, repeats, key)
+    joined = lookup_join(
+        candidates, firsts, key, spread_by=["feed_row"], lookup_bytes=size, key_counts=repeats
+    )
+    return single.unionByName(materialize(joined), allowMissingColumns=True)
+
+
 def quarantine_rows(feed: DataFrame, start: Day = START_DATE) -> DataFrame:
     """The rows of :func:`triage_rows` that do not reach the table."""
     return triage_rows(feed, start).where("reason IS NOT NULL")
@@ -70,11 +90,11 @@ def duplicate_keys(feed: DataFrame) -> DataFrame:
     Variants are told apart by a SHA-256 digest of the raw fields, so no narrative is shuffled.
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*EXPORT_FIELDS[1:])), 256))
-    rows = computed_once(coerce_id(feed), ["complaint_id"]).select(
-        "complaint_id", "feed_row", "source_file", digest.alias("variant")
-    )
+    key, repeats = "complaint_id", _repeated_ids(feed)
+    _, candidates = split_by_keys(computed_once(coerce_id(feed), [key]), repeats, key)
+    rows = candidates.select(key, "feed_row", "source_file", digest.alias("variant"))
     return (
-        lookup_join(rows, _repeated_ids(feed), "complaint_id", "semi", spread_by=["feed_row"])
+        lookup_join(rows, repeats, key, "semi", spread_by=["feed_row"], key_counts=repeats)
         .groupBy("complaint_id")
         .agg(
             F.count("*").alias("copies"),
@@ -103,8 +123,9 @@ def validate_feed(feed: DataFrame) -> DataFrame:
         "bad_timely": ~(spells("answer", "yes") | spells("answer", "no")),
     }
     checked, rules = parsed.withColumns(row_rules), [*row_rules, "repeated_id"]
+    repeats = _repeated_ids(feed)
     return (
-        lookup_join(checked, _repeated_ids(feed), "complaint_id", spread_by=["feed_row"])
+        lookup_join(checked, repeats, "complaint_id", spread_by=["feed_row"], key_counts=repeats)
         .withColumn("repeated_id", F.col("feed_row") > F.col("first_feed_row"))
         .groupBy("source_file")
         .agg(F.count("*").alias("row_count"), *(F.count_if(rule).alias(rule) for rule in rules))
@@ -116,27 +137,56 @@ def validate_feed(feed: DataFrame) -> DataFrame:
 
 
 def profile_columns(feed: DataFrame, columns: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
-    """Completeness, exact cardinality, greatest length and dominant value of each raw column."""
-    counts = (
+    """Completeness, exact cardinality, greatest length and dominant value of each raw column.
+
+    Long values are counted by their beginning and a SHA-256 digest, so no narrative is a shuffle
+    key. Where one of them dominates its column, a second, filtered pass fetches it.
+    """
+    head = F.left("value", F.lit(_HEAD_CHARACTERS))
+    is_cut = F.length("head") == _HEAD_CHARACTERS
+    digest = F.unhex(F.sha2(F.concat_ws("=", "column_name", "value"), 256))
+    values = (
         feed.unpivot([], list(columns), "column_name", "raw")
-        .groupBy("column_name", null_if_missing("raw").alias("value"))
-        .agg(F.count("*").alias("n"))
+        .select("column_name", null_if_missing("raw").alias("value"))
+        .withColumn("head", head)
+        .withColumn("digest", F.when(is_cut, digest))
+    )
+    counts = materialize(
+        values.groupBy("column_name", "head", "digest").agg(
+            F.count("*").alias("n"), F.max(F.length("value")).alias("length")
+        )
     )
     # A zero count for each column keeps its row when the feed is empty.
-    zeros = small_table(feed.sparkSession, ((name, None, 0) for name in columns), counts.schema)
-    return (
-        counts.union(zeros)
+    names = small_table(feed.sparkSession, zip(columns), "column_name STRING")
+    profile = materialize(
+        counts.unionByName(names.withColumn("n", F.lit(0)), allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             F.expr("sum(n) AS row_count"),
-            F.expr("sum(if(value IS NULL, n, 0)) AS missing"),
-            F.expr("count(value) AS distinct_values"),
-            F.expr("max(length(value)) AS max_length"),
-            F.expr("min(if(value IS NULL, NULL, struct(-n, value))).value AS top_value"),
-            F.expr("max(if(value IS NULL, NULL, n)) AS top_count"),
+            F.expr("sum(if(head IS NULL, n, 0)) AS missing"),
+            F.expr("count(head) AS distinct_values"),
+            F.expr("max(length) AS max_length"),
+            F.expr("min(if(head IS NULL, NULL, struct(-n, head))).head AS head"),
+            F.expr("max(if(head IS NULL, NULL, n)) AS n"),
         )
     )
 
+    # The profile has one row per column, which bounds this broadcast.
+    leading = F.broadcast(profile.where(is_cut))
+    tied = counts.join(leading, ["column_name", "head", "n"], "semi").select("digest")
+    spelled_out = (
+        values.drop("digest")
+        .join(leading, ["column_name", "head"], "semi")
+        .groupBy("column_name", digest.alias("digest"))
+        .agg(F.first("value").alias("value"))
+        .join(tied, "digest", "semi")
+        .groupBy("column_name")
+        .agg(F.min("value").alias("value"))
+    )
+    return profile.join(spelled_out, "column_name", "left").selectExpr(
+        "* EXCEPT (head, n, value)", "coalesce(value, head) AS top_value", "n AS top_count"
+    )
+
 
 def data_profile(
     sample: DataFrame, rows_scanned: int, eligible_rows: int, start: Day = START_DATE

@@ -12,12 +12,13 @@ from plaintscope.functions.dates import year_month
 from plaintscope.operators import reports, revisions
 from plaintscope.operators.cleaning import with_derived
 from plaintscope.operators.keyed import replace_by_key
-from plaintscope.runtime.filesystem import Location
+from plaintscope.runtime.filesystem import Location, full_path
 from plaintscope.runtime.scratch import materialize
-from plaintscope.runtime.session import run_together
-from plaintscope.schema import UPDATE_SCHEMA, struct_of
+from plaintscope.runtime.session import run_together, small_table
+from plaintscope.schema import TABLE_FIELDS, UPDATE_SCHEMA, struct_of
 from plaintscope.sources import files
 from plaintscope.sources.tables import KEY, ComplaintTable, read_table
+from plaintscope.sources.versioned import VersionedTable
 
 _TREND_KEYS = ["year_month", "product"]
 _TREND_SCHEMA = struct_of(
@@ -41,7 +42,7 @@ def apply_delivery(table: ComplaintTable, updates: DataFrame, quarantine: Locati
     """Give each complaint its newest usable version, and set each unusable one aside once."""
     run_together(
         table.spark,
-        lambda: table.put(revisions.newer_versions(table.read(), updates)),
+        lambda: table.put(revisions.newer_versions(table.read(among=updates), updates)),
         lambda: files.append_new(revisions.unusable_updates(updates), quarantine, "update_id"),
     )
 
@@ -52,12 +53,12 @@ def upsert_updates(
     target: Location,
     quarantine: Location,
     *,
-    rewrite: bool = True,
+    rewrite: bool = False,
 ) -> DataFrame:
     """Merge deliveries into the table at ``target``, and return it as read back.
 
-    With ``rewrite`` the merged table is written out as a checked snapshot. Without it only the
-    changed rows are written until a snapshot is due, which suits small daily deliveries.
+    Only the changed rows are written until a snapshot is due, which suits daily deliveries. With
+    ``rewrite`` the merged table is written out as a checked snapshot at once.
     """
     table = ComplaintTable(spark, target)
     table.require()
@@ -69,6 +70,27 @@ def upsert_updates(
     return table.read()
 
 
+def publish_table(spark: SparkSession, table: Location, path: Location) -> DataFrame:
+    """Write the table's current rows to one fixed folder that any Parquet tool can open.
+
+    The folder is replaced in place, so publish when nobody reads it.
+    """
+    source, target = (f"{full_path(spark, folder)}/" for folder in (table, path))
+    if source.startswith(target) or target.startswith(source):
+        raise ValueError("The published folder must lie apart from the table")
+    return files.write_parquet(read_table(spark, table, TABLE_FIELDS), path)
+
+
+def apply_retention(spark: SparkSession, target: Location) -> DataFrame:
+    """List a table's superseded versions, removing those that this run wrote.
+
+    Those of earlier runs may still have readers. They are left to the site's storage policy, which
+    can remove every ``folder`` listed here without changing a current row.
+    """
+    outcome = VersionedTable(spark, target).remove_superseded()
+    return small_table(spark, outcome.items(), "folder STRING, removed BOOLEAN")
+
+
 def save_monthly_trends(spark: SparkSession, table: Location, report: Location) -> DataFrame:
     """Save the monthly trends of a stored table, with one partition per month."""
     trends = reports.monthly_product_trends(read_table(spark, table))

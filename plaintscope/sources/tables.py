@@ -5,7 +5,7 @@ rewrite the table. Instead the changed rows are written beside the snapshot, rea
 it, and now and then they are folded into a new snapshot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plaintscope.operators.cleaning import in_table_order, with_derived
-from plaintscope.operators.keyed import first_per_key, replace_by_key, require_unique
+from plaintscope.operators.keyed import first_per_key, key_filter, replace_by_key, require_unique
 from plaintscope.runtime import filesystem
 from plaintscope.runtime.filesystem import Location, join
 from plaintscope.schema import COMPLAINT_SCHEMA, DERIVED_FIELDS
@@ -65,11 +65,16 @@ class ComplaintTable:
             require_unique(read_parquet(self.spark, source, schema), KEY)
             self._snapshots.create(schema, source)
 
-    def read(self, *, with_hidden: bool = False) -> DataFrame:
-        """The current rows: the snapshot's, unless a later write has replaced them."""
+    def read(self, *, with_hidden: bool = False, among: DataFrame | None = None) -> DataFrame:
+        """The current rows: the snapshot's, unless a later write has replaced them.
+
+        With ``among``, only those whose id occurs there. They are picked before changes are ranked
+        and laid over the snapshot, so a small batch shuffles neither.
+        """
         snapshot = self._snapshots.current()
-        rows = snapshot.rows
-        if (changed := self._changed_rows(snapshot)) is not None:
+        pick = (lambda rows: rows) if among is None else key_filter(among, KEY)
+        rows = pick(snapshot.rows)
+        if (changed := self._changed_rows(snapshot, pick)) is not None:
             rows = replace_by_key(rows, changed, KEY)
         if with_hidden or HIDDEN not in rows.columns:
             return rows
@@ -117,7 +122,9 @@ class ComplaintTable:
     def _changes(self, snapshot: Version) -> VersionedTable:
         return VersionedTable(self.spark, join(snapshot.folder, "_changes"))
 
-    def _changed_rows(self, snapshot: Version) -> DataFrame | None:
+    def _changed_rows(
+        self, snapshot: Version, pick: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame | None:
         """The row last written for each id since the snapshot, if anything was written."""
         changes = self._changes(snapshot)
         writes = changes.folders()
@@ -125,8 +132,8 @@ class ComplaintTable:
             return None
         rows = self.spark.read.schema(changes.read().schema).parquet(*writes)
         if len(writes) == 1:
-            return rows
-        located = rows.withColumn("_file", F.col("_metadata.file_path"))
+            return pick(rows)
+        located = pick(rows.withColumn("_file", F.col("_metadata.file_path")))
         return first_per_key(located, [KEY], [F.desc("_file")]).drop("_file")
 
 
@@ -148,3 +155,11 @@ def read_table(spark: SparkSession, path: Location, columns: Sequence[str] = ())
     else:
         complaints = spark.read.parquet(str(path))
     return with_derived(complaints).select(*columns) if columns else complaints
+
+
+def register_view(spark: SparkSession, path: Location, name: str = "complaints") -> None:
+    """Name the table's current rows, with derived columns, for SQL in this session.
+
+    The view stays as it is when the table changes; call again to move it on.
+    """
+    with_derived(read_table(spark, path)).createOrReplaceTempView(name)

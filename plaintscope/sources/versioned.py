@@ -120,6 +120,14 @@ class VersionedTable:
         names = filesystem.subfolders(self.spark, self.path, _NUMBERED)
         return [folder for name in names if (folder := join(self.path, name)) < current]
 
+    def remove_superseded(self) -> dict[str, bool]:
+        """Remove the superseded versions that this run made. Tells of each whether it went."""
+        folders = self.superseded_folders()
+        own = [OwnFolder.made_at(self.spark, folder) for folder in folders]
+        for folder in filter(None, own):
+            folder.remove()
+        return dict(zip(folders, map(bool, own)))
+
     def _new_folder(self) -> OwnFolder:
         taken = filesystem.subfolders(self.spark, self.path, _NUMBERED)
         number = int(taken[-1]) + 1 if taken else 1

@@ -64,7 +64,7 @@ class _LiveCounts:
 
         The counts are saved first and name their batch, so a repeated batch is not counted twice.
         """
-        stored, counts = self._versions.read(), self._counts.current()
+        stored, counts = self._versions.read(among=batch), self._counts.current()
         with temporary_folder(self._spark, "update-batch") as scratch:
             winners = stash(revisions.newer_versions(stored, batch), join(scratch, "winners"))
             if counts.notes.get("batch_id") != batch_id:

@@ -36,11 +36,12 @@ _PLACE_SCHEMA = struct_of(**dict.fromkeys(SOURCE_ORDER, LongType()))
 def _put_earliest(table: ComplaintTable, records: DataFrame, scratch: Location) -> None:
     """Store the records that come before the stored copy of their complaint, if there is one."""
     if not table.is_blank():
-        stored = table.read(with_hidden=True)
+        records = stash(records, scratch)
+        stored = table.read(with_hidden=True, among=records)
         # A row that was loaded in bulk has no place in the source order, and so comes first.
         unplaced = (name for name in SOURCE_ORDER if name not in stored.columns)
         stored = stored.withColumns(dict.fromkeys(unplaced, F.lit(None).cast("bigint")))
-        records = outranking(stash(records, scratch), stored, KEY, SOURCE_ORDER, first_wins=True)
+        records = outranking(records, stored, KEY, SOURCE_ORDER, first_wins=True)
     table.put(records)
 
 

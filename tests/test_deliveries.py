@@ -24,9 +24,9 @@ def test_order_grouping_repeats_and_stops_do_not_change_the_merged_table(spark,
     maintenance.clone_table(spark, locate(odd_data, "complaints"), target)
 
     with stopping_at(ComplaintTable, "compact"), pytest.raises(Stopped):
-        maintenance.upsert_updates(spark, first, target, quarantine)
-    maintenance.upsert_updates(spark, first, target, quarantine)
-    merged = maintenance.upsert_updates(spark, second, target, quarantine, rewrite=False)
+        maintenance.upsert_updates(spark, first, target, quarantine, rewrite=True)
+    maintenance.upsert_updates(spark, first, target, quarantine, rewrite=True)
+    merged = maintenance.upsert_updates(spark, second, target, quarantine)
 
     assert_same_rows(merged.select(*FIELDS, "update_id"), stated(odd_data, "upsert_updates"))
     usable = set(stated(odd_data, "usable_updates")["update_id"].to_pylist())

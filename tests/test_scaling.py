@@ -6,15 +6,18 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from plaintscope.operators import dashboard, risk
+from plaintscope.operators import dashboard, quality, risk
+from plaintscope.operators.keyed import lacking_keys
 from plaintscope.operators.lookup import broadcast_if_small, lookup_join
+from plaintscope.operators.membership import split_by_keys
 from plaintscope.operators.ordered import running_totals
 from plaintscope.queries import dashboard as dashboard_queries
 from plaintscope.queries import deliveries, ingest, monitoring, relief, reports, risks, samples
 from plaintscope.runtime import scratch
 from plaintscope.runtime.session import child_session, run_together
 from plaintscope.sources.catalog import load
-from plaintscope.sources.tables import write_table
+from plaintscope.sources.tables import ComplaintTable, write_table
+from tests.builders import complaint, feed, frame
 from tests.comparing import assert_same_rows
 from tests.faults import lose_executor_data
 
@@ -57,6 +60,45 @@ def test_a_broadcast_depends_on_the_measured_size(spark, as_if_large, configure)
         assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
 
 
+def test_only_rows_that_may_be_listed_reach_an_anti_join(spark, as_if_large):
+    rows, listed = spark.range(50_000), spark.range(0, 50_000, 25)
+    absent, candidates = split_by_keys(rows, listed, "id")
+    assert 2000 <= candidates.count() == 50_000 - absent.count() < 2500
+    assert "Exchange hashpartitioning" not in final_plan(absent)
+    assert_same_rows(lacking_keys(rows, listed, "id"), rows.where("id % 25 > 0"))
+
+
+def test_a_small_batch_never_shuffles_the_snapshot(spark, tmp_path, as_if_large, configure):
+    configure({"spark.plaintscope.maxBroadcastBytes": "1000"})
+    table = ComplaintTable(spark, tmp_path)
+    table.replace(frame(spark, "complaints", [complaint(n, issue="bulk") for n in range(900)]))
+    for issue, changed in (("first", 600), ("second", 300)):
+        table.put(frame(spark, "complaints", [complaint(n, issue=issue) for n in range(changed)]))
+
+    picked = table.read(among=frame(spark, "complaints", map(complaint, (5, 305, 605, 905))))
+    assert_same_rows(picked.select("issue"), [("second",), ("first",), ("bulk",)])
+    assert "hashpartitioning" not in final_plan(picked).split("FileScan")[0]
+
+
+def test_outputs_of_a_triage_do_not_shuffle_the_feed_again(spark, odd_data, as_if_large):
+    raw = load(spark, odd_data, "complaint_feed")
+    triaged = quality.triage_rows(raw)
+    outputs = [triaged.where(f"reason IS {side}") for side in ("NULL", "NOT NULL")]
+    assert not any("Exchange hashpartitioning" in final_plan(rows) for rows in outputs)
+    assert sum(rows.count() for rows in outputs) == raw.count()
+
+
+def test_long_values_are_profiled_without_being_shuffle_keys(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(quality, "materialize", lambda rows: plans.append(final_plan(rows)) or rows)
+    endings = ["\U0001f4b3", "\uff21"] * 2 + ["a", ""]
+    raw = feed(*({"consumer_complaint_narrative": "x" * 64 + ending} for ending in endings))
+    profile = quality.profile_columns(frame(spark, "complaint_feed", raw))
+    narratives = profile.where("column_name = 'consumer_complaint_narrative'").first()
+    assert narratives[1:] == (6, 0, 4, 65, "x" * 64 + "\uff21", 2)
+    assert not re.search(r"hashpartitioning\([^)]*value", "".join([*plans, final_plan(profile)]))
+
+
 def test_running_totals_spread_one_group_over_many_tasks(spark, as_if_large):
     rows = spark.range(1, 4001).selectExpr("string(NULL) AS group", "1 / id AS score", "id AS n")
     totals = running_totals(rows, ["group"], F.desc("score"), ["n"])
