@@ -1,15 +1,18 @@
 """Keeping the relief model current as deliveries arrive.
 
 At each check the serving model is tested on outcomes that were unknown at the last decision. If
-the inputs have drifted or its ranking has slipped, a candidate is trained, and it is promoted only
-if it does at least as well on outcomes that neither has seen. A promotion that later proves worse
-than the version it replaced is rolled back. Every check is recorded, and the last record names the
-serving version, so a stopped run changes nothing until it has recorded its decision.
+the inputs have drifted, its ranking has slipped, or an outside scorer ranks those same complaints
+better, a candidate is trained. It is promoted only if it does better on outcomes that neither has
+seen, and a promotion that later proves worse is rolled back. A difference in ROC AUC counts only
+beyond what chance gives on a holdout of that size. Every check is recorded, and the last record
+names the serving version, so a stopped run changes nothing until it has recorded its decision.
 """
 
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 from functools import cache, reduce
+from math import sqrt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from plaintscope.model.labels import FEATURES, label_outcomes
 from plaintscope.model.relief import ReliefModel, fit_relief_model
 from plaintscope.operators import revisions
 from plaintscope.operators.cleaning import received_since
-from plaintscope.operators.lookup import broadcast_if_small
+from plaintscope.operators.keyed import having_keys, lacking_keys
 from plaintscope.operators.risk import PERIOD_DAYS
 from plaintscope.operators.sampling import with_fold
 from plaintscope.runtime.filesystem import Location, join
@@ -34,6 +37,22 @@ from plaintscope.sources.tables import read_table
 _COLUMNS = ("complaint_id", "date_received", "company_response", *FEATURES)
 
 
+class Ranking(NamedTuple):
+    """A ROC AUC, and the class sizes on which it was measured."""
+
+    auc: float
+    positives: int
+    negatives: int
+
+    def variance(self) -> float:
+        """The sampling variance of the area, after Hanley and McNeil (1982)."""
+        auc = self.auc
+        among_positives = (self.positives - 1) * (auc / (2 - auc) - auc**2)
+        among_negatives = (self.negatives - 1) * (2 * auc**2 / (1 + auc) - auc**2)
+        pairs = self.positives * self.negatives
+        return (auc * (1 - auc) + among_positives + among_negatives) / pairs
+
+
 @dataclass(frozen=True)
 class Policy:
     """When to check, and what calls for a new model."""
@@ -43,16 +62,23 @@ class Policy:
     max_drift: float = 0.1
     max_auc_drop: float = 0.02
     min_auc_gain: float = 0.0
+    standard_errors: float = 2.0
+
+    def sure_lead(self, ahead: Ranking, behind: Ranking) -> float:
+        """How far one area exceeds another, less what chance can account for."""
+        noise = sqrt(ahead.variance() + behind.variance())
+        return ahead.auc - behind.auc - self.standard_errors * noise
 
-    def trigger(
-        self, drift: float | None, auc: float, expected: float | None, benchmark: float | None
-    ) -> str | None:
-        """The first reason to retrain that applies, if any does."""
+    def trigger(self, drift: float | None, drop: float | None, lag: float | None) -> str | None:
+        """The first reason to retrain that applies, if any does.
+
+        ``drop`` and ``lag`` are the sure leads of the expected AUC and of the best outside scorer.
+        """
         if drift is not None and drift > self.max_drift:
             return "feature_drift"
-        if expected is not None and auc < expected - self.max_auc_drop:
+        if drop is not None and drop > self.max_auc_drop:
             return "auc_drop"
-        if benchmark is not None and auc < benchmark - self.max_auc_drop:
+        if lag is not None and lag > self.max_auc_drop:
             return "behind_benchmark"
         return None
 
@@ -63,8 +89,9 @@ class Check:
 
     ``action`` is ``initial``, ``waited`` (too few new outcomes), ``kept``, ``promoted``,
     ``rejected`` (the candidate lost) or ``rolled_back``. The versions are those after the check.
-    ``expected_auc`` is what the serving version achieved when it took over, and ``benchmark_auc``
-    that of the best outside scorer in the prediction log.
+    ``expected_auc`` is what the serving version achieved when it took over. ``benchmark_auc`` is
+    that of the outside scorer with the surest lead, on the ``benchmark_rows`` of the holdout that
+    it scored, and ``matched_auc`` the serving version's on those same rows.
     """
 
     as_of_date: str
@@ -79,11 +106,14 @@ class Check:
     incumbent_auc: float | None = None
     candidate_auc: float | None = None
     benchmark_auc: float | None = None
+    matched_auc: float | None = None
+    benchmark_rows: int = 0
 
 
 _CHECK_SCHEMA = """run INT, as_of_date STRING, action STRING, serving_version INT,
     fallback_version INT, expected_auc DOUBLE, trigger STRING, drifted_feature STRING, drift DOUBLE,
-    holdout_rows BIGINT, incumbent_auc DOUBLE, candidate_auc DOUBLE, benchmark_auc DOUBLE"""
+    holdout_rows BIGINT, incumbent_auc DOUBLE, candidate_auc DOUBLE, benchmark_auc DOUBLE,
+    matched_auc DOUBLE, benchmark_rows BIGINT"""
 
 
 class ModelRegistry:
@@ -134,19 +164,24 @@ class ModelRegistry:
         return checks.withColumn("as_of_date", F.to_date("as_of_date"))
 
 
+def _rankings(scored: DataFrame, by: str) -> dict:
+    """The :class:`Ranking` of each group that has both classes."""
+    areas = evaluation.roc_auc(scored, [by]).dropna().collect()
+    return {row[by]: Ranking(row.roc_auc, row.positives, row.negatives) for row in areas}
+
+
 def _measure(registry: ModelRegistry, holdout: DataFrame, *versions: int | None) -> dict:
-    """ROC AUC on the same rows for each of the versions given; null if a class is absent."""
+    """Each given version's ranking of the same rows; none if a class is absent."""
     scored = (
         registry.load(version).score(holdout).withColumn("version", F.lit(version))
         for version in versions
         if version
     )
-    aucs = evaluation.roc_auc(reduce(DataFrame.unionByName, scored), ["version"])
-    return dict(aucs.select("version", "roc_auc").collect())
+    return _rankings(reduce(DataFrame.unionByName, scored), "version")
 
 
-def _train(registry: ModelRegistry, training: DataFrame, holdout: DataFrame) -> float | None:
-    """Save the next version and return its ROC AUC on the holdout."""
+def _train(registry: ModelRegistry, training: DataFrame, holdout: DataFrame) -> Ranking | None:
+    """Save the next version and return its ranking of the holdout."""
     version = registry.next_version
     fit_relief_model(training).save(registry.model_path(version))
     return _measure(registry, holdout, version).get(version)
@@ -166,18 +201,29 @@ def _shift_since(complaints: DataFrame, day: Day) -> tuple[str | None, float | N
     return drift.largest_shift(baseline, complaints.where(is_new))
 
 
-def _benchmark(log: DataFrame, complaints: DataFrame, day: date) -> float | None:
-    """The best ROC AUC that an outside scorer reached in the period up to ``day``."""
-    logged = log.where(utc_day("scored_at") <= as_day(day))
-    scored = evaluation.label_predictions(logged, _last_period(complaints, day))
-    return evaluation.roc_auc(scored, evaluation.PER_VERSION).agg(F.max("roc_auc")).first()[0]
+def _benchmark(
+    registry: ModelRegistry, log: DataFrame, holdout: DataFrame, day: date, policy: Policy
+) -> tuple[Ranking, Ranking] | None:
+    """The outside scorer with the surest lead and the serving version, on the rows both scored."""
+    logged = having_keys(log.where(utc_day("scored_at") <= as_day(day)), holdout, "complaint_id")
+    own = registry.load().score(holdout).withColumnRenamed("probability", "own_probability")
+    both = materialize(evaluation.label_predictions(logged, own, keep=["own_probability"]))
+    theirs = _rankings(both, "model_version")
+    ours = _rankings(both.withColumn("probability", F.col("own_probability")), "model_version")
+    duels = [
+        (rival, ours[version])
+        for version, rival in sorted(theirs.items())
+        if rival.positives + rival.negatives >= policy.min_holdout_rows
+    ]
+    return max(duels, key=lambda duel: policy.sure_lead(*duel), default=None)
 
 
 def start_serving(registry: ModelRegistry, complaints: DataFrame, day: date) -> None:
     """Train the first version on nine tenths of the outcomes, and measure it on the rest."""
     labelled = with_fold(label_outcomes(complaints), 10)
     holdout = materialize(labelled.where("fold = 0"))
-    auc = _train(registry, labelled.where("fold != 0"), holdout)
+    ranking = _train(registry, labelled.where("fold != 0"), holdout)
+    auc = ranking and ranking.auc
     check = Check(day.isoformat(), "initial", registry.next_version, None, auc)
     check.holdout_rows, check.candidate_auc = holdout.count(), auc
     registry.record(check)
@@ -202,33 +248,42 @@ def check_model(
 
     # Half of the new outcomes are held out; a candidate may learn from the other half.
     decided_on = as_day(registry.last_decision_day())
-    arrived = label_outcomes(now.where(F.col("delivery_date") > decided_on))
+    delivered = now.where(F.col("delivery_date") > decided_on)
+    arrived = label_outcomes(delivered, keep=["complaint_id", "date_received", "company_response"])
     unseen = arrived.join(label_outcomes(before).select("complaint_id"), "complaint_id", "anti")
     holdout = materialize(with_fold(unseen, 2).where("fold = 0"))
 
     trained_on = registry.check(serving).as_of_date
-    check.holdout_rows, shift, check.benchmark_auc, aucs = run_together(
+    check.holdout_rows, shift, duel, rankings = run_together(
         registry.spark,
         holdout.count,
         lambda: _shift_since(now, trained_on),
-        lambda: _benchmark(log, now, day),
+        lambda: _benchmark(registry, log, holdout, day, policy),
         lambda: _measure(registry, holdout, serving, fallback),
     )
     check.drifted_feature, check.drift = shift
-    auc = check.incumbent_auc = aucs.get(serving)
-
-    if auc is None or check.holdout_rows < policy.min_holdout_rows:
+    drop = lag = None
+    if incumbent := rankings.get(serving):
+        check.incumbent_auc = incumbent.auc
+        if last.expected_auc is not None:
+            drop = policy.sure_lead(incumbent._replace(auc=last.expected_auc), incumbent)
+    if duel:
+        rival, matched = duel
+        check.benchmark_auc, check.matched_auc = rival.auc, matched.auc
+        check.benchmark_rows = rival.positives + rival.negatives
+        lag = policy.sure_lead(rival, matched)
+
+    if incumbent is None or check.holdout_rows < policy.min_holdout_rows:
         check.action = "waited"
-    elif fallback and aucs[fallback] > auc + policy.max_auc_drop:
-        check.action, check.expected_auc = "rolled_back", aucs[fallback]
+    elif fallback and policy.sure_lead(rankings[fallback], incumbent) > policy.max_auc_drop:
+        check.action, check.expected_auc = "rolled_back", rankings[fallback].auc
         check.serving_version, check.fallback_version = fallback, None
-    elif trigger := policy.trigger(check.drift, auc, last.expected_auc, check.benchmark_auc):
-        held_out_ids = broadcast_if_small(holdout.select("complaint_id"))
-        training = label_outcomes(now).join(held_out_ids, "complaint_id", "anti")
-        check.action, check.trigger = "rejected", trigger
-        check.candidate_auc = _train(registry, training, holdout)
-        if check.candidate_auc >= auc + policy.min_auc_gain:
-            check.action, check.expected_auc = "promoted", check.candidate_auc
+    elif trigger := policy.trigger(check.drift, drop, lag):
+        training = lacking_keys(label_outcomes(now), holdout, "complaint_id")
+        candidate = _train(registry, training, holdout)
+        check.action, check.trigger, check.candidate_auc = "rejected", trigger, candidate.auc
+        if policy.sure_lead(candidate, incumbent) > policy.min_auc_gain:
+            check.action, check.expected_auc = "promoted", candidate.auc
             check.serving_version, check.fallback_version = registry.next_version, serving
     registry.record(check)
 

@@ -1,11 +1,12 @@
 """The serving model is replaced when the world changes, and restored when that was a mistake."""
 
+import random
 from datetime import date
 
 import pytest
 
-from plaintscope.plans.retraining import ModelRegistry, Policy, retrain_on_drift
-from tests.builders import EXPLANATION, RELIEF, complaint, frame, update, write_input
+from plaintscope.plans.retraining import ModelRegistry, Policy, Ranking, retrain_on_drift
+from tests.builders import EXPLANATION, RELIEF, complaint, frame, moment, update, write_input
 from tests.faults import Stopped, stopping_at
 
 
@@ -49,10 +50,45 @@ def test_the_model_is_kept_promoted_and_rolled_back_as_outcomes_shift(spark, tmp
     assert serving.score(frame(spark, "complaints", [complaint(1, company="A")])).first().prediction
 
 
+def test_noise_keeps_the_model_while_a_better_scorer_or_drift_calls_for_a_new_one(spark, tmp_path):
+    rng, log = random.Random(0), []
+
+    def population(first_id, scorer_knows, channel="Web"):
+        """Company A gives relief in 70% of cases and B in 30%. The scorer may know the outcome."""
+        for number in range(first_id, first_id + 1000):
+            company, chance = [("A", 0.7), ("B", 0.3)][number % 2]
+            helped = rng.random() < chance
+            guess = {"model_version": "v1", "probability": 1.0 * helped if scorer_knows else chance}
+            log.append(dict(guess, prediction_id=number, complaint_id=number, scored_at=moment(-1)))
+            response = RELIEF if helped else EXPLANATION
+            yield number, dict(company=company, company_response=response, submitted_via=channel)
+
+    # That the scorer was perfect on the stored complaints must not count against the model.
+    stored = [complaint(n, date_received=date(2026, 6, 1), **row) for n, row in population(0, True)]
+    days = [population(1000, False), population(2000, True), population(3000, False, "Phone")]
+    updates = [update(n, n, 24 * day, **row) for day, rows in enumerate(days) for n, row in rows]
+    inputs = {"complaints": stored, "complaint_updates": updates, "prediction_log": log}
+    paths = [write_input(tmp_path, name, rows) for name, rows in inputs.items()]
+    history = retrain_on_drift(spark, *paths, tmp_path / "registry", Policy(check_every_days=1))
+
+    _, steady, outdone, drifted = history.collect()
+    assert (steady.action, steady.benchmark_auc) == ("kept", steady.matched_auc)
+    assert steady.benchmark_rows == steady.holdout_rows
+    assert (outdone.trigger, outdone.benchmark_auc) == ("behind_benchmark", 1.0)
+    assert drifted.trigger == "feature_drift"
+    assert (outdone.action, drifted.action) == ("rejected", "rejected")
+
+
+def test_a_small_gain_counts_only_on_a_large_holdout():
+    for size, counts in ((150, False), (150_000, True)):
+        lead = Policy().sure_lead(Ranking(0.758, size, size), Ranking(0.75, size, size))
+        assert (lead > 0) == counts
+
+
 def test_the_first_reason_to_retrain_is_named():
     policy = Policy()
-    assert policy.trigger(0.3, 0.5, 0.8, 0.8) == "feature_drift"
-    assert policy.trigger(0.0, 0.7, 0.8, 0.8) == "auc_drop"
-    assert policy.trigger(0.0, 0.7, 0.7, 0.8) == "behind_benchmark"
-    assert policy.trigger(0.05, 0.79, 0.8, 0.8) is None
-    assert policy.trigger(None, 0.5, None, None) is None
+    assert policy.trigger(0.3, 0.3, 0.3) == "feature_drift"
+    assert policy.trigger(0.0, 0.1, 0.1) == "auc_drop"
+    assert policy.trigger(0.0, 0.0, 0.1) == "behind_benchmark"
+    assert policy.trigger(0.05, 0.01, 0.01) is None
+    assert policy.trigger(None, None, None) is None
