@@ -6,16 +6,17 @@ becomes a CSV report, named by a ``-- report: name`` comment or else by its numb
 """
 
 import re
+from collections import Counter
 from functools import partial
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plaintscope.operators.cleaning import with_derived
 from plaintscope.runtime.filesystem import Location, join
 from plaintscope.runtime.session import child_session, run_together
 from plaintscope.sources.files import write_report_csv
-from plaintscope.sources.tables import read_table
+from plaintscope.sources.tables import register_view
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
@@ -42,6 +43,15 @@ def split_statements(script: str) -> list[tuple[str | None, str]]:
     return statements
 
 
+def _writable(name: str, report: DataFrame) -> DataFrame:
+    """Refuse repeated column names now, and give a bare ``NULL`` a type that CSV can hold."""
+    uses = Counter(column.lower() for column in report.columns)
+    if repeated := sorted(column for column, count in uses.items() if count > 1):
+        raise ValueError(f"The report {name!r} has more than one column named {repeated}")
+    untyped = (column for column, kind in report.dtypes if kind == "void")
+    return report.withColumns(dict.fromkeys(untyped, F.lit(None).cast("string")))
+
+
 def run_script(
     spark: SparkSession, table: Location, script: str, out: Location
 ) -> dict[str, DataFrame]:
@@ -51,7 +61,7 @@ def run_script(
     temporary views are refused, so a slip cannot change stored data.
     """
     session = child_session(spark)
-    with_derived(read_table(session, table)).createTempView("complaints")
+    register_view(session, table)
 
     results: dict[str, DataFrame] = {}
     for name, statement in split_statements(script):
@@ -62,7 +72,7 @@ def run_script(
         if name in results or not _VALID_NAME.fullmatch(name):
             raise ValueError(f"The report name {name!r} is taken or is not a plain word")
         # Only a query is valid inside parentheses, so Spark's parser rejects every command.
-        results[name] = session.sql(f"({statement}\n)")
+        results[name] = _writable(name, session.sql(f"({statement}\n)"))
 
     writes = (partial(write_report_csv, rows, join(out, name)) for name, rows in results.items())
     return dict(zip(results, run_together(session, *writes)))

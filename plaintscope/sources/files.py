@@ -29,6 +29,9 @@ _SPELLED_OUT_NULL = "\uffff<null>\uffff"
 
 _SPARK_OUTPUT_NAMES = "{part-*,_*,.*,*=*}"
 
+# Spark pads part numbers to five digits, so only this many files sort rightly by name.
+MAX_ORDERED_FILES = 100_000
+
 
 def _replacing(rows: DataFrame, path: Location) -> DataFrameWriter:
     spark = rows.sparkSession
@@ -105,8 +108,14 @@ def write_clean_csv(complaints: DataFrame, path: Location) -> None:
 
     The id is part of the sort key so that one busy day can spread over many files.
     """
-    ordered = with_derived(complaints.orderBy("date_received", "complaint_id"))
-    export = _flattened(in_table_order(ordered))
+    order, settings = ("date_received", "complaint_id"), complaints.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if int(initial or settings.get("spark.sql.shuffle.partitions")) > MAX_ORDERED_FILES:
+        ranges = complaints.repartitionByRange(MAX_ORDERED_FILES, *order)
+        ordered = ranges.sortWithinPartitions(*order)
+    else:
+        ordered = complaints.orderBy(*order)
+    export = _flattened(in_table_order(with_derived(ordered)))
     _replacing(export, path).options(**_CSV_DIALECT).csv(str(path), compression="gzip")
 
 

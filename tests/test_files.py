@@ -84,3 +84,10 @@ def test_an_export_made_by_another_tool_is_read_by_its_header(spark, tmp_path, l
     path.write_bytes(line_end.join(lines).encode())
     expected = [(None, 2, 'a "b"', 7), ("Card", None, None, 8)]
     assert_same_rows(files.read_clean_csv(spark, path), expected)
+
+
+def test_an_export_has_no_more_files_than_sort_by_name(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(files, "MAX_ORDERED_FILES", 3)
+    files.write_clean_csv(frame(spark, "complaints", map(complaint, range(200))), tmp_path)
+    assert len(list(tmp_path.glob("part-*"))) == 3
+    assert files.read_clean_csv(spark, tmp_path).count() == 200
