@@ -28,7 +28,7 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Only ``key``, ``doc_id`` and ``text``, so that no other column can clash with a working one."""
+    """Only ``key``, ``doc_id`` and ``text``, so no other column can clash with a working one."""
     return docs.select(
         row_key(docs).alias("key"),
         docs["doc_id"].cast("long").alias("doc_id"),

@@ -82,7 +82,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
         .groupBy(*pair, "template", (F.col("start") - F.col("item_start")).alias("distance"))
         .agg(
             _union(F.sequence("item_start", last)).alias("covered"),
-            F.flatten(F.collect_list(refills)).alias("refills"),
+            F.flatten(F.collect_set(refills)).alias("refills"),
         )
         .where(_consistent(F.col("refills"), overlap.max_conflict_share))
     )

@@ -125,5 +125,6 @@ def _judge(records: DataFrame) -> DataFrame:
         .withColumn("replica", F.explode("holders"))
         .where(witness.isNull() | ~own.eqNullSafe(agreed))
         .withColumns({name: described[name] for name in ("length", "target_uri")})
-        .select("file", "replica", status.alias("status"), "offset", "length", "target_uri", witness)
+        .withColumn("status", status)
+        .select("file", "replica", "status", "offset", "length", "target_uri", witness)
     )

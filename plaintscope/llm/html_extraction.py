@@ -57,7 +57,7 @@ def extract_main_text(pages: DataFrame, weights: BlockFeatures = DEFAULT_WEIGHTS
 
     Character references are decoded, and white space within a block becomes one space. A null or
     empty page, or one without content, gives an empty text. Rows are read one by one, whatever
-    their other columns hold, and an existing ``text`` is replaced. An empty table gives an empty one.
+    their other columns hold, and an existing ``text`` is replaced. An empty table stays empty.
     """
     ship_library_with_tasks()
 

@@ -22,7 +22,8 @@ _CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 # Headings below which the article is over.
 _CLOSING_HEADING = re.compile(
     r"""[\d\W]*(?: (?:reader\s)?comments? | replies | leave\sa\s(?:comment|reply)
-    | related(?:\s(?:articles|posts|stories))? | kommentare | commentaires | comentarios )[\d\W]*""",
+    | related(?:\s(?:articles|posts|stories))?
+    | kommentare | commentaires | comentarios )[\d\W]*""",
     re.IGNORECASE | re.VERBOSE,
 )
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}

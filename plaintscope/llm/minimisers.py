@@ -93,9 +93,7 @@ def repeated_spans(
     spans = map_groups(
         parcels, ["bucket"], partial(_search_bucket, windows), "key binary, start int, stop int"
     )
-    return spans.groupBy("key").agg(
-        F.collect_list(F.struct("start", "stop")).alias("removed_spans")
-    )
+    return spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("removed_spans"))
 
 
 def super_kmers(
@@ -125,7 +123,8 @@ def covered(spans: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     offsets = starts.searchsorted(origins)
     owner = arrays.owners(np.diff(offsets))
     edges = np.column_stack([starts - owner, stops - owner]).ravel()
-    flags = np.repeat(np.arange(len(edges) + 1) % 2 == 1, np.diff(edges, prepend=0, append=bounds[-1]))
+    stretches = np.diff(edges, prepend=0, append=bounds[-1])
+    flags = np.repeat(np.arange(len(stretches)) % 2 == 1, stretches)
     local = [(edge - origins[owner]).astype(np.int32) for edge in (starts, stops)]
     merged = pa.StructArray.from_arrays(local, ["start", "stop"])
     return flags, pa.ListArray.from_arrays(offsets, merged)

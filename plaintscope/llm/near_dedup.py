@@ -56,8 +56,8 @@ class Similarity:
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``kept_key``.
 
-    ``component_id`` is the least ``doc_id`` reachable over links, each confirmed on the full shingle
-    sets. ``kept`` says that it is the row's own, and ``kept_key`` is that document's row key.
+    ``component_id`` is the least ``doc_id`` reachable over links, each confirmed on the full sets.
+    ``kept`` says that it is the row's own, and ``kept_key`` is that document's row key.
 
     A null or wordless text has no shingles and is linked with nothing. Repeated rows are all
     returned, alike. Rows that share a ``doc_id`` are grouped by their own texts. A null ``doc_id``

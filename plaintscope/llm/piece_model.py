@@ -40,7 +40,7 @@ class PieceModel:
                 trainer.update(_fields(value))
         kind = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if kind not in (_UNIGRAM, _BPE) or _USER_SYMBOLS in trainer:
-            raise ValueError("Only unigram and BPE models without user-defined symbols are supported")
+            raise ValueError("The model must be unigram or BPE, without user-defined symbols")
         self._merges = kind == _BPE
         self._processor = SentencePieceProcessor(model_proto=proto)
         self._raw = raw = SentencePieceProcessor(model_proto=proto + _NO_NORMALISER)
@@ -64,7 +64,8 @@ class PieceModel:
         cuts = np.empty(0, np.int64)
         if self._splits_at_spaces:
             lead, middle, last = SPACE.encode()
-            marks = np.flatnonzero((data[:-2] == lead) & (data[1:-1] == middle) & (data[2:] == last))
+            is_mark = (data[:-2] == lead) & (data[1:-1] == middle) & (data[2:] == last)
+            marks = np.flatnonzero(is_mark)
             cuts = marks[np.diff(marks, prepend=0) != 3]
         places = cuts.searchsorted(bounds)
         words = arrays.cut(data, np.insert(cuts, places, bounds)).dictionary_encode()

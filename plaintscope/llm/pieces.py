@@ -35,7 +35,7 @@ _BATCH_IDS = 2**19
 
 
 class Chunk(NamedTuple):
-    """The characters ``start`` to ``stop`` of ``text``, which holds a piece's length around them."""
+    """The characters ``start`` to ``stop`` of ``text``, with a piece's length around them."""
 
     text: str
     start: int
@@ -51,8 +51,8 @@ def encode_pieces(
     the ids never depend on the chunking. With a unigram model, paths of equal score may.
 
     A null or empty text gives no ids, and invalid UTF-8 reads as U+FFFD. Repeated rows are all
-    returned, and a null or shared ``doc_id`` changes nothing. An existing ``token_ids`` is replaced,
-    and an empty table gives an empty one.
+    returned, and a null or shared ``doc_id`` changes nothing. An existing ``token_ids`` is
+    replaced, and an empty table gives an empty one.
     """
     ship_library_with_tasks()
     proto = ship(docs.sparkSession, model)
@@ -201,8 +201,8 @@ def _backtrace(proto: Broadcast, batches: Batches) -> Iterator:
     for batch in arrays.small_batches(batches, _BATCH_BYTES):
         chunks, entered = list(_chunks_of(batch)), batch["entered"].to_pylist()
         heads, cores, tails = zip(*map(trace, chunks, entered, batch["left"].to_pylist()))
-        ids = []
-        for chunk, state, head, core, tail in zip(chunks, entered, heads, pieces.encode(cores), tails):
+        ids, cores = [], pieces.encode(cores)
+        for chunk, state, head, core, tail in zip(chunks, entered, heads, cores, tails):
             # Joined after the entry piece, so that a run of unknown characters stays one id.
             before = pieces.spell(chunk.text[slice(*pieces.states(chunk.text, chunk.start)[state])])
             ids.append(pieces.join([before, head, core.values, tail])[len(before) :])

@@ -87,8 +87,8 @@ class LabelModel:
         """The probability that a document with this array of votes is good."""
         odds = F.lit(self.prior_odds())
         for at, weights in enumerate(self.evidence()):
-            vote = votes[at]
-            odds += F.when(vote == GOOD, weights[GOOD]).when(vote == JUNK, weights[JUNK]).otherwise(0)
+            for vote in (GOOD, JUNK):
+                odds += F.when(votes[at] == vote, weights[vote]).otherwise(0)
         return 1 / (1 + F.exp(-odds))
 
 

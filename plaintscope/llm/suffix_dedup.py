@@ -53,7 +53,7 @@ def byte_windows(width: int) -> Windows:
 
 
 def find_repeats(texts: pa.Array, counts: np.ndarray, width: int) -> np.ndarray:
-    """Flag each of the texts' first ``counts`` suffixes that shares ``width`` bytes with another."""
+    """Flag which of each text's first ``counts`` suffixes share ``width`` bytes with another."""
     padding = bytes(width + suffix_sorting.PADDING)
     data = np.frombuffer(_SEPARATOR.join([*texts.to_pylist(), padding]), np.uint8)
     origins = arrays.offsets_of(arrays.byte_sizes(texts) + len(_SEPARATOR))

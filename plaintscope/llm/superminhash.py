@@ -1,5 +1,7 @@
 """Shingle sets and their SuperMinHash signatures (Ertl, 2017), for a batch of texts at once."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,29 +44,49 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     least = np.full((len(sets), size), _UNSET)
     counts = np.array([len(elements) for elements in sets])
     seeds, owner = np.concatenate(sets), arrays.owners(counts)
-    shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), len(seeds))
-    origins = size * np.arange(len(seeds))
-    unfinished = counts > 0
+    unfinished, shuffles = counts > 0, None
     for rank in range(size):
-        if not len(seeds):
-            break
         seeds = seeds + arrays.GOLDEN
         draws = arrays.mix(seeds)
-        # One step of each element's Fisher-Yates shuffle.
-        front = origins + rank
-        drawn = front + ((draws >> 32) * (size - rank) >> 32).view(np.int64)
-        slots = shuffles[drawn]
-        shuffles[drawn] = shuffles[front]
+        slots = rank + ((draws >> 32) * (size - rank) >> 32).view(np.int64)
+        if rank:
+            slots = shuffles.take(rank, slots)
         np.minimum.at(least.ravel(), owner * size + slots, (draws & 0xFFFFFFFF) | rank << 32)
 
         still = (least[unfinished] == _UNSET).any(axis=1)
-        if not still.all():
+        if not still.any():
+            break
+        if not (rank and still.all()):
             unfinished[unfinished] = still
             going = np.flatnonzero(unfinished[owner])
-            seeds, owner, origins = seeds[going], owner[going], origins[going]
+            seeds, owner = seeds[going], owner[going]
+            shuffles = shuffles.only(going) if rank else _Shuffles.after(slots[going], size)
     return least
 
 
+class _Shuffles(NamedTuple):
+    """Fisher-Yates shuffles in progress. Only elements that need a second step get one."""
+
+    slots: np.ndarray
+    origins: np.ndarray
+
+    @classmethod
+    def after(cls, first_slots: np.ndarray, size: int) -> "_Shuffles":
+        slots = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), len(first_slots))
+        shuffles = cls(slots, size * np.arange(len(first_slots)))
+        shuffles.take(0, first_slots)
+        return shuffles
+
+    def take(self, rank: int, places: np.ndarray) -> np.ndarray:
+        drawn = self.origins + places
+        taken = self.slots[drawn]
+        self.slots[drawn] = self.slots[self.origins + rank]
+        return taken
+
+    def only(self, going: np.ndarray) -> "_Shuffles":
+        return self._replace(origins=self.origins[going])
+
+
 def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     """One hash for each band of consecutive slots. Different bands never share a key by design."""
     keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(signature), bands))

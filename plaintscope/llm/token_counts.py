@@ -52,7 +52,7 @@ def count_tokens(
 
 
 def safe_boundaries(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The positions of spaces that follow a visible character and are not the last of their text."""
+    """The positions of spaces that follow a visible character and do not end their text."""
     candidate = np.append(data == 0x20, False)
     candidate[bounds] = candidate[bounds - 1] = False
     spaces = np.flatnonzero(candidate)

@@ -135,7 +135,8 @@ def _count_terms(batches: Batches) -> Iterator:
         owner = arrays.owners(np.diff(terms.bounds)) << _HASH_BITS
         forms = (hashes.view(np.int64).take(terms.numbers) for hashes in _hashed_forms(terms))
         owner, hashes = _distinct_pairs([owner | form for form in forms])
-        labelled, counts = np.unique(2 * hashes + batch["toxic"].to_numpy()[owner], return_counts=True)
+        toxic = batch["toxic"].to_numpy()[owner]
+        labelled, counts = np.unique(2 * hashes + toxic, return_counts=True)
         yield labelled // 2, counts, counts * (labelled % 2)
 
 

@@ -54,7 +54,7 @@ def index_records(archives: DataFrame) -> DataFrame:
 
     Records may be plain or gzip members. Each byte belongs to exactly one row: what cannot be read
     becomes an unreadable row that reaches to the next start of a record. ``digest`` is the SHA-256
-    of the stored bytes. Null or empty content gives one unreadable row, and a null name reads as ''.
+    of the stored bytes. Null or empty content gives one unreadable row, and a null name is ''.
     """
 
     def index(batches: Batches) -> Iterator:
@@ -76,7 +76,7 @@ def index_records(archives: DataFrame) -> DataFrame:
 
 
 def split_records(content: memoryview) -> Iterator[tuple[int, int, bytes | None]]:
-    """Start, stop and header of each record, and of each unreadable stretch, which has no header."""
+    """Start, stop and header of each record, and of each unreadable stretch, which has none."""
     start = 0
     while True:
         read = _zipped_record if content[start : start + 3] == _GZIP_MAGIC else _plain_record

@@ -80,7 +80,8 @@ def test_empty_replicas(spark):
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_every_byte_belongs_to_one_record(pack):
-    parts = [pack(record(0, record(1))), b"noise", pack(record(2, bytes(3_000_000))), b"WARC/1.0\r\n"]
+    nested, large = pack(record(0, record(1))), pack(record(2, bytes(3_000_000)))
+    parts = [nested, b"noise", large, b"WARC/1.0\r\n"]
     found = list(split_records(memoryview(b"".join(parts))))
     assert [stop - start for start, stop, _ in found] == list(map(len, parts))
     assert [header is not None for *_, header in found] == [True, False, True, False]

@@ -2,7 +2,6 @@
 
 import itertools
 import random
-import re
 
 import numpy as np
 import pytest
@@ -36,7 +35,7 @@ def all_pairs_groups(rows, width):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
     ]
     for at, group in groups_of(range(len(rows)), links).items():
-        least = min((rows[member][0] for member in group if rows[member][0] is not None), default=None)
+        least = min({rows[member][0] for member in group} - {None}, default=None)
         yield rows[at][0], len(sets[at]), least, rows[at][0] == least
 
 

@@ -12,7 +12,12 @@ from tests.llm.samples import SCHEMA, documents, in_order, odd_rows, prose
 ITEM, PASSAGE = prose("item", 20), prose("passage", 60)
 CLASHING = """key row words lines windows votes node component removed_spans kept_text n_removed
     n_words n_tokens token_ids score toxic item_ids kept start a.b""".split()
-STANDALONE = [queries.substring_dedup, queries.token_counts, queries.decontamination, queries.toxicity]
+STANDALONE = [
+    queries.substring_dedup,
+    queries.token_counts,
+    queries.decontamination,
+    queries.toxicity,
+]
 
 
 def write_tables(spark, folder, docs, items, labels):

@@ -8,7 +8,14 @@ from collections import Counter
 import pytest
 
 from plaintscope.llm import queries
-from plaintscope.llm.quality import ABSTAIN, GOOD, JUNK, assess_quality, fit_label_model, text_signals
+from plaintscope.llm.quality import (
+    ABSTAIN,
+    GOOD,
+    JUNK,
+    assess_quality,
+    fit_label_model,
+    text_signals,
+)
 from tests.llm.samples import documents, in_order, odd_rows, prose, words
 
 
@@ -51,8 +58,8 @@ def test_the_label_model_recovers_accuracies_without_labels():
 
     def chance(votes, accuracies, right):
         return math.prod(
-            1 - voting if vote == ABSTAIN else voting * (accuracy if vote == right else 1 - accuracy)
-            for vote, accuracy in zip(votes, accuracies)
+            1 - voting if vote == ABSTAIN else voting * (hits if vote == right else 1 - hits)
+            for vote, hits in zip(votes, accuracies)
         )
 
     patterns = {
