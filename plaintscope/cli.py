@@ -55,6 +55,12 @@ def _run_query(spark: SparkSession, name: str, data_dir: str, out: str | None) -
     return write_parquet(result, out) if out else result
 
 
+def _list_superseded(spark: SparkSession, target: str) -> None:
+    """Print the folders of superseded versions, which can go without changing a current row."""
+    for row in maintenance.apply_retention(spark, target).where("NOT removed").collect():
+        print(row.folder)
+
+
 class _Commands:
     """Subcommands whose arguments are passed to a job by name."""
 
@@ -128,24 +134,37 @@ def _add_upkeep_commands(commands: _Commands) -> None:
 
     delivery = {"updates": _UPDATES, "target": _TABLE}
     upsert = commands.add("upsert", maintenance.upsert_updates, **delivery, quarantine=_ASIDE)
-    upsert.add_argument(
-        "--changes-only",
-        dest="rewrite",
-        action="store_false",
-        help="write only the changed rows, unless a new snapshot is due",
-    )
+    upsert.add_argument("--rewrite", action="store_true", help="write a new snapshot at once")
+    commands.add("publish", maintenance.publish_table, table=_TABLE, path=_OUT)
+    commands.add("retention", _list_superseded, target="stored table, model or published report")
     commands.add("save-trends", maintenance.save_monthly_trends, table=_TABLE, report=_TRENDS)
     commands.add("refresh-trends", maintenance.refresh_monthly_trends, **delivery, report=_TRENDS)
 
 
 def _add_report_commands(commands: _Commands) -> None:
     commands.add("analyze", analysis.run_reports, table=_TABLE, out=_OUT)
+    commands.add("forecast", analysis.forecast_volume, table=_TABLE, out=_OUT)
 
     dashboard = commands.add(
         "dashboard", analysis.refresh_dashboard, table=_TABLE, views="saved views", out=_OUT
     )
     dashboard.add_argument("--metrics", help="saved model metrics to show as well")
 
+    select = commands.add("select", analysis.show_selection, table=_TABLE, path=_OUT)
+    select.add_argument("--product", dest="products", action="append", default=[])
+    select.add_argument("--state", dest="states", action="append", default=[])
+    select.add_argument(
+        "--dates",
+        dest="date_range",
+        nargs=2,
+        type=date.fromisoformat,
+        default=(),
+        metavar=("FIRST", "LAST"),
+    )
+
+    saved = {"risks": "risk report saved by analyze", "metrics": "metrics saved by train"}
+    commands.add("preview", analysis.build_preview, table=_TABLE, **saved, path=_OUT)
+
     sql = commands.add("sql", _run_sql, table=_TABLE, out=_OUT)
     sql.add_argument("--script", type=Path, help="SQL file (default: the stock analyses)")
 

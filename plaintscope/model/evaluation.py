@@ -14,6 +14,7 @@ from plaintscope.functions.rounding import rounded_ratio, wide
 from plaintscope.model.labels import LABEL, closed_complaints, prediction
 from plaintscope.operators.keyed import first_per_key
 from plaintscope.operators.ordered import SLICE, running_totals, with_slices
+from plaintscope.runtime.session import small_table
 
 PER_VERSION = ("model_version",)
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
@@ -207,6 +208,21 @@ def headline_metrics(scored: DataFrame, by: Sequence[str] = (), weight: str = "1
     return _with_rates(_with_rounded_auc(ranking_summary(scored, by, weight))).select(*by, *METRICS)
 
 
+def newest_version_metrics(log: DataFrame, complaints: DataFrame) -> DataFrame:
+    """The :func:`headline_metrics` of the greatest version with a labelled score, if there is one.
+
+    Versions are tried from the greatest down, so older scores are usually not read at all.
+    """
+    version = F.col("model_version")
+    while True:
+        newest = log.agg(F.max(version)).first()[0]
+        scored = label_predictions(log.where(version == newest), complaints)
+        metrics = headline_metrics(scored, PER_VERSION)
+        if (row := metrics.collect()) or newest is None:
+            return small_table(log.sparkSession, row, metrics.schema)
+        log = log.where(version < newest)
+
+
 def segment_metrics(scored: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The five :data:`METRICS` for each value of each field, to show whom a model serves badly."""
     keys = [*by, "field", "value"]

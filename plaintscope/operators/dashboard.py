@@ -179,7 +179,17 @@ def top_companies(
 
 def dashboard_panels(complaints: DataFrame, views: DataFrame) -> DataFrame:
     """Every panel of every saved view, one row per view, panel and label, from one scan."""
-    selected = select_views(with_derived(complaints, "year_month", "is_timely"), views)
+    return _panels(select_views(with_derived(complaints, "year_month", "is_timely"), views), views)
+
+
+def selection_panels(selected: DataFrame) -> DataFrame:
+    """The same panels for one result of :func:`filter_view`, whose filters reach the scan."""
+    only_view = selected.sparkSession.range(1).toDF(*PER_VIEW)
+    rows = with_derived(selected, "year_month").withColumn(*PER_VIEW, F.lit(0))
+    return _panels(rows, only_view).drop(*PER_VIEW)
+
+
+def _panels(selected: DataFrame, views: DataFrame) -> DataFrame:
     fields = ("year_month", "product", "issue", "company")
     counts = materialize(_count_values(selected, fields, PER_VIEW))
 

@@ -18,8 +18,11 @@ PRODUCT_WORDS = 3
 ISSUE_CHARACTERS = 30
 
 # Product names that are too long for a chart axis, and what is shown instead.
-SHORT_PRODUCT_NAMES = {
+SUMMARY_PRODUCT_NAMES = {
     "Consumer file keeping or other personal record services": "Consumer file keeping",
+}
+SHORT_PRODUCT_NAMES = {
+    **SUMMARY_PRODUCT_NAMES,
     "Credit reporting or other personal consumer reports": "Credit reporting",
 }
 
@@ -100,7 +103,7 @@ def preview_charts(complaints: DataFrame, risks: DataFrame, metrics: DataFrame)
     """All four charts in one table, told apart by ``panel``."""
     charts = {
         "monthly": monthly_points(complaints),
-        "products": leading_products(complaints),
+        "products": leading_products(complaints, short_names=SUMMARY_PRODUCT_NAMES),
         "risks": leading_risks(risks),
         "model": metric_bars(metrics),
     }

@@ -1,11 +1,13 @@
 """Jobs that publish reports from the stored table."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plaintscope.functions.dates import Day
 from plaintscope.model.evaluation import METRICS
-from plaintscope.operators import dashboard, preview, reports, risk
+from plaintscope.operators import dashboard, forecast, preview, reports, risk
 from plaintscope.runtime.filesystem import Location, exists, join
 from plaintscope.runtime.session import run_together
 from plaintscope.schema import VIEW_SCHEMA
@@ -40,6 +42,14 @@ def run_reports(spark: SparkSession, table: Location, out: Location) -> dict[str
     return dict(zip(names, run_together(spark, *(partial(publish, name) for name in names))))
 
 
+def forecast_volume(spark: SparkSession, table: Location, out: Location) -> DataFrame:
+    """Write weekly ``forecasts`` by company and product, and their ``backtest_errors``."""
+    forecasts = forecast.forecast_volume(read_table(spark, table))
+    forecasts = files.write_parquet(forecasts, join(out, "forecasts"))
+    files.write_report_csv(forecast.backtest_errors(forecasts), join(out, "backtest_errors"))
+    return forecasts
+
+
 def build_preview(
     spark: SparkSession, table: Location, risks: Location, metrics: Location, path: Location
 ) -> DataFrame:
@@ -64,6 +74,19 @@ def write_cards(
     return files.write_report_csv(cards.orderBy("position"), path)
 
 
+def show_selection(
+    spark: SparkSession,
+    table: Location,
+    path: Location,
+    products: Sequence[str] = (),
+    states: Sequence[str] = (),
+    date_range: Sequence[Day] = (),
+) -> DataFrame:
+    """Write the dashboard's panels for one selection of products, states and dates."""
+    selected = dashboard.filter_view(read_table(spark, table), products, states, date_range)
+    return files.write_parquet(dashboard.selection_panels(selected), path)
+
+
 def refresh_dashboard(
     spark: SparkSession,
     table: Location,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaintscope.model.evaluation import PER_VERSION, headline_metrics, label_predictions
+from plaintscope.model.evaluation import newest_version_metrics
 from plaintscope.operators import dashboard, preview, reports
 from plaintscope.operators.cleaning import with_derived
 from plaintscope.operators.dashboard import DASHBOARD_COLUMNS, PER_VIEW
@@ -23,8 +23,7 @@ def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _newest_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     log, complaints = load(spark, data_dir, "prediction_log"), load(spark, data_dir, "complaints")
-    metrics = headline_metrics(label_predictions(log, complaints), PER_VERSION)
-    return metrics.orderBy(F.desc("model_version")).limit(1)
+    return newest_version_metrics(log, complaints)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaintscope.operators import revisions
+from plaintscope.operators import lifecycle, revisions
 from plaintscope.operators.cleaning import START_DATE, clean_feed
 from plaintscope.plans import ingest, maintenance
 from plaintscope.runtime.filesystem import join
@@ -24,7 +24,8 @@ def upsert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_location(spark, "upsert")
     table = maintenance.clone_table(spark, locate(data_dir, "complaints"), join(out, "table"))
     updates = locate(data_dir, "complaint_updates")
-    merged = maintenance.upsert_updates(spark, updates, table.path, join(out, "quarantine"))
+    quarantine = join(out, "quarantine")
+    merged = maintenance.upsert_updates(spark, updates, table.path, quarantine, rewrite=True)
     return merged.selectExpr(*FIELDS, "update_id")
 
 
@@ -71,3 +72,23 @@ def response_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = load(spark, data_dir, "complaint_updates")
     history = revisions.response_history(load(spark, data_dir, "complaints"), updates)
     return revisions.response_transitions(history)
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write how each day's delivery restated the figures of each month and product."""
+    updates = load(spark, data_dir, "complaint_updates")
+    restated = lifecycle.restatements(load(spark, data_dir, "complaints"), updates)
+    return write_parquet(restated, new_location(spark, "restatements"))
+
+
+def intake_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each closed complaint's features as first known, with its final outcome."""
+    updates = load(spark, data_dir, "complaint_updates")
+    snapshot = lifecycle.intake_snapshot(load(spark, data_dir, "complaints"), updates)
+    return write_parquet(snapshot, new_location(spark, "intake"))
+
+
+def time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long complaints of each product stay open, counting those that still are."""
+    updates = load(spark, data_dir, "complaint_updates")
+    return lifecycle.time_to_close(load(spark, data_dir, "complaints"), updates)

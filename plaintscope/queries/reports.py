@@ -66,6 +66,12 @@ def daily_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.daily_volume_spikes(load(spark, data_dir, "complaints"))
 
 
+def forecast_complaint_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write four weeks of forecasts by company and product, and a test of them on the last four."""
+    table = locate(data_dir, "complaints")
+    return analysis.forecast_volume(spark, table, new_location(spark, "forecast"))
+
+
 def exposure_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly complaints per 100,000 accounts of each company and product."""
     filings = load(spark, data_dir, "company_exposure")

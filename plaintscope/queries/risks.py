@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaintscope.operators import risk
+from plaintscope.operators import risk, risk_terms
 from plaintscope.sources.catalog import load
 
 
@@ -40,3 +40,8 @@ def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk ranking replayed at every month end."""
     return risk.risk_score_history(load(spark, data_dir, "complaints"))
+
+
+def risk_narrative_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that most set each listed risk's recent narratives apart from the others."""
+    return risk_terms.risk_narrative_terms(load(spark, data_dir, "complaints"))

@@ -13,9 +13,11 @@ from tests.comparing import assert_same_rows, stated
 # Each command, and the number of paths that it takes.
 PATH_COUNTS = {
     "compact": 1,
+    "retention": 1,
+    "preview": 4,
     "unzip": 3,
     **dict.fromkeys(["run", "land", "build", "append", "clone", "save-trends"], 2),
-    **dict.fromkeys(["analyze", "sql", "tune"], 2),
+    **dict.fromkeys(["analyze", "sql", "tune", "publish", "select", "forecast"], 2),
     **dict.fromkeys(["build-full", "upsert", "refresh-trends", "dashboard", "train", "score"], 3),
     **dict.fromkeys(["stream-sample", "stream-activity", "stream-trends", "stream-risks"], 3),
     **dict.fromkeys(["retrain", "stream-ingest", "stream-upsert", "stream-score"], 4),

@@ -17,7 +17,7 @@ from plaintscope.schema import FEED_SCHEMA
 from plaintscope.sources import files
 from plaintscope.sources.catalog import load, locate
 from plaintscope.sources.tables import read_table
-from tests.builders import HEADER, archive, read_input, write_input, zipped
+from tests.builders import HEADER, archive, complaint, read_input, write_input, zipped
 from tests.comparing import as_tuples, assert_same_rows, sample_key, stated
 from tests.faults import Stopped, stopping_at
 from tests.plain_archives import plain_table
@@ -202,3 +202,28 @@ def test_the_command_line_builds_from_a_zip_file_and_reports_errors(spark, tmp_p
     Path(source).write_bytes(zipped({"notes.txt": ""}))
     with pytest.raises(SystemExit, match="No member ends in .csv"):
         cli.main(["build", str(source), str(tmp_path / "out"), "--strict"])
+
+
+def test_a_script_with_repeated_column_names_writes_nothing(spark, odd_data, tmp_path):
+    script = "SELECT NULL AS nothing; SELECT product, issue AS Product FROM complaints"
+    with pytest.raises(ValueError, match="product"):
+        adhoc.run_script(spark, locate(odd_data, "complaints"), script, tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_command_line_gives_one_selection_and_the_report_alone(spark, tmp_path):
+    name = "Credit reporting or other personal consumer reports"
+    rows = [complaint(1, product=name, state="BF"), complaint(2, product=name), complaint(3)]
+    table = write_input(tmp_path, "complaints", rows)
+    filters = ["--product", name, "--state", "BF", "--dates", "2025-06-01", "2025-06-30"]
+    cli.main(["select", table, str(tmp_path / "panels"), *filters])
+    trend = spark.read.parquet(str(tmp_path / "panels")).where("panel = 'trend'")
+    assert_same_rows(trend.select("label", "complaints"), [("2025-06", 1)])
+
+    cli.main(["analyze", table, str(tmp_path)])
+    (tmp_path / "metrics.json").write_text('{"roc_auc": 0.75}')
+    paths = (str(tmp_path / each) for each in (analysis.RISKS, "metrics.json", "charts"))
+    cli.main(["preview", table, *paths])
+    points = files.read_report_csv(spark, tmp_path / "charts").select("label", "value")
+    charts = dict(points.collect())
+    assert (charts[name], charts["ROC AUC"]) == ("2.0", "0.75")

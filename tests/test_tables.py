@@ -3,15 +3,24 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from plaintscope import cli
 from plaintscope.operators.keyed import DuplicateKeyError
+from plaintscope.plans import maintenance
 from plaintscope.runtime import filesystem
 from plaintscope.schema import TABLE_SCHEMA
-from plaintscope.sources.tables import HIDDEN, ComplaintTable, read_table, write_table
+from plaintscope.sources.tables import (
+    HIDDEN,
+    ComplaintTable,
+    read_table,
+    register_view,
+    write_table,
+)
 from plaintscope.sources.versioned import VersionedTable
-from tests.builders import complaint, frame, write_input
+from tests.builders import complaint, frame, update, write_input
 from tests.comparing import assert_same_rows
 from tests.faults import Stopped, stopping_before_commit
 
@@ -108,3 +117,31 @@ def test_two_writers_cannot_take_the_same_folder_or_marker(spark, tmp_path):
     with pytest.raises(FileExistsError):
         filesystem.create_text(spark, tmp_path / "1" / "marker", "second")
     assert filesystem.read_text(spark, tmp_path / "1" / "marker") == "first"
+
+
+def test_retention_removes_this_runs_versions_and_lists_the_others(spark, tmp_path, capsys):
+    (tmp_path / "00000001").mkdir()
+    for number in (1, 2, 3):
+        write_table(rows(spark, complaint(number)), tmp_path)
+    outcome = maintenance.apply_retention(spark, tmp_path).collect()
+    assert [row.removed for row in outcome] == [False, True, True]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["00000001", "00000004"]
+    assert_same_rows(read_table(spark, tmp_path, ["complaint_id"]), [(3,)])
+    cli.main(["retention", str(tmp_path)])
+    assert capsys.readouterr().out == f"{tmp_path / '00000001'}\n"
+
+
+def test_unmerged_changes_reach_sql_and_plain_parquet_readers(spark, tmp_path):
+    table = tmp_path / "table"
+    write_table(rows(spark, complaint(1), complaint(2)), table)
+    delivery = write_input(tmp_path, "complaint_updates", [update(1, 2, issue="revised")])
+    maintenance.upsert_updates(spark, delivery, table, tmp_path / "aside")
+    assert len(VersionedTable(spark, table).folders()) == 1
+
+    current = [(1, None), (2, "revised")]
+    register_view(spark, table, "current_rows")
+    assert_same_rows(spark.sql("SELECT complaint_id, issue FROM current_rows"), current)
+    maintenance.publish_table(spark, table, tmp_path / "plain")
+    assert_same_rows(pq.read_table(tmp_path / "plain", columns=["complaint_id", "issue"]), current)
+    with pytest.raises(ValueError, match="apart"):
+        maintenance.publish_table(spark, table, table / "00000001")
