@@ -52,8 +52,9 @@ RULES = (
     Rule("symbols", "n_symbols < 0.02 * n_words", "n_symbols > 0.1 * n_words"),
     Rule("repeated_lines", "n_dup_lines < 0.1 * n_lines", "n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_phrases", "n_repeat_words < 0.05 * n_words", "n_repeat_words > 0.2 * n_words"),
-    Rule("letterless_words", "n_letterless < 0.1 * n_words", "n_letterless > 0.25 * n_words"),
-    Rule("non_letters", "n_non_letters < 0.1 * word_chars", "n_non_letters > 0.25 * word_chars"),
+    Rule("lone_marks", "n_lone_marks < 0.1 * n_words", "n_lone_marks > 0.25 * n_words"),
+    Rule("marks", "n_marks < 0.1 * word_chars", "n_marks > 0.25 * word_chars"),
+    Rule("digits", "n_digits < 0.1 * word_chars", "n_digits > 0.5 * word_chars"),
     Rule("capitals", "n_capitals < 0.15 * word_chars", "n_capitals > 0.5 * word_chars"),
     Rule(
         "function_words",
@@ -167,7 +168,8 @@ def text_signals(docs: DataFrame) -> DataFrame:
     """``key``, ``doc_id`` and the counts that rules vote on, each found within its own row.
 
     Words are split at ASCII white space, and lines at ``\\n``; only lines with a word count. A
-    function word is one of up to three small letters, which fits most alphabetic languages.
+    mark is a character that is neither letter nor digit. A function word is one of up to three
+    small letters, which fits most alphabetic languages.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     parts = keyed_texts(docs).withColumns(
@@ -188,8 +190,9 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_open_lines": F.size(F.filter("lines", is_open)),
         "n_repeat_words": F.col("n_repeat_words"),
-        "n_letterless": matches(r"\s[^\s\p{L}]++(?!\S)"),
-        "n_non_letters": matches(r"[^a-z\s\p{L}\p{M}]"),
+        "n_lone_marks": matches(r"\s[^\s\p{L}\d]++(?!\S)"),
+        "n_marks": matches(r"[^a-z\s\d\p{L}\p{M}]"),
+        "n_digits": matches(r"\d"),
         "n_capitals": matches(r"\p{Lu}"),
         "n_function_words": matches(r" \p{Ll}{1,3}+(?![^\s,.])"),
     }
@@ -199,10 +202,9 @@ def text_signals(docs: DataFrame) -> DataFrame:
 
 def _with_repeat_words(parts: DataFrame) -> DataFrame:
     """Sort a text's windows, if any repeats, and add up how far the repeated ones reach."""
-    window = ", ".join(f"words[i + {ahead}]" for ahead in range(REPEAT_WINDOW))
+    window = " ".join(["[^ ]++"] * REPEAT_WINDOW)
     steps = {
-        "windows": f"""IF(size(words) < {REPEAT_WINDOW}, array(), transform(
-            sequence(0, size(words) - {REPEAT_WINDOW}), i -> concat_ws(' ', {window})))""",
+        "windows": f"regexp_extract_all(concat_ws(' ', '', words), ' (?=({window}))')",
         "ranked": """IF(size(array_distinct(windows)) = size(windows), array(),
             sort_array(transform(windows, (w, i) -> named_struct('phrase', w, 'start', i))))""",
         "starts": """sort_array(filter(ranked, (w, i) ->
