@@ -91,6 +91,20 @@ def decode_pieces(encoded: DataFrame, model: str | os.PathLike) -> DataFrame:
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def encode_verified(docs: DataFrame, model: str | os.PathLike) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``token_ids``, and ``round_trip``: whether they decode to the text.
+
+    A null text counts as empty. A text that the model normalises does not come back unchanged.
+    """
+    encoded = encode_pieces(docs.select("doc_id", "text"), model)
+    return decode_pieces(encoded, model).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
+
+
 def transfer_matrix(pieces: PieceModel, chunk: Chunk) -> np.ndarray:
     """The chunk's best weights from entry to exit states, up to a constant common to all."""
     text = chunk.text

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plaintscope.llm.decontamination import flag_leaks
 from plaintscope.llm.html_extraction import extract_main_text
 from plaintscope.llm.near_dedup import Similarity, near_duplicate_groups
-from plaintscope.llm.pieces import decode_pieces, encode_pieces
+from plaintscope.llm.pieces import encode_verified
 from plaintscope.llm.quality import assess_quality
 from plaintscope.llm.substring_dedup import remove_repeated_words
 from plaintscope.llm.suffix_dedup import remove_repeated_bytes
@@ -94,11 +94,4 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = encode_pieces(load(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return decode_pieces(encoded, model).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    return encode_verified(load(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
