@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plaintscope.llm.corpus import saved
 from plaintscope.llm.decontamination import drop_leaks
 from plaintscope.llm.near_dedup import drop_near_duplicates
-from plaintscope.llm.pieces import encode_pieces
+from plaintscope.llm.pieces import encode_verified
 from plaintscope.llm.quality import drop_low_quality
 from plaintscope.llm.queries import PIECE_MODEL, load
 from plaintscope.llm.suffix_dedup import remove_repeated_bytes
@@ -55,9 +55,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``token_ids`` of every row. A null text has no tokens."""
-    encoded = encode_pieces(docs.select("doc_id", "text"), tokenizer_file(PIECE_MODEL))
-    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """Every row's token ids, and whether they decode to its text. A null text has no tokens."""
+    return encode_verified(docs, tokenizer_file(PIECE_MODEL))
 
 
 STAGES = [
