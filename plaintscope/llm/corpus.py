@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plaintscope.runtime.scratch import new_location, stash
+from plaintscope.runtime.scratch import new_location, stash, unique_name
 from plaintscope.runtime.session import ship_library_with_tasks
 
 Batches = Iterator[pa.RecordBatch]
@@ -42,7 +42,10 @@ def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     They replace columns of the same name, and are null for documents without a fact.
     """
     rest = docs.drop(*(name for name in facts.columns if name != "key"))
-    return rest.join(facts, row_key(rest) == facts["key"], "left").drop(facts["key"])
+    # As a column the key is computed before the shuffle, so a text that is not wanted stays behind.
+    key = unique_name("key")
+    keyed = rest.withColumn(key, row_key(rest))
+    return keyed.join(facts.withColumnRenamed("key", key), key, "left").drop(key)
 
 
 def select_by_key(docs: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
