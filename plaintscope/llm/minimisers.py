@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaintscope.llm import arrays
-from plaintscope.llm.corpus import Batches, keyed_texts, map_batches, map_groups
+from plaintscope.llm.corpus import Batches, keyed_texts, map_batches, map_groups, saved
 from plaintscope.runtime.session import spread
 
 BUCKET_BYTES = 8 * 2**20
@@ -90,25 +90,25 @@ def repeated_spans(
     Spans are ``(start, stop)`` symbol positions. They are unordered and may overlap.
     """
     parcels = super_kmers(docs, windows, bucket_bytes, frequent_count)
+    # Buckets are of even size, so dealing them in turn loads tasks more evenly than hashing would.
+    dealt = parcels.repartitionById(_shuffle_partitions(docs), "bucket")
     spans = map_groups(
-        parcels, ["bucket"], partial(_search_bucket, windows), "key binary, start int, stop int"
+        dealt, ["bucket"], partial(_search_bucket, windows), "key binary, start int, stop int"
     )
-    return spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("removed_spans"))
+    listed = F.collect_set(F.struct("start", "stop")).alias("removed_spans")
+    return saved(spans.groupBy("key").agg(listed), "repeats")
 
 
 def super_kmers(
     docs: DataFrame, windows: Windows, bucket_bytes: int, frequent_count: int
 ) -> DataFrame:
     """``bucket`` and ``parcel``: compressed super-k-mers, about ``bucket_bytes`` per bucket."""
-    spark = docs.sparkSession
     texts = spread(keyed_texts(docs).drop("doc_id"))
     total_bytes, frequent = _census(texts, windows, frequent_count)
-    buckets = max(
-        math.ceil(total_bytes * _SHIPPED_PER_BYTE / bucket_bytes),
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
-    send = partial(_send, windows, spark.sparkContext.broadcast(frequent), buckets)
-    return map_batches(texts, send, "bucket long, parcel binary")
+    needed = math.ceil(total_bytes * _SHIPPED_PER_BYTE / bucket_bytes)
+    buckets = max(needed, _shuffle_partitions(docs))
+    send = partial(_send, windows, docs.sparkSession.sparkContext.broadcast(frequent), buckets)
+    return map_batches(texts, send, "bucket int, parcel binary")
 
 
 def covered(spans: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -130,6 +130,10 @@ def covered(spans: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     return flags, pa.ListArray.from_arrays(offsets, merged)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _census(texts: DataFrame, windows: Windows, frequent_count: int) -> tuple[int, np.ndarray]:
     """The size of the corpus and its most frequent grams. Both steer placement, never results."""
 
