@@ -5,16 +5,17 @@ among the short grams inside it, so equal windows have equal minimisers. Consecu
 share theirs, and travel to its bucket as one string, a super-k-mer. That ships about three times
 the text instead of once per window. Hashes only place windows; buckets compare the real text.
 
-Two things keep buckets even when a third of the corpus shares a line or a whole text:
+Three things keep buckets small, even when a third of the corpus shares a line or a whole text:
 
 * Frequent grams rank last, so a window is placed by its rare content if it has any.
 * Equal super-k-mers are combined before and after the shuffle. Only one of them carries text.
+* What still crowds around one minimiser is not held, but dealt again by longer grams.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,8 @@ from plaintscope.runtime.session import spread
 BUCKET_BYTES = 8 * 2**20
 FREQUENT_GRAM_COUNT = 1000
 
-_SHIPPED_PER_BYTE = 3
+_BINS = 256
+_GRAM_GROWTH = 4
 _OUTBOX_BYTES = 24 * 2**20
 _SORT_BYTES = 2**19
 _SLICE_SYMBOLS = 2**19
@@ -78,6 +80,11 @@ class Windows:
         if self.width < 1:
             raise ValueError("A window must hold at least one symbol")
 
+    @property
+    def expansion(self) -> float:
+        """The expected size of all super-k-mers against that of the text."""
+        return 1 + 2 * (self.width - 1) / (self.width - self.gram + 2)
+
 
 def repeated_spans(
     docs: DataFrame,
@@ -89,25 +96,38 @@ def repeated_spans(
 
     Spans are ``(start, stop)`` symbol positions. They are unordered and may overlap.
     """
-    parcels = super_kmers(docs, windows, bucket_bytes, frequent_count)
-    # Buckets are of even size, so dealing them in turn loads tasks more evenly than hashing would.
-    dealt = parcels.repartitionById(_shuffle_partitions(docs), "bucket")
-    spans = map_groups(
-        dealt, ["bucket"], partial(_search_bucket, windows), "key binary, start int, stop int"
-    )
+    texts = keyed_texts(docs).select("key", F.lit(0).alias("start"), "text")
+    found = []
+    while True:
+        parcels = super_kmers(texts, windows, bucket_bytes, frequent_count)
+        # Buckets are of even size, so dealing them in turn loads tasks more evenly than hashing.
+        dealt = parcels.repartitionById(_shuffle_partitions(docs), "bucket")
+        # Once a gram is a whole window, only equal windows share one, and those are combined.
+        crowd_bytes = bucket_bytes / 4 if windows.gram < windows.width else math.inf
+        search = partial(_search_bucket, windows, crowd_bytes)
+        rows = map_groups(dealt, ["bucket"], search, "key binary, start int, stop int, text binary")
+        rows = saved(rows, "repeats")
+        found.append(rows.where("text IS NULL"))
+        texts = rows.where("text IS NOT NULL").drop("stop")
+        if not texts.count():
+            break
+        windows = replace(windows, gram=min(_GRAM_GROWTH * windows.gram, windows.width))
     listed = F.collect_set(F.struct("start", "stop")).alias("removed_spans")
-    return saved(spans.groupBy("key").agg(listed), "repeats")
+    return reduce(DataFrame.union, found).groupBy("key").agg(listed)
 
 
 def super_kmers(
-    docs: DataFrame, windows: Windows, bucket_bytes: int, frequent_count: int
+    texts: DataFrame, windows: Windows, bucket_bytes: int, frequent_count: int
 ) -> DataFrame:
-    """``bucket`` and ``parcel``: compressed super-k-mers, about ``bucket_bytes`` per bucket."""
-    texts = spread(keyed_texts(docs).drop("doc_id"))
+    """``bucket`` and ``parcel``: compressed super-k-mers, about ``bucket_bytes`` per bucket.
+
+    ``texts`` has a ``key``, a ``text``, and the ``start`` of that text within its document.
+    """
+    texts = spread(texts)
     total_bytes, frequent = _census(texts, windows, frequent_count)
-    needed = math.ceil(total_bytes * _SHIPPED_PER_BYTE / bucket_bytes)
-    buckets = max(needed, _shuffle_partitions(docs))
-    send = partial(_send, windows, docs.sparkSession.sparkContext.broadcast(frequent), buckets)
+    needed = math.ceil(total_bytes * windows.expansion / bucket_bytes)
+    buckets = max(needed, _shuffle_partitions(texts))
+    send = partial(_send, windows, texts.sparkSession.sparkContext.broadcast(frequent), buckets)
     return map_batches(texts, send, "bucket int, parcel binary")
 
 
@@ -196,7 +216,8 @@ def _cut_runs(
         lows = symbols.byte_offsets(starts).tolist()
         highs = symbols.byte_offsets(starts + counts + windows.width - 1).tolist()
         texts = [symbols.data[low:high] for low, high in zip(lows, highs)]
-        place = [route % buckets, route >> 56, batch["key"].take(owner), starts - bounds[owner]]
+        firsts = batch["start"].to_numpy()[owner] + starts - bounds[owner]
+        place = [route % buckets, route // buckets % _BINS, batch["key"].take(owner), firsts]
         yield pa.record_batch([*place, counts, texts], schema=_RUNS)
 
 
@@ -246,26 +267,37 @@ def _pack(runs: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _search_bucket(windows: Windows, batches: Batches) -> Iterator:
+def _search_bucket(windows: Windows, crowd_bytes: float, batches: Batches) -> Iterator:
+    """The bucket's repeated spans and, with their text, the super-k-mers of its crowded bins.
+
+    Bins divide a bucket further by minimiser, so that each sort fits the processor's cache.
+    """
     options = pa.ipc.IpcReadOptions(use_threads=False)
     parcels = (
         pa.ipc.open_stream(parcel.as_buffer(), options=options).read_next_batch()
         for batch in batches
         for parcel in batch["parcel"]
     )
-    distinct = pa.RecordBatch.from_pylist([], _RUNS)
+    distinct, crowded = pa.RecordBatch.from_pylist([], _RUNS), np.zeros(_BINS, bool)
     for arrived in _gather(parcels):
         distinct, repeated = _combine(pa.concat_batches([distinct, arrived]))
-        first = repeated["first"].to_numpy()
-        yield repeated["key"], first, first + repeated["count"].to_numpy() + (windows.width - 1)
+        crowded |= _bin_bytes(distinct) > crowd_bytes
+        passed_on = crowded[distinct["bin"].to_numpy()]
+        for runs in (repeated, distinct.filter(passed_on)):
+            stops = runs["first"].to_numpy() + runs["count"].to_numpy() + (windows.width - 1)
+            yield runs["key"], runs["first"], stops, runs["text"]
+        distinct = distinct.filter(~passed_on)
 
-    # Bins divide the bucket further by minimiser, so that each sort fits the processor's cache.
     bins = distinct["bin"].to_numpy()
-    bin_bytes = np.bincount(bins, arrays.byte_sizes(distinct["text"])).astype(np.int64)
-    for part in arrays.balanced_slices(bin_bytes, _SORT_BYTES):
+    for part in arrays.balanced_slices(_bin_bytes(distinct), _SORT_BYTES):
         runs = distinct[slice(*bins.searchsorted([part.start, part.stop]))]
         if len(runs):
-            yield _repeats_among(runs, windows)
+            keys, starts, stops = _repeats_among(runs, windows)
+            yield keys, starts, stops, pa.nulls(len(keys), pa.binary())
+
+
+def _bin_bytes(runs: pa.RecordBatch) -> np.ndarray:
+    return np.bincount(runs["bin"], arrays.byte_sizes(runs["text"]), _BINS).astype(np.int64)
 
 
 def _repeats_among(runs: pa.RecordBatch, windows: Windows) -> tuple:

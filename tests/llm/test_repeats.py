@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from plaintscope.llm import arrays, minimisers, substring_dedup, suffix_sorting
+from plaintscope.llm.corpus import keyed_texts
 from plaintscope.llm.substring_dedup import remove_repeated_words
 from plaintscope.llm.suffix_dedup import byte_windows, remove_repeated_bytes
 from tests.llm.samples import documents, in_order, odd_rows, prose
@@ -103,12 +104,30 @@ def test_a_passage_in_every_document_leaves_buckets_even(spark, windows):
     passage = prose("everywhere", 30)
     rows = [(n, f"{prose(n, 12)} {passage} {prose(f'end {n}', 12)}") for n in range(4000)]
     rows += [(n, prose("copy", 54)) for n in range(4000, 6000)]
-    parcels = minimisers.super_kmers(documents(spark, rows), windows, 2**16, frequent_count=100)
+    texts = keyed_texts(documents(spark, rows)).withColumn("start", F.lit(0))
+    parcels = minimisers.super_kmers(texts, windows, 2**16, frequent_count=100)
     loads = parcels.groupBy("bucket").agg(F.sum(F.length("parcel")).alias("size"))
     largest, mean = loads.agg(F.max("size"), F.avg("size")).first()
     assert largest < 3 * mean
 
 
+def test_a_crowded_minimiser_is_dealt_again_by_longer_grams(spark, monkeypatch):
+    grams, deal = [], minimisers.super_kmers
+
+    def dealing(texts, windows, *sizes):
+        grams.append(windows.gram)
+        return deal(texts, windows, *sizes)
+
+    monkeypatch.setattr(minimisers, "super_kmers", dealing)
+    passage = prose("everywhere", 30).encode()
+    rows = [(n, f"{prose(n, 12)}{n:03}{passage.decode()}{n:03}") for n in range(200)]
+    sequences = [text.encode() for _, text in rows]
+    found = remove_repeated_bytes(documents(spark, rows), bucket_bytes=2**15).orderBy("doc_id")
+    spans = [list(map(tuple, row.removed_spans)) for row in found.collect()]
+    assert spans == list(map(spans_of, removal_flags(sequences, 200)))
+    assert grams == [16, 64, 200]
+
+
 def test_words_are_compared_exactly_when_fingerprints_collide(monkeypatch):
     monkeypatch.setattr(arrays, "hash_windows", lambda codes, _: np.zeros(len(codes), np.uint64))
     texts = pa.array([b"a b c ", b"x y ", b"b c d "])
