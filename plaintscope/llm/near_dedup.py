@@ -3,8 +3,8 @@
 No step lists the pairs of a bucket:
 
 1. Documents with equal shingle sets become one node.
-2. Each member of a band's bucket is verified against the bucket's pivot, its least node. That alone
-   connects a group of near copies, however large.
+2. Each member of a band's bucket is verified against the bucket's pivot, its most typical node.
+   That alone connects a group of near copies, however large.
 3. A bucket whose members still lie in different components is searched exactly, in tiles of bounded
    size. Members that share too little with other components to link with any are left out first,
    which dissolves the buckets that common boilerplate makes.
@@ -104,18 +104,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``component`` of the sets that have a link."""
     banded = sets.select("node", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = saved(banded.join(saved(shared.where("size > 1"), "buckets"), "bucket"), "members")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = saved(banded.join(saved(shared, "buckets"), "bucket"), "members")
+    # The closer a text is to the centre of its group, the larger the buckets that it falls into.
+    typical = members.groupBy("node").agg(F.sum("size").alias("mates"))
     candidates = (
-        sets.join(members.select("node").distinct(), "node")
-        .select("node", "n_shingles", "first.key")
+        sets.join(typical, "node")
+        .select("node", "n_shingles", "mates", "first.key")
         .join(texts, "key")
         .dropDuplicates(["key"])
     )
-    candidates = saved(candidates.select("node", "n_shingles", "text"), "candidates")
+    candidates = saved(candidates.select("node", "n_shingles", "mates", "text"), "candidates")
+    pivots = (
+        members.join(candidates.select("node", "mates"), "node")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("mates", "node"))["node"].alias("pivot"))
+    )
 
     pairs = (
-        members.where("node != pivot")
+        members.join(saved(pivots, "pivots"), "bucket")
+        .where("node != pivot")
         .select("node", "pivot")
         .distinct()
         .join(candidates.select("node", "text"), "node")
