@@ -74,14 +74,15 @@ def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(list(group), schema)
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system that serves a Hadoop URI, and the path within it."""
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
 def _open(archive: dict) -> IO[bytes]:
     if "path" not in archive:
         return io.BytesIO(archive["content"] or b"")
-    system, path = _file_system(archive["path"])
+    system, path = file_system(archive["path"])
     return system.open_input_file(path)
 
 
@@ -180,7 +181,7 @@ def publish(
 
     Every attempt drafts under a name of its own, so retried and speculative tasks do no harm.
     """
-    system, folder = _file_system(folder_uri)
+    system, folder = file_system(folder_uri)
 
     def write(archive: dict) -> dict:
         final = posixpath.join(folder, archive["landed_name"])
