@@ -21,7 +21,7 @@ FAN_OUT = 16
 def audit_replicas(
     replicas: Mapping[str, DataFrame], range_bytes: int = RANGE_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
-    """Compare named replicas, each a table of ``file`` and ``content``, and locate the damage.
+    """Compare named replicas, each a table that :func:`index_records` takes, and locate damage.
 
     Roots are compared first, and only the children of nodes that disagree after that. The result
     has ``file``, ``replica``, ``root``, ``status``, ``offset``, ``length``, ``target_uri`` and

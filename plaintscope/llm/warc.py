@@ -4,16 +4,23 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import batched
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaintscope.llm.corpus import Batches, map_batches
-from plaintscope.runtime.filesystem import Location, full_path
+from plaintscope.runtime.filesystem import Location, full_uri, list_files
+from plaintscope.runtime.session import small_table
+from plaintscope.sources.zip_tasks import file_system
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-_READ_BYTES = 2**14
+_INFLATE_BYTES = 2**14
+_BLOCK_BYTES = 8 * 2**20
+_BATCH_RECORDS = 10_000
 _HEADER_BYTES = 2**16
 _START = re.compile(rb"WARC/1\.\d\r\n|" + _GZIP_MAGIC)
 _HEADER = re.compile(rb"WARC/1\.\d\r\n(?:[^\r\n]++\r\n)++\r\n")
@@ -38,44 +45,80 @@ def resource_record(record_id: Column, url: Column, fetched_at: Column, html: Co
 
 
 def read_archives(spark: SparkSession, folder: Location) -> DataFrame:
-    """``file``, the path below ``folder``, and ``content`` of every ``.warc`` and ``.warc.gz``.
+    """``file``, the name below ``folder``, and ``path`` of every ``.warc`` and ``.warc.gz``.
 
-    A task holds one file at a time, so a file must fit an executor's memory and Spark's 2 GB limit
-    for a value. Spark lists neither empty files nor names that start with ``_`` or ``.``.
+    Executors stream the files through ``pyarrow.fs``, so they may have any size.
     """
-    reader = spark.read.format("binaryFile")
-    files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    below = F.substr("path", F.lit(len(full_path(spark, folder).rstrip("/")) + 2))
-    return files.load(str(folder)).select(below.alias("file"), "content")
+    base = full_uri(spark, folder).rstrip("/") + "/"
+    files = [
+        (unquote(file.uri.removeprefix(base)), file.uri)
+        for file in list_files(spark, folder, recursive=True)
+        if file.name.endswith((".warc", ".warc.gz"))
+    ]
+    tasks = min(max(len(files), 1), 16 * spark.sparkContext.defaultParallelism)
+    return small_table(spark, files, "file STRING, path STRING").repartition(tasks)
+
+
+class _Stored:
+    """An open file that can be sliced like bytes, and holds one block of them at a time."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size = file, file.size()
+        self._origin, self._block = 0, memoryview(b"")
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> memoryview:
+        start, stop, _ = part.indices(self._size)
+        if start < self._origin or stop > self._origin + len(self._block):
+            block = self._file.read_at(max(stop - start, _BLOCK_BYTES), start)
+            self._origin, self._block = start, memoryview(block)
+        return self._block[start - self._origin : stop - self._origin]
+
+
+Content = memoryview | _Stored
 
 
 def index_records(archives: DataFrame) -> DataFrame:
     """``file``, ``offset``, ``length``, ``readable``, ``target_uri`` and ``digest`` of each record.
 
+    ``archives`` has each ``file`` with its ``content`` or, failing that column, its ``path``.
     Records may be plain or gzip members. Each byte belongs to exactly one row: what cannot be read
     becomes an unreadable row that reaches to the next start of a record. ``digest`` is the SHA-256
     of the stored bytes. Null or empty content gives one unreadable row, and a null name is ''.
     """
+    source = "content" if "content" in archives.columns else "path"
 
     def index(batches: Batches) -> Iterator:
         for batch in batches:
-            for name, value in zip(batch["file"].to_pylist(), batch["content"]):
-                content = memoryview(value.as_buffer() or b"").cast("B")
-                rows = [
-                    (name, start, stop - start, header is not None, _target(header))
-                    + (hashlib.sha256(content[start:stop]).digest(),)
-                    for start, stop, header in split_records(content)
-                ]
-                yield map(list, zip(*rows))
+            for name, value in zip(batch["file"].to_pylist(), batch[source]):
+                if source == "content" or not value.is_valid:
+                    yield from _index(name, memoryview(value.as_buffer() or b"").cast("B"))
+                    continue
+                system, path = file_system(value.as_py())
+                with system.open_input_file(path) as file:
+                    yield from _index(name, _Stored(file))
 
     return map_batches(
-        archives.select(F.coalesce("file", F.lit("")).alias("file"), "content"),
+        archives.select(F.coalesce("file", F.lit("")).alias("file"), source),
         index,
         "file string, offset long, length long, readable boolean, target_uri string, digest binary",
     )
 
 
-def split_records(content: memoryview) -> Iterator[tuple[int, int, bytes | None]]:
+def _index(name: str, content: Content) -> Iterator:
+    def describe(start: int, stop: int, header: bytes | None) -> tuple:
+        digest = hashlib.sha256()
+        for at in range(start, stop, _BLOCK_BYTES):
+            digest.update(content[at : min(at + _BLOCK_BYTES, stop)])
+        return name, start, stop - start, header is not None, _target(header), digest.digest()
+
+    for rows in batched((describe(*record) for record in split_records(content)), _BATCH_RECORDS):
+        yield map(list, zip(*rows))
+
+
+def split_records(content: Content) -> Iterator[tuple[int, int, bytes | None]]:
     """Start, stop and header of each record, and of each unreadable stretch, which has none."""
     start = 0
     while True:
@@ -86,23 +129,26 @@ def split_records(content: memoryview) -> Iterator[tuple[int, int, bytes | None]
             return
 
 
-def _next_start(content: memoryview, after: int) -> int:
-    match = _START.search(content, after)
-    return match.start() if match else len(content)
+def _next_start(content: Content, after: int) -> int:
+    # The stretches overlap by half, so that no start is cut in two.
+    for at in range(after, len(content), _HEADER_BYTES // 2):
+        if match := _START.search(content[at : at + _HEADER_BYTES]):
+            return at + match.start()
+    return len(content)
 
 
-def _plain_record(content: memoryview, start: int) -> tuple[int, bytes] | None:
-    header = _HEADER.match(content, start, start + _HEADER_BYTES)
+def _plain_record(content: Content, start: int) -> tuple[int, bytes] | None:
+    header = _HEADER.match(content[start : start + _HEADER_BYTES])
     if not header or not (length := _LENGTH.search(header[0])):
         return None
-    stop = header.end() + int(length[1]) + len(_BLANK_LINE)
+    stop = start + header.end() + int(length[1]) + len(_BLANK_LINE)
     return (stop, header[0]) if content[stop - len(_BLANK_LINE) : stop] == _BLANK_LINE else None
 
 
-def _zipped_record(content: memoryview, start: int) -> tuple[int, bytes] | None:
+def _zipped_record(content: Content, start: int) -> tuple[int, bytes] | None:
     """Inflate one member in small steps, keeping only its beginning."""
     inflater, beginning, at = zlib.decompressobj(zlib.MAX_WBITS | 16), b"", start
-    while not inflater.eof and (step := content[at : at + _READ_BYTES]):
+    while not inflater.eof and (step := content[at : at + _INFLATE_BYTES]):
         try:
             beginning += inflater.decompress(step)[: _HEADER_BYTES - len(beginning)]
         except zlib.error:

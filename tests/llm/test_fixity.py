@@ -1,12 +1,13 @@
 """The Merkle audit on small archives. The records and their damage are made up for the test."""
 
 import gzip
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from plaintscope.llm.fixity import audit_replicas
-from plaintscope.llm.warc import read_archives, resource_record, split_records
+from plaintscope.llm.warc import index_records, read_archives, resource_record, split_records
 from tests.llm.samples import in_order, prose
 
 SCHEMA = "file string, content binary"
@@ -91,8 +92,12 @@ def test_written_records_are_read_back_from_a_folder(spark, tmp_path):
     pages = spark.createDataFrame([("a\r\nb", "<p>é</p>"), (None, None)], "url string, html string")
     written = resource_record(F.lit("urn:x"), F.col("url"), F.lit("2020-01-01"), F.col("html"))
     content = b"".join(row[0] for row in pages.select(written).collect())
+    large = record(0, bytes(20 * 2**20))
     (tmp_path / "day 1").mkdir()
-    (tmp_path / "day 1" / "a.warc").write_bytes(content)
+    (tmp_path / "day 1" / "a.warc").write_bytes(content + large + bytes(100_000) + content)
+    (tmp_path / "_empty.warc.gz").touch()
     (tmp_path / "notes.txt").write_text("not an archive")
-    assert in_order(read_archives(spark, tmp_path).collect()) == [("day 1/a.warc", content)]
-    assert [bool(header) for *_, header in split_records(memoryview(content))] == [True, True]
+    rows = index_records(read_archives(spark, tmp_path)).orderBy("file", "offset").collect()
+    assert [row.file for row in rows] == ["_empty.warc.gz"] + ["day 1/a.warc"] * 6
+    assert [row.readable for row in rows] == [False, True, True, True, False, True, True]
+    assert (rows[1].target_uri, rows[3].digest) == ("ab", hashlib.sha256(large).digest())
