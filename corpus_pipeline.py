@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 but the last return the columns they were given, and an empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from plaintscope.llm.quality import drop_low_quality
 from plaintscope.llm.queries import PIECE_MODEL, load
 from plaintscope.llm.suffix_dedup import remove_repeated_bytes
 from plaintscope.llm.vocabularies import tokenizer_file
+from plaintscope.runtime.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the token ids")
+    options = parser.parse_args()
+    run(get_session(), options.data_dir).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
