@@ -3,6 +3,8 @@
 Everything lands below ``spark.checkpoint.dir``, the folder that the whole cluster shares.
 """
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -31,7 +33,9 @@ def shared_root(spark: SparkSession) -> str:
 def _single_machine_root(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="plaintscope-")
+    folder = tempfile.mkdtemp(prefix="plaintscope-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def unique_name(label: str) -> str:

@@ -10,14 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from plaintscope.queries.sql import duckdb_sql
-from plaintscope.sources.catalog import SCHEMAS
 
 
 def run_duckdb(data_dir: Path | str, sql: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
