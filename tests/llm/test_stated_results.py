@@ -1,11 +1,9 @@
 """The deduplication queries against their DuckDB SQL, on the shared documents."""
 
-import duckdb
 import pytest
 
 from plaintscope.llm import queries, statements
-from plaintscope.sources.catalog import locate
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_duckdb
 
 STATED = {
     queries.substring_dedup: statements.REPEATED_WORDS_SQL,
@@ -16,9 +14,7 @@ STATED = {
 
 @pytest.mark.parametrize("query", STATED)
 def test_on_the_shared_documents(spark, small_data, query):
-    with duckdb.connect() as connection:
-        connection.read_parquet(locate(small_data, "documents")).create_view("documents")
-        expected = connection.sql(STATED[query]).to_arrow_table()
+    expected = run_duckdb(small_data, STATED[query])
     result = query(spark, small_data).toArrow()
     assert result.schema.names == expected.schema.names
     assert result.schema.types == expected.schema.types
