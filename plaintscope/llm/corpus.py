@@ -86,5 +86,7 @@ def _typed(work: Callable[[Batches], Iterable], schema: str) -> Callable[[Batche
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=target)
+        # Spark keeps idle workers, which would otherwise each hold on to their largest batch.
+        pa.default_memory_pool().release_unused()
 
     return run
