@@ -26,7 +26,7 @@ _ENDED_BY = {
 
 _MARKUP = re.compile(
     r"""<(?: (/?)([a-zA-Z][^\s/>]*+) ((?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?)*+) (?:>|\Z)
-           | !--.*?(?:-->|\Z)
+           | !--(?:-?> | .*?(?:--!?>|\Z))
            | [!?/][^>]*+>? )""",
     re.DOTALL | re.VERBOSE,
 )
@@ -34,7 +34,9 @@ _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.I) for name i
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" or "tag-social" say nothing about what their element is.
-_MODIFIER_CLASS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
+_MODIFIER_CLASS = re.compile(
+    r"(?<![a-z])(?:(?:has|with|without|no|tag|category)[-_]\S*|comments[-_](?:open|closed))"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -99,32 +101,35 @@ class _Reader:
         self._current = self.elements[0]
         self._open = Counter()
         self._pending: list[str] = []
-        self._in_link, self._link_chars = False, 0
+        # The element in which the open link began. A link left open ends with it.
+        self._link_home: Element | None = None
+        self._link_chars, self._in_code = 0, False
 
     def text(self, raw: str) -> None:
         if raw and not self._current.hidden:
             self._pending.append(text := _decode(raw))
-            if self._in_link:
+            if self._link_home:
                 self._link_chars += len(text.strip())
 
     def flush(self) -> None:
         if text := " ".join("".join(self._pending).replace("\ufeff", "").split()):
             self.blocks.append(Block(text, min(self._link_chars / len(text), 1), self._current))
-        self._pending, self._link_chars = [], 0
+        self._pending, self._link_chars, self._in_code = [], 0, False
 
     def start(self, tag: str, raw_attributes: str) -> None:
         found = _ATTRIBUTE.findall(raw_attributes)
         attributes = {name.lower(): value.strip("\"'") for name, value in found}
         hidden, names = tag in _INVISIBLE or _hides(attributes), _names(attributes)
         if tag == "a":
-            self._in_link = "href" in attributes
+            self._link_home = self._current if "href" in attributes else None
+        self._in_code |= tag == "code"
         if tag not in _INLINE and tag not in _INVISIBLE:
             self.flush()
             while tag not in _VOID and (
                 self._current.tag == "p" or tag in _ENDED_BY.get(self._current.tag, ())
             ):
                 self._close()
-        elif names & self._set_apart and not self._open["pre"]:
+        elif names & self._set_apart and not (self._in_code or self._open["pre"]):
             self.flush()
         elif not (hidden or self._open[tag]):
             return
@@ -138,14 +143,17 @@ class _Reader:
         ends_own_block = self._open[tag] and not self._current.hidden
         if ends_own_block or (tag not in _INLINE and tag not in _INVISIBLE):
             self.flush()
-        if tag in ("a", "li", "nav", "td"):
-            self._in_link = False
+        if tag == "a":
+            self._link_home = None
+        self._in_code &= tag != "code"
         while self._open[tag] and self._close() != tag:
             pass
 
     def _close(self) -> str:
         closed, self._current = self._current, self._current.parent
         self._open[closed.tag] -= 1
+        if closed is self._link_home:
+            self._link_home = None
         return closed.tag
 
 

@@ -1,14 +1,16 @@
 """What a page's tree suggests about its parts. These are clues for a classifier, not verdicts."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable
+from itertools import islice
 from typing import NamedTuple
 
 from plaintscope.llm.html_blocks import Block, Element, Page
 
 # Elements, and words of class names, ids and roles, that usually mark the parts around an article.
 _FURNITURE_TAGS = {"nav", "aside", "header", "footer", "form", "menu", "dialog"}
-FURNITURE_NAMES = set(
+_FURNITURE_WORDS = set(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar
     header masthead topbar banner footer foot contentinfo copyright legal disclaimer
     sidebar side aside rail widget complementary related recommended trending popular teaser
@@ -17,6 +19,10 @@ FURNITURE_NAMES = set(
     newsletter subscribe signup login search share sharing social tags byline
     comment comments reply replies respond responses disqus""".split()
 )
+# Endings that are often joined to such a word, as in "commentlist".
+_ENDINGS = ["", *"area bar block box container links list section slot unit wrap wrapper".split()]
+FURNITURE_NAMES = {word + ending for word in _FURNITURE_WORDS for ending in _ENDINGS}
+_ALWAYS_FURNITURE = set("nav aside footer widget comment comments replies related".split())
 # The same for an article.
 _CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 # Headings below which the article is over.
@@ -26,6 +32,10 @@ _CLOSING_HEADING = re.compile(
     | kommentare | commentaires | comentarios )[\d\W]*""",
     re.IGNORECASE | re.VERBOSE,
 )
+# The short line that says who wrote a comment or when, or that offers to answer it.
+_SIGNATURE = re.compile(r"\d \w+ ago\W*$|\b(?:says|wrote):$|^reply$", re.IGNORECASE)
+_SIGNATURE_CHARS = 80
+_ROOTS = {"", "html", "body"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that hold text themselves. Any other element is a container.
 TEXT_TAGS = _HEADINGS | set("p pre blockquote li ul ol dl dt dd figure figcaption address".split())
@@ -34,7 +44,7 @@ TEXT_TAGS = _HEADINGS | set("p pre blockquote li ul ol dl dt dd figure figcaptio
 class Layout(NamedTuple):
     """Sets of a page's elements.
 
-    ``insets`` are small boxes with a class of their own between the main region's paragraphs.
+    ``insets`` are small boxes that stand out between the main region's paragraphs.
     """
 
     headlines: set[Element]
@@ -49,8 +59,7 @@ def read_layout(page: Page) -> Layout:
     headlines = _headlines(page)
     content = _below(page, set(filter(_marks_content, page.elements)))
     furniture = _furniture(page, headlines, content)
-    rest = page._replace(blocks=[block for block in page.blocks if block.element not in furniture])
-    return Layout(headlines, content, furniture, *_main_region(rest, headlines))
+    return Layout(headlines, content, furniture, *_main_region(page, headlines, furniture))
 
 
 def look(element: Element | None) -> tuple:
@@ -103,53 +112,127 @@ def _headlines(page: Page) -> set[Element]:
     return repeated or {block.element for block in headings if block.element.tag == "h1"}
 
 
+def _nearest(page: Page, wanted: Callable[[Element], bool]) -> dict[Element, Element | None]:
+    """For each element, the innermost wanted one among itself and its ancestors."""
+    found = {}
+    for element in page.elements:
+        found[element] = element if wanted(element) else found.get(element.parent)
+    return found
+
+
+def _marks(element: Element) -> frozenset[str]:
+    return (element.names & FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
+
+
 def _furniture(page: Page, headlines: set[Element], content: set[Element]) -> set[Element]:
     """The elements of menus, adverts, comments and the like, going by markup and headings.
 
-    Such markup is ignored on a wrapper that holds the headline and much of the prose, and for the
-    headings in an article's own header.
+    Such markup is ignored on a wrapper around the article, on a part of the article that is named
+    after its heading, on the source of a quotation, and for the headings in an article's header.
     """
-    titled = _above(page, headlines | {each for each in page.elements if each.tag == "main"})
-    prose = _prose_within(page)
+    exempt = _wrappers(page, headlines) | (_named_after_heading(page) & content)
+    with_paragraphs = {each.parent for each in page.elements if each.tag == "p"}
     closers = {
         block.element
         for block in page.blocks
         if block.element.tag in _HEADINGS and _CLOSING_HEADING.fullmatch(block.text)
     }
-    headers, others, closed = set(), set(), set()
-    for element in page.elements:
+    headers, others, closed = set(), _replies(page) - _above(page, headlines), set()
+    for element in page.elements[1:]:
+        parent, marks = element.parent, _marks(element)
         if element in closers and element not in headlines:
-            closed.add(element.parent)
-        marks = (element.names & FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
-        is_large = 4 * prose[element] > prose[page.elements[0]] and element.tag != "header"
-        if element.tag in ("html", "body", "main") or (element in titled and is_large):
+            closed.add(parent)
+        elif element in exempt or (marks == {"footer"} and parent.tag == "blockquote"):
             continue
-        if marks == {"header"} and element.parent in content:
+        in_article = parent in content or (parent in with_paragraphs and parent.tag not in _ROOTS)
+        if marks == {"header"} and in_article:
             headers.add(element)
-        elif marks or element.parent in closed:
+        elif marks or parent in closed:
             others.add(element)
     in_headers = {each for each in _below(page, headers) if each.tag not in _HEADINGS}
     return _below(page, others) | in_headers
 
 
-def _main_region(page: Page, headlines: set[Element]) -> tuple[set[Element], set[Element]]:
+def _wrappers(page: Page, headlines: set[Element]) -> set[Element]:
+    """What holds much of the prose and the headline or, without one, the first marked content."""
+    asides = _below(page, {each for each in page.elements if _marks(each) & _ALWAYS_FURNITURE})
+    marked = (each for each in page.elements if _marks_content(each) and not _marks(each))
+    anchors = headlines or set(islice((each for each in marked if each not in asides), 1))
+    frames = {each for each in page.elements if each.tag in _ROOTS or each.tag == "main"}
+    around = _above(page, anchors | frames) - {None}
+    # A header holds the headline by nature. Only one that was left open also holds its article.
+    left_open = _above(page, {each for each in around if each.tag in ("article", "main")})
+    prose = _prose_within(page)
+    large = (each for each in around if 4 * prose[each] > prose[page.elements[0]])
+    return frames | {each for each in large if each.tag != "header" or each in left_open}
+
+
+def _named_after_heading(page: Page) -> set[Element]:
+    """Headings and sections with ids such as "side-effects", which only repeat the heading."""
+    found = set()
+    for block in page.blocks:
+        if block.element.tag in _HEADINGS:
+            words = set(re.findall("[a-z]+", block.text.lower()))
+            for element in (block.element, block.element.parent):
+                is_part = element.tag in _HEADINGS or element.tag == "section"
+                if is_part and not element.classes and element.names == words:
+                    found.add(element)
+    topical = {element for element in found if element.names - FURNITURE_NAMES}
+    return {element for element in topical if not element.names & _ALWAYS_FURNITURE}
+
+
+def _replies(page: Page) -> set[Element]:
+    """Reader comments that no name gives away.
+
+    They are articles inside one whose text has begun, or like boxes signed at top or bottom.
+    """
+    articles = _nearest(page, lambda each: each.tag == "article")
+    boxes = _nearest(page, lambda each: each.tag == "li" or each.tag not in TEXT_TAGS)
+    begun, nested, texts = set(), set(), defaultdict(list)
+    for block in page.blocks:
+        if article := articles[block.element]:
+            if articles[article.parent] in begun:
+                nested.add(article)
+            elif block.element.tag == "p" and block.element.parent.tag != "header":
+                begun.add(article)
+        texts[boxes[block.element]].append(block.text)
+    signed = {
+        box
+        for box, lines in texts.items()
+        for line in (lines[0], lines[-1])
+        if len(line) <= _SIGNATURE_CHARS and _SIGNATURE.search(line)
+    }
+    series = Counter((box.parent, look(box)) for box in signed)
+    return nested | {box for box in signed if series[box.parent, look(box)] > 1}
+
+
+def _main_region(
+    page: Page, headlines: set[Element], furniture: set[Element]
+) -> tuple[set[Element], set[Element]]:
     """The container with the most prose, widened to the article that holds it, and its insets."""
-    holders, articles = {}, {}
-    for element in page.elements:
-        holders[element] = holders[element.parent] if element.tag in TEXT_TAGS else element
-        articles[element] = element if element.tag == "article" else articles.get(element.parent)
+    page = page._replace(blocks=[block for block in page.blocks if block.element not in furniture])
+    holders = _nearest(page, lambda each: each.tag not in TEXT_TAGS)
+    articles = _nearest(page, lambda each: each.tag == "article")
     sizes = Counter(holders[block.element] for block in page.blocks)
     series = Counter((holder.parent, look(holder)) for holder in sizes)
 
-    scores, titled = Counter(), set()
+    scores, titled, teasers = Counter(), set(), set()
     for block in page.blocks:
         holder = holders[block.element]
         if sizes[holder] == 1 and series[holder.parent, look(holder)] > 1:
             # Like containers around one block each are only paragraphs by another name.
             holder = holder.parent
         scores[holder] += _prose(block)
-        if block.element in headlines and block.link_share < 0.5:
+        if block.link_share >= 0.5:
+            teasers.add(articles[holder])
+        elif block.element in headlines:
             titled.add(articles[holder] or holder)
+
+    declared = set(articles.values()) - furniture - {None}
+    rivals = (each for each in scores if each in titled or _marks_content(each))
+    if len(declared) == 1 and not declared & teasers and all(map(articles.get, rivals)):
+        # A page's only article is believed, however little it holds.
+        scores = Counter({holder: score for holder, score in scores.items() if articles[holder]})
     if not scores:
         return set(), set()
 
@@ -158,19 +241,30 @@ def _main_region(page: Page, headlines: set[Element]) -> tuple[set[Element], set
         has_headline = (articles[holder] or holder) in titled
         return scores[holder] * (3 if marked else 1) * (5 if has_headline else 1)
 
-    best, prose = max(scores, key=standing), _prose_within(page)
+    best = max(scores, key=standing)
+    tops = {articles[best]} if articles[best] else _parts(page, best, best.parent in titled)
+    return _below(page, tops), _below(page, _insets(page, best))
+
+
+def _parts(page: Page, best: Element, beside_headline: bool) -> set[Element]:
+    """``best`` and those of its siblings that belong to the same text."""
+    opening = {element.parent: element.tag for element in reversed(page.elements)}
+    has_lead = beside_headline and _marks_content(best.parent)
+    parts = set()
+    for sibling in (each for each in page.elements if each.parent is best.parent):
+        is_chapter = opening.get(best) in _HEADINGS and opening.get(sibling) == opening[best]
+        is_series = best.classes or best.tag == "section" or (beside_headline and is_chapter)
+        continues = sibling is best or (is_series and look(sibling) == look(best))
+        leads = has_lead and parts and best not in parts and opening.get(sibling) == "p"
+        if continues or leads or (beside_headline and sibling.tag in TEXT_TAGS):
+            parts.add(sibling)
+    return parts
+
+
+def _insets(page: Page, best: Element) -> set[Element]:
+    prose = _prose_within(page)
+    boxes = (each for each in page.elements if each.parent is best and each.tag == "div")
     insets = {
-        box
-        for box in page.elements
-        if box.parent is best and box.tag == "div" and box.classes and not _marks_content(box)
+        box for box in boxes if (box.classes or best.tag in _ROOTS) and not _marks_content(box)
     }
-    if 3 * sum(prose[box] for box in insets) > prose[best]:
-        insets = set()
-
-    tops = {articles[best] or best}
-    for sibling in page.elements:
-        if sibling.parent is best.parent and not articles[best]:
-            continues = look(sibling) == look(best) and (best.classes or best.tag == "section")
-            if continues or (best.parent in titled and sibling.tag in TEXT_TAGS):
-                tops.add(sibling)
-    return _below(page, tops), _below(page, insets)
+    return insets if 3 * sum(prose[box] for box in insets) <= prose[best] else set()

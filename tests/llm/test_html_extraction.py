@@ -14,6 +14,7 @@ from plaintscope.llm.min_cut import cheapest_labels
 from tests.llm.samples import in_order, prose
 
 FIRST, SECOND, OTHER = prose(1, 60), prose(2, 45), prose(3, 50)
+LEAD, REST = " ".join(FIRST.split()[:20]), " ".join(FIRST.split()[20:])
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes</p><p>{SECOND}</p>"
 ARTICLE = f"Title {FIRST} Yes {SECOND}"
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6))
@@ -46,6 +47,22 @@ LAYOUTS = {
     "invisible": f"""<title>Tab</title><style>p {{}}</style><article>{BODY}<!-- <p>note</p> -->
         <script>a = "</p>" < 1</script><p hidden>{OTHER}</p>
         <span style="display: none"><span>x</span>{OTHER}</span></article>""",
+    "nested articles": f"<article>{BODY}{f'<article><p>{OTHER}</p></article>' * 4}</article>",
+    "signed comments": f"""<article>{BODY}
+        <div>{f"<div><a href=/u>Bo</a> 2 days ago<p>{OTHER}</p></div>" * 3}</div></article>""",
+    "joined names": f"""<article>{BODY}<ol class="commentlist"><li>{OTHER}<li>{OTHER}</ol>
+        <section class="adslot">{OTHER}</section></article>""",
+    "header left open": f"<header><ul>{LINKS}</ul><article>{BODY}</article><footer>{OTHER}",
+    "link left open": f'<div><a href="/">Home</div><article>{BODY}</article>',
+    "empty comment": f"<!--><article>{BODY}</article>",
+    "wrapper without headline": f"""<form><div class="layout-sidebar-right">
+        <article class="comments-open">{BODY.replace("h1", "h2")}</article>
+        <aside>{OTHER}</aside></div></form>""",
+    "header in a plain box": f"""<header><h1>Site</h1></header>
+        <div><header><h1>Title</h1></header><p>{FIRST}<p>Yes<p>{SECOND}</div>""",
+    "lead": f"""<main><h1>Title</h1><div class="a"><p>{LEAD}</div>
+        <div class="b"><p>{REST}<p>Yes<p>{SECOND}</div><div class="c"><p>{OTHER}</div>""",
+    "flat body": f"<div><a href=/>Home</a></div>{BODY}<div>Copyright 2020 Example Inc.</div>",
 }
 
 
@@ -54,6 +71,37 @@ def test_only_the_article_is_kept(name):
     assert main_text(f"<html><body>{LAYOUTS[name]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        ("<blockquote><p>So it is.</p><footer>Ann Lee</footer></blockquote>", "So it is. Ann Lee"),
+        ('<h2 id="social-impact">Social impact</h2>', "Social impact"),
+        ('<section id="side-effects"><h2>Side effects</h2><p>Few.</section>', "Side effects Few."),
+        ("<section><p>So.<p>Bo wrote:<p>No.</section>" * 2, "So. Bo wrote: No. So. Bo wrote: No."),
+        ('<p>Run <code>ls <span class="comment"># list</span></code></p>', "Run ls # list"),
+    ],
+)
+def test_parts_of_an_article_that_only_look_like_furniture_stay(markup, text):
+    page = f"<article><h1>Title</h1><p>{FIRST}</p>{markup}<p>{SECOND}</p></article>"
+    assert main_text(page) == f"Title {FIRST} {text} {SECOND}"
+
+
+def test_chapters_in_plain_boxes_all_stay():
+    chapters = f"<div><h2>One</h2><p>{FIRST}</div><div><h2>Two</h2><p>{SECOND}</div>"
+    page = f"<div><h1>Title</h1>{chapters}<div><h4>About us</h4><p>{OTHER}</div></div>"
+    assert main_text(page) == f"Title One {FIRST} Two {SECOND}"
+
+
+@pytest.mark.parametrize("text", ["", "Hi"])
+def test_an_only_article_is_believed_however_short(text):
+    assert main_text(f'<div class="x">{OTHER}</div><article><p>{text}</p></article>') == text
+
+
+def test_an_only_article_that_is_a_teaser_is_not():
+    teaser = '<article><h3><a href="/next">Next story</a></h3><p>Read on.</p></article>'
+    assert main_text(f"<div><p>{FIRST}<p>{SECOND}</div>{teaser}") == f"{FIRST} {SECOND}"
+
+
 def test_text_is_decoded_and_inline_markup_splits_nothing():
     page = "<article><P title='a > b'>un<b>believ</b>able &amp;lt; 1 < 2\n\t&eacute;&#x41;&#66;"
     assert main_text(page) == "unbelievable &lt; 1 < 2 éAB"
