@@ -22,15 +22,17 @@ from plaintscope.runtime.session import ship_library_with_tasks, spread
 
 _HASH_BITS = 32
 _STEM_LENGTHS = (5, 7)
+_UNDECIDED_SCORES = (0.1, 0.9)
 
 
 @dataclass(frozen=True)
 class Training:
     """The bounds and settings of a fit.
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of their ids. The machine has
-    at most ``max_terms`` inputs: the hashed terms most associated with the label, if their
-    likelihood-ratio statistic reaches ``min_evidence``. ``rank`` 0 gives a linear model.
+    At most ``max_rows`` labelled documents are used, chosen by a hash of their ids. Each of the two
+    searches for inputs yields at most ``max_terms``: the hashed terms most associated with the
+    label, if their likelihood-ratio statistic reaches ``min_evidence``. ``rank`` 0 gives a linear
+    model.
     """
 
     max_rows: int = 50_000
@@ -53,6 +55,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that ``labels`` (doc_id, toxic) marks 0 or 1.
 
+    The name of a group may be as common in clean texts as in toxic ones, and matter only next to an
+    insult. So terms are sought twice: in all rows, then in those a first machine leaves undecided.
+
     Null labels and labels without an id are ignored. A document labelled both ways counts as toxic,
     and repeated rows count once. Without usable labels every text gets the same score, below 0.5.
     """
@@ -71,8 +76,13 @@ def fit_toxicity(
         .agg(F.min("text").alias("text")),
         "labelled",
     )
-    terms = _telling_terms(sample, training)
+    model = _fit(sample, _telling_terms(sample, training), training)
+    undecided = score_toxicity(sample, model).where(F.col("score").between(*_UNDECIDED_SCORES))
+    terms = np.union1d(model.terms, _telling_terms(saved(undecided, "undecided"), training))
+    return model if len(terms) == len(model.terms) else _fit(sample, terms, training)
+
 
+def _fit(sample: DataFrame, terms: np.ndarray, training: Training) -> ToxicityModel:
     def encode(batches: Batches) -> Iterator:
         for batch in arrays.small_batches(batches):
             rows = _features(batch["text"], terms)

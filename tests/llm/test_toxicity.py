@@ -47,6 +47,16 @@ def test_pairs_are_learned_that_weights_alone_cannot_express(spark):
     assert accuracy(8) > 0.99 and accuracy(0) < 0.8
 
 
+def test_a_term_that_says_nothing_alone_is_learned_as_part_of_a_pair(spark):
+    # Made-up remarks. "zorbs" is in exactly half of the toxic texts and half of the clean ones.
+    remarks = [("snarf zorbs", 1), ("glorp", 1), ("snarf", 0), ("zorbs", 0), ("zorbs", 0), ("", 0)]
+    rows = [(n, f"{prose(n, 20)} {remarks[n % 6][0]}") for n in range(1500)]
+    labels = spark.createDataFrame([(n, remarks[n % 6][1]) for n in range(1200)], LABELS)
+    docs = documents(spark, rows)
+    scored = score_toxicity(docs.where("doc_id >= 1200"), fit_toxicity(docs, labels)).collect()
+    assert np.mean([(row.score >= 0.5) == remarks[row.doc_id % 6][1] for row in scored]) > 0.99
+
+
 def test_odd_rows_and_labels(spark):
     rows = [(n, prose(n, 20) + " snarf" * (n % 4 == 0)) for n in range(200)]
     rows += [(500, prose("long", 200_000) + " snarf"), *odd_rows()]
