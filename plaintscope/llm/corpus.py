@@ -1,20 +1,24 @@
 """How operators address documents, run array code on them and attach what they found."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plaintscope.runtime.scratch import new_location, stash, unique_name
+from plaintscope.runtime.filesystem import join
+from plaintscope.runtime.scratch import shared_root, stash, temporary_folder, unique_name
 from plaintscope.runtime.session import ship_library_with_tasks
 
 Batches = Iterator[pa.RecordBatch]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
+
 
 def row_key(docs: DataFrame) -> Column:
     """Sixteen bytes, never null: the document's id and a hash of its text.
@@ -62,11 +66,25 @@ def saved(rows: DataFrame, label: str) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return stash(rows, new_location(spark, label))
+        return stash(rows, join(_work_folder.get() or shared_root(spark), unique_name(label)))
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def saved_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """What ``step`` returns, :func:`saved`. The tables that it saved on the way are removed.
+
+    A chain of steps thus needs room for the working tables of only one at a time.
+    """
+    with temporary_folder(spark, "work") as folder:
+        outer = _work_folder.set(folder)
+        try:
+            rows = step()
+        finally:
+            _work_folder.reset(outer)
+        return saved(rows, label)
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable], schema: str) -> DataFrame:
     """Apply ``work`` to each partition. It yields one array for each column of ``schema``."""
     return rows.mapInArrow(_typed(work, schema), schema)
