@@ -5,11 +5,12 @@ but the last return the columns they were given, and an empty table passes throu
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaintscope.llm.corpus import saved
+from plaintscope.llm.corpus import saved_step
 from plaintscope.llm.decontamination import drop_leaks
 from plaintscope.llm.near_dedup import drop_near_duplicates
 from plaintscope.llm.pieces import encode_verified
@@ -75,7 +76,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name)
+        docs = saved_step(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
