@@ -36,6 +36,9 @@ LISTED_VALUES = 12
 LISTED_COMPANIES = 25
 COMPANY_MIN_COMPLAINTS = 25
 
+_PERIOD_DAYS = 32
+_PERIOD_SLOTS = 256
+
 
 def filter_options(complaints: DataFrame) -> DataFrame:
     """What the filters offer: every product and state in order, and the span of dates."""
@@ -75,30 +78,47 @@ def filter_view(
 def select_views(complaints: DataFrame, views: DataFrame) -> DataFrame:
     """Each complaint once for every saved view that selects it, with that ``view_id``.
 
-    A view is filed under each of its products, or failing those its states, or under "any". A
-    complaint looks up its own three entries, so this is an equi-join however many views exist.
+    A complaint looks up its product, its state and its period in :func:`view_index`, so this is an
+    equi-join however many views exist.
     """
-    entries = """CASE
+    period = f"'period:' || pmod(coalesce({_period('date_received')}, 0), {_PERIOD_SLOTS})"
+    probing = complaints.selectExpr(
+        "*", f"explode(array('product:' || product, 'state:' || state, {period})) AS _entry"
+    )
+    return (
+        lookup_join(probing, view_index(views), "_entry", "inner", spread_by=["complaint_id"])
+        .where("_states IS NULL OR array_contains(_states, state)")
+        .where("_from IS NULL OR date_received BETWEEN _from AND _to")
+        .drop("_entry", "_states", "_from", "_to")
+    )
+
+
+def view_index(views: DataFrame) -> DataFrame:
+    """Each view under its products, failing those its states, and else the periods that it spans.
+
+    Period numbers wrap around, which bounds the entries of a view with a very long range or none.
+    """
+    bounded = views.withColumn("_from", F.expr("if(date_to IS NULL, NULL, date_from)"))
+    first = _period("_from")
+    further = f"greatest(least({_period('date_to')} - {first}, {_PERIOD_SLOTS - 1}), 0)"
+    entries = f"""CASE
         WHEN size(products) > 0 THEN transform(products, name -> 'product:' || name)
         WHEN size(states) > 0 THEN transform(states, name -> 'state:' || name)
-        ELSE array('any')
+        ELSE transform(
+            sequence(0, {further}),
+            step -> 'period:' || pmod(coalesce({first}, 0) + step, {_PERIOD_SLOTS}))
     END"""
-    filed = views.selectExpr(
+    return bounded.selectExpr(
         f"explode(array_distinct({entries})) AS _entry",
         "view_id",
         "if(size(states) > 0, states, NULL) AS _states",
-        "if(date_to IS NULL, NULL, date_from) AS _from",
+        "_from",
         "date_to AS _to",
     )
-    probing = complaints.selectExpr(
-        "*", "explode(array('product:' || product, 'state:' || state, 'any')) AS _entry"
-    )
-    return (
-        lookup_join(probing, filed, "_entry", "inner", spread_by=["complaint_id"])
-        .where("_states IS NULL OR array_contains(_states, state)")
-        .where("_from IS NULL OR date_received BETWEEN _from AND _to")
-        .drop("_entry", "_states", "_from", "_to")
-    )
+
+
+def _period(day: str) -> str:
+    return f"floor(unix_date(date({day})) / {_PERIOD_DAYS})"
 
 
 def _count_values(rows: DataFrame, fields: Sequence[str], by: Sequence[str]) -> DataFrame:
